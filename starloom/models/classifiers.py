@@ -1,0 +1,57 @@
+"""Predict an incident's crime type and a reading's weather label. Training saves a model that any later run can use."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from starloom.functions.dates import calendar_date, is_weekend
+from starloom.functions.numbers import finite_or_null
+from starloom.models.decision_table import apply_rules, learn_rules
+from starloom.sources.store import TableStore
+
+CRIME_TYPE_MODEL = "crime_type_model"
+WEATHER_LABEL_MODEL = "weather_label_model"
+
+# The raw measurements that the weather model uses besides the temperature.
+MEASUREMENTS = ("visibility_km", "rel_hum_pct", "wind_spd_kmh", "stn_press_kpa", "dew_point_c")
+
+
+def _band(column: str, width: float) -> Column:
+    return F.floor(finite_or_null(F.col(column)) / width)
+
+
+def _incident_features() -> list[Column]:
+    return [F.col("location_type"), _band("temperature_mean", 10), is_weekend(calendar_date()), F.col("hood_id")]
+
+
+def _reading_features() -> list[Column]:
+    return [
+        _band("visibility_km", 1),
+        _band("temperature", 20),
+        _band("wind_spd_kmh", 12),
+        _band("rel_hum_pct", 10),
+        _band("temperature", 2),
+        _band("stn_press_kpa", 0.5),
+        _band("dew_point_c", 2),
+    ]
+
+
+def train_crime_types(store: TableStore, staged: DataFrame) -> None:
+    """Learn the crime type of staging rows from their place, temperature, kind of day and neighbourhood."""
+    with store.edit() as draft:
+        draft.replace(CRIME_TYPE_MODEL, learn_rules(staged, _incident_features(), "crime_type"))
+
+
+def predict_crime_types(store: TableStore, staged: DataFrame) -> DataFrame:
+    """Add ``predicted_type`` to staging rows from the saved model."""
+    return apply_rules(staged, _incident_features(), store.read(CRIME_TYPE_MODEL), "predicted_type")
+
+
+def train_weather_labels(store: TableStore, readings: DataFrame) -> None:
+    """Learn the label of station readings that carry the ``MEASUREMENTS``."""
+    with store.edit() as draft:
+        draft.replace(WEATHER_LABEL_MODEL, learn_rules(readings, _reading_features(), "weather"))
+
+
+def predict_weather_labels(store: TableStore, readings: DataFrame) -> DataFrame:
+    """Add ``predicted_weather`` to station readings from the saved model."""
+    return apply_rules(readings, _reading_features(), store.read(WEATHER_LABEL_MODEL), "predicted_weather")
