@@ -96,10 +96,11 @@ def monthly_counts(incidents: DataFrame, years: range = YEARS) -> DataFrame:
 def year_over_year(incidents: DataFrame, years: range = YEARS) -> DataFrame:
     """Each neighbourhood's months with a year-to-date total and the growth over the same month a year before."""
     previous = F.col("previous_incidents")
+    same_month = Window.partitionBy("hood_id", "month").orderBy("year")
     return (
         monthly_counts(incidents, years)
         .withColumn("year_to_date", F.sum("incidents").over(Window.partitionBy("hood_id", "year").orderBy("month")))
-        .withColumn("previous_incidents", F.lag("incidents").over(Window.partitionBy("hood_id", "month").orderBy("year")))
+        .withColumn("previous_incidents", F.lag("incidents").over(same_month))
         .withColumn("growth", F.try_divide(F.col("incidents") - previous, previous))
     )
 

@@ -63,7 +63,8 @@ def interpolate_temperatures(readings: DataFrame, max_gap_hours: int = 8) -> Dat
 def temperature_spikes(readings: DataFrame, degrees: float = 10, within_hours: int = 6) -> DataFrame:
     """The readings that lie more than ``degrees`` above, or below, both of their close neighbours."""
     time, sides = F.col("date_time"), ("previous", "next")
-    close = [F.abs(seconds_between(time, F.col(side)["date_time"])) <= within_hours * SECONDS_PER_HOUR for side in sides]
+    apart = [F.abs(seconds_between(time, F.col(side)["date_time"])) for side in sides]
+    close = [seconds <= within_hours * SECONDS_PER_HOUR for seconds in apart]
     jumps = [exact_difference(F.col("temperature"), F.col(side)["temperature"]) for side in sides]
     stands_out = (F.least(*jumps) > degrees) | (F.greatest(*jumps) < -degrees)
     spikes = _temperature_points(readings).where(close[0] & close[1] & stands_out)

@@ -20,7 +20,7 @@ SECONDS_PER_HOUR = 3600
 
 def month_number(name: Column) -> Column:
     """1 to 12 for a full month name in any case; else null."""
-    return map_values(F.lower(name), {month: number for number, month in enumerate(MONTH_NAMES, 1)})
+    return map_values(F.lower(name), {month: number for number, month in enumerate(MONTH_NAMES, 1)}, "int")
 
 
 def weekday_name(date: Column) -> Column:

@@ -4,6 +4,8 @@ Spark's casts accept spaces, exponents and words such as ``Infinity``, so each p
 spelling first. None of them depends on ``spark.sql.ansi.enabled``.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,9 +15,24 @@ def spelled(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
+def is_count(text: Column) -> Column:
+    """True for one to nine digits, with or without the ``.0`` that spreadsheets add."""
+    return spelled(text, r"[0-9]{1,9}(?:\.0)?")
+
+
+def count_value(text: Column) -> Column:
+    """The int that a text stands for, provided that ``is_count`` holds for it."""
+    return F.substring_index(text, ".", 1).try_cast("int")
+
+
 def parse_count(text: Column) -> Column:
-    """An int from one to nine digits, with or without the ``.0`` that spreadsheets add; else null."""
-    return F.when(spelled(text, r"[0-9]{1,9}(?:\.0)?"), F.substring_index(text, ".", 1).try_cast("int"))
+    """The int of a text for which ``is_count`` holds; else null."""
+    return F.when(is_count(text), count_value(text))
+
+
+def is_count_among(text: Column, values: Iterable[int]) -> Column:
+    """True where ``parse_count`` would give one of the values, found without converting the text."""
+    return spelled(text, rf"(?![0-9]{{10}})0*(?:{'|'.join(map(str, values))})(?:\.0)?")
 
 
 def parse_int(text: Column) -> Column:

@@ -1,5 +1,6 @@
 """Missing-value marks and whole-value replacements in text columns."""
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -29,9 +30,14 @@ def replace_whole(text: Column, old: str, new: str) -> Column:
     return F.when(text == old, new).otherwise(text)
 
 
-def map_values(value: Column, mapping: Mapping) -> Column:
-    """Translate through a literal mapping; values outside it give null."""
-    return F.try_element_at(F.map_from_arrays(F.lit(list(mapping)), F.lit(list(mapping.values()))), value)
+def constant(value: list | dict, kind: str) -> Column:
+    """A list or dict as one literal of a DDL type. ``lit`` would build an expression for every element."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
+def map_values(text: Column, mapping: dict[str, object], kind: str) -> Column:
+    """Translate whole texts into values of the type ``kind``; a text outside the mapping gives null."""
+    return F.try_element_at(constant(mapping, f"map<string, {kind}>"), text)
 
 
 def names_where(conditions: Mapping[str, Column]) -> Column:

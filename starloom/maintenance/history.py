@@ -8,7 +8,7 @@ from starloom.operators.frames import stack
 from starloom.operators.joins import join_lookup
 from starloom.operators.versions import versions
 from starloom.plans.incidents import CLEAN_FIELDS, DETAILS, accepted_revisions, distinct_revisions, one_per_event
-from starloom.plans.loads import loaded_years
+from starloom.plans.inputs import loaded_years
 from starloom.runtime.scratch import materialize
 from starloom.sources.store import TableStore
 

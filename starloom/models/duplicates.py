@@ -75,28 +75,30 @@ def _alike_reports(rows: DataFrame) -> list[DataFrame]:
     """Weigh agreement in the details against the chance of it, after Fellegi and Sunter (1969).
 
     Ids are given out in sequence, so unrelated incidents of one day often have ids that look mistyped.
-    How often is measured on the alike reports themselves, and such a match counts only beyond that.
+    How often is measured on the alike reports themselves, for each place in the id. So a slip in the last
+    digit counts for little, and one in a leading digit for much.
     """
     described = rows.where(F.col("hood_id") != NO_AREA_ID).dropna(subset=list(_KIND))
     alike = materialize(_with_chance(_sharing(described, _DETAILS), described))
     followers = alike.where(_is_repeat())
-    slips = alike.select("line_no", "event_id", "chance", F.col("original.line_no").alias("case"), _slips().alias("slip"))
-    mistyped = materialize(keep_first(_repeats(slips, ["case", "slip"]), ["line_no"], ["original"]))
-    by_accident = (mistyped.count() + 1) / (followers.count() + 2)
+    forms = alike.select("line_no", "event_id", "chance", F.col("original.line_no").alias("case"), _slips())
+    mistyped = materialize(keep_first(_repeats(forms, ["case", "form"]), ["line_no"], ["from_end"]))
+    by_accident = mistyped.groupBy("from_end").agg((F.count("*") / (followers.count() + 1)).alias("by_accident"))
 
-    def scored(repeats: DataFrame, evidence: str, if_duplicate: float, if_unrelated: float) -> DataFrame:
+    def scored(repeats: DataFrame, evidence: str, if_duplicate: float, if_unrelated: Column) -> DataFrame:
         support = DUPLICATE_RATE * if_duplicate
         probability = support / (support + F.col("chance") * if_unrelated)
         return repeats.withColumns({"evidence": F.lit(evidence), "probability": probability})
 
+    mistyped = join_lookup(mistyped, materialize(by_accident), ["from_end"])
     return [
-        scored(mistyped, "mistyped_id", MISTYPED_SHARE, by_accident),
-        scored(followers, "same_details", 1 - MISTYPED_SHARE, 1 - by_accident),
+        scored(mistyped, "mistyped_id", MISTYPED_SHARE, F.col("by_accident")),
+        scored(followers, "same_details", 1 - MISTYPED_SHARE, F.lit(1.0)),
     ]
 
 
 def _with_chance(alike: DataFrame, described: DataFrame) -> DataFrame:
-    """Add how many alike incidents to expect by ``chance``: the neighbourhood's others that day, times the kind's share."""
+    """Add how many alike incidents ``chance`` gives: the neighbourhood's others that day times the kind's share."""
     for name, keys in {"that_day": (*DAY, "hood_id"), "of_kind": _KIND, "in_hood": ("hood_id",)}.items():
         alike = join_lookup(alike, materialize(described.groupBy(*keys).agg(F.count("*").alias(name))), keys, "inner")
     chance = (F.col("that_day") - 1) * F.col("of_kind") / F.col("in_hood")
@@ -106,7 +108,6 @@ def _with_chance(alike: DataFrame, described: DataFrame) -> DataFrame:
 def _slips() -> Column:
     """The id whole and with each character left out. Ids that differ by a wrong, extra or swapped one share a form."""
     text = F.col("bare_id")
-    forms = F.transform(
-        F.sequence(F.lit(1), F.length(text) + 1), lambda place: F.xxhash64(F.overlay(text, F.lit(""), place, 1))
-    )
-    return F.explode(F.array_distinct(forms))
+    places = F.sequence(F.length(text) + 1, F.lit(1))
+    forms = F.transform(places, lambda place: F.xxhash64(F.overlay(text, F.lit(""), place, 1)))
+    return F.posexplode(forms).alias("from_end", "form")

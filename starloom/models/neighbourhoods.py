@@ -1,12 +1,13 @@
 """Which neighbourhoods are the same area, and which are alike."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.analytics.crime import count_by
 from starloom.errors import StarloomError
+from starloom.functions.text import constant
 from starloom.operators.graph import linked_groups
 from starloom.operators.joins import join_lookup
 from starloom.operators.keys import assign_keys
@@ -44,8 +45,8 @@ def crime_mix_clusters(incidents: DataFrame, clusters: int = 5) -> DataFrame:
         fitted = _k_means(profiles, clusters)
         centres = [centre.tolist() for centre in fitted.clusterCenters()]
         assigned = fitted.summary.predictions
-    firsts = sorted(assigned.groupBy("cluster").agg(F.min("hood_id").alias("first")).select("first", "cluster").collect())
-    in_order = F.lit([cluster for _, cluster in firsts]).cast("array<bigint>")
+    smallest_ids = dict(assigned.groupBy("cluster").min("hood_id").collect())
+    in_order = constant(sorted(smallest_ids, key=smallest_ids.get), "array<bigint>")
     squares = F.zip_with("shares", _matrix(centres)[F.col("cluster")], lambda share, centre: (share - centre) ** 2)
     return assigned.select(
         "hood_id",
@@ -55,8 +56,8 @@ def crime_mix_clusters(incidents: DataFrame, clusters: int = 5) -> DataFrame:
     )
 
 
-def _matrix(rows: list[list[float]]):
-    return F.from_json(F.lit(str(rows)), "array<array<double>>")
+def _matrix(rows: list[list[float]]) -> Column:
+    return constant(rows, "array<array<double>>")
 
 
 def _crime_mixes(incidents: DataFrame) -> DataFrame:
@@ -77,7 +78,7 @@ def _crime_mixes(incidents: DataFrame) -> DataFrame:
     return materialize(mixes.select("hood_id", "incidents", shares.alias("shares")).orderBy("hood_id"))
 
 
-def _k_means(profiles: DataFrame, clusters: int):
+def _k_means(profiles: DataFrame, clusters: int) -> KMeansModel:
     points = profiles.withColumn("features", array_to_vector("shares"))
     for seed in range(MAX_STARTS):
         fitted = KMeans(k=clusters, seed=seed, tol=1e-9, maxIter=10_000, predictionCol="cluster").fit(points)

@@ -18,10 +18,9 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order_by: Order, count: int
     """The first ``count`` rows of each key, numbered from 1 in the column ``position``. Null keys are equal.
 
     Spark applies the limit on both sides of the shuffle, so a key with very many rows sends only
-    ``count`` of them per input partition. The hash in front of the key lets the sorts compare
-    numbers instead of ids that share a long prefix.
+    ``count`` of them per input partition.
     """
-    window = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order_by)
+    window = Window.partitionBy(*keys).orderBy(*order_by)
     return rows.withColumn(position, F.row_number().over(window)).where(F.col(position) <= count)
 
 

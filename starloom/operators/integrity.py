@@ -3,7 +3,7 @@
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -62,6 +62,7 @@ def check_constraints(read: Callable[[str], DataFrame], constraints: Iterable[Co
     for constraint in constraints:
         owner = constraint.parent if isinstance(constraint, ForeignKey) else constraint.table
         by_key[PrimaryKey(owner, constraint.columns)].append(constraint)
+    read = cache(read)
     return stack(_check_key(read, key, sharing) for key, sharing in by_key.items())
 
 

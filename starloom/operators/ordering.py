@@ -4,12 +4,12 @@ A window without a partition would sort everything in a single task. Here Spark'
 order into slices, every slice numbers its own rows, and each slice's start is added afterwards.
 """
 
-import json
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.text import constant
 from starloom.operators.dedup import Order
 from starloom.runtime.scratch import materialize
 
@@ -31,10 +31,12 @@ def sort_into_slices(rows: DataFrame, order_by: Order) -> DataFrame:
 
 
 def overall_position(sliced: DataFrame, start: int = 0) -> Column:
-    """A sliced row's position in the whole order. Only one count per slice is collected."""
+    """A sliced row's position in the whole order. One count per slice is collected, if there are several."""
+    if len(sliced.inputFiles()) <= 1:
+        return F.col(PLACE) + start
     sizes = dict(sliced.groupBy(SLICE).count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=start)
-    return F.get(F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>"), F.col(SLICE)) + F.col(PLACE)
+    return F.get(constant(list(starts), "array<bigint>"), F.col(SLICE)) + F.col(PLACE)
 
 
 def number_rows(rows: DataFrame, order_by: Order, name: str, start: int = 1) -> DataFrame:

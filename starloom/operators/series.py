@@ -103,10 +103,9 @@ def _with_carry(
 
 def _add_neighbours(sliced: DataFrame, series: Sequence[str], value: Column) -> DataFrame:
     valued = sliced.withColumn("_value", value)
-    ends = (
-        valued.where(F.col("_value").isNotNull())
-        .groupBy(*series, SLICE)
-        .agg(F.min_by("_value", PLACE).alias("_first"), F.max_by("_value", PLACE).alias("_last"))
+    known_place = F.when(F.col("_value").isNotNull(), F.col(PLACE))
+    ends = valued.groupBy(*series, SLICE).agg(
+        F.min_by("_value", known_place).alias("_first"), F.max_by("_value", known_place).alias("_last")
     )
     nearest = F.last("_value", ignorenulls=True)
     inside = valued.withColumns(
@@ -116,7 +115,7 @@ def _add_neighbours(sliced: DataFrame, series: Sequence[str], value: Column) ->
         }
     )
     return (
-        _with_carry(inside, ends, series, F.last("_last"), F.last("_first"))
+        _with_carry(inside, ends, series, F.last("_last", ignorenulls=True), F.last("_first", ignorenulls=True))
         .withColumns({"previous": F.coalesce("previous", "_before"), "next": F.coalesce("next", "_after")})
         .drop("_value", "_before", "_after")
     )

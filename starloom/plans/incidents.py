@@ -6,10 +6,13 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import in_years, month_number
-from starloom.functions.numbers import parse_count
-from starloom.functions.text import first_name_where, is_missing, lower_present, replace_whole
+from starloom.functions.dates import month_number
+from starloom.functions.numbers import count_value, is_count, is_count_among
+from starloom.functions.text import constant, first_name_where, is_missing, lower_present, replace_whole
 from starloom.operators.dedup import keep_first
+from starloom.operators.joins import join_lookup
+from starloom.runtime.scratch import materialize
+from starloom.sources.layouts import INCIDENT_FIELDS
 
 # The years that the warehouse covers unless a load is told otherwise.
 YEARS = range(2017, 2021)
@@ -34,65 +37,65 @@ DETAILS = (
 CLEAN_FIELDS = ("event_id", *DETAILS)
 
 
-def _conversions() -> dict[str, Column]:
-    """The raw fields that have to convert, in the order in which they are blamed, with their results."""
-    return {
-        "occurrence_month": month_number(F.col("occurrence_month")),
-        "occurrence_day": parse_count(F.col("occurrence_day")),
-        "day_of_year": parse_count(F.col("day_of_year")),
-        "hood_id": parse_count(replace_whole(F.col("hood_id"), NO_AREA_MARK, str(NO_AREA_ID))),
-    }
-
-
-def clean_fields() -> list[Column]:
-    """The ten clean fields of a raw row: numbers converted, text in lower case, nothing trimmed."""
-    month, day, day_of_year, hood_id = _conversions().values()
-    name = replace_whole(lower_present(F.col("neighbourhood_name")), NO_AREA_MARK.lower(), NO_AREA_NAME)
-    return [
-        lower_present(F.col("event_id")).alias("event_id"),
-        lower_present(F.col("location_type")).alias("location_type"),
-        parse_count(F.col("occurrence_year")).alias("year"),
-        month.alias("month"),
-        day.alias("day"),
-        day_of_year.alias("day_of_year"),
-        lower_present(F.col("day_of_week")).alias("day_of_week"),
-        lower_present(F.col("crime_type")).alias("crime_type"),
-        hood_id.alias("hood_id"),
-        name.alias("neighbourhood_name"),
-    ]
-
-
 def has_id() -> Column:
-    """True for a raw row that names its incident."""
+    """True for a raw row that names its incident; never null."""
     return ~is_missing(F.col("event_id"))
 
 
 def is_in_scope(years: range = YEARS) -> Column:
-    """True for a raw row whose year is readable and wanted; never null."""
-    return in_years(parse_count(F.col("occurrence_year")), years).eqNullSafe(True)
+    """True for a raw row whose year is readable and wanted."""
+    return is_count_among(F.col("occurrence_year"), years)
+
+
+def _converts() -> dict[str, Column]:
+    """For each raw field that has to convert, in the order in which they are blamed: true if it does."""
+    hood_id = F.col("hood_id")
+    return {
+        "occurrence_month": month_number(F.col("occurrence_month")).isNotNull(),
+        "occurrence_day": is_count(F.col("occurrence_day")),
+        "day_of_year": is_count(F.col("day_of_year")),
+        "hood_id": is_count(hood_id) | (hood_id == NO_AREA_MARK),
+    }
 
 
 def is_accepted(years: range = YEARS) -> Column:
-    """True for a raw row that passes all row rules; never null."""
-    return reduce(and_, [value.isNotNull() for value in _conversions().values()], has_id() & is_in_scope(years))
+    """True for a raw row that passes all row rules."""
+    return reduce(and_, _converts().values(), has_id() & is_in_scope(years))
 
 
 def bad_column(years: range = YEARS) -> Column:
     """The field for which a raw row is rejected, or null. A row of another year is dropped, not rejected."""
-    unconvertible = first_name_where({name: value.isNull() for name, value in _conversions().items()})
+    unconvertible = first_name_where({name: ~converts.eqNullSafe(True) for name, converts in _converts().items()})
     return F.when(~has_id(), "event_id").when(is_in_scope(years), unconvertible)
 
 
+def _clean_fields() -> list[Column]:
+    """The fields of an accepted row: numbers converted, text in lower case, nothing trimmed."""
+    name = replace_whole(lower_present(F.col("neighbourhood_name")), NO_AREA_MARK.lower(), NO_AREA_NAME)
+    return [
+        F.lower("event_id").alias("event_id"),
+        lower_present(F.col("location_type")).alias("location_type"),
+        count_value(F.col("occurrence_year")).alias("year"),
+        month_number(F.col("occurrence_month")).alias("month"),
+        count_value(F.col("occurrence_day")).alias("day"),
+        count_value(F.col("day_of_year")).alias("day_of_year"),
+        lower_present(F.col("day_of_week")).alias("day_of_week"),
+        lower_present(F.col("crime_type")).alias("crime_type"),
+        count_value(replace_whole(F.col("hood_id"), NO_AREA_MARK, str(NO_AREA_ID))).alias("hood_id"),
+        name.alias("neighbourhood_name"),
+    ]
+
+
 def apply_row_rules(raw: DataFrame, carried: tuple[str, ...], years: range = YEARS) -> DataFrame:
     """The clean fields and the ``carried`` columns of every accepted row. Works on streams too."""
-    return raw.where(is_accepted(years)).select(*clean_fields(), *carried)
+    return raw.where(is_accepted(years)).select(*_clean_fields(), *carried)
 
 
 def faulty_rows(raw: DataFrame, years: range = YEARS) -> DataFrame:
     """The rows that the row rules reject, whole and as written, with ``bad_column`` and ``bad_value``."""
+    fields = F.map_from_arrays(constant(list(INCIDENT_FIELDS), "array<string>"), F.array(*INCIDENT_FIELDS))
     blamed = raw.withColumn("bad_column", bad_column(years)).dropna(subset="bad_column")
-    values = [F.when(F.col("bad_column") == name, F.col(name)) for name in ("event_id", *_conversions())]
-    return blamed.withColumn("bad_value", F.coalesce(*values))
+    return blamed.withColumn("bad_value", F.try_element_at(fields, "bad_column"))
 
 
 def clean_incidents(reports: DataFrame, years: range = YEARS) -> DataFrame:
@@ -105,19 +108,21 @@ def clean_incidents(reports: DataFrame, years: range = YEARS) -> DataFrame:
     return apply_row_rules(first_reports, ("line_no",), years)
 
 
-def rejected_incidents(reports: DataFrame, years: range = YEARS) -> DataFrame:
-    """The reports that a strict load fails on: those without an id, and faulty first reports.
+def judged_reports(reports: DataFrame, years: range = YEARS) -> DataFrame:
+    """``clean_incidents`` and the rejected reports together, from one scan and one shuffle of the export.
 
-    Only the faulty rows carry their fields through the shuffle; the others take part with id and position.
+    The column ``rejected`` is null on a clean incident. On the other rows it holds the raw report, which
+    lacks an id or is a faulty first report, and their clean fields mean nothing.
     """
-    slim = reports.select(
-        "event_id",
-        "line_no",
-        F.when(~has_id(), F.col("line_no")).alias("stands_alone"),
-        F.when(bad_column(years).isNotNull(), F.struct(*reports.columns)).alias("report"),
-    )
-    first = keep_first(slim, ["event_id", "stands_alone"], ["line_no"])
-    return faulty_rows(first.where(F.col("report").isNotNull()).select("report.*"), years)
+    standing_alone = reports.withColumn("_alone", F.when(~has_id(), F.col("line_no")))
+    firsts = keep_first(standing_alone, ["event_id", "_alone"], ["line_no"]).where(~has_id() | is_in_scope(years))
+    rejected = F.when(~is_accepted(years).eqNullSafe(True), F.struct(*reports.columns))
+    return firsts.select(*_clean_fields(), "line_no", rejected.alias("rejected"))
+
+
+def rejected_incidents(judged: DataFrame, years: range = YEARS) -> DataFrame:
+    """The rejected ones among ``judged_reports``, whole and with the field at fault."""
+    return faulty_rows(judged.where(F.col("rejected").isNotNull()).select(F.inline(F.array("rejected"))), years)
 
 
 def one_per_event(incidents: DataFrame) -> DataFrame:
@@ -125,6 +130,16 @@ def one_per_event(incidents: DataFrame) -> DataFrame:
     return keep_first(incidents, ["event_id"], ["line_no"])
 
 
+def mark_repeated_ids(incidents: DataFrame) -> DataFrame:
+    """Add ``repeated``, true on the stored incidents that ``one_per_event`` would leave out.
+
+    Only the ids are shuffled; the few that repeat are then looked up.
+    """
+    spans = incidents.groupBy("event_id").agg(F.min("line_no").alias("_first"), F.count("*").alias("_rows"))
+    marked = join_lookup(incidents, materialize(spans.where(F.col("_rows") > 1)), ["event_id"])
+    return marked.select(*incidents.columns, (F.col("line_no") > F.col("_first")).eqNullSafe(True).alias("repeated"))
+
+
 def distinct_revisions(revisions: DataFrame) -> DataFrame:
     """Each raw revision once; deliveries with one ``revision_no`` are copies. Works on streams too."""
     return revisions.dropDuplicates(["revision_no"])

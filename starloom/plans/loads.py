@@ -1,113 +1,31 @@
-"""Batch loads of the source tables, and of parts of the warehouse on top of them."""
+"""Batch loads that stop short of the whole warehouse."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame
-
-from starloom.errors import DataQualityError
 from starloom.plans import model
-from starloom.plans.incidents import YEARS, clean_incidents, one_per_event, rejected_incidents
+from starloom.plans.inputs import DEFAULTS, Inputs, LoadOptions
 from starloom.plans.star import Dimension, attach_keys, audit, write_dimensions, write_star
-from starloom.plans.weather import kept_hours, summarise_days
-from starloom.runtime.concurrency import concurrently
-from starloom.sources.layouts import HOURLY_READINGS, INCIDENT_REPORTS
-from starloom.sources.parquet import conform
-from starloom.sources.store import Draft, Snapshot, TableStore
-
-
-@dataclass(frozen=True)
-class LoadOptions:
-    """How a load treats its input.
-
-    Attributes:
-        years: the consecutive years whose incidents are kept.
-        fill_labels: a day without any weather label borrows one from a near day instead of being 'normal'.
-        unique_ids: of the incidents whose ids differ only in case, only the first is kept.
-        strict: a rejected row or a broken key fails the load, which then publishes nothing.
-    """
-
-    years: range = YEARS
-    fill_labels: bool = False
-    unique_ids: bool = False
-    strict: bool = False
-
-
-DEFAULTS = LoadOptions()
-
-
-def loaded_years(tables: Snapshot) -> range:
-    """The years that the stored incidents were loaded for, which later updates keep to."""
-    return range(*tables.notes.get("years", (YEARS.start, YEARS.stop)))
-
-
-def labels_are_filled(tables: Snapshot) -> bool:
-    """Whether the stored daily weather was loaded with ``fill_labels``, which later updates keep to."""
-    return tables.notes.get("fill_labels", False)
-
+from starloom.sources.store import TableStore
 
-def quarantine(draft: Draft, table: str, rows: DataFrame, options: LoadOptions) -> None:
-    """Keep the rows that a load sets aside; a strict load fails if there are any."""
-    draft.replace(table, rows)
-    if options.strict and (example := draft.read(table).first()):
-        raise DataQualityError(f"{draft.read(table).count()} rows would go to {table}, such as {example.asDict()}")
 
-
-def write_incidents(draft: Draft, reports: DataFrame, options: LoadOptions = DEFAULTS) -> None:
-    """Write the clean incidents and quarantine the rejected reports."""
-    reports = conform(reports, INCIDENT_REPORTS)
-    incidents = clean_incidents(reports, options.years)
-    draft.notes.update(years=[options.years.start, options.years.stop], unique_ids=options.unique_ids)
-    concurrently(
-        draft.spark,
-        [
-            lambda: draft.replace(model.INCIDENTS, one_per_event(incidents) if options.unique_ids else incidents),
-            lambda: quarantine(draft, model.REJECTED_INCIDENTS, rejected_incidents(reports, options.years), options),
-        ],
-    )
-
-
-def write_weather(draft: Draft, readings: DataFrame, options: LoadOptions = DEFAULTS) -> None:
-    """Write the daily weather, and the hours behind it so that late files can be merged without the export."""
-    draft.notes["fill_labels"] = options.fill_labels
-    draft.replace(model.WEATHER_HOURS, kept_hours(conform(readings, HOURLY_READINGS)))
-    draft.replace(model.WEATHER, summarise_days(draft.read(model.WEATHER_HOURS), fill_labels=options.fill_labels))
-
-
-def write_sources(draft: Draft, reports: DataFrame, readings: DataFrame, options: LoadOptions = DEFAULTS) -> None:
-    """Write both source tables. A staging table of an earlier load no longer matches them and is dropped."""
-    draft.drop(model.STAGING, if_exists=True)
-    writes = [partial(write_incidents, draft, reports, options), partial(write_weather, draft, readings, options)]
-    concurrently(draft.spark, writes)
-
-
-def load_incidents(store: TableStore, reports: DataFrame, options: LoadOptions = DEFAULTS) -> None:
-    """Publish the incident source table alone."""
+def load_sources(store: TableStore, inputs: Inputs, options: LoadOptions = DEFAULTS) -> None:
+    """Publish the clean incidents, the daily weather or both."""
     with store.edit() as draft:
-        write_incidents(draft, reports, options)
-
+        inputs.write_sources(draft, options)
 
-def load_weather(store: TableStore, readings: DataFrame, options: LoadOptions = DEFAULTS) -> None:
-    """Publish the daily weather alone."""
-    with store.edit() as draft:
-        write_weather(draft, readings, options)
 
-
-def load_staging(store: TableStore, reports: DataFrame, readings: DataFrame, options: LoadOptions = DEFAULTS) -> None:
+def load_staging(store: TableStore, inputs: Inputs, options: LoadOptions = DEFAULTS) -> None:
     """Publish both source tables and the staging table: every clean incident with its day's weather."""
     with store.edit() as draft:
-        write_sources(draft, reports, readings, options)
+        inputs.write_sources(draft, options)
         draft.replace(model.STAGING, model.staged_incidents(draft))
 
 
-def load_keyed_staging(
-    store: TableStore, reports: DataFrame, readings: DataFrame, options: LoadOptions = DEFAULTS
-) -> None:
+def load_keyed_staging(store: TableStore, inputs: Inputs, options: LoadOptions = DEFAULTS) -> None:
     """Publish the sources, the date and event tables, and a staging table that carries both surrogate keys."""
     dimensions = [model.DATE, model.EVENT]
     with store.edit() as draft:
-        write_sources(draft, reports, readings, options)
+        inputs.write_sources(draft, options)
         write_dimensions(draft, draft.read(model.INCIDENTS), dimensions)
         keyed = attach_keys(model.staged_incidents(draft), draft, dimensions)
         draft.replace(model.STAGING, keyed.select(*keyed.drop("line_no").columns, "line_no"))
@@ -116,27 +34,18 @@ def load_keyed_staging(
 
 
 def load_dimensions(
-    store: TableStore,
-    dimensions: Sequence[Dimension],
-    reports: DataFrame,
-    readings: DataFrame | None = None,
-    options: LoadOptions = DEFAULTS,
+    store: TableStore, inputs: Inputs, dimensions: Sequence[Dimension], options: LoadOptions = DEFAULTS
 ) -> None:
-    """Publish some dimensions with the sources they come from. Only the climate dimension needs ``readings``."""
+    """Publish some dimensions with the sources they come from. Only the climate dimension needs readings."""
     with store.edit() as draft:
-        if readings is None:
-            write_incidents(draft, reports, options)
-            rows = draft.read(model.INCIDENTS)
-        else:
-            write_sources(draft, reports, readings, options)
-            rows = model.staged_incidents(draft)
-        write_dimensions(draft, rows, dimensions)
+        inputs.write_sources(draft, options)
+        write_dimensions(draft, model.staged_incidents(draft), dimensions)
         audit(draft, [key for dimension in dimensions for key in dimension.constraints], strict=options.strict)
 
 
-def load_fact(store: TableStore, reports: DataFrame, readings: DataFrame, options: LoadOptions = DEFAULTS) -> None:
+def load_fact(store: TableStore, inputs: Inputs, options: LoadOptions = DEFAULTS) -> None:
     """Publish the sources, the four lookups and the fact, without the descriptive dimension tables."""
     with store.edit() as draft:
-        write_sources(draft, reports, readings, options)
+        inputs.write_sources(draft, options)
         write_star(draft, model.staged_incidents(draft), model.FACT_AND_LOOKUPS)
         audit(draft, model.FACT_AND_LOOKUPS.constraints, strict=options.strict)

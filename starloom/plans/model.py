@@ -1,5 +1,7 @@
 """The incident warehouse: two source tables, four dimensions with their lookups, and one fact."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,10 @@ REJECTED_REVISIONS = "rejected_revisions"
 MALFORMED_RECORDS = "malformed_records"
 HELD_BACK_INCIDENTS = "held_back_incidents"
 
+# What updates remember: the lowest line_no of every id as written, and the dates and events that were deleted.
+FIRST_REPORTS = "first_report_lines"
+DELETED_MEMBERS = "deleted_members"
+
 
 def _whole_degrees(days: DataFrame) -> DataFrame:
     """The mean is rounded but the extremes are cut toward zero, so the mean may lie outside them."""
@@ -91,6 +97,11 @@ WAREHOUSE_TABLES = (INCIDENTS, WEATHER, *WAREHOUSE.tables)
 NATURAL_KEYS = ("event_id", *DAY, "hood_id")
 
 
+def settled(dimension: Dimension) -> Dimension:
+    """The dimension with one description per member, its first incident's, where reporters can disagree."""
+    return replace(dimension, settle_by="line_no") if dimension in (DATE, NEIGHBOURHOOD) else dimension
+
+
 def with_weather(incidents: DataFrame, days: DataFrame) -> DataFrame:
     """Each incident with the weather of its day, all null on a day without readings; ``days`` is stored."""
     staged = join_lookup(incidents, days, DAY)
@@ -98,8 +109,12 @@ def with_weather(incidents: DataFrame, days: DataFrame) -> DataFrame:
 
 
 def staged_incidents(tables: Snapshot) -> DataFrame:
-    """The staging rows as a view of the two source tables, which spares a load one copy of every incident."""
-    return with_weather(tables.read(INCIDENTS), tables.read(WEATHER))
+    """The staging rows as a view of the source tables, which spares a load one copy of every incident.
+
+    They lack the weather columns at a location that holds no weather.
+    """
+    incidents = tables.read(INCIDENTS)
+    return with_weather(incidents, tables.read(WEATHER)) if WEATHER in tables else incidents
 
 
 def readable_fact(tables: Snapshot) -> DataFrame:

@@ -1,138 +1,88 @@
 """The whole load: raw incidents and readings in, thirteen checked tables out."""
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.errors import StarloomError
-from starloom.operators.frames import shapes, stack
-from starloom.operators.joins import join_lookup
+from starloom.operators.frames import shapes
 from starloom.plans import model
-from starloom.plans.loads import DEFAULTS, LoadOptions, quarantine, write_sources
+from starloom.plans.incidents import mark_repeated_ids
+from starloom.plans.inputs import DEFAULTS, Inputs, LoadOptions
 from starloom.plans.star import CONSTRAINT_REPORT, audit, fact_rows, fail_on_violations, write_dimensions, write_star
 from starloom.runtime.concurrency import concurrently
-from starloom.runtime.scratch import materialize
-from starloom.sources import exports
-from starloom.sources.layouts import INCIDENT_FIELDS, WEATHER_HEADERS
 from starloom.sources.store import Draft, Snapshot, TableStore
 
-STAGE_NAMES = ("sources", "date_and_event", "climate_and_neighbourhood", "fact")
-
 
 @dataclass(frozen=True)
-class _Stage:
-    name: str
+class Stage:
+    """A step of the load after which it can be resumed, and the warehouse tables that it writes."""
+
     tables: list[str]
-    write: Callable[[Draft], None]
+    write: Callable[[Draft, Inputs, LoadOptions], None]
 
 
-def build_warehouse(
-    store: TableStore,
-    reports: DataFrame,
-    readings: DataFrame,
-    options: LoadOptions = DEFAULTS,
-    *,
-    load_id: str | None = None,
-    stop_after: str | None = None,
-) -> list[str]:
-    """Build the warehouse, check its keys and publish it in place of any earlier one.
+def _write_sources(draft: Draft, inputs: Inputs, options: LoadOptions) -> None:
+    inputs.write_sources(draft, options)
 
-    A load that is given a ``load_id`` records each finished stage. Started again under that id, after a
-    failure or a ``stop_after``, it skips those stages. Readers see nothing of it before the fact is
-    stored and checked. Returns the names of the tables that were taken over from an earlier attempt.
-    """
-    return _run_stages(
-        store, lambda draft: write_sources(draft, reports, readings, options), options, load_id, stop_after
-    )
-
-
-def build_warehouse_from_csv(
-    store: TableStore,
-    incident_path: str,
-    weather_folder: str,
-    options: LoadOptions = DEFAULTS,
-    *,
-    load_id: str | None = None,
-    stop_after: str | None = None,
-) -> list[str]:
-    """``build_warehouse`` from CSV files as delivered. Their order is by file name, then by record."""
-    write = partial(write_csv_sources, incident_path=incident_path, weather_folder=weather_folder, options=options)
-    return _run_stages(store, write, options, load_id, stop_after)
-
-
-def write_csv_sources(draft: Draft, incident_path: str, weather_folder: str, options: LoadOptions = DEFAULTS) -> None:
-    """Write both source tables from CSV files, and quarantine the records that do not fit their headers."""
-
-    def open_incidents():
-        files = exports.open_incident_files(draft.spark, incident_path)
-        files.require(INCIDENT_FIELDS, incident_path)
-        return exports.incident_records(files), files.malformed().withColumn("source", F.lit("incidents"))
-
-    def open_weather():
-        files = exports.open_weather_files(draft.spark, weather_folder)
-        files.require(WEATHER_HEADERS, weather_folder)
-        return exports.weather_records(files), files.malformed().withColumn("source", F.lit("weather"))
-
-    (reports, readings), malformed = zip(*concurrently(draft.spark, [open_incidents, open_weather]))
-    concurrently(
-        draft.spark,
-        [
-            partial(quarantine, draft, model.MALFORMED_RECORDS, stack(malformed), options),
-            partial(write_sources, draft, reports, readings, options),
-        ],
-    )
-
-
-def _stages(write_source_tables: Callable[[Draft], None], options: LoadOptions) -> list[_Stage]:
-    def write_date_and_event(draft: Draft) -> None:
-        write_dimensions(draft, draft.read(model.INCIDENTS), [model.DATE, model.EVENT])
-
-    def write_climate_and_neighbourhood(draft: Draft) -> None:
-        write_dimensions(draft, model.staged_incidents(draft), [model.CLIMATE, model.NEIGHBOURHOOD])
-
-    def write_fact(draft: Draft) -> None:
-        draft.replace(model.FACT, fact_rows(model.staged_incidents(draft), draft, model.WAREHOUSE))
-        audit(draft, model.WAREHOUSE.constraints, strict=options.strict)
-
-    work = [
-        ([model.INCIDENTS, model.WEATHER], write_source_tables),
-        (model.DATE.tables + model.EVENT.tables, write_date_and_event),
-        (model.CLIMATE.tables + model.NEIGHBOURHOOD.tables, write_climate_and_neighbourhood),
-        ([model.FACT], write_fact),
-    ]
-    return [_Stage(name, tables, write) for name, (tables, write) in zip(STAGE_NAMES, work)]
-
-
-def _run_stages(
-    store: TableStore,
-    write_source_tables: Callable[[Draft], None],
-    options: LoadOptions,
-    load_id: str | None,
-    stop_after: str | None,
+
+def _write_date_and_event(draft: Draft, *_) -> None:
+    write_dimensions(draft, draft.read(model.INCIDENTS), [model.EVENT, model.DATE])
+
+
+def _write_climate_and_neighbourhood(draft: Draft, *_) -> None:
+    write_dimensions(draft, model.staged_incidents(draft), [model.CLIMATE, model.NEIGHBOURHOOD])
+
+
+def _write_fact(draft: Draft, _: Inputs, options: LoadOptions) -> None:
+    draft.replace(model.FACT, fact_rows(model.staged_incidents(draft), draft, model.WAREHOUSE))
+    audit(draft, model.WAREHOUSE.constraints, strict=options.strict)
+
+
+STAGES = {
+    "sources": Stage([model.INCIDENTS, model.WEATHER], _write_sources),
+    "date_and_event": Stage(model.DATE.tables + model.EVENT.tables, _write_date_and_event),
+    "climate_and_neighbourhood": Stage(
+        model.CLIMATE.tables + model.NEIGHBOURHOOD.tables, _write_climate_and_neighbourhood
+    ),
+    "fact": Stage([model.FACT], _write_fact),
+}
+
+
+def build_warehouse(store: TableStore, inputs: Inputs, options: LoadOptions = DEFAULTS) -> None:
+    """Build the warehouse, check its keys and publish it in place of any earlier one; a failure leaves no trace."""
+    sources, *dimensions, fact = STAGES.values()
+    with store.edit() as draft:
+        draft.notes.pop("load", None)
+        sources.write(draft, inputs, options)
+        concurrently(store.spark, [partial(stage.write, draft, inputs, options) for stage in dimensions])
+        fact.write(draft, inputs, options)
+
+
+def build_resumably(
+    store: TableStore, inputs: Inputs, load_id: str, options: LoadOptions = DEFAULTS, stop_after: str | None = None
 ) -> list[str]:
-    stages = _stages(write_source_tables, options)
-    if stop_after and not (load_id and stop_after in STAGE_NAMES):
-        raise ValueError(f"stop_after needs a load_id and one of the stages {STAGE_NAMES}")
-    if load_id is None:
-        with store.edit() as draft:
-            draft.notes.pop("load", None)
-            for stage in stages:
-                stage.write(draft)
-        return []
+    """``build_warehouse``, recording each finished stage under an id that stands for these inputs.
 
+    Started again under that id, after a failure or a ``stop_after``, the load skips those stages. Readers
+    see nothing of it before the fact is stored and checked. Returns the names of the tables that were
+    taken over from an earlier attempt.
+    """
+    if stop_after and stop_after not in STAGES:
+        raise ValueError(f"stop_after must be one of {list(STAGES)}")
     reused = []
-    for stage in stages:
-        with store.edit(job=load_id, publish=stage is stages[-1]) as draft:
+    for name, stage in STAGES.items():
+        with store.edit(job=load_id, publish=model.FACT in stage.tables) as draft:
             finished = _finished_stages(draft, load_id, options)
-            if stage.name in finished:
+            if name in finished:
                 reused += stage.tables
             else:
-                stage.write(draft)
-                finished.append(stage.name)
-        if stage.name == stop_after:
+                stage.write(draft, inputs, options)
+                finished.append(name)
+        if name == stop_after:
             break
     return reused
 
@@ -147,42 +97,23 @@ def _finished_stages(draft: Draft, load_id: str, options: LoadOptions) -> list[s
     return progress["stages"]
 
 
-def build_valid_warehouse(
-    store: TableStore, reports: DataFrame, readings: DataFrame, options: LoadOptions = DEFAULTS
-) -> None:
+def build_valid_warehouse(store: TableStore, inputs: Inputs, options: LoadOptions = DEFAULTS) -> None:
     """Publish a warehouse in which every key holds, however dirty the input.
 
     Later incidents of a repeated id, and incidents of days without temperatures, are held back. A date
     or neighbourhood that is described in several ways takes the description of its first incident.
     """
-    star = model.WAREHOUSE.with_dimensions(
-        lambda each: replace(each, settle_by="line_no") if each in (model.DATE, model.NEIGHBOURHOOD) else each
-    )
+    star = model.WAREHOUSE.with_dimensions(model.settled)
+    reason = F.when(F.col("repeated"), "repeated_event_id").when(F.col("temperature_mean").isNull(), "no_temperature")
     with store.edit() as draft:
-        write_sources(draft, reports, readings, options)
-        incidents = draft.read(model.INCIDENTS)
-        reason = F.when(F.col("line_no") > F.col("first_line_no"), "repeated_event_id").when(
-            F.col("temperature_mean").isNull(), "no_temperature"
-        )
-        judged = join_lookup(model.staged_incidents(draft), repeated_ids(incidents), ["event_id"])
-        judged = judged.select(*incidents.columns, reason.alias("reason"))
-        concurrently(
-            draft.spark,
-            [
-                partial(draft.replace, model.HELD_BACK_INCIDENTS, judged.where("reason IS NOT NULL")),
-                partial(draft.replace, model.INCIDENTS, judged.where("reason IS NULL").drop("reason")),
-            ],
-        )
+        inputs.write_sources(draft, options)
+        columns = draft.schema(model.INCIDENTS).names
+        judged = mark_repeated_ids(model.staged_incidents(draft)).select(*columns, reason.alias("reason"))
+        draft.replace(model.HELD_BACK_INCIDENTS, draft.replace_unless(model.INCIDENTS, judged, "reason"))
         write_star(draft, model.staged_incidents(draft), star)
         audit(draft, star.constraints, strict=True)
 
 
-def repeated_ids(incidents: DataFrame) -> DataFrame:
-    """The few ids that several clean incidents share, each with its ``first_line_no``; materialized."""
-    spans = incidents.groupBy("event_id").agg(F.min("line_no").alias("first_line_no"), F.count("*").alias("rows"))
-    return materialize(spans.where(F.col("rows") > 1).drop("rows"))
-
-
 def validate_warehouse(store: TableStore, *, strict: bool = False) -> DataFrame:
     """Check the nine primary and eight foreign keys of the published tables; store and return the report.
 

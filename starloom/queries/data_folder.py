@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans.incidents import accepted_revisions, clean_incidents
+from starloom.plans.inputs import TableInputs
 from starloom.plans.model import with_weather
 from starloom.plans.stations import station_readings
 from starloom.plans.warehouse import build_warehouse
@@ -48,6 +49,10 @@ class DataFolder:
         """The raw weather export."""
         return self.read(layouts.HOURLY_READINGS)
 
+    def inputs(self) -> TableInputs:
+        """Both exports, as a load takes them."""
+        return TableInputs(self.reports(), self.readings())
+
     def revisions(self) -> DataFrame:
         """The raw revision feed."""
         return self.read(layouts.INCIDENT_REVISIONS)
@@ -83,5 +88,5 @@ class DataFolder:
 
     def new_warehouse(self) -> TableStore:
         """A new location with the whole warehouse built in it."""
-        build_warehouse(store := self.new_store(), self.reports(), self.readings())
+        build_warehouse(store := self.new_store(), self.inputs())
         return store

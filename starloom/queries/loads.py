@@ -7,7 +7,7 @@ from starloom.functions.dates import DAY
 from starloom.operators.frames import stack
 from starloom.operators.ordering import number_rows, top_rows
 from starloom.plans import loads, model, warehouse
-from starloom.plans.loads import LoadOptions
+from starloom.plans.inputs import LoadOptions, TableInputs
 from starloom.plans.star import CONSTRAINT_REPORT, Dimension, attach_keys, write_dimensions
 from starloom.queries import sql
 from starloom.queries.data_folder import DataFolder
@@ -17,7 +17,7 @@ from starloom.sources.store import TableStore
 def clean_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the typed, deduplicated incidents of the export, and quarantine the rejected reports."""
     data = DataFolder(spark, data_dir)
-    loads.load_incidents(store := data.new_store(), data.reports())
+    loads.load_sources(store := data.new_store(), TableInputs(data.reports()))
     return store.read(model.INCIDENTS)
 
 
@@ -27,7 +27,7 @@ CLEAN_INCIDENTS_SQL = sql.incidents("FROM incident_reports")
 def daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one row of temperatures and a label for each day of the hourly readings."""
     data = DataFolder(spark, data_dir)
-    loads.load_weather(store := data.new_store(), data.readings())
+    loads.load_sources(store := data.new_store(), TableInputs(readings=data.readings()))
     return store.read(model.WEATHER)
 
 
@@ -37,7 +37,8 @@ DAILY_WEATHER_SQL = sql.days("FROM hourly_readings")
 def daily_weather_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily weather, letting days without any label borrow one from a near day."""
     data = DataFolder(spark, data_dir)
-    loads.load_weather(store := data.new_store(), data.readings(), LoadOptions(fill_labels=True))
+    store = data.new_store()
+    loads.load_sources(store, TableInputs(readings=data.readings()), LoadOptions(fill_labels=True))
     return store.read(model.WEATHER)
 
 
@@ -54,7 +55,7 @@ FROM ({sql.nearest(_DAYS_WITH_GAPS, "series", "year, month, day")})"""
 def stage_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store both sources and the staging table, in which every clean incident has its day's weather."""
     data = DataFolder(spark, data_dir)
-    loads.load_staging(store := data.new_store(), data.reports(), data.readings())
+    loads.load_staging(store := data.new_store(), data.inputs())
     return store.read(model.STAGING)
 
 
@@ -65,7 +66,7 @@ KEYED_INCIDENTS_SQL = sql.keyed(STAGE_INCIDENTS_SQL)
 def stage_incidents_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sources and the staging table with gap-filled weather labels."""
     data = DataFolder(spark, data_dir)
-    loads.load_staging(store := data.new_store(), data.reports(), data.readings(), LoadOptions(fill_labels=True))
+    loads.load_staging(store := data.new_store(), data.inputs(), LoadOptions(fill_labels=True))
     return store.read(model.STAGING)
 
 
@@ -75,7 +76,7 @@ STAGE_INCIDENTS_FILLED_SQL = sql.staged(CLEAN_INCIDENTS_SQL, DAILY_WEATHER_FILLE
 def stage_incidents_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sources, the date and event tables, and a staging table with both surrogate keys."""
     data = DataFolder(spark, data_dir)
-    loads.load_keyed_staging(store := data.new_store(), data.reports(), data.readings())
+    loads.load_keyed_staging(store := data.new_store(), data.inputs())
     return store.read(model.STAGING)
 
 
@@ -85,7 +86,7 @@ FROM ({KEYED_INCIDENTS_SQL})"""
 
 
 def _keyed_members(data: DataFolder, dimension: Dimension, readings: DataFrame | None = None) -> DataFrame:
-    loads.load_dimensions(store := data.new_store(), [dimension], data.reports(), readings)
+    loads.load_dimensions(store := data.new_store(), TableInputs(data.reports(), readings), [dimension])
     tables = store.snapshot()
     members = tables.read(dimension.dimension_table)
     return attach_keys(members, tables, [dimension]).select(dimension.surrogate_key, *members.columns)
@@ -135,7 +136,7 @@ SELECT DISTINCT neighbourhood_surrogate_key, hood_id, neighbourhood_name FROM ({
 def fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and check the fact and its four lookups; return its rows with the natural keys they lead to."""
     data = DataFolder(spark, data_dir)
-    loads.load_fact(store := data.new_store(), data.reports(), data.readings())
+    loads.load_fact(store := data.new_store(), data.inputs())
     return model.readable_fact(store.snapshot())
 
 
@@ -167,9 +168,9 @@ UNPIVOT (
 def resume_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a load after two of its four stages, restart it, and tell which tables it did not have to redo."""
     data = DataFolder(spark, data_dir)
-    store, reports, readings = data.new_store(), data.reports(), data.readings()
-    warehouse.build_warehouse(store, reports, readings, load_id="initial", stop_after="date_and_event")
-    reused = warehouse.build_warehouse(TableStore(spark, store.location), reports, readings, load_id="initial")
+    store, inputs = data.new_store(), data.inputs()
+    warehouse.build_resumably(store, inputs, "initial", stop_after="date_and_event")
+    reused = warehouse.build_resumably(TableStore(spark, store.location), inputs, "initial")
     return warehouse.table_sizes(store.snapshot()).withColumn("reused", F.col("table_name").isin(reused))
 
 
@@ -216,7 +217,7 @@ FROM declared JOIN ({BUILD_WAREHOUSE_SQL}) USING (table_name) LEFT JOIN broken U
 def build_valid_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a warehouse in which every key holds; return its fact with the attributes that were settled."""
     data = DataFolder(spark, data_dir)
-    warehouse.build_valid_warehouse(store := data.new_store(), data.reports(), data.readings())
+    warehouse.build_valid_warehouse(store := data.new_store(), data.inputs())
     tables = store.snapshot()
     described = model.readable_fact(tables)
     for dimension in (model.DATE, model.NEIGHBOURHOOD):

@@ -10,7 +10,7 @@ from starloom.maintenance import deletes, history, revisions
 from starloom.maintenance.weather import backfill_weather
 from starloom.plans import loads, model
 from starloom.plans.incidents import CLEAN_FIELDS, DETAILS
-from starloom.plans.loads import LoadOptions
+from starloom.plans.inputs import LoadOptions, TableInputs
 from starloom.plans.star import attach_keys
 from starloom.queries import sql
 from starloom.queries.data_folder import DataFolder
@@ -23,28 +23,27 @@ from starloom.sources.store import TableStore
 RESTATEMENT_DATES = [datetime.date(2021, month, 1) for month in (4, 5, 6, 7)]
 
 _BASE = sql.first(CLEAN_INCIDENTS_SQL, "event_id", "line_no")
-_STATES = f"FROM ({_BASE}) UNION ALL BY NAME FROM ({CLEAN_REVISIONS_SQL})"
+INCIDENT_STATES_SQL = f"FROM ({_BASE}) UNION ALL BY NAME FROM ({CLEAN_REVISIONS_SQL})"
 _FIELDS = ", ".join(CLEAN_FIELDS)
-_DAY_TEXT = "printf('%04d-%02d-%02d', year, month, day)"
 
 
 def upsert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one incident per id, then merge the revisions into that table, the newest one winning."""
     data = DataFolder(spark, data_dir)
-    loads.load_incidents(store := data.new_store(), data.reports(), LoadOptions(unique_ids=True))
+    loads.load_sources(store := data.new_store(), TableInputs(data.reports()), LoadOptions(unique_ids=True))
     revisions.upsert_incidents(store, data.revisions())
     return store.read(model.INCIDENTS).drop("line_no")
 
 
 UPSERT_INCIDENTS_SQL = f"""
-SELECT {_FIELDS}, revision_no FROM ({sql.first(_STATES, "event_id", "revision_no DESC NULLS LAST")})"""
+SELECT {_FIELDS}, revision_no FROM ({sql.first(INCIDENT_STATES_SQL, "event_id", "revision_no DESC NULLS LAST")})"""
 
 
 def append_new_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the feed's unseen incidents to the stored table and event lookup; return them with their new keys."""
     data = DataFolder(spark, data_dir)
     store = data.new_store()
-    loads.load_dimensions(store, [model.EVENT.lookup_only()], data.reports(), options=LoadOptions(unique_ids=True))
+    loads.load_dimensions(store, TableInputs(data.reports()), [model.EVENT.lookup_only()], LoadOptions(unique_ids=True))
     revisions.append_new_incidents(store, data.revisions())
     tables = store.snapshot()
     inserted = tables.read(model.INCIDENTS).where(F.col("revision_no").isNotNull())
@@ -61,7 +60,7 @@ FROM ({sql.first(CLEAN_REVISIONS_SQL, "event_id", "revision_no")}) ANTI JOIN bas
 def incremental_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring a stored fact and its lookups up to date with the revisions, without renumbering any key."""
     data = DataFolder(spark, data_dir)
-    loads.load_fact(store := data.new_store(), data.reports(), data.readings())
+    loads.load_fact(store := data.new_store(), data.inputs())
     revisions.upsert_incidents(store, data.revisions())
     return model.readable_fact(store.snapshot())
 
@@ -101,7 +100,7 @@ INCIDENT_HISTORY_SQL = f"""
 SELECT {_FIELDS}, (row_number() OVER line)::INTEGER AS version_no, revision_no AS from_revision,
        lead(revision_no) OVER line AS to_revision, revised_at AS valid_from, lead(revised_at) OVER line AS valid_to,
        lead(revision_no) OVER line IS NULL AS is_current
-FROM (FROM ({_STATES}) QUALIFY struct_pack({_FIELDS})
+FROM (FROM ({INCIDENT_STATES_SQL}) QUALIFY struct_pack({_FIELDS})
       IS DISTINCT FROM lag(struct_pack({_FIELDS})) OVER (PARTITION BY event_id ORDER BY revision_no NULLS FIRST))
 WINDOW line AS (PARTITION BY event_id ORDER BY revision_no NULLS FIRST)"""
 
@@ -128,7 +127,7 @@ def incident_counts_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _KNOWN_STATES = f"""
-FROM (SELECT *, unnest([make_date(2021, m, 1) FOR m IN [4, 5, 6, 7]]) AS as_of FROM ({_STATES}))
+FROM (SELECT *, unnest([make_date(2021, m, 1) FOR m IN [4, 5, 6, 7]]) AS as_of FROM ({INCIDENT_STATES_SQL}))
 WHERE revision_no IS NULL OR revised_at < as_of"""
 
 INCIDENT_COUNTS_AS_OF_SQL = f"""
@@ -139,8 +138,7 @@ FROM ({sql.first(_KNOWN_STATES, "as_of, event_id", "revision_no DESC NULLS LAST"
 def backfill_late_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the late weather files into the stored daily weather; return the days and incidents they affect."""
     data = DataFolder(spark, data_dir)
-    with (store := data.new_store()).edit() as draft:
-        loads.write_sources(draft, data.reports(), data.readings())
+    loads.load_sources(store := data.new_store(), data.inputs())
     return backfill_weather(store, data.unpack(WEATHER_FILES))
 
 
@@ -167,10 +165,7 @@ def delete_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.readable_fact(_after_cascade(DataFolder(spark, data_dir)).snapshot())
 
 
-DELETE_CASCADE_SQL = f"""
-FROM ({FACT_TABLE_SQL})
-ANTI JOIN delete_requests d ON d.dimension_name = 'date' AND d.natural_key = {_DAY_TEXT}
-ANTI JOIN delete_requests e ON e.dimension_name = 'event' AND lower(e.natural_key) = event_id"""
+DELETE_CASCADE_SQL = sql.undeleted(FACT_TABLE_SQL)
 
 
 def delete_restrict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,7 +178,7 @@ def _references(fact: str) -> str:
     return f"""(
     SELECT dimension_name, natural_key, count(*) AS n
     FROM (SELECT unnest(['climate', 'neighbourhood']) AS dimension_name,
-                 unnest([if(climate_surrogate_key IS NULL, NULL, {_DAY_TEXT}), hood_id::VARCHAR]) AS natural_key
+                 unnest([if(climate_surrogate_key IS NULL, NULL, {sql.DAY_TEXT}), hood_id::VARCHAR]) AS natural_key
           FROM ({fact}))
     GROUP BY ALL)"""
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.models import classifiers, neighbourhoods
+from starloom.models import crime_types, neighbourhoods, weather_labels
 from starloom.models.daily_counts import fit_daily_counts
 from starloom.models.duplicates import probable_duplicates
 from starloom.models.forecast import forecast_last_year
@@ -61,18 +61,18 @@ def crime_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and save how place, date and weather tell the crime type; predict it for the last year's incidents."""
     data = DataFolder(spark, data_dir)
     store, staged = data.new_store(), data.staged()
-    classifiers.train_crime_types(store, staged.where(F.col("year") < HELD_OUT_YEAR))
-    predicted = classifiers.predict_crime_types(store, staged.where(F.col("year") == HELD_OUT_YEAR))
+    crime_types.train(store, staged.where(F.col("year") < HELD_OUT_YEAR))
+    predicted = crime_types.predict(store, staged.where(F.col("year") == HELD_OUT_YEAR))
     return predicted.select("line_no", "crime_type", "predicted_type")
 
 
 def weather_label_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the weather label from the measurements; predict it for unlabelled readings and from the last year on."""
     data = DataFolder(spark, data_dir)
-    store, readings = data.new_store(), materialize(station_readings(data.readings(), classifiers.MEASUREMENTS))
+    store, readings = data.new_store(), materialize(station_readings(data.readings(), weather_labels.MEASUREMENTS))
     is_example = F.col("weather").isNotNull() & (F.year("date_time") < HELD_OUT_YEAR)
-    classifiers.train_weather_labels(store, readings.where(is_example))
-    predicted = classifiers.predict_weather_labels(store, readings.where(~is_example))
+    weather_labels.train(store, readings.where(is_example))
+    predicted = weather_labels.predict(store, readings.where(~is_example))
     return predicted.select("reading_no", "weather", "predicted_weather")
 
 

@@ -42,7 +42,7 @@ def rejected_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the reports that a strict load would fail on, and list them with the field at fault."""
     data = DataFolder(spark, data_dir)
     with (store := data.new_store()).edit() as draft:
-        draft.replace(model.REJECTED_INCIDENTS, incidents.rejected_incidents(data.reports()))
+        draft.replace(model.REJECTED_INCIDENTS, incidents.rejected_incidents(incidents.judged_reports(data.reports())))
     return store.read(model.REJECTED_INCIDENTS).select("line_no", "event_id", "bad_column", "bad_value")
 
 

@@ -20,7 +20,9 @@ MONTH_NUMBER = """list_position(
     ['january', 'february', 'march', 'april', 'may', 'june', 'july', 'august', 'september', 'october',
      'november', 'december'], lower(occurrence_month))"""
 
-REAL_DATE = "TRY_CAST(printf('%04d-%02d-%02d', year, month, day) AS DATE)"
+DAY_TEXT = "printf('%04d-%02d-%02d', year, month, day)"
+
+REAL_DATE = f"TRY_CAST({DAY_TEXT} AS DATE)"
 
 CALENDAR = "SELECT DATE '2017-01-01' + range::INTEGER AS calendar_date FROM range(1461)"
 
@@ -110,11 +112,19 @@ def keyed(staged: str) -> str:
            CASE WHEN temperature_mean IS NOT NULL THEN
                 dense_rank() OVER (ORDER BY temperature_mean IS NULL, year, month, day)
            END AS climate_surrogate_key,
-           dense_rank() OVER (ORDER BY first_line) AS neighbourhood_surrogate_key,
+           dense_rank() OVER (ORDER BY first_line, hood_id) AS neighbourhood_surrogate_key,
            count(*) OVER (PARTITION BY year, month, day) AS crime_number
     FROM (SELECT *, min(line_no) OVER (PARTITION BY hood_id) AS first_line FROM ({staged}))"""
 
 
+def undeleted(rows: str) -> str:
+    """The rows whose date and event no delete request names."""
+    return f"""
+    FROM ({rows})
+    ANTI JOIN delete_requests d ON d.dimension_name = 'date' AND d.natural_key = {DAY_TEXT}
+    ANTI JOIN delete_requests e ON e.dimension_name = 'event' AND lower(e.natural_key) = event_id"""
+
+
 def csv_records(archive: str, skip_blank: bool = True) -> str:
     """Every record of the archived files, with its ``fields`` as written and their unquoted ``texts``."""
     return rf"""

@@ -135,7 +135,8 @@ WITH gaps AS (
            epoch(next_seen - last_seen) / 3600 AS gap_hours
     FROM ({STATION_READINGS_SQL}) QUALIFY next_seen IS NOT NULL),
 lengths AS (SELECT climate_id, gap_hours AS usual_hours, count(*) AS n FROM gaps GROUP BY ALL)
-SELECT * EXCLUDE (n) FROM gaps JOIN ({sql.first("FROM lengths", "climate_id", "n DESC, usual_hours")}) USING (climate_id)
+SELECT * EXCLUDE (n)
+FROM gaps JOIN ({sql.first("FROM lengths", "climate_id", "n DESC, usual_hours")}) USING (climate_id)
 WHERE gap_hours > usual_hours"""
 
 

@@ -286,7 +286,8 @@ def sort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SORT_ROWS_SQL = f"""
-SELECT DISTINCT hood_id, neighbourhood_name FROM ({CLEAN_INCIDENTS_SQL}) ORDER BY hood_id, neighbourhood_name NULLS LAST"""
+SELECT DISTINCT hood_id, neighbourhood_name FROM ({CLEAN_INCIDENTS_SQL})
+ORDER BY hood_id, neighbourhood_name NULLS LAST"""
 
 
 def top_k(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from starloom.functions.dates import DAY
 from starloom.operators.frames import shapes
 from starloom.plans import loads, model, weather
 from starloom.plans.incidents import CLEAN_FIELDS
+from starloom.plans.inputs import TableInputs
 from starloom.plans.publish import publish_sources
 from starloom.queries import sql
 from starloom.queries.data_folder import DataFolder
@@ -50,7 +51,7 @@ SELECT reading_no, file_name, obs_year, obs_month, obs_day, obs_time, temp_c, we
 def publish_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the source and staging tables to an embedded database, and read the staging table back from it."""
     data = DataFolder(spark, data_dir)
-    loads.load_staging(store := data.new_store(), data.reports(), data.readings())
+    loads.load_staging(store := data.new_store(), data.inputs())
     publish_sources(store.snapshot(), database := embedded_database(spark))
     return database.read(spark, model.STAGING, split_by="line_no")
 
@@ -71,7 +72,7 @@ JDBC_IO_SQL = DAILY_WEATHER_SQL
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read a whole stored table by its name in Spark SQL."""
     data = DataFolder(spark, data_dir)
-    loads.load_weather(store := data.new_store(), data.readings())
+    loads.load_sources(store := data.new_store(), TableInputs(readings=data.readings()))
     store.snapshot().register_views()
     return spark.sql(f"SELECT * FROM {model.WEATHER}")
 
@@ -147,7 +148,7 @@ SELECT DISTINCT day, month, year::BIGINT AS year, NULL::VARCHAR AS note FROM ({C
 def drop_table_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the eleven descriptive columns from the stored staging table, as its way to a fact begins."""
     data = DataFolder(spark, data_dir)
-    loads.load_staging(store := data.new_store(), data.reports(), data.readings())
+    loads.load_staging(store := data.new_store(), data.inputs())
     with store.edit() as draft:
         draft.drop_columns(model.STAGING, [*CLEAN_FIELDS, "weather"])
     return store.read(model.STAGING)
@@ -160,7 +161,7 @@ SELECT temperature_mean, temperature_min, temperature_max, line_no FROM ({STAGE_
 def drop_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the hourly table once the daily weather is stored, and list the tables that remain."""
     data = DataFolder(spark, data_dir)
-    loads.load_weather(store := data.new_store(), data.readings())
+    loads.load_sources(store := data.new_store(), TableInputs(readings=data.readings()))
     with store.edit() as draft:
         draft.drop(model.WEATHER_HOURS)
     tables = store.snapshot()

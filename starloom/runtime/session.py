@@ -4,10 +4,19 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# A load consists of many short jobs. These settings cut what each of them costs before its first task.
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session that leaves cluster size and memory to ``spark-submit`` unless ``settings`` name them."""
-    builder = SparkSession.builder.appName("starloom").config(map={"spark.ui.enabled": "false", **(settings or {})})
+    builder = SparkSession.builder.appName("starloom").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()

@@ -27,6 +27,9 @@ from starloom.runtime.scratch import scratch_scope
 SMALL_FOLDER_COUNT = 16
 SMALL_FOLDER_BYTES = 64 * 1024 * 1024
 
+# Up to this size, rewriting a table costs less than searching it for the files that need it.
+TINY_TABLE_BYTES = 4 * 1024 * 1024
+
 
 class Part(TypedDict):
     """One write: its folder below the location, its size and, if a merge replaced some, its remaining files."""
@@ -65,7 +68,7 @@ class Snapshot:
 
     def read(self, name: str) -> DataFrame:
         """The table's rows. They stay readable whatever is published later."""
-        return self._scan(name, self.paths(name))
+        return self._scan(self.schema(name), self.paths(name))
 
     def register_views(self) -> None:
         """Make every table available to ``spark.sql`` as a temporary view of the same name."""
@@ -75,8 +78,7 @@ class Snapshot:
     def _paths(self, parts: Iterable[Part]) -> list[str]:
         return [f"{self.location}/{part['folder']}/{file}" for part in parts for file in part["files"] or [""]]
 
-    def _scan(self, name: str, paths: Sequence[str]) -> DataFrame:
-        schema = self.schema(name)
+    def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
 
 
@@ -101,6 +103,15 @@ class Draft(Snapshot):
         """Store rows under a name, in place of any earlier table's columns and rows."""
         self._declare(name, rows.schema, [self._write(name, rows)])
 
+    def replace_unless(self, name: str, rows: DataFrame, objection: str) -> DataFrame:
+        """``replace`` with the rows whose ``objection`` is null, and return the others; both come from one pass."""
+        folder = self.new_folder(name)
+        path = f"{self.location}/{folder}"
+        rows.withColumn("kept", F.col(objection).isNull()).write.partitionBy("kept").parquet(path)
+        kept, others = (filesystem.exists(self.spark, f"{path}/kept={flag}") for flag in ("true", "false"))
+        self._declare(name, rows.drop(objection).schema, [self._part(f"{folder}/kept=true")] if kept else [])
+        return self._scan(rows.schema, [f"{path}/kept=false"] if others else [])
+
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows by column name, creating the table if it is absent. Columns that they lack become null."""
         self.merge(name, add=rows)
@@ -114,7 +125,7 @@ class Draft(Snapshot):
             self.create(name, add.schema)
         schema = self.schema(name)
         staying, leaving = self._divide(name, remove)
-        rows = self._scan(name, self._paths(leaving))
+        rows = self._scan(schema, self._paths(leaving))
         for keys in remove if leaving else ():
             rows = join_lookup(rows, keys, keys.columns, "left_anti")
         if add is not None:
@@ -138,6 +149,12 @@ class Draft(Snapshot):
             self.schema(name)
         self._tables.pop(name, None)
 
+    def new_folder(self, name: str) -> str:
+        """Name a new folder below the location, which goes with the draft if that is abandoned."""
+        folder = filesystem.NewFolder(self.spark, f"{self.location}/{name}", "write")
+        self._written.append(folder)
+        return f"{name}/{folder.name}"
+
     def abandon(self) -> None:
         """Remove the folders that this draft wrote."""
         for folder in self._written:
@@ -150,25 +167,29 @@ class Draft(Snapshot):
     def _declare(self, name: str, schema: StructType, parts: list[Part]) -> None:
         self._tables[name] = {"schema": schema.toNullable().jsonValue(), "parts": parts}
 
+    def _part(self, folder: str) -> Part:
+        return Part(folder=folder, bytes=filesystem.folder_bytes(self.spark, f"{self.location}/{folder}"), files=None)
+
     def _write(self, name: str, rows: DataFrame) -> Part:
-        folder = filesystem.NewFolder(self.spark, f"{self.location}/{name}", "write")
-        self._written.append(folder)
-        rows.write.parquet(folder.path)
-        return Part(folder=f"{name}/{folder.name}", bytes=filesystem.folder_bytes(self.spark, folder.path), files=None)
+        folder = self.new_folder(name)
+        rows.write.parquet(f"{self.location}/{folder}")
+        return self._part(folder)
 
     def _divide(self, name: str, remove: Sequence[DataFrame]) -> tuple[list[Part], list[Part]]:
         """Split a table into the parts that a merge leaves as they are and those that it rewrites."""
         parts = self._tables[name]["parts"]
+        if remove and sum(part["bytes"] for part in parts) <= TINY_TABLE_BYTES:
+            return [], parts
         small = [part for part in parts if part["bytes"] < SMALL_FOLDER_BYTES]
         leaving = small if len(small) >= SMALL_FOLDER_COUNT else []
         searched = [part for part in parts if part not in leaving]
         if not (remove and searched):
             return searched, leaving
-        rows = self._scan(name, self._paths(searched))
+        rows = self._scan(self.schema(name), self._paths(searched))
         located = rows.withColumn("_path", F.col("_metadata.file_path"))
         matches = stack(join_lookup(located, keys, keys.columns, "left_semi").select("_path") for keys in remove)
-        hit = _by_folder(row["_path"] for row in matches.distinct().collect())
-        present, staying = _by_folder(rows.inputFiles()), []
+        hit = _by_folder(name, [path for (path,) in matches.distinct().collect()])
+        present, staying = _by_folder(name, rows.inputFiles()), []
         for part in searched:
             rewritten = hit.get(part["folder"], set())
             remaining = present.get(part["folder"], set()) - rewritten
@@ -179,11 +200,11 @@ class Draft(Snapshot):
         return staying, leaving
 
 
-def _by_folder(paths: Iterable[str]) -> dict[str, set[str]]:
+def _by_folder(table: str, paths: Iterable[str]) -> dict[str, set[str]]:
     files: dict[str, set[str]] = {}
     for path in paths:
-        _, table, write, file = path.rsplit("/", 3)
-        files.setdefault(f"{table}/{write}", set()).add(file)
+        folder, _, file = path[path.rindex("/write-") :].rpartition("/")
+        files.setdefault(table + folder, set()).add(file)
     return files
 
 

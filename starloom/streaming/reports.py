@@ -10,7 +10,7 @@ from starloom.maintenance.reports import accept_reports
 from starloom.maintenance.weather import merge_readings
 from starloom.operators.frames import stack
 from starloom.plans import model
-from starloom.plans.loads import loaded_years
+from starloom.plans.inputs import loaded_years
 from starloom.plans.weather import READING_COLUMNS
 from starloom.runtime.concurrency import concurrently
 from starloom.sources.store import Draft, TableStore

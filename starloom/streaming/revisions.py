@@ -10,8 +10,15 @@ from starloom.maintenance.revisions import newest_first
 from starloom.operators.dedup import CHANGE, incoming, takeovers
 from starloom.operators.frames import stack
 from starloom.plans import model
-from starloom.plans.incidents import accepted_revisions, bad_column, distinct_revisions, faulty_rows, is_accepted
-from starloom.plans.loads import loaded_years
+from starloom.plans.incidents import (
+    accepted_revisions,
+    bad_column,
+    distinct_revisions,
+    faulty_rows,
+    is_accepted,
+    one_per_event,
+)
+from starloom.plans.inputs import loaded_years
 from starloom.plans.star import attach_keys
 from starloom.sources.store import Draft, Snapshot, TableStore
 from starloom.streaming.sink import publish_batches
@@ -50,17 +57,16 @@ def stream_stage_revisions(
     return publish_batches(distinct_revisions(accepted), store, STAGED_REVISIONS, apply, interval=interval)
 
 
-def start_monthly_counts(store: TableStore, incidents: DataFrame) -> None:
-    """Count clean incidents with unique ids as the starting point of ``stream_monthly_counts``."""
-    unrevised = incidents.select("event_id", *COUNT_GROUP, F.lit(None).cast("bigint").alias("revision_no"))
-    with store.edit() as draft:
-        draft.create_as(COUNTED_INCIDENTS, unrevised)
-        adjust_counts(draft, MONTHLY_COUNTS, draft.read(COUNTED_INCIDENTS).withColumn(CHANGE, F.lit(1)), COUNT_GROUP)
-
+def stream_monthly_counts(
+    store: TableStore, revisions: DataFrame, warehouse: Snapshot, interval: str | None = None
+) -> StreamingQuery:
+    """Keep ``monthly_counts`` right: a revision that prevails moves its incident from one group to another.
 
-def stream_monthly_counts(store: TableStore, revisions: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Keep ``monthly_counts`` right: a revision that prevails moves its incident from one group to another."""
-    accepted = accepted_revisions(revisions, loaded_years(store.snapshot()))
+    The first run starts from the incidents of ``warehouse``, one per id.
+    """
+    if COUNTED_INCIDENTS not in store.snapshot():
+        _start_monthly_counts(store, warehouse.read(model.INCIDENTS))
+    accepted = accepted_revisions(revisions, loaded_years(warehouse))
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         changes = takeovers(draft.read(COUNTED_INCIDENTS), batch, ["event_id"], newest_first())
@@ -71,6 +77,14 @@ def stream_monthly_counts(store: TableStore, revisions: DataFrame, interval: str
     return publish_batches(moves, store, MONTHLY_COUNTS, apply, interval=interval)
 
 
+def _start_monthly_counts(store: TableStore, incidents: DataFrame) -> None:
+    if "revision_no" not in incidents.columns:
+        incidents = incidents.withColumn("revision_no", F.lit(None).cast("bigint"))
+    with store.edit() as draft:
+        draft.create_as(COUNTED_INCIDENTS, one_per_event(incidents).select("event_id", *COUNT_GROUP, "revision_no"))
+        adjust_counts(draft, MONTHLY_COUNTS, draft.read(COUNTED_INCIDENTS).withColumn(CHANGE, F.lit(1)), COUNT_GROUP)
+
+
 def stream_feed_quality(store: TableStore, revisions: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep ``feed_quality``: volume and rejects per 24 hours of edit time, with a period starting every 6 hours."""
     years = loaded_years(store.snapshot())
