@@ -1,13 +1,16 @@
 """Fixtures shared by all tests."""
 
 import os
+import shutil
 from pathlib import Path
 
 import pytest
 
+from starloom.plans.warehouse import build_warehouse
+from starloom.runtime.scratch import scratch_scope
 from starloom.runtime.session import create_session
 from starloom.sources.store import TableStore
-from tests.support import settings
+from tests.samples import odd_inputs, small_inputs, write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +21,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
@@ -25,7 +29,8 @@ def spark(tmp_path_factory):
         },
     )
     session.sparkContext.setLogLevel("ERROR")
-    yield session
+    with scratch_scope(session):
+        yield session
     session.stop()
 
 
@@ -41,13 +46,31 @@ def store(spark, tmp_path) -> TableStore:
     return TableStore(spark, str(tmp_path / "ware house"))
 
 
+@pytest.fixture(scope="session")
+def large(spark):
+    """A session in which small data takes the paths of large data: no lookup is broadcast, no partitions merge."""
+    session = spark.newSession()
+    session.conf.set("spark.starloom.broadcastBytes", "-1")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory) -> str:
+    """A data folder of small, very dirty inputs."""
+    return write_data_folder(tmp_path_factory.mktemp("odd"), odd_inputs())
+
+
+@pytest.fixture(scope="session")
+def small_warehouse_folder(spark, tmp_path_factory) -> Path:
+    """The warehouse of the small export, built once."""
+    folder = tmp_path_factory.mktemp("small")
+    build_warehouse(TableStore(spark, str(folder)), small_inputs(spark))
+    return folder
+
+
 @pytest.fixture
-def as_on_a_cluster(spark):
-    """Make small data take the paths of large data: nothing is broadcast and no partitions are merged."""
-    large = {
-        "spark.starloom.broadcastBytes": "-1",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, large):
-        yield
+def small_warehouse(spark, small_warehouse_folder, tmp_path) -> TableStore:
+    """A test's own copy of that warehouse."""
+    return TableStore(spark, str(shutil.copytree(small_warehouse_folder, tmp_path / "copy")))

@@ -19,7 +19,10 @@ def settings(spark, values: dict[str, str]):
         yield
     finally:
         for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def _sort_key(row: tuple) -> list:
@@ -41,7 +44,7 @@ def _equal(left, right) -> bool:
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """The two lists hold the same rows equally often, but for the last digits of doubles."""
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for found, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
         assert len(found) == len(wanted) and all(map(_equal, found, wanted)), f"{found} is not {wanted}"
 
@@ -64,5 +67,5 @@ def assert_matches_sql(result: DataFrame, data_dir, sql: str) -> None:
     """A result has the columns, types and rows that DuckDB gives for the SQL."""
     expected = run_sql(data_dir, sql)
     types = [from_arrow_type(field.type, prefer_timestamp_ntz=True).simpleString() for field in expected.schema]
-    assert result.dtypes == list(zip(expected.column_names, types))
+    assert result.dtypes == list(zip(expected.column_names, types)), f"{result.dtypes} are not {expected.schema}"
     assert_same_rows(arrow_rows(result.toArrow()), arrow_rows(expected))
