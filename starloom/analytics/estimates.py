@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.frames import stack
 from starloom.plans.incidents import has_id
+from starloom.runtime.scratch import materialize
 
 # 2**14 registers give a standard error of about 0.8%, and exact counts for small groups.
 REGISTER_BITS = 14
@@ -21,7 +22,7 @@ def distinct_events(reports: DataFrame) -> DataFrame:
 
     The export is read once; the totals come from merging the sketches of the finest groups.
     """
-    cells = (
+    cells = materialize(
         reports.where(has_id())
         .groupBy("hood_id", "occurrence_year")
         .agg(F.count("*").alias("row_count"), F.hll_sketch_agg("event_id", REGISTER_BITS).alias("sketch"))
@@ -56,7 +57,8 @@ def frequent_hotspots(incidents: DataFrame, share: float = 0.002) -> DataFrame:
         F.count("*").alias("rows"),
         F.call_function("approx_top_k_accumulate", F.to_json(F.struct("*")), tracked).alias("sketch"),
     )
-    merged = sketches.agg(
+    # Spark cannot combine zero sketches, so group by a constant: an empty partition then yields no group at all.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.sum("rows").alias("rows"), F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch")
     )
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(int(2 / share)))

@@ -65,10 +65,11 @@ def exact_mean(number: Column) -> Column:
 
     Decimal sums do not depend on the order of the rows, so 0.1, 0.2 and -0.3 average exactly 0 and a
     mean of exactly 2.5 rounds the same way in every run. A group with a value too large for the
-    decimal type gets the ordinary floating-point mean.
+    decimal type gets the floating-point mean, scaled down while it is summed so that it cannot overflow.
     """
     decimal = number.try_cast("decimal(28,18)")
-    return F.when(F.count(decimal) == F.count(number), F.avg(decimal).cast("double")).otherwise(F.avg(number))
+    floating = F.avg(number / 2.0**64) * 2.0**64
+    return F.when(F.count(decimal) == F.count(number), F.avg(decimal).cast("double")).otherwise(floating)
 
 
 def exact_difference(first: Column, second: Column) -> Column:

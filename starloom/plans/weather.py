@@ -22,6 +22,10 @@ READING_COLUMNS = ("reading_no", "file_name", "obs_year", "obs_month", "obs_day"
 
 HOUR = (*DAY, "time")
 TEMPERATURES = ("temperature_mean", "temperature_min", "temperature_max")
+DAILY_WEATHER_SCHEMA = (
+    "year int, month int, day int, "
+    "temperature_mean double, temperature_min double, temperature_max double, weather string"
+)
 
 # Readings of the export have no ``late_file`` and come first; those of files delivered later follow by file name.
 READING_ORDER = ("late_file", "reading_no")

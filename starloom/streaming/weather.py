@@ -7,7 +7,8 @@ from starloom.maintenance.ledgers import keep_winners
 from starloom.maintenance.refresh import refresh_warehouse
 from starloom.maintenance.weather import merge_weather_files
 from starloom.operators.joins import join_lookup
-from starloom.plans import stations
+from starloom.plans import model, stations
+from starloom.plans.weather import DAILY_WEATHER_SCHEMA
 from starloom.runtime.scratch import materialize
 from starloom.sources.csv_folder import CsvFiles, stream_lines
 from starloom.sources.store import Draft, TableStore
@@ -20,6 +21,9 @@ def stream_weather_folder(store: TableStore, folder: str, interval: str | None =
     def apply(draft: Draft, lines: DataFrame) -> None:
         refresh_warehouse(draft, merge_weather_files(draft, CsvFiles.from_lines(lines, session=store.spark)))
 
+    with store.edit() as initial:
+        if model.WEATHER not in initial:
+            initial.create(model.WEATHER, DAILY_WEATHER_SCHEMA)
     lines = stream_lines(store.spark, folder)
     return publish_batches(lines, store, "weather_folder", apply, interval=interval, pin_batches=False)
 

@@ -55,10 +55,10 @@ def test_a_required_value_fails_on_null(spark):
 
 
 def test_means_are_exact_and_survive_huge_values(spark):
-    groups = {"cancel": [0.1, 0.2, -0.3], "half": [0.1, 0.7, 6.7], "huge": [1e300, 0.0], "none": [None]}
+    groups = {"cancel": [0.1, 0.2, -0.3], "half": [0.1, 0.7, 6.7], "huge": [1.5e308, 1.5e308], "none": [None]}
     rows = table(spark, "name string, value double", [(name, value) for name in groups for value in groups[name]])
     means = rows.groupBy("name").agg(numbers.exact_mean(F.col("value")))
-    assert rows_of(means) == [("cancel", 0.0), ("half", 2.5), ("huge", 5e299), ("none", None)]
+    assert rows_of(means) == [("cancel", 0.0), ("half", 2.5), ("huge", 1.5e308), ("none", None)]
 
 
 def test_impossible_days_have_a_text_but_no_date(spark):
