@@ -1,10 +1,10 @@
 """How crime goes with the weather. Incidents are counted per day before they meet the weather."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.analytics.crime import count_by
-from starloom.functions.dates import DAY, in_years
+from starloom.functions.dates import DAY, calendar_date, in_years
 from starloom.operators.grids import report_cells
 from starloom.operators.joins import join_lookup, join_null_safe
 from starloom.operators.series import exact_percentiles
@@ -70,6 +70,27 @@ def _daily_rates(incidents: DataFrame, kind: str, days: DataFrame, condition: st
     )
 
 
+def weather_spells(incidents: DataFrame, weather: DataFrame, years: range = YEARS) -> DataFrame:
+    """The longest runs of consecutive dates with one label, each with the incidents on its days.
+
+    Along a run, a date minus its rank among the label's dates stays the same. The calendar bounds that window.
+    """
+    days = weather.where(in_years(F.col("year"), years)).withColumn("date", calendar_date()).dropna(subset="date")
+    rank = F.row_number().over(Window.partitionBy("weather").orderBy("date"))
+    return (
+        days.join(count_by(incidents, *DAY), list(DAY), "left")
+        .withColumn("run", F.date_sub("date", rank))
+        .groupBy("weather", "run")
+        .agg(
+            F.min("date").alias("start_date"),
+            F.max("date").alias("end_date"),
+            F.count("*").cast("int").alias("days"),
+            F.coalesce(F.sum("incidents"), F.lit(0)).alias("incidents"),
+        )
+        .select("start_date", "end_date", "days", "weather", "incidents")
+    )
+
+
 def crime_cube(incidents: DataFrame, weather: DataFrame) -> DataFrame:
     """Incidents and temperature extremes for every subset of year, neighbourhood, crime type and weather.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.maintenance.ledgers import unseen
 from starloom.operators.frames import stack
-from starloom.operators.joins import join_lookup
+from starloom.operators.joins import rows_matching
 from starloom.operators.versions import versions
 from starloom.plans.incidents import CLEAN_FIELDS, DETAILS, accepted_revisions, distinct_revisions, one_per_event
 from starloom.plans.inputs import loaded_years
@@ -37,7 +37,7 @@ def record_revisions(store: TableStore, revisions: DataFrame) -> None:
         draft.append(HISTORY_REVISIONS, new)
         ids = materialize(new.select("event_id").distinct())
         exported = draft.read(HISTORY).where(F.col("from_revision").isNull()).select(*CLEAN_FIELDS)
-        states = join_lookup(stack([exported, draft.read(HISTORY_REVISIONS)]), ids, ["event_id"], "left_semi")
+        states = rows_matching(stack([exported, draft.read(HISTORY_REVISIONS)]), ids)
         starts = versions(states, ["event_id"], "revision_no", DETAILS, stamps)
         rewritten = starts.select(*_version(F.col("version_no"), F.struct(*stamps), F.col("next")))
         draft.merge(HISTORY, remove=[ids], add=rewritten)

@@ -12,12 +12,13 @@ BAND_DEGREES = 10
 
 
 def _features() -> list[Column]:
+    """The neighbourhood is left out: its one-day bursts would pass for evidence."""
     temperature_band = F.floor(F.col("temperature_mean") / BAND_DEGREES)
-    return [F.col("location_type"), temperature_band, is_weekend(calendar_date()), F.col("hood_id")]
+    return [F.col("location_type"), temperature_band, is_weekend(calendar_date())]
 
 
 def train(store: TableStore, staged: DataFrame) -> None:
-    """Learn the crime type of staging rows from their place, temperature, kind of day and neighbourhood."""
+    """Learn the crime type of staging rows from their place, temperature and kind of day."""
     with store.edit() as draft:
         draft.replace(CRIME_TYPE_MODEL, learn_rules(staged, _features(), "crime_type"))
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.frames import stack
+from starloom.operators.joins import rows_matching
 from starloom.runtime.scratch import materialize
 
 Order = Sequence[str | Column]
@@ -48,7 +49,7 @@ def takeovers(holders: DataFrame, arrivals: DataFrame, keys: Sequence[str], orde
     challengers = materialize(keep_first(arrivals, keys, order_by).withColumn(CHANGE, F.lit(1)))
     if holders.isEmpty():
         return challengers
-    challenged = keep_first(holders.join(challengers.select(*keys), list(keys), "left_semi"), keys, order_by)
+    challenged = keep_first(rows_matching(holders, challengers.select(*keys)), keys, order_by)
     contest = stack([challengers, challenged.withColumn(CHANGE, F.lit(-1))])
     wins = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by, CHANGE)) == 1
     return materialize(contest.withColumn("_wins", wins).where(F.col("_wins") == (F.col(CHANGE) == 1)).drop("_wins"))

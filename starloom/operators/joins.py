@@ -8,15 +8,13 @@ from pyspark.sql import functions as F
 from starloom.operators.frames import column_named
 from starloom.runtime.scratch import materialize
 
-BROADCAST_SETTING = "spark.starloom.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 16 * 1024 * 1024
 BUCKETS_PER_PARTITION = 16
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Tell whether a table is small enough to send to every executor; a stored one is sized by its files."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    """Tell whether a table is within ``spark.sql.autoBroadcastJoinThreshold``; a stored one is sized by its files."""
+    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -56,6 +54,26 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     return dealt.join(copied, [*keys, "_lane"], how).drop("_lane")
 
 
+def rows_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with some row of the stored or materialized ``keys`` in all of its columns.
+
+    A large table is first narrowed to the range of each key column. That filter reaches the Parquet scan,
+    so a batch about recent days or ids skips the older files by their statistics.
+    """
+    if not fits_broadcast(rows):
+        rows = _within_ranges(rows, keys)
+    return join_lookup(rows, keys, keys.columns, "left_semi")
+
+
+def _within_ranges(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The bounds travel as text, because Python would give a clock time a zone on the way."""
+    columns = list(map(column_named, keys.columns))
+    ranges = keys.agg(*[F.array(F.min(column), F.max(column)).cast("array<string>") for column in columns]).first()
+    for column, field, bounds in zip(columns, keys.schema, ranges):
+        rows = rows.where(column.between(*[F.lit(bound).cast(field.dataType) for bound in bounds]))
+    return rows
+
+
 def with_group_count(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Put on each row the number of rows with its key, or null if that holds a null. ``rows`` is read twice.
 

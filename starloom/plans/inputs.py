@@ -11,7 +11,7 @@ from starloom.operators.dedup import keep_first
 from starloom.operators.frames import stack
 from starloom.plans import model
 from starloom.plans.incidents import YEARS, judged_reports, rejected_incidents
-from starloom.plans.weather import kept_hours, summarise_days
+from starloom.plans.weather import READING_COLUMNS, kept_hours, summarise_days
 from starloom.runtime.concurrency import concurrently
 from starloom.sources import exports
 from starloom.sources.layouts import HOURLY_READINGS, INCIDENT_FIELDS, INCIDENT_REPORTS, WEATHER_HEADERS
@@ -57,10 +57,10 @@ class TableInputs:
     readings: DataFrame | None = None
 
     def write_sources(self, draft: Draft, options: LoadOptions) -> None:
-        """Write the source tables. A staging table of an earlier load no longer matches them and is dropped."""
-        draft.drop(model.STAGING, if_exists=True)
-        work = [(_write_incidents, self.reports), (_write_weather, self.readings)]
-        concurrently(draft.spark, [partial(write, draft, rows, options) for write, rows in work if rows is not None])
+        """Write the source tables, once the inputs are known to have all their columns."""
+        reports = None if self.reports is None else conform(self.reports, INCIDENT_REPORTS)
+        readings = None if self.readings is None else conform(self.readings, HOURLY_READINGS)
+        _write_sources(draft, reports, readings, options)
 
 
 @dataclass(frozen=True)
@@ -81,14 +81,15 @@ class CsvInputs:
         def open_weather() -> tuple[DataFrame, DataFrame]:
             files = exports.open_weather_files(draft.spark, self.weather_path)
             files.require(WEATHER_HEADERS, self.weather_path)
-            return exports.weather_records(files), files.malformed().withColumn("source", F.lit("weather"))
+            readings = exports.weather_records(files, READING_COLUMNS)
+            return readings, files.malformed().withColumn("source", F.lit("weather"))
 
         records, malformed = zip(*concurrently(draft.spark, [open_incidents, open_weather]))
         concurrently(
             draft.spark,
             [
                 partial(_quarantine, draft, model.MALFORMED_RECORDS, stack(malformed), options),
-                partial(TableInputs(*records).write_sources, draft, options),
+                partial(_write_sources, draft, *records, options),
             ],
         )
 
@@ -96,12 +97,19 @@ class CsvInputs:
 Inputs = TableInputs | CsvInputs
 
 
+def _write_sources(draft: Draft, reports: DataFrame | None, readings: DataFrame | None, options: LoadOptions) -> None:
+    """A staging table of an earlier load would no longer match the sources, and is dropped."""
+    draft.drop(model.STAGING, if_exists=True)
+    work = [(_write_incidents, reports), (_write_weather, readings)]
+    concurrently(draft.spark, [partial(write, draft, rows, options) for write, rows in work if rows is not None])
+
+
 def _write_incidents(draft: Draft, reports: DataFrame, options: LoadOptions) -> None:
     """A load starts the incidents afresh, so what updates remembered about the earlier ones is forgotten."""
     for ledger in (model.FIRST_REPORTS, model.DELETED_MEMBERS):
         draft.drop(ledger, if_exists=True)
     draft.notes.update(years=[options.years.start, options.years.stop], unique_ids=options.unique_ids)
-    judged = judged_reports(conform(reports, INCIDENT_REPORTS), options.years)
+    judged = judged_reports(reports, options.years)
     if options.unique_ids:
         judged = keep_first(judged, ["event_id", "rejected.line_no"], ["line_no"])
     set_aside = draft.replace_unless(model.INCIDENTS, judged, "rejected")
@@ -111,7 +119,7 @@ def _write_incidents(draft: Draft, reports: DataFrame, options: LoadOptions) ->
 def _write_weather(draft: Draft, readings: DataFrame, options: LoadOptions) -> None:
     """The hours behind the daily weather are kept too, so that late files can be merged without the export."""
     draft.notes["fill_labels"] = options.fill_labels
-    draft.replace(model.WEATHER_HOURS, kept_hours(conform(readings, HOURLY_READINGS)))
+    draft.replace(model.WEATHER_HOURS, kept_hours(readings))
     draft.replace(model.WEATHER, summarise_days(draft.read(model.WEATHER_HOURS), fill_labels=options.fill_labels))
 
 

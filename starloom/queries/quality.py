@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.analytics import quality
+from starloom.analytics import quality, repairs
 from starloom.operators.frames import shapes
 from starloom.plans import incidents, model
-from starloom.plans.weather import kept_hours
+from starloom.plans.inputs import TableInputs
+from starloom.plans.loads import load_sources
+from starloom.plans.weather import TEMPERATURES, kept_hours
 from starloom.queries import sql
 from starloom.queries.data_folder import DataFolder
-from starloom.queries.loads import BROKEN_KEYS_SQL, CLEAN_INCIDENTS_SQL, STAGE_INCIDENTS_SQL
+from starloom.queries.loads import BROKEN_KEYS_SQL, CLEAN_INCIDENTS_SQL, DAILY_WEATHER_SQL, STAGE_INCIDENTS_SQL
 from starloom.runtime.scratch import materialize
 from starloom.sources.layouts import HOURLY_READINGS, INCIDENT_FIELDS, INCIDENT_REPORTS
 
@@ -173,3 +175,41 @@ SELECT revision_no, dimension_name, event_id, year, month, day, hood_id FROM (
     UNION ALL SELECT 'neighbourhood', * FROM children ANTI JOIN staged USING (hood_id)
     UNION ALL SELECT 'climate', * FROM children
     ANTI JOIN (FROM staged WHERE temperature_mean IS NOT NULL) USING (year, month, day))"""
+
+
+def rejected_incident_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose the date and neighbourhood that each rejected report evidently meant, so that it can be resubmitted."""
+    data = DataFolder(spark, data_dir)
+    load_sources(store := data.new_store(), TableInputs(data.reports()))
+    return repairs.propose_repairs(store.read(model.REJECTED_INCIDENTS), store.read(model.INCIDENTS))
+
+
+def missing_temperature_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the temperatures of the days whose incidents get no climate key, from the days around them."""
+    data = DataFolder(spark, data_dir)
+    return repairs.estimate_missing_temperatures(data.incidents(), data.weather())
+
+
+_ON_THE_LINE = ", ".join(
+    f"a.{name} + (b.{name} - a.{name}) * (gaps.d - a.d) / (b.d - a.d) AS {name}" for name in TEMPERATURES
+)
+
+MISSING_TEMPERATURE_ESTIMATES_SQL = f"""
+WITH measured AS (SELECT *, {sql.REAL_DATE} AS d FROM ({DAILY_WEATHER_SQL}) WHERE temperature_mean IS NOT NULL),
+gaps AS (
+    SELECT {sql.REAL_DATE} AS d, count(*) AS incidents FROM ({STAGE_INCIDENTS_SQL})
+    WHERE temperature_mean IS NULL AND d IS NOT NULL GROUP BY ALL)
+SELECT gaps.d AS calendar_date, incidents, (b.d - a.d)::INTEGER AS gap_days, {_ON_THE_LINE}
+FROM gaps ASOF LEFT JOIN measured a ON gaps.d > a.d ASOF LEFT JOIN measured b ON gaps.d < b.d"""
+
+
+def neighbourhood_name_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show when each name of a neighbourhood with several names was in use, to tell renames from misspellings."""
+    return repairs.neighbourhood_name_periods(DataFolder(spark, data_dir).incidents())
+
+
+NEIGHBOURHOOD_NAME_PERIODS_SQL = f"""
+SELECT hood_id, label AS neighbourhood_name, min(d) AS first_date, max(d) AS last_date, count(*) AS incidents,
+       coalesce(lag(max(d)) OVER (PARTITION BY hood_id ORDER BY min(d), label) < min(d), false) AS succeeds
+FROM (SELECT hood_id, trim(neighbourhood_name, ' ') AS label, {sql.REAL_DATE} AS d FROM ({CLEAN_INCIDENTS_SQL}))
+WHERE label IS NOT NULL AND d IS NOT NULL GROUP BY hood_id, label QUALIFY count(*) OVER (PARTITION BY hood_id) > 1"""

@@ -71,6 +71,22 @@ SELECT hood_id, crime_type, count(*) AS days, sum(n)::BIGINT AS incidents,
 FROM {_observations("measured", "hood_id, crime_type")} GROUP BY ALL"""
 
 
+def weather_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the runs of consecutive days with the same weather label, and count the incidents in each."""
+    data = DataFolder(spark, data_dir)
+    return crime_weather.weather_spells(data.incidents(), data.weather())
+
+
+WEATHER_SPELLS_SQL = f"""{_INCIDENTS_AND_DAYS},
+marked AS (
+    SELECT *, coalesce(lag(d) OVER line <> d - 1 OR lag(weather) OVER line <> weather, true) AS opens
+    FROM (SELECT *, {sql.REAL_DATE} AS d FROM days) WHERE d IS NOT NULL WINDOW line AS (ORDER BY d))
+SELECT min(d) AS start_date, max(d) AS end_date, count(DISTINCT d)::INTEGER AS days, weather,
+       count(line_no) AS incidents
+FROM (SELECT *, sum(opens::INTEGER) OVER (ORDER BY d) AS spell FROM marked)
+LEFT JOIN incidents USING (year, month, day) GROUP BY spell, weather"""
+
+
 def crime_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store counts and temperature extremes for every combination of year, neighbourhood, crime type and weather."""
     data = DataFolder(spark, data_dir)

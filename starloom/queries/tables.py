@@ -22,7 +22,8 @@ def append_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the export's daily weather and then that of the weather files to one table, which the first creates."""
     data = DataFolder(spark, data_dir)
     store = data.new_store()
-    delivered = exports.weather_records(exports.open_weather_files(spark, data.unpack(WEATHER_FILES)))
+    files = exports.open_weather_files(spark, data.unpack(WEATHER_FILES))
+    delivered = exports.weather_records(files, weather.READING_COLUMNS)
     for load_no, readings in enumerate([data.readings(), delivered], 1):
         with store.edit() as draft:
             draft.append("weather_loads", weather.daily_weather(readings).select(F.lit(load_no).alias("load_no"), "*"))

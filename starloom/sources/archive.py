@@ -1,5 +1,10 @@
 """Restore delivered files from an archive table that holds one file per row."""
 
+import uuid
+from collections.abc import Iterator
+
+from pyarrow import RecordBatch
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,19 +30,19 @@ def delivered_name(stored: Column) -> Column:
 def unpack_files(archive: DataFrame) -> str:
     """Write each row's ``csv_text`` as the UTF-8 file ``file_name`` of a new shared folder, and return its path.
 
-    The executors write the files. A retried task writes the same bytes to the same names again.
+    The executors write the files, each under a hidden name first, so a lost or repeated task leaves none half done.
     """
     spark = archive.sparkSession
     folder = filesystem.qualified(spark, scratch_folder(spark, "files").create())
 
-    def write_files(batches):
-        from pyarrow import fs
-
-        target, root = fs.FileSystem.from_uri(folder.removeprefix("file:"))
+    def write_files(batches: Iterator[RecordBatch]) -> Iterator[RecordBatch]:
+        target, root = FileSystem.from_uri(folder.removeprefix("file:").replace("s3a://", "s3://", 1))
         for batch in batches:
             for name, text in zip(batch["name"], batch["csv_text"]):
-                with target.open_output_stream(f"{root}/{name}", compression=None) as file:
+                pending = f"{root}/.pending-{uuid.uuid4().hex}"
+                with target.open_output_stream(pending) as file:
                     file.write(text.as_buffer())
+                target.move(pending, f"{root}/{name}")
             yield batch.select(["name"])
 
     files = archive.select(stored_name(F.col("file_name")).alias("name"), "csv_text")

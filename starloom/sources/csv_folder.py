@@ -21,7 +21,7 @@ from starloom.operators.joins import join_lookup
 from starloom.operators.ordering import number_rows
 from starloom.runtime.scratch import materialize
 from starloom.sources.archive import delivered_name
-from starloom.sources.parquet import file_stream_options
+from starloom.sources.parquet import BATCH_BYTES, file_stream_options
 
 # A quote that stays open for longer than this is taken to be broken; its lines are never gathered in one task.
 MAX_RECORD_BYTES = 64 * 1024 * 1024
@@ -39,9 +39,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return _locate(spark.read.text(path, lineSep="\n"))
 
 
-def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+def stream_lines(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """``read_lines`` over the files that appear in a folder. Each file arrives whole in one batch."""
-    return _locate(spark.readStream.options(**file_stream_options(files_per_batch)).text(folder, lineSep="\n"))
+    return _locate(spark.readStream.options(**file_stream_options(batch_bytes)).text(folder, lineSep="\n"))
 
 
 def file_names(lines: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def _number_lines(lines: DataFrame, skip_blank: bool) -> DataFrame:
     text = F.col("text")
     odd_quotes = (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))).bitwiseAND(1) == 1
     opens_or_closes = text.rlike(rf'\A(?:(?:{_FIELD},)*+"{_QUOTED_TEXT}\z|{_QUOTED_TEXT}"(?:,|\r?\z))')
-    counted = ~text.isin("", "\r") if skip_blank else F.lit(True)
+    counted = ~text.isin("", "\r") if skip_blank else text.isNotNull()
     so_far = Window.partitionBy(*_BLOCK).orderBy("line").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = (
         lines.withColumn("line", F.monotonically_increasing_id())

@@ -1,5 +1,7 @@
 """The incident and weather exports as they are delivered: folders of CSV files."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,12 +35,12 @@ def incident_records(files: CsvFiles) -> DataFrame:
     return files.select({field: field for field in INCIDENT_FIELDS}).withColumnRenamed("position", "line_no")
 
 
-def weather_records(files: CsvFiles) -> DataFrame:
-    """Typed readings with ``file_name``, ``record_no`` and a ``reading_no`` across all files.
+def weather_records(files: CsvFiles, columns: Collection[str]) -> DataFrame:
+    """The named ``columns``, typed, with ``file_name``, ``record_no`` and a ``reading_no`` across all files.
 
     A value that does not convert, such as the temperature ``4,5``, becomes null and its row stays.
     """
-    fields = (*WEATHER_FIELDS, PRECIPITATION_FIELD)
+    fields = [field for field in (*WEATHER_FIELDS, PRECIPITATION_FIELD) if field[1] in columns]
     text = files.select({column: header for header, column, _ in fields})
     typed = {column: _WEATHER_PARSERS[kind](F.col(column)) for _, column, kind in fields}
     return text.withColumns(typed).withColumnRenamed("position", "reading_no")

@@ -6,6 +6,9 @@ from starloom.operators.frames import lowercase_names, require_columns
 from starloom.runtime import filesystem
 from starloom.sources.layouts import Layout
 
+# A stream works off a backlog in batches of at most this many bytes of files.
+BATCH_BYTES = 256 * 1024**3
+
 
 def conform(rows: DataFrame, layout: Layout) -> DataFrame:
     """The layout's columns in its order and types. Names match in any case, and an absent one is an error."""
@@ -19,15 +22,15 @@ def read_input(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     return conform(spark.read.parquet(path), layout)
 
 
-def stream_input(spark: SparkSession, path: str, layout: Layout, files_per_batch: int = 1000) -> DataFrame:
+def stream_input(spark: SparkSession, path: str, layout: Layout, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Follow a folder of Parquet files, or take a single file, as a stream."""
-    reader = spark.readStream.schema(layout.schema).options(**file_stream_options(files_per_batch))
+    reader = spark.readStream.schema(layout.schema).options(**file_stream_options(batch_bytes))
     if filesystem.is_file(spark, path):
         folder, _, name = filesystem.qualified(spark, path).rpartition("/")
         return reader.parquet(f"{folder}/{{{name}}}")
     return reader.parquet(path)
 
 
-def file_stream_options(files_per_batch: int) -> dict[str, str]:
+def file_stream_options(batch_bytes: int) -> dict[str, str]:
     """Options of every file stream. Left alone, Spark would skip a late file dated a week before the newest."""
-    return {"maxFilesPerTrigger": str(files_per_batch), "maxFileAge": "36500d"}
+    return {"maxBytesPerTrigger": str(batch_bytes), "maxFileAge": "36500d"}

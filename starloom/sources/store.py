@@ -8,9 +8,11 @@ published is overwritten. A location has one writer at a time.
 
 import bisect
 import json
+import time
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
+from datetime import timedelta
 from typing import TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from starloom.errors import ConcurrentWriteError, TableExistsError, TableNotFoundError
 from starloom.operators.frames import column_named, drop_columns, empty_table, require_columns, stack
-from starloom.operators.joins import join_lookup
+from starloom.operators.joins import join_lookup, rows_matching
 from starloom.runtime import filesystem
 from starloom.runtime.scratch import scratch_scope
 
@@ -67,7 +69,7 @@ class Snapshot:
         return self._paths(self._tables[name]["parts"])
 
     def read(self, name: str) -> DataFrame:
-        """The table's rows. They stay readable whatever is published later."""
+        """The table's rows. What is published later does not change them."""
         return self._scan(self.schema(name), self.paths(name))
 
     def register_views(self) -> None:
@@ -87,7 +89,7 @@ class Draft(Snapshot):
 
     def __init__(self, spark: SparkSession, location: str, state: dict):
         super().__init__(spark, location, state)
-        self._written: list[filesystem.NewFolder] = []
+        self.written: list[filesystem.NewFolder] = []
 
     def create(self, name: str, schema: StructType | str) -> None:
         """Declare an empty table; the name must be free."""
@@ -152,12 +154,12 @@ class Draft(Snapshot):
     def new_folder(self, name: str) -> str:
         """Name a new folder below the location, which goes with the draft if that is abandoned."""
         folder = filesystem.NewFolder(self.spark, f"{self.location}/{name}", "write")
-        self._written.append(folder)
+        self.written.append(folder)
         return f"{name}/{folder.name}"
 
     def abandon(self) -> None:
         """Remove the folders that this draft wrote."""
-        for folder in self._written:
+        for folder in self.written:
             folder.discard()
 
     def _require_free(self, name: str) -> None:
@@ -187,7 +189,7 @@ class Draft(Snapshot):
             return searched, leaving
         rows = self._scan(self.schema(name), self._paths(searched))
         located = rows.withColumn("_path", F.col("_metadata.file_path"))
-        matches = stack(join_lookup(located, keys, keys.columns, "left_semi").select("_path") for keys in remove)
+        matches = stack(rows_matching(located, keys).select("_path") for keys in remove)
         hit = _by_folder(name, [path for (path,) in matches.distinct().collect()])
         present, staying = _by_folder(name, rows.inputFiles()), []
         for part in searched:
@@ -209,12 +211,18 @@ def _by_folder(table: str, paths: Iterable[str]) -> dict[str, set[str]]:
 
 
 class TableStore:
-    """The published tables of one location."""
+    """The published tables of one location.
 
-    def __init__(self, spark: SparkSession, location: str):
+    Folders that this very object wrote are removed once they have been out of use for ``retention``, so
+    that a stream does not fill the disk. Those of other runs are never removed.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, retention: timedelta = timedelta(days=1)):
         self.spark = spark
         self.location = filesystem.qualified(spark, location)
+        self._retention = retention
         self._manifests = 0
+        self._own_folders: dict[filesystem.NewFolder, float | None] = {}
 
     def snapshot(self) -> Snapshot:
         """The tables as last published."""
@@ -246,9 +254,21 @@ class TableStore:
         if state == (published if publish else start):
             return
         updated = {"published": state, "drafts": {}} if publish else {**manifest, "drafts": {**drafts, job: state}}
-        if not filesystem.write_new_text(self.spark, self._manifest_path(number), json.dumps(updated)):
+        text = json.dumps(updated)
+        if not filesystem.write_new_text(self.spark, self._manifest_path(number), text):
             draft.abandon()
             raise ConcurrentWriteError(f"another job has published to {self.location} meanwhile")
+        self._own_folders.update(dict.fromkeys(draft.written))
+        self._expire_own_folders(text)
+
+    def _expire_own_folders(self, manifest_text: str) -> None:
+        now = time.monotonic()
+        for folder, unused_since in list(self._own_folders.items()):
+            if unused_since is None:
+                self._own_folders[folder] = None if folder.name in manifest_text else now
+            elif now - unused_since >= self._retention.total_seconds():
+                folder.discard()
+                del self._own_folders[folder]
 
     def _manifest_path(self, number: int) -> str:
         return f"{self.location}/_manifests/{number:010d}.json"

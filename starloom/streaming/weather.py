@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starloom.maintenance.ledgers import keep_winners
 from starloom.maintenance.refresh import refresh_warehouse
 from starloom.maintenance.weather import merge_weather_files
-from starloom.operators.joins import join_lookup
+from starloom.operators.joins import rows_matching
 from starloom.plans import model, stations
 from starloom.plans.weather import DAILY_WEATHER_SCHEMA
 from starloom.runtime.scratch import materialize
@@ -33,9 +33,9 @@ def stream_station_days(store: TableStore, readings: DataFrame, interval: str |
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         changes = keep_winners(draft, stations.STATION_READINGS, batch, stations.STATION_TIME, ["reading_no"])
-        touched = materialize(stations.with_date(changes).select(*stations.STATION_DAY).distinct())
-        kept = stations.with_date(draft.read(stations.STATION_READINGS))
-        days = stations.station_days(join_lookup(kept, touched, stations.STATION_DAY, "left_semi"))
+        touched = materialize(changes.select(*stations.STATION_DAY).distinct())
+        days = stations.station_days(rows_matching(draft.read(stations.STATION_READINGS), touched))
         draft.merge(stations.STATION_DAYS, remove=[touched], add=days)
 
-    return publish_batches(stations.placed_readings(readings), store, stations.STATION_DAYS, apply, interval=interval)
+    dated = stations.with_date(stations.placed_readings(readings))
+    return publish_batches(dated, store, stations.STATION_DAYS, apply, interval=interval)

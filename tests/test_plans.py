@@ -4,10 +4,12 @@ import re
 
 import pytest
 
+from starloom.operators.joins import rows_matching
 from starloom.plans import model
 from starloom.plans.incidents import judged_reports
 from starloom.plans.star import fact_rows
 from starloom.queries.data_folder import DataFolder
+from starloom.runtime.scratch import materialize
 from starloom.sources.store import TableStore
 
 
@@ -32,6 +34,13 @@ def test_the_daily_weather_reads_only_the_columns_it_needs(data):
     assert re.sub(r"#\w+", "", scanned) == "reading_no,obs_year,obs_month,obs_day,obs_time,temp_c,weather"
 
 
+def test_looking_for_keys_passes_their_range_to_the_scan(large):
+    stored = materialize(large.range(1000))
+    found = rows_matching(stored, large.range(990, 995))
+    assert len(found.collect()) == 5
+    assert "GreaterThanOrEqual(id," in plan_of(found)
+
+
 def test_small_lookups_key_the_fact_without_a_shuffle(small_warehouse):
     tables = small_warehouse.snapshot()
     assert " Exchange" not in plan_of(fact_rows(model.staged_incidents(tables), tables, model.WAREHOUSE))

@@ -1,5 +1,6 @@
 """Stored tables: what is published when, and which files are written or removed."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -68,7 +69,10 @@ def test_names_and_columns_are_checked(spark, store):
     assert rows_of(store.read("typed")) == [(0, None)]
 
 
-def test_a_merge_rewrites_only_the_files_that_hold_a_removed_key(spark, store, no_table_is_tiny):
+@pytest.mark.parametrize("session", ["spark", "large"])
+def test_a_merge_rewrites_only_the_files_that_hold_a_removed_key(request, session, store, no_table_is_tiny):
+    spark = request.getfixturevalue(session)
+    store = TableStore(spark, store.location)
     with store.edit() as draft:
         draft.replace("numbers", spark.range(0, 40, numPartitions=4))
     original = set(store.read("numbers").inputFiles())
@@ -98,6 +102,18 @@ def test_many_small_appends_are_folded_together(spark, store):
     assert rows_of(reopened.read("log")) == [(number,) for number in range(SMALL_FOLDER_COUNT + 2)]
 
 
+def test_a_store_expires_only_the_replaced_folders_that_it_wrote_itself(spark, store):
+    with store.edit() as draft:
+        draft.replace("a", spark.range(1, numPartitions=1))
+    of_an_earlier_run = parquet_files(store)
+    hasty = TableStore(spark, store.location, retention=timedelta(0))
+    for size in range(2, 6):
+        with hasty.edit() as draft:
+            draft.replace("a", spark.range(size, numPartitions=1))
+    assert of_an_earlier_run < parquet_files(store) and len(parquet_files(store)) == 3
+    assert store.read("a").count() == 5
+
+
 def test_scratch_tables_go_to_the_checkpoint_folder_and_leave_with_their_scope(spark):
     with scratch_scope(spark):
         (rows,) = concurrently(spark, [lambda: materialize(spark.range(3))])
