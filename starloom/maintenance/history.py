@@ -31,7 +31,7 @@ def record_revisions(store: TableStore, revisions: DataFrame) -> None:
     stamps = ("revision_no", "revised_at")
     with store.edit() as draft:
         delivered = distinct_revisions(accepted_revisions(revisions, loaded_years(draft)))
-        new = materialize(unseen(draft, HISTORY_REVISIONS, delivered, "revision_no"))
+        new = unseen(draft, HISTORY_REVISIONS, delivered, "revision_no")
         if new.isEmpty():
             return
         draft.append(HISTORY_REVISIONS, new)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.dedup import CHANGE, Order, incoming, outgoing, takeovers
 from starloom.operators.frames import stack
+from starloom.operators.joins import rows_matching
 from starloom.runtime.scratch import materialize
 from starloom.sources.store import Draft
 
@@ -28,8 +29,15 @@ def keep_winners(
 
 
 def unseen(draft: Draft, table: str, rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key``, unique among them, is not in ``table`` yet."""
-    return rows.join(draft.read(table), key, "left_anti").select(*rows.columns) if table in draft else rows
+    """The rows whose ``key``, unique among them, is not in ``table`` yet; materialized.
+
+    The table is narrowed to those keys first, since an anti join would shuffle all of it for a few rows.
+    """
+    rows = materialize(rows)
+    if table not in draft:
+        return rows
+    known = rows_matching(draft.read(table).select(key), rows.select(key))
+    return materialize(rows.join(known, key, "left_anti").select(*rows.columns))
 
 
 def adjust_counts(draft: Draft, table: str, changes: DataFrame, group: Sequence[str]) -> DataFrame:

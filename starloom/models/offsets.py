@@ -6,7 +6,7 @@ share a time and is never formed: multiplying by it only takes a mean per time a
 which is all that the conjugate gradient method needs. The vectors are tables with one row per station.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starloom.errors import StarloomError
@@ -57,8 +57,10 @@ def _solve(shared: DataFrame) -> DataFrame:
         return state
     last_error = step = None
     for _ in range(10 * stations + 10):
-        state = materialize(_with_image(state.withColumn("guess", residual / weight), shared))
-        error, curvature = state.agg(F.sum(residual * F.col("guess")), F.sum(image * F.col("guess"))).first()
+        sums, guess = Observation(), F.col("guess")
+        state = _with_image(state.withColumn("guess", residual / weight), shared)
+        state = materialize(state.observe(sums, F.sum(residual * guess).alias("r"), F.sum(image * guess).alias("c")))
+        error, curvature = sums.get["r"], sums.get["c"]
         if not error > TOLERANCE**2 * max(total_weight, first_error):
             return state
         turn = error / last_error if last_error else 0.0
@@ -82,6 +84,7 @@ def _with_image(state: DataFrame, shared: DataFrame) -> DataFrame:
     """Set ``image`` to the matrix times ``guess``: how far a station's guess exceeds the mean guess of its times."""
     guesses = join_lookup(shared.select(*STATION_TIME), state.select("climate_id", "guess"), ["climate_id"], "inner")
     means = materialize(guesses.groupBy("date_time").agg(F.avg("guess").alias("mean")))
-    excess = F.sum(F.col("guess") - F.col("mean")).alias("image")
-    images = join_lookup(guesses, means, ["date_time"], "inner").groupBy("climate_id").agg(excess)
-    return state.drop("image").join(images, "climate_id")
+    at_times = join_lookup(shared.select(*STATION_TIME), means, ["date_time"], "inner")
+    explained = at_times.groupBy("climate_id").agg(F.sum("mean").alias("explained"))
+    image = F.col("shared_readings") * F.col("guess") - F.col("explained")
+    return state.join(explained, "climate_id").withColumn("image", image).drop("explained")

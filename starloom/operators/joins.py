@@ -10,11 +10,15 @@ from starloom.runtime.scratch import materialize
 
 BUCKETS_PER_PARTITION = 16
 
+# Where Spark's own broadcasts, which rest on estimates, are switched off, a measured lookup this small is still sent.
+ALWAYS_SAFE_BYTES = 2 * 1024 * 1024
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Tell whether a table is within ``spark.sql.autoBroadcastJoinThreshold``; a stored one is sized by its files."""
     size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return size <= (limit if limit >= 0 else ALWAYS_SAFE_BYTES)
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -9,15 +9,9 @@ from starloom.operators.ordering import number_rows
 
 
 def assign_keys(
-    rows: DataFrame,
-    natural_key: Sequence[str],
-    surrogate_key: str,
-    *,
-    first_seen_by: str | None = None,
-    known: DataFrame | None = None,
-    start: int = 1,
+    rows: DataFrame, natural_key: Sequence[str], surrogate_key: str, *, first_seen_by: str | None = None, start: int = 1
 ) -> DataFrame:
-    """Number the distinct, non-null natural keys of ``rows`` that the lookup ``known`` does not hold yet.
+    """Number the distinct natural keys of ``rows`` that hold no null.
 
     Keys count up from ``start`` in natural-key order or, given ``first_seen_by``, in the order of each
     key's lowest value of that column. Either way the same rows always get the same keys.
@@ -27,6 +21,4 @@ def assign_keys(
         members, order_by = first_seen(present, natural_key, first_seen_by), [first_seen_by, *natural_key]
     else:
         members, order_by = present.select(*natural_key).distinct(), natural_key
-    if known is not None:
-        members = members.join(known, list(natural_key), "left_anti")
     return number_rows(members, order_by, surrogate_key, start).select(surrogate_key, *natural_key)

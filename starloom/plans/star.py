@@ -94,16 +94,10 @@ class Dimension:
             distinct = eligible.select(*self.columns).distinct()
         return self.convert(distinct) if self.convert else distinct
 
-    def new_keys(self, rows: DataFrame, known: DataFrame | None = None, start: int = 1) -> DataFrame:
-        """Lookup rows, numbered from ``start``, for the members of ``rows`` that are not ``known``."""
-        return assign_keys(
-            self.eligible(rows),
-            self.natural_key,
-            self.surrogate_key,
-            first_seen_by=self.first_seen_by,
-            known=known,
-            start=start,
-        )
+    def new_keys(self, rows: DataFrame, start: int = 1) -> DataFrame:
+        """Lookup rows for the members of ``rows``, numbered from ``start``."""
+        members = self.eligible(rows)
+        return assign_keys(members, self.natural_key, self.surrogate_key, first_seen_by=self.first_seen_by, start=start)
 
     def indexed(self, members: DataFrame, tables: Snapshot) -> DataFrame:
         """The members as they are stored: behind their ``index_column``, if the dimension has one."""

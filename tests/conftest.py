@@ -50,7 +50,7 @@ def store(spark, tmp_path) -> TableStore:
 def large(spark):
     """A session in which small data takes the paths of large data: no lookup is broadcast, no partitions merge."""
     session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "0")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     return session
 

@@ -1,6 +1,7 @@
 """Revisions, late weather and deletions: their effect on the stored tables, and that repeating them is harmless."""
 
 import random
+from functools import partial
 
 import pytest
 
@@ -11,6 +12,7 @@ from starloom.plans.inputs import LoadOptions, TableInputs
 from starloom.plans.star import enforce
 from starloom.queries.data_folder import DataFolder
 from starloom.queries.maintenance import INCIDENT_HISTORY_SQL, UPSERT_INCIDENTS_SQL
+from starloom.runtime.concurrency import concurrently
 from starloom.sources.layouts import DELETE_REQUESTS, INCIDENT_REVISIONS
 from tests.samples import incident, numbered, odd_inputs, raw, reading, request, small_inputs, weather_csv, write_files
 from tests.support import assert_matches_sql, rows_of
@@ -25,8 +27,8 @@ def requested(spark, *pairs):
 
 
 def contents(store, *further_tables: str) -> dict:
-    tables = store.snapshot()
-    return {name: rows_of(tables.read(name)) for name in (*model.WAREHOUSE_TABLES, *further_tables)}
+    tables, names = store.snapshot(), (*model.WAREHOUSE_TABLES, *further_tables)
+    return dict(zip(names, concurrently(store.spark, [partial(rows_of, tables.read(name)) for name in names])))
 
 
 def shuffled_batches(spark):

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.analytics.estimates import frequent_hotspots
 from starloom.models import crime_types
 from starloom.models.decision_table import apply_rules, learn_rules
 from starloom.models.duplicates import probable_duplicates
@@ -60,6 +61,14 @@ def test_hotspots_hold_all_frequent_combinations_and_no_rare_one(spark, any_data
     assert all(truth[kind] >= margin >= abs(estimate - truth[kind]) for kind, estimate in estimates.items())
 
 
+def test_hotspots_survive_a_tail_of_more_combinations_than_the_sketch_tracks(spark):
+    place = "CASE WHEN id % 500 = 0 THEN 'frequent' WHEN id % 1100 = 1 THEN 'rare' ELSE string(id) END"
+    incidents = spark.range(0, 100_000, numPartitions=3).selectExpr(
+        "7 AS hood_id", f"{place} AS location_type", "string(NULL) AS crime_type"
+    )
+    assert rows_of(frequent_hotspots(incidents)) == [(7, "frequent", None, pytest.approx(200, abs=100))]
+
+
 def test_temperature_quantiles_are_within_one_percent_of_their_position(spark, any_data):
     readings = frame(any_data, stations.STATION_READINGS_SQL).dropna(subset="temperature")
     groups = readings.groupby(["climate_id", readings.date_time.dt.month]).temperature

@@ -53,11 +53,10 @@ def test_rows_are_numbered_without_gaps_across_slices(large, size):
     assert rows_of(numbered) == list(enumerate(sorted(values, reverse=True), 2**40))
 
 
-def test_new_keys_skip_known_and_null_members(large):
-    rows = table(large, "name string, seen int", [("z", 1), ("known", 2), (None, 3), ("a", 4), ("z", 5)])
-    known = table(large, "key bigint, name string", [(1, "known")])
-    assert rows_of(assign_keys(rows, ["name"], "key", known=known, start=2)) == [(2, "a"), (3, "z")]
-    assert rows_of(assign_keys(rows, ["name"], "key", first_seen_by="seen")) == [(1, "z"), (2, "known"), (3, "a")]
+def test_keys_go_by_value_or_by_first_appearance_and_skip_null(large):
+    rows = table(large, "name string, seen int", [("z", 1), ("m", 2), (None, 3), ("a", 4), ("z", 5)])
+    assert rows_of(assign_keys(rows, ["name"], "key", start=2)) == [(2, "a"), (3, "m"), (4, "z")]
+    assert rows_of(assign_keys(rows, ["name"], "key", first_seen_by="seen")) == [(1, "z"), (2, "m"), (3, "a")]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
