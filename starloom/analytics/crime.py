@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import DAY, WEEKDAY_NAMES, calendar_date, dates_of
+from starloom.functions.text import constant
 from starloom.operators.dedup import commonest, first_rows
 from starloom.operators.frames import stack
 from starloom.operators.grids import fill_axis
@@ -25,16 +26,21 @@ def count_by(incidents: DataFrame, *keys: str | Column) -> DataFrame:
     return incidents.groupBy(*keys).agg(F.count("*").alias("incidents"))
 
 
-def calendar_rollup(incidents: DataFrame) -> DataFrame:
+def calendar_rollup(incidents: DataFrame, years: range = YEARS) -> DataFrame:
     """Incidents, active days, the busiest day and distinct ids per month, quarter, year and in all.
 
-    Ids are reduced to the set of months that they occur in, and equal sets are counted together, so the
-    ids are shuffled once instead of once per level.
+    An id is reduced to one bit for each month that it occurs in, and ids with equal bits are counted
+    together, so the ids are shuffled once instead of once per level.
     """
-    month = F.struct("year", "month")
-    days = count_by(incidents, *DAY).select(F.inline(_periods_of(month)), "incidents")
-    spans = incidents.groupBy("event_id").agg(F.sort_array(F.collect_set(month)).alias("months")).groupBy("months")
-    events = spans.count().select(F.inline(F.array_distinct(F.flatten(F.transform("months", _periods_of)))), "count")
+    days = count_by(incidents, *DAY).select(F.inline(_periods_of(F.struct("year", "month"))), "incidents")
+    month_bits = [F.bit_or(F.when(F.col("year") == year, F.expr("shiftleft(1, month)"))) for year in years]
+    patterns = incidents.groupBy("event_id").agg(F.array(*month_bits).alias("bits")).groupBy("bits").count()
+    calendar = [{"year": year, "month": month} for year in years for month in range(1, 13)]
+    months = F.filter(
+        constant(calendar, "array<struct<year: int, month: int>>"),
+        lambda month: F.getbit(F.get("bits", month["year"] - years.start), month["month"]) == 1,
+    )
+    events = patterns.select(F.inline(F.array_distinct(F.flatten(F.transform(months, _periods_of)))), "count")
     return (
         stack([days, events])
         .groupBy("level", "year", "quarter", "month")

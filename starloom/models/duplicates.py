@@ -21,6 +21,9 @@ from starloom.runtime.scratch import materialize
 DUPLICATE_RATE = 0.002
 MISTYPED_SHARE = 0.5
 
+# However seldom it is seen, unrelated ids are taken to look one slip apart at least this often.
+MIN_ACCIDENT_RATE = 0.001
+
 _KIND = ("hood_id", "location_type", "crime_type")
 _DETAILS = (*DAY, *_KIND)
 
@@ -45,7 +48,7 @@ def probable_duplicates(incidents: DataFrame, min_probability: float = 0.5) -> D
         )
     )
     same_id = _repeats(rows, ["bare_id"]).withColumns({"evidence": F.lit("same_id"), "probability": F.lit(1.0)})
-    suspects = stack([same_id, *_alike_reports(rows)]).where(F.col("probability") >= min_probability)
+    suspects = stack([same_id, *_alike_reports(rows, min_probability)]).where(F.col("probability") >= min_probability)
     return keep_first(suspects, ["line_no"], [F.desc("probability"), "original", "evidence"]).select(
         "line_no",
         "event_id",
@@ -71,38 +74,49 @@ def _repeats(rows: DataFrame, signature: Sequence[str]) -> DataFrame:
     return _sharing(rows, signature).where(_is_repeat())
 
 
-def _alike_reports(rows: DataFrame) -> list[DataFrame]:
+def _alike_reports(rows: DataFrame, min_probability: float) -> list[DataFrame]:
     """Weigh agreement in the details against the chance of it, after Fellegi and Sunter (1969).
 
     Ids are given out in sequence, so unrelated incidents of one day often have ids that look mistyped.
     How often is measured on the alike reports themselves, for each place in the id. So a slip in the last
-    digit counts for little, and one in a leading digit for much.
+    digit counts for little, and one in a leading digit for much. Where the details are so common that
+    no id could lift a report to ``min_probability``, the ids are not looked at.
     """
     described = rows.where(F.col("hood_id") != NO_AREA_ID).dropna(subset=list(_KIND))
-    alike = materialize(_with_chance(_sharing(described, _DETAILS), described))
+    at_best = F.greatest(
+        _probability(MISTYPED_SHARE, F.lit(MIN_ACCIDENT_RATE)), _probability(1 - MISTYPED_SHARE, F.lit(1.0))
+    )
+    telling = _with_chance(described).where(at_best >= min_probability)
+    alike = materialize(_sharing(telling, _DETAILS).drop(*_DETAILS))
     followers = alike.where(_is_repeat())
     forms = alike.select("line_no", "event_id", "chance", F.col("original.line_no").alias("case"), _slips())
     mistyped = materialize(keep_first(_repeats(forms, ["case", "form"]), ["line_no"], ["from_end"]))
     by_accident = mistyped.groupBy("from_end").agg((F.count("*") / (followers.count() + 1)).alias("by_accident"))
 
     def scored(repeats: DataFrame, evidence: str, if_duplicate: float, if_unrelated: Column) -> DataFrame:
-        support = DUPLICATE_RATE * if_duplicate
-        probability = support / (support + F.col("chance") * if_unrelated)
+        probability = _probability(if_duplicate, if_unrelated)
         return repeats.withColumns({"evidence": F.lit(evidence), "probability": probability})
 
     mistyped = join_lookup(mistyped, materialize(by_accident), ["from_end"])
     return [
-        scored(mistyped, "mistyped_id", MISTYPED_SHARE, F.col("by_accident")),
+        scored(mistyped, "mistyped_id", MISTYPED_SHARE, F.greatest("by_accident", F.lit(MIN_ACCIDENT_RATE))),
         scored(followers, "same_details", 1 - MISTYPED_SHARE, F.lit(1.0)),
     ]
 
 
-def _with_chance(alike: DataFrame, described: DataFrame) -> DataFrame:
+def _probability(if_duplicate: float, if_unrelated: Column) -> Column:
+    """Bayes' rule for a row with a ``chance``, given how often duplicates and unrelated rows have such ids."""
+    support = DUPLICATE_RATE * if_duplicate
+    return support / (support + F.col("chance") * if_unrelated)
+
+
+def _with_chance(rows: DataFrame) -> DataFrame:
     """Add how many alike incidents ``chance`` gives: the neighbourhood's others that day times the kind's share."""
+    counted = rows
     for name, keys in {"that_day": (*DAY, "hood_id"), "of_kind": _KIND, "in_hood": ("hood_id",)}.items():
-        alike = join_lookup(alike, materialize(described.groupBy(*keys).agg(F.count("*").alias(name))), keys, "inner")
-    chance = (F.col("that_day") - 1) * F.col("of_kind") / F.col("in_hood")
-    return alike.select("line_no", "event_id", "bare_id", "original", chance.alias("chance"))
+        counted = join_lookup(counted, materialize(rows.groupBy(*keys).agg(F.count("*").alias(name))), keys, "inner")
+    chance = (F.col("that_day") - 1) * (F.col("of_kind") / F.col("in_hood"))
+    return counted.select(*rows.columns, chance.alias("chance"))
 
 
 def _slips() -> Column:

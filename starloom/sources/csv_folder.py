@@ -87,6 +87,7 @@ def _number_lines(lines: DataFrame, skip_blank: bool) -> DataFrame:
     text = F.col("text")
     odd_quotes = (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))).bitwiseAND(1) == 1
     opens_or_closes = text.rlike(rf'\A(?:(?:{_FIELD},)*+"{_QUOTED_TEXT}\z|{_QUOTED_TEXT}"(?:,|\r?\z))')
+    # Both variants use the text, so that the block totals and the lines share one scan and one shuffle.
     counted = ~text.isin("", "\r") if skip_blank else text.isNotNull()
     so_far = Window.partitionBy(*_BLOCK).orderBy("line").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = (

@@ -26,6 +26,7 @@ def stream_input(spark: SparkSession, path: str, layout: Layout, batch_bytes: in
     """Follow a folder of Parquet files, or take a single file, as a stream."""
     reader = spark.readStream.schema(layout.schema).options(**file_stream_options(batch_bytes))
     if filesystem.is_file(spark, path):
+        # Spark streams only from a folder or a pattern, so name the file by a pattern that matches nothing else.
         folder, _, name = filesystem.qualified(spark, path).rpartition("/")
         return reader.parquet(f"{folder}/{{{name}}}")
     return reader.parquet(path)

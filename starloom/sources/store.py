@@ -59,14 +59,11 @@ class Snapshot:
 
     def schema(self, name: str) -> StructType:
         """The table's declared columns."""
-        if name not in self:
-            raise TableNotFoundError(f"there is no table {name} in {self.location}")
-        return StructType.fromJson(self._tables[name]["schema"])
+        return StructType.fromJson(self._entry(name)["schema"])
 
     def paths(self, name: str) -> list[str]:
         """The Parquet folders and files that hold the table, for tools other than this library."""
-        self.schema(name)
-        return self._paths(self._tables[name]["parts"])
+        return self._paths(self._entry(name)["parts"])
 
     def read(self, name: str) -> DataFrame:
         """The table's rows. What is published later does not change them."""
@@ -77,6 +74,11 @@ class Snapshot:
         for name in self.names():
             self.read(name).createOrReplaceTempView(name)
 
+    def _entry(self, name: str) -> dict:
+        if name not in self:
+            raise TableNotFoundError(f"there is no table {name} in {self.location}")
+        return self._tables[name]
+
     def _paths(self, parts: Iterable[Part]) -> list[str]:
         return [f"{self.location}/{part['folder']}/{file}" for part in parts for file in part["files"] or [""]]
 
@@ -148,7 +150,7 @@ class Draft(Snapshot):
     def drop(self, name: str, *, if_exists: bool = False) -> None:
         """Forget a table."""
         if not if_exists:
-            self.schema(name)
+            self._entry(name)
         self._tables.pop(name, None)
 
     def new_folder(self, name: str) -> str:
@@ -196,7 +198,7 @@ class Draft(Snapshot):
             rewritten = hit.get(part["folder"], set())
             remaining = present.get(part["folder"], set()) - rewritten
             if rewritten:
-                leaving.append({**part, "files": sorted(rewritten)})
+                leaving.append({**part, "files": sorted(rewritten)} if remaining else part)
             if remaining:
                 staying.append({**part, "files": sorted(remaining)} if rewritten else part)
         return staying, leaving
@@ -221,12 +223,13 @@ class TableStore:
         self.spark = spark
         self.location = filesystem.qualified(spark, location)
         self._retention = retention
-        self._manifests = 0
+        self._manifests_seen = 0
         self._own_folders: dict[filesystem.NewFolder, float | None] = {}
 
     def snapshot(self) -> Snapshot:
         """The tables as last published."""
-        return Snapshot(self.spark, self.location, self._latest()["published"])
+        _, manifest = self._latest()
+        return Snapshot(self.spark, self.location, manifest["published"])
 
     def read(self, name: str) -> DataFrame:
         """One table as last published. Take a ``snapshot`` to read several that must agree with each other."""
@@ -240,8 +243,8 @@ class TableStore:
         readers' sight, and the next edit under that name carries on from it. Publishing anything else
         in between voids it.
         """
-        manifest = self._latest()
-        number, published, drafts = self._manifests, manifest["published"], manifest["drafts"]
+        number, manifest = self._latest()
+        published, drafts = manifest["published"], manifest["drafts"]
         start = drafts.get(job, published)
         state = deepcopy(start)
         draft = Draft(self.spark, self.location, state)
@@ -273,16 +276,16 @@ class TableStore:
     def _manifest_path(self, number: int) -> str:
         return f"{self.location}/_manifests/{number:010d}.json"
 
-    def _latest(self) -> dict:
-        """Manifests are numbered without gaps, so the newest is found by bisection, without listing them."""
+    def _latest(self) -> tuple[int, dict]:
+        """The number of manifests, and the newest. They are numbered without gaps, so none have to be listed."""
 
         def absent(number: int) -> bool:
             return not filesystem.exists(self.spark, self._manifest_path(number))
 
-        step = 1
-        while not absent(self._manifests + step - 1):
-            step *= 2
-        self._manifests += bisect.bisect_left(range(self._manifests, self._manifests + step - 1), True, key=absent)
-        if not self._manifests:
-            return {"published": {"tables": {}, "notes": {}}, "drafts": {}}
-        return json.loads(filesystem.read_text(self.spark, self._manifest_path(self._manifests - 1)))
+        seen, ahead = self._manifests_seen, 0
+        while not absent(seen + ahead):
+            ahead = 2 * ahead + 1
+        count = self._manifests_seen = seen + bisect.bisect_left(range(seen, seen + ahead), True, key=absent)
+        if not count:
+            return 0, {"published": {"tables": {}, "notes": {}}, "drafts": {}}
+        return count, json.loads(filesystem.read_text(self.spark, self._manifest_path(count - 1)))

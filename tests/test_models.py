@@ -22,9 +22,9 @@ from starloom.queries import models, reports, sql, stations
 from starloom.queries.data_folder import DataFolder
 from starloom.queries.loads import CLEAN_INCIDENTS_SQL, DAILY_WEATHER_SQL
 from starloom.runtime.scratch import materialize
-from starloom.sources.layouts import INCIDENT_REPORTS
+from starloom.sources.layouts import HOURLY_READINGS, INCIDENT_REPORTS
 from starloom.sources.store import TableStore
-from tests.samples import incident, numbered, raw, table
+from tests.samples import incident, numbered, raw, reading, table, write_data_folder
 from tests.support import arrow_rows, rows_of, run_sql
 
 
@@ -179,6 +179,19 @@ def test_weather_labels_are_predicted_better_than_by_visibility_alone(spark, sam
     assert (known.weather == known.predicted_weather).mean() > baseline + 0.1
 
 
+@pytest.mark.parametrize(
+    ("label", "predicted"), [(None, [(1, None), (2, None), (3, None)]), ("Fog", [(2, "fog"), (3, "fog")])]
+)
+def test_weather_labels_from_one_example_or_none(spark, tmp_path, label, predicted):
+    readings = [
+        reading("2019-01-01 00:00", 1.0, label),
+        reading("2019-01-01 01:00", float("nan"), visibility_km=float("inf")),
+        reading("2020-01-01 00:00", 1.0, "Rain", dew_point_c=float("nan")),
+    ]
+    data_dir = write_data_folder(tmp_path, {HOURLY_READINGS.name: numbered("reading_no", readings)})
+    assert rows_of(models.weather_label_model(spark, data_dir), "reading_no", "predicted_weather") == predicted
+
+
 def test_rules_need_evidence_and_unseen_values_fall_back(spark):
     schema = "place string, season string, label string"
     examples = [("park", "winter", "a")] * 30 + [("park", "summer", "b")] * 20 + [("park", "spring", "c")]
