@@ -44,17 +44,23 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file that must not exist yet."""
+    filesystem, target = _resolve(spark, path)
+    stream = filesystem.create(target, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def write_new_text(spark: SparkSession, path: str, text: str) -> bool:
     """Make a small file appear whole or not at all. Return False, changing nothing, if it already exists."""
     filesystem, target = _resolve(spark, path)
     if filesystem.exists(target):
         return False
     pending = target.suffix(f".{uuid.uuid4().hex}.pending")
-    stream = filesystem.create(pending, False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
+    write_bytes(spark, pending.toString(), text.encode())
     return not filesystem.exists(target) and filesystem.rename(pending, target)
 
 

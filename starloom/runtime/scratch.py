@@ -1,7 +1,7 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -42,13 +42,22 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.discard()
 
 
-def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, session: SparkSession | None = None, **options) -> DataFrame:
     """Compute ``rows`` once into a scratch Parquet table and return that table, read through ``session``.
 
     Like a checkpoint, this cuts the lineage and survives lost executors. Unlike one, it lets later
-    steps read single columns and shows the optimizer the true size of the result.
+    steps read single columns and shows the optimizer the true size of the result. ``options`` go to the writer.
     """
     spark = session or rows.sparkSession
     path = scratch_folder(spark, "rows").path
-    rows.write.parquet(path)
+    rows.write.parquet(path, **options)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``job`` returns, and remove the scratch tables that it made on the way."""
+    path = scratch_folder(spark, "rows").path
+    with scratch_scope(spark):
+        rows = job()
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
