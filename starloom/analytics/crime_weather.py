@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from starloom.analytics.crime import count_by
 from starloom.functions.dates import DAY, calendar_date, in_years
-from starloom.operators.grids import report_cells
+from starloom.operators.grids import fill_axis
 from starloom.operators.joins import join_lookup, join_null_safe
+from starloom.operators.ordering import number_rows
 from starloom.operators.series import exact_percentiles
 from starloom.plans import model
 from starloom.plans.incidents import YEARS
@@ -59,14 +60,14 @@ def measured_days(weather: DataFrame, years: range) -> DataFrame:
 def _daily_rates(incidents: DataFrame, kind: str, days: DataFrame, condition: str) -> DataFrame:
     """Incidents per day by ``condition`` of the day and ``kind`` of incident. Quiet days and empty cells count."""
     days = materialize(days)
-    on_days = join_lookup(count_by(incidents, *DAY, kind), days, DAY, "inner")
-    counts = materialize(on_days.groupBy(condition, kind).agg(F.sum("incidents").alias("incidents")))
-    kinds = counts.groupBy(kind).agg(F.try_divide(F.sum("incidents"), F.lit(days.count())).alias("overall"))
-    cells = report_cells(kinds, days.groupBy(condition).agg(F.count("*").alias("days")))
-    return (
-        join_null_safe(cells, counts, [condition, kind], "left")
-        .fillna({"incidents": 0})
-        .select(condition, kind, "days", "incidents", (F.col("incidents") / F.col("days")).alias("per_day"), "overall")
+    conditions = number_rows(days.groupBy(condition).agg(F.count("*").alias("days")), [condition], "place")
+    placed = materialize(join_null_safe(days, conditions, [condition]).select(*DAY, "place"))
+    on_days = join_lookup(count_by(incidents, *DAY, kind), placed, DAY, "inner")
+    counts = on_days.groupBy(kind, "place").agg(F.sum("incidents").alias("incidents"))
+    cells = fill_axis(counts, [kind], "place", F.sequence(F.lit(1), F.lit(conditions.count())), "incidents")
+    overall = F.try_divide(F.sum("incidents").over(Window.partitionBy(kind)), F.lit(days.count()))
+    return join_lookup(cells.withColumn("overall", overall), conditions, ["place"], "inner").select(
+        condition, kind, "days", "incidents", (F.col("incidents") / F.col("days")).alias("per_day"), "overall"
     )
 
 

@@ -12,7 +12,8 @@ def co_reported_crimes(reports: DataFrame) -> DataFrame:
     """Each pair of crime types that share an event, with the number of such ``events`` and their ``lift``.
 
     However many reports an id has, it is reduced to its set of types before the shuffle, and events with
-    equal sets are counted together. Only those few distinct sets are taken apart into pairs of types.
+    equal sets are counted together. Only those few distinct sets are taken apart into pairs of types, and
+    the members of a large set are spread over the tasks first.
     """
     offences = reports.select(*[lower_present(F.col(name)).alias(name) for name in ("event_id", "crime_type")]).dropna()
     events = offences.groupBy("event_id").agg(F.sort_array(F.collect_set("crime_type")).alias("types"))
@@ -21,7 +22,8 @@ def co_reported_crimes(reports: DataFrame) -> DataFrame:
     members = mixes.select("types", "events", F.posexplode("types").alias("place", "crime_b"))
     totals = materialize(members.groupBy("crime_b").agg(F.sum("events")))
     pairs = (
-        members.withColumn("crime_a", F.explode(F.slice("types", 1, F.col("place"))))
+        members.repartition("crime_b", F.hash("types"))
+        .withColumn("crime_a", F.explode(F.slice("types", 1, F.col("place"))))
         .groupBy("crime_a", "crime_b")
         .agg(F.sum("events").alias("events"))
     )

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-GRID_STRIPES = 32
-
 
 def fill_axis(counts: DataFrame, keys: Sequence[str], axis: str, points: Column, measure: str) -> DataFrame:
     """One row per key and element of the constant array ``points``, with ``measure`` 0 where it had no row.
@@ -19,14 +17,3 @@ def fill_axis(counts: DataFrame, keys: Sequence[str], axis: str, points: Column,
     zeros = F.map_from_arrays(points, F.array_repeat(F.lit(0), F.size(points)))
     filled = F.map_zip_with(zeros, "_counted", lambda _, zero, counted: F.coalesce(counted, zero))
     return gathered.select(*keys, F.explode(filled).alias(axis, measure))
-
-
-def report_cells(row_headings: DataFrame, column_headings: DataFrame) -> DataFrame:
-    """The cells of a two-way report, given its two aggregated lists of headings.
-
-    The rows are dealt into stripes that are laid out in parallel, so neither list has to fit one task,
-    and nothing is produced that the report does not show.
-    """
-    striped = row_headings.withColumn("_stripe", F.pmod(F.hash(*row_headings.columns), F.lit(GRID_STRIPES)))
-    repeated = column_headings.withColumn("_stripe", F.explode(F.sequence(F.lit(0), F.lit(GRID_STRIPES - 1))))
-    return striped.join(repeated, "_stripe").drop("_stripe")

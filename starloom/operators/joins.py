@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType, TimestampType
 
 from starloom.operators.frames import column_named
 from starloom.runtime.scratch import materialize
@@ -13,12 +14,49 @@ BUCKETS_PER_PARTITION = 16
 # Where Spark's own broadcasts, which rest on estimates, are switched off, a measured lookup this small is still sent.
 ALWAYS_SAFE_BYTES = 2 * 1024 * 1024
 
+# A broadcast lookup may take this many times the threshold in memory, as the threshold is meant for file sizes.
+MEMORY_PER_FILE_BYTE = 8
+
+_FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType, TimestampNTZType)
+
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Tell whether a table is within ``spark.sql.autoBroadcastJoinThreshold``; a stored one is sized by its files."""
-    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    """Tell whether a lookup is small enough to broadcast, in its files and in memory.
+
+    Parquet stores a repeated value once, so small files can hold huge rows. Those are measured, unless even a
+    row of fixed width for every byte of the files would fit.
+    """
+    stored, limit = _stored_bytes(table), _broadcast_limit(table)
+    if stored > limit:
+        return False
+    width, budget = 8 * (len(table.columns) + 2), MEMORY_PER_FILE_BYTE * limit
+    varying = [column_named(field.name) for field in table.schema if not isinstance(field.dataType, _FIXED_WIDTH)]
+    if not varying and stored * width <= budget:
+        return True
+    row_bytes = sum((F.zeroifnull(F.octet_length(column.cast("string"))) for column in varying), F.lit(width))
+    return (table.coalesce(1).agg(F.sum(row_bytes)).collect()[0][0] or 0) <= budget
+
+
+def _stored_bytes(table: DataFrame) -> int:
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _broadcast_limit(table: DataFrame) -> int:
     limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return size <= (limit if limit >= 0 else ALWAYS_SAFE_BYTES)
+    return limit if limit >= 0 else ALWAYS_SAFE_BYTES
+
+
+def _is_scan(rows: DataFrame) -> bool:
+    """Tell whether rows come straight from files, so that reading them again is cheap and keeps their order."""
+    step = rows._jdf.queryExecution().optimizedPlan()
+    while step.nodeName() in ("Project", "Filter", "Generate"):
+        step = step.child()
+    return step.nodeName() == "LogicalRelation"
+
+
+def in_one_task_if_small(table: DataFrame) -> DataFrame:
+    """Let a stored table whose files are within the broadcast threshold be grouped and joined without a shuffle."""
+    return table.coalesce(1) if _stored_bytes(table) <= _broadcast_limit(table) else table
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -40,12 +78,14 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
 
     Rows are counted per hash bucket rather than per key, so that the count stays small when most keys are
     unique. A bucket is busy if it has more rows than an average shuffle partition. There are thus fewer
-    busy buckets than partitions, which bounds their broadcast.
+    busy buckets than partitions, which bounds their broadcast. A row's lane follows from its place in the
+    stored input, so equal rows part ways, and a repeated task deals them as before.
     """
+    rows = rows if _is_scan(rows) else materialize(rows)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
     bucket = F.pmod(key_hash, F.lit(partitions * BUCKETS_PER_PARTITION)).alias("_bucket")
-    counts = materialize(rows.groupBy(bucket).count())
+    counts = materialize(rows.groupBy(bucket).count().coalesce(rows.sparkSession.sparkContext.defaultParallelism))
     fair_share = max(1.0, (counts.agg(F.sum("count")).first()[0] or 0) / partitions)
     busy = counts.select("_bucket", F.ceil(F.col("count") / fair_share).alias("_lanes")).where(F.col("_lanes") > 1)
 
@@ -53,7 +93,7 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
         lanes = side.select("*", bucket).join(F.broadcast(busy), "_bucket", "left").fillna({"_lanes": 1})
         return lanes.withColumn("_lane", lane).drop("_bucket", "_lanes")
 
-    dealt = with_lane(rows, F.pmod(F.xxhash64(*map(column_named, rows.columns), "_lanes"), "_lanes"))
+    dealt = with_lane(rows.withColumn("_lane", F.monotonically_increasing_id()), F.pmod(F.xxhash64("_lane"), "_lanes"))
     copied = with_lane(lookup, F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1)))
     return dealt.join(copied, [*keys, "_lane"], how).drop("_lane")
 
@@ -64,7 +104,7 @@ def rows_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     A large table is first narrowed to the range of each key column. That filter reaches the Parquet scan,
     so a batch about recent days or ids skips the older files by their statistics.
     """
-    if not fits_broadcast(rows):
+    if _stored_bytes(rows) > _broadcast_limit(rows):
         rows = _within_ranges(rows, keys)
     return join_lookup(rows, keys, keys.columns, "left_semi")
 

@@ -12,7 +12,7 @@ from starloom.operators import frames
 from starloom.operators.dedup import keep_first, takeovers
 from starloom.operators.graph import linked_groups
 from starloom.operators.integrity import ForeignKey, PrimaryKey, check_constraints, orphans, primary_key_violations
-from starloom.operators.joins import join_lookup
+from starloom.operators.joins import fits_broadcast, join_lookup
 from starloom.operators.keys import assign_keys
 from starloom.operators.ordering import number_rows
 from starloom.operators.series import fill_nearest, middle_values, with_neighbours
@@ -68,13 +68,22 @@ def test_a_salted_lookup_equals_a_plain_join(large, how):
     assert rows_of(joined) == rows_of(rows.join(lookup, "key", how), *joined.columns)
 
 
-def test_a_salted_lookup_spreads_a_busy_key(large):
+@pytest.mark.parametrize("columns", [("id", "key"), ("key",)], ids=["distinct rows", "equal rows"])
+def test_a_salted_lookup_spreads_a_busy_key(large, columns):
     rows = large.range(9000).withColumn("key", F.when(F.col("id") < 6000, 0).otherwise(F.col("id")))
-    joined = join_lookup(rows, large.range(9000).selectExpr("id AS key", "-id AS value"), ["key"])
+    lookup = large.range(9000).selectExpr("id AS key", "-id AS value")
+    joined = join_lookup(rows.coalesce(1).select(*columns), lookup, ["key"])
     sizes = joined.where("value <= 0").groupBy(F.spark_partition_id()).count()
     assert max(size for _, size in sizes.collect()) < 4500
 
 
+def test_small_files_that_are_huge_in_memory_are_not_broadcast(spark):
+    headers = spark.range(600_000).withColumn("header", F.lit([f"column {number}" for number in range(28)]))
+    stored = materialize(headers)
+    assert not fits_broadcast(stored)
+    assert fits_broadcast(stored.select("id", F.size("header")))
+
+
 def spread_by_passes(labels: str, passes: int) -> str:
     """Let every '?' take the label of the row before it or, failing that, after it, all at once in each pass."""
     for _ in range(passes):
