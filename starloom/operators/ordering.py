@@ -32,11 +32,22 @@ def sort_into_slices(rows: DataFrame, order_by: Order) -> DataFrame:
 
 def overall_position(sliced: DataFrame, start: int = 0) -> Column:
     """A sliced row's position in the whole order. One count per slice is collected, if there are several."""
+    return _sum_of_earlier_slices(sliced, F.lit(1)) + F.col(PLACE) + start
+
+
+def _sum_of_earlier_slices(sliced: DataFrame, amount: Column) -> Column:
     if len(sliced.inputFiles()) <= 1:
-        return F.col(PLACE) + start
-    sizes = dict(sliced.groupBy(SLICE).count().collect())
-    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=start)
-    return F.get(constant(list(starts), "array<bigint>"), F.col(SLICE)) + F.col(PLACE)
+        return F.lit(0)
+    sizes = dict(sliced.groupBy(SLICE).agg(F.sum(amount)).collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    return F.get(constant(list(starts), "array<bigint>"), F.col(SLICE))
+
+
+def with_sum_before(rows: DataFrame, order_by: Order, amount: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of the integer ``amount``, which is never null, over all earlier rows in the order."""
+    sliced = sort_into_slices(rows, order_by)
+    within = F.sum(amount).over(Window.partitionBy(SLICE).orderBy(PLACE)) - F.col(amount)
+    return sliced.select(*rows.columns, (_sum_of_earlier_slices(sliced, F.col(amount)) + within).alias(name))
 
 
 def number_rows(rows: DataFrame, order_by: Order, name: str, start: int = 1) -> DataFrame:

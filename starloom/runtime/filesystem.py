@@ -22,6 +22,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(target)
 
 
+def first_match(spark: SparkSession, pattern: str) -> str | None:
+    """Return a path that fits a glob pattern, if any does."""
+    filesystem, target = _resolve(spark, pattern)
+    found = filesystem.globStatus(target)
+    return found[0].getPath().toString() if found else None
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """Return ``path`` with its scheme and authority, so that it means the same on every machine."""
     filesystem, target = _resolve(spark, path)

@@ -4,59 +4,78 @@
 from a bare one, and reads a file with quoted line breaks in a single task. So the files are read as
 splittable text here, and lines become records by counting quotes: a line starts a record when an even
 number of quotes precede it in its file. Each block of a file counts its own, and the totals of the
-earlier blocks are carried in, so even a single huge export is read by many tasks.
+earlier blocks are carried in, so even a single huge export is read by many tasks. Only the lines of
+records that span several lines are shuffled for that.
 """
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from itertools import takewhile
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.errors import DataQualityError
 from starloom.functions.numbers import spelled
 from starloom.functions.text import null_if_missing
-from starloom.operators.frames import require_columns
+from starloom.operators.frames import require_columns, stack
 from starloom.operators.joins import join_lookup
-from starloom.operators.ordering import number_rows
+from starloom.operators.ordering import with_sum_before
+from starloom.runtime import filesystem
 from starloom.runtime.scratch import materialize
 from starloom.sources.archive import delivered_name
 from starloom.sources.parquet import BATCH_BYTES, file_stream_options
 
-# A quote that stays open for longer than this is taken to be broken; its lines are never gathered in one task.
-MAX_RECORD_BYTES = 64 * 1024 * 1024
-
-# Positions across files leave room for this many records in each.
-RECORDS_PER_FILE = 10**11
-
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"|[^,"]*+)'
-_BLOCK = ("file_name", "block")
+_BLOCK = ("file", "block")
+_SCHEME_AND_HOST = r"\A[^/]*+(?://[^/]*+)?+"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The ``text`` lines of a file or folder in file order, with their ``file_name`` and ``block`` of the file."""
-    return _locate(spark.read.text(path, lineSep="\n"))
+    """The ``text`` lines of a file, folder or glob in file order, with their ``file`` and ``block`` of the file.
+
+    Spark cannot read a file whose name starts with an underscore. Such a CSV file is an error rather than lost.
+    """
+    if hidden := filesystem.first_match(spark, f"{path.removesuffix('/*.csv')}/_*.csv*"):
+        raise DataQualityError(f"Spark would skip {hidden} as hidden; rename it or move it away")
+    return _locate(spark.read.text(path, lineSep="\n"), path)
 
 
 def stream_lines(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """``read_lines`` over the files that appear in a folder. Each file arrives whole in one batch."""
-    return _locate(spark.readStream.options(**file_stream_options(batch_bytes)).text(folder, lineSep="\n"))
+    """``read_lines`` over the files that appear in a folder. Each file arrives whole in one batch.
+
+    A name that starts with an underscore or a dot marks a file as still being delivered.
+    """
+    return _locate(spark.readStream.options(**file_stream_options(batch_bytes)).text(folder, lineSep="\n"), folder)
 
 
-def file_names(lines: DataFrame) -> DataFrame:
+def file_names(lines: DataFrame, path: str) -> DataFrame:
     """The ``file_name`` of every file behind ``read_lines``, from Spark's own listing: empty files have no lines."""
-    paths = lines.sparkSession.createDataFrame(pa.table({"path": pa.array(lines.inputFiles(), pa.string())}))
-    return paths.select(_name_from_url(F.substring_index("path", "/", -1)).alias("file_name"))
+    paths = lines.sparkSession.createDataFrame(pa.table({"file": pa.array(lines.inputFiles(), pa.string())}))
+    return paths.select(_file_name(F.col("file"), F.lit(_depth(lines.sparkSession, path))).alias("file_name"))
+
 
+def _depth(spark: SparkSession, path: str) -> int:
+    """How many folders deep all files of a path lie alike: down to the folder itself, or to the first wildcard."""
+    steps = re.sub(_SCHEME_AND_HOST, "", filesystem.qualified(spark, path)).strip("/").split("/")
+    return len(list(takewhile(lambda step: not re.search(r"[*?\[{]", step), steps))) - filesystem.is_file(spark, path)
 
-def _name_from_url(encoded: Column) -> Column:
+
+def _file_name(url: Column, depth: Column) -> Column:
+    """A file is named by its path below what all the files share, so two that have the same base name stay apart."""
+    steps = F.split(F.regexp_replace(url, _SCHEME_AND_HOST, ""), "/")
+    encoded = F.array_join(F.slice(steps, depth + 2, F.size(steps)), "/")
     return delivered_name(F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))))
 
 
-def _locate(text: DataFrame) -> DataFrame:
+def _locate(text: DataFrame, path: str) -> DataFrame:
     return text.select(
-        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_path").alias("file"),
+        F.lit(_depth(text.sparkSession, path)).alias("depth"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("text"),
     )
@@ -65,69 +84,107 @@ def _locate(text: DataFrame) -> DataFrame:
 def split_records(lines: DataFrame, *, skip_blank: bool = True, session: SparkSession | None = None) -> DataFrame:
     """One row per record: ``file_name``, ``record_no`` (the header is 0), its ``text`` and its ``fields``.
 
-    Fields keep their quotes; see ``unquote``. ``fields`` is null where the quoting is broken.
+    Fields keep their quotes; see ``unquote``. ``fields`` is null where the quoting is broken. From a quote that is
+    never closed to the end of its file, every line is such a broken record, so none is lost.
     """
-    numbered = materialize(_number_lines(lines, skip_blank), session)
-    single = numbered.where("alone").select("file_name", "record_no", "text")
-    records = single.unionByName(_join_pieces(numbered.where(~F.col("alone"))))
+    return _records(materialize(_count_within_blocks(lines, skip_blank), session))
+
+
+def read_headers(lines: DataFrame) -> DataFrame:
+    """The ``file_name`` and ``header`` of each file that has one. Of each block, only the first lines are kept."""
+    within_first = (F.col("starts_0") <= 1) | ((F.col("block") > 0) & (F.col("starts_1") == 0))
+    records = _records(materialize(_count_within_blocks(lines, skip_blank=True).where(within_first)))
+    return records.where(F.col("record_no") == 0).select("file_name", F.transform("fields", unquote).alias("header"))
+
+
+def _records(local: DataFrame) -> DataFrame:
+    begins = F.col("flipped") == F.col("quoted")
+    numbered = join_lookup(local, materialize(_block_offsets(local)), _BLOCK, "inner").select(
+        "file_name",
+        (F.col("records_before") + _starts() - 1).alias("record_no"),
+        (F.col("lines_before") + F.col("line")).alias("line"),
+        (begins & (F.col("flip") == 0)).alias("alone"),
+        "counted",
+        "unclosed",
+        "text",
+    )
+    single = numbered.where("alone AND counted").select("file_name", "record_no", "text", F.lit(False).alias("open"))
+    records = single.unionByName(materialize(_join_pieces(numbered.where("NOT alone"))))
     text = F.col("text")
-    fields = F.when(~text.contains('"'), F.split(text, ",")).when(
-        spelled(text, rf"{_FIELD}(?:,{_FIELD})*+"),
-        F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),")),
+    fields = (
+        F.when(F.col("open"), F.lit(None))
+        .when(~text.contains('"'), F.split(text, ","))
+        .when(
+            spelled(text, rf"{_FIELD}(?:,{_FIELD})*+"),
+            F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),")),
+        )
     )
     without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return records.withColumn("text", without_return).withColumn("fields", fields)
+    return records.withColumn("text", without_return).withColumn("fields", fields).drop("open")
+
+
+def _starts() -> Column:
+    return F.when(F.col("quoted") == 0, F.col("starts_0")).otherwise(F.col("starts_1"))
 
 
-def _number_lines(lines: DataFrame, skip_blank: bool) -> DataFrame:
-    """Give each line the ``record_no`` that it belongs to, and tell whether it is that record ``alone``.
+def _count_within_blocks(lines: DataFrame, skip_blank: bool) -> DataFrame:
+    """Count lines and record starts as a task reads them; a window would shuffle and sort what is in order already.
 
     A block does not know yet whether it begins inside a quoted field, so it counts record starts both ways.
     """
+
+    @F.arrow_udf("flipped long, line long, starts_0 long, starts_1 long")
+    def running_counts(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        current, totals = None, np.zeros(4, np.int64)
+        for batch in batches:
+            blocks, flips, counted = (column.to_numpy(zero_copy_only=False) for column in batch)
+            counts = np.zeros((4, len(blocks)), np.int64)
+            for rows in np.split(np.arange(len(blocks)), np.flatnonzero(blocks[1:] != blocks[:-1]) + 1):
+                totals *= blocks[rows[0]] == current
+                inside = (totals[0] + np.cumsum(flips[rows]) - flips[rows]) % 2 == 1
+                steps = [flips[rows], np.ones_like(rows), counted[rows] & ~inside, counted[rows] & inside]
+                counts[:, rows] = totals[:, None] + np.cumsum(steps, axis=1)
+                current, totals = blocks[rows[0]], counts[:, rows[-1]].copy()
+                counts[0, rows] = inside
+            yield pa.StructArray.from_arrays(list(counts), ["flipped", "line", "starts_0", "starts_1"])
+
     text = F.col("text")
     odd_quotes = (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))).bitwiseAND(1) == 1
     opens_or_closes = text.rlike(rf'\A(?:(?:{_FIELD},)*+"{_QUOTED_TEXT}\z|{_QUOTED_TEXT}"(?:,|\r?\z))')
-    # Both variants use the text, so that the block totals and the lines share one scan and one shuffle.
-    counted = ~text.isin("", "\r") if skip_blank else text.isNotNull()
-    so_far = Window.partitionBy(*_BLOCK).orderBy("line").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = (
-        lines.withColumn("line", F.monotonically_increasing_id())
-        .withColumn("flip", (odd_quotes & opens_or_closes).cast("int"))
-        .withColumn("flipped", F.bit_xor("flip").over(so_far).bitwiseXOR(F.col("flip")))
-        .withColumns({f"starts_{n}": F.count_if(counted & (F.col("flipped") == n)).over(so_far) for n in (0, 1)})
-    )
-    starts = F.when(F.col("quoted") == 0, F.col("starts_0")).otherwise(F.col("starts_1"))
-    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = (
-        local.groupBy(*_BLOCK)
-        .agg(F.bit_xor("flip").alias("flip"), *[F.max(f"starts_{n}").alias(f"starts_{n}") for n in (0, 1)])
-        .withColumn("quoted", F.coalesce(F.bit_xor("flip").over(earlier), F.lit(0)))
-        .withColumn("records_before", F.coalesce(F.sum(starts).over(earlier), F.lit(0)))
-        .select(*_BLOCK, "quoted", "records_before", _name_from_url(F.col("file_name")).alias("name"))
-    )
-    begins = F.col("flipped") == F.col("quoted")
-    return (
-        local.join(blocks.hint("shuffle_hash"), list(_BLOCK))
-        .where(counted | ~begins)
-        .select(
-            F.col("name").alias("file_name"),
-            (F.col("records_before") + starts - 1).alias("record_no"),
-            (begins & (F.col("flip") == 0)).alias("alone"),
-            begins.alias("begins"),
-            "block",
-            "line",
-            "text",
-        )
+    counted = ~text.isin("", "\r") if skip_blank else F.lit(True)
+    marked = lines.withColumns({"flip": (odd_quotes & opens_or_closes).cast("int"), "counted": counted})
+    counts = running_counts.asNondeterministic()(F.xxhash64(*_BLOCK), "flip", "counted")
+    return marked.withColumn("counts", counts).select(*marked.columns, "counts.*")
+
+
+def _block_offsets(local: DataFrame) -> DataFrame:
+    """What precedes each block in its file, and the number of the file's ``unclosed`` last record, if it has one."""
+    whole = Window.partitionBy("file")
+    earlier = whole.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    totals = [F.max(count).alias(count) for count in ("depth", "line", "starts_0", "starts_1")]
+    blocks = local.groupBy(*_BLOCK).agg(F.bit_xor("flip").alias("flip"), *totals)
+    return blocks.withColumn("quoted", F.zeroifnull(F.bit_xor("flip").over(earlier))).select(
+        *_BLOCK,
+        "quoted",
+        F.zeroifnull(F.sum(_starts()).over(earlier)).alias("records_before"),
+        F.zeroifnull(F.sum("line").over(earlier)).alias("lines_before"),
+        F.when(F.bit_xor("flip").over(whole) == 1, F.sum(_starts()).over(whole) - 1).alias("unclosed"),
+        _file_name(F.col("file"), F.col("depth")).alias("file_name"),
     )
 
 
 def _join_pieces(pieces: DataFrame) -> DataFrame:
-    """Put the lines of multi-line records together. A runaway one is shown by its first line, which is broken."""
-    record = ["file_name", "record_no"]
-    runaway = pieces.groupBy(*record).agg((F.sum(F.octet_length("text") + 1) > MAX_RECORD_BYTES).alias("runaway"))
-    bounded = pieces.join(runaway.where("runaway"), record, "left").where(F.col("begins") | F.col("runaway").isNull())
-    in_order = F.array_sort(F.collect_list(F.struct("block", "line", "text")))
-    return bounded.groupBy(*record).agg(F.array_join(in_order["text"], "\n").alias("text"))
+    """Put the lines of each multi-line record together, but leave those of one that is still ``open`` apart."""
+    record = ["file_name", "record_no", "open"]
+    pieces = pieces.withColumn("open", F.col("record_no").eqNullSafe(F.col("unclosed")))
+    in_order = F.array_sort(F.collect_list(F.struct("line", "text")))
+    joined = pieces.where("NOT open").groupBy(*record).agg(F.array_join(in_order["text"], "\n").alias("text"))
+    loose = pieces.where("open AND counted")
+    if loose.isEmpty():
+        return joined
+    openings = materialize(loose.groupBy("file_name").agg(F.min("line").alias("opening")))
+    apart = join_lookup(loose, openings, ["file_name"]).withColumn("record_no", F.expr("record_no + line - opening"))
+    return stack([joined, apart.select(*record, "text")])
 
 
 def unquote(field: Column) -> Column:
@@ -138,51 +195,54 @@ def unquote(field: Column) -> Column:
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """The records of CSV files and the ``header`` of each file that has one."""
+    """The records of CSV files, and for each file that has one its ``header`` and the ``records_before`` it."""
 
     records: DataFrame
     headers: DataFrame
 
     @classmethod
     def from_lines(cls, lines: DataFrame, *, lower_headers: bool = False, session: SparkSession | None = None):
-        """Parse the result of ``read_lines`` or one batch of ``stream_lines``; ``file_no`` ranks the files by name."""
+        """Parse the result of ``read_lines`` or one batch of ``stream_lines``. Files are ordered by name."""
         records = split_records(lines, session=session)
+        is_header = F.col("record_no") == 0
         names = F.transform("fields", lambda field: F.lower(unquote(field)) if lower_headers else unquote(field))
-        headers = records.where(F.col("record_no") == 0).select("file_name", names.alias("header"))
-        return cls(records.where(F.col("record_no") > 0), number_rows(headers, ["file_name"], "file_no"))
+        files = records.groupBy("file_name").agg(
+            F.get(F.collect_list(F.when(is_header, names)), 0).alias("header"), F.max("record_no").alias("records")
+        )
+        headers = materialize(with_sum_before(files, ["file_name"], "records", "records_before"))
+        return cls(records, headers)
 
     def require(self, names: tuple[str, ...], source: str) -> None:
         """Fail if one of the header names is in no file."""
         found = self.headers.select(F.explode(F.array_intersect("header", F.lit(list(names))))).distinct()
         require_columns((name for (name,) in found.collect()), names, source)
 
-    def well_formed(self) -> DataFrame:
-        """The records that have no more ``fields`` than their file's ``header`` has names."""
-        return self._with_headers().where(_flaw().isNull())
+    def well_formed(self, **from_header: Column) -> DataFrame:
+        """The records with no more ``fields`` than their file's ``header`` has names, and columns made from it."""
+        return self._judged(from_header).where((F.col("record_no") > 0) & F.col("reason").isNull())
 
     def malformed(self) -> DataFrame:
-        """The other records, as written, with the ``reason``."""
-        flawed = self._with_headers().where(_flaw().isNotNull())
-        return flawed.select("file_name", "record_no", _flaw().alias("reason"), "text")
+        """The other records and any broken header, as written, with the ``reason``."""
+        return self._judged({}).dropna(subset="reason").select("file_name", "record_no", "reason", "text")
 
     def select(self, headers: Mapping[str, str]) -> DataFrame:
         """A text column for each ``column: header name``; null for a missing mark or where a file or record lacks it.
 
-        ``position`` orders the records of all files by file name and then by ``record_no``.
+        ``position`` numbers the records of all files from 1, by file name and then by ``record_no``.
         """
-        places = {f"_at_{column}": F.array_position("header", name).cast("int") - 1 for column, name in headers.items()}
-        bound = CsvFiles(self.records, self.headers.withColumns(places)).well_formed()
+        places = [F.array_position("header", name).cast("int") - 1 for name in headers.values()]
+        bound = self.well_formed(before=F.col("records_before"), **{f"_at_{n}": at for n, at in enumerate(places)})
         return bound.select(
             "file_name",
             "record_no",
-            (F.col("file_no") * RECORDS_PER_FILE + F.col("record_no")).alias("position"),
-            *[null_if_missing(unquote(F.get("fields", f"_at_{column}"))).alias(column) for column in headers],
+            (F.col("before") + F.col("record_no")).alias("position"),
+            *[null_if_missing(unquote(F.get("fields", f"_at_{n}"))).alias(column) for n, column in enumerate(headers)],
         )
 
-    def _with_headers(self) -> DataFrame:
-        return join_lookup(self.records, self.headers, ["file_name"], "inner")
-
-
-def _flaw() -> Column:
-    broken = F.col("fields").isNull() | F.col("header").isNull()
-    return F.when(broken, "broken_quoting").when(F.size("fields") > F.size("header"), "too_many_fields")
+    def _judged(self, from_header: Mapping[str, Column]) -> DataFrame:
+        """The names themselves stay out of the join, which would otherwise hold a copy of them for every file."""
+        derived = [column.alias(name) for name, column in from_header.items()]
+        files = self.headers.select("file_name", F.array_size("header").alias("width"), *derived)
+        broken = F.col("fields").isNull() | F.col("width").isNull()
+        reason = F.when(broken, "broken_quoting").when(F.size("fields") > F.col("width"), "too_many_fields")
+        return join_lookup(self.records, files, ["file_name"], "inner").withColumn("reason", reason)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.errors import SchemaError
 from starloom.functions.numbers import spelled
 from starloom.functions.text import null_if_missing
 from starloom.sources.csv_folder import CsvFiles, unquote
@@ -16,21 +17,29 @@ def infer_types(files: CsvFiles) -> DataFrame:
     One value that is no number makes a column 'string', else one fraction makes it 'double', else it is
     'bigint', or 'empty' without values. ``first_seen`` orders the names as the files first show them.
     """
-    cells = files.well_formed().select(F.inline(F.arrays_zip("header", "fields")))
-    value = F.col("value")
+    layout = F.xxhash64("header")
+    cells = files.well_formed(layout=layout).select("layout", F.posexplode("fields").alias("place", "field"))
+    value = null_if_missing(unquote(F.col("field")))
+    by_place = cells.groupBy("layout", "place").agg(
+        F.count(value).alias("present"),
+        F.count_if(~spelled(value, rf"{_WHOLE}(?:\.[0-9]+)?")).alias("texts"),
+        F.bool_or(value.contains(".")).alias("fraction"),
+    )
+    layouts = files.headers.select("header").distinct()
+    named = layouts.select(layout.alias("layout"), F.posexplode("header").alias("place", "column_name"))
     values = (
-        cells.select(F.col("header").alias("column_name"), null_if_missing(unquote(F.col("fields"))).alias("value"))
+        by_place.join(named, ["layout", "place"])
         .groupBy("column_name")
         .agg(
-            F.count(value).alias("present_values"),
-            F.count_if(~spelled(value, rf"{_WHOLE}(?:\.[0-9]+)?")).alias("text_values"),
-            F.bool_or(value.contains(".")).alias("has_fraction"),
+            F.sum("present").alias("present_values"),
+            F.sum("texts").alias("text_values"),
+            F.bool_or("fraction").alias("has_fraction"),
         )
     )
     names = (
-        files.headers.select("file_no", F.posexplode(F.array_distinct("header")).alias("place", "column_name"))
+        files.headers.select("file_name", F.posexplode(F.array_distinct("header")).alias("place", "column_name"))
         .groupBy("column_name")
-        .agg(F.count("*").alias("file_count"), F.min(F.struct("file_no", "place")).alias("first_seen"))
+        .agg(F.count("*").alias("file_count"), F.min(F.struct("file_name", "place")).alias("first_seen"))
     )
     inferred = (
         F.when(F.col("present_values") == 0, "empty")
@@ -44,9 +53,14 @@ def infer_types(files: CsvFiles) -> DataFrame:
     )
 
 
-def read_inferred(files: CsvFiles) -> DataFrame:
-    """Every column of the files, stacked by name and typed as inferred, then ``file_name`` and ``record_no``."""
-    schema = infer_types(files).orderBy("first_seen").collect()
+def read_inferred(files: CsvFiles, max_columns: int = 10_000) -> DataFrame:
+    """Every column of the files, stacked by name and typed as inferred, then ``file_name`` and ``record_no``.
+
+    More than ``max_columns`` distinct names are an error: the files then most likely have no headers.
+    """
+    schema = infer_types(files).orderBy("first_seen").take(max_columns + 1)
+    if len(schema) > max_columns:
+        raise SchemaError(f"the files have more than {max_columns} distinct header names")
     text = files.select({f"_{place}": column["column_name"] for place, column in enumerate(schema)})
     typed = [
         F.col(f"_{place}").cast(column["inferred_type"].replace("empty", "string")).alias(column["column_name"])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.numbers import parse_double, parse_int
-from starloom.sources.csv_folder import CsvFiles, file_names, read_lines
+from starloom.sources.csv_folder import CsvFiles, file_names, read_headers, read_lines
 from starloom.sources.layouts import INCIDENT_FIELDS, WEATHER_FIELDS, WEATHER_HEADERS
 
 # Some stations add this column to the standard ones: CSV header, column name and type.
@@ -49,7 +49,7 @@ def weather_records(files: CsvFiles, columns: Collection[str]) -> DataFrame:
 def audit_weather_headers(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file, empty ones too, telling how its header departs from the standard layout."""
     lines = read_lines(spark, folder)
-    files = file_names(lines).join(CsvFiles.from_lines(lines).headers, "file_name", "left")
+    files = file_names(lines, folder).join(read_headers(lines), "file_name", "left")
     header, standard = F.coalesce("header", F.array()), F.lit(list(WEATHER_HEADERS))
     drift = files.select(
         "file_name",
