@@ -12,6 +12,7 @@ from starloom.models.poisson import fit_poisson
 from starloom.operators.joins import join_lookup
 from starloom.plans.incidents import YEARS
 from starloom.runtime.scratch import materialize
+from starloom.runtime.shipping import ship_library
 
 MIN_ACTIVE_DAYS = 30
 COEFFICIENTS = ("intercept", "temperature_effect", "wet_effect", "weekend_effect")
@@ -23,6 +24,7 @@ def fit_daily_counts(incidents: DataFrame, weather: DataFrame, years: range = YE
     Spark reduces the incidents to counts per neighbourhood and real date, so a fit sees at most one number
     per day of the years. The days' weather is just as small, and every task gets a copy of it.
     """
+    ship_library(incidents.sparkSession)
     days = materialize(
         measured_days(weather, years)
         .select(

@@ -6,7 +6,7 @@ is linked only to the earliest row with its signature.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import DAY
@@ -21,9 +21,6 @@ from starloom.runtime.scratch import materialize
 DUPLICATE_RATE = 0.002
 MISTYPED_SHARE = 0.5
 
-# However seldom it is seen, unrelated ids are taken to look one slip apart at least this often.
-MIN_ACCIDENT_RATE = 0.001
-
 _KIND = ("hood_id", "location_type", "crime_type")
 _DETAILS = (*DAY, *_KIND)
 
@@ -43,12 +40,13 @@ def probable_duplicates(incidents: DataFrame, min_probability: float = 0.5) -> D
             F.when(bare_id != "", bare_id).otherwise(F.col("event_id")).alias("bare_id"),
             *DAY,
             "hood_id",
-            F.trim("location_type").alias("location_type"),
-            F.trim("crime_type").alias("crime_type"),
+            *[F.coalesce(F.trim(name), F.lit("")).alias(name) for name in ("location_type", "crime_type")],
         )
     )
     same_id = _repeats(rows, ["bare_id"]).withColumns({"evidence": F.lit("same_id"), "probability": F.lit(1.0)})
-    suspects = stack([same_id, *_alike_reports(rows, min_probability)]).where(F.col("probability") >= min_probability)
+    rated = _with_chance(rows)
+    suspects = stack([same_id, _mistyped_ids(rated), _same_details(rated)])
+    suspects = suspects.where(F.col("probability") >= min_probability)
     return keep_first(suspects, ["line_no"], [F.desc("probability"), "original", "evidence"]).select(
         "line_no",
         "event_id",
@@ -59,49 +57,52 @@ def probable_duplicates(incidents: DataFrame, min_probability: float = 0.5) -> D
     )
 
 
-def _sharing(rows: DataFrame, signature: Sequence[str]) -> DataFrame:
-    """The rows that share their signature with another, each with the earliest of them as its ``original``."""
-    first = F.min(F.struct("line_no", "event_id")).alias("original")
-    shared = rows.groupBy(*signature).agg(first, F.count("*").alias("rows")).where(F.col("rows") > 1).drop("rows")
-    return join_lookup(rows, materialize(shared), signature, "inner")
+def _repeats(rows: DataFrame, signature: Sequence[str]) -> DataFrame:
+    """The rows that share their signature with an earlier one, each with the earliest as its ``original``."""
+    shared = rows.groupBy(*signature).agg(_earliest().alias("original"), F.count("*").alias("rows")).where("rows > 1")
+    return join_lookup(rows, materialize(shared.drop("rows")), signature, "inner").where(_is_repeat())
+
+
+def _earliest() -> Column:
+    return F.min(F.struct("line_no", "event_id"))
 
 
 def _is_repeat() -> Column:
     return F.col("line_no") > F.col("original.line_no")
 
 
-def _repeats(rows: DataFrame, signature: Sequence[str]) -> DataFrame:
-    return _sharing(rows, signature).where(_is_repeat())
+def _same_details(rated: DataFrame) -> DataFrame:
+    """Weigh agreement against the chance of it, after Fellegi and Sunter (1969). Unknown details do not agree."""
+    described = rated.where((F.col("hood_id") != NO_AREA_ID) & F.expr("location_type != '' AND crime_type != ''"))
+    probability = _probability(1 - MISTYPED_SHARE, F.lit(1.0))
+    return _repeats(described, _DETAILS).withColumns({"evidence": F.lit("same_details"), "probability": probability})
 
 
-def _alike_reports(rows: DataFrame, min_probability: float) -> list[DataFrame]:
-    """Weigh agreement in the details against the chance of it, after Fellegi and Sunter (1969).
+def _mistyped_ids(rated: DataFrame) -> DataFrame:
+    """Compare the id of every row with the others of its day.
 
-    Ids are given out in sequence, so unrelated incidents of one day often have ids that look mistyped.
-    How often is measured on the alike reports themselves, for each place in the id. So a slip in the last
-    digit counts for little, and one in a leading digit for much. Where the details are so common that
-    no id could lift a report to ``min_probability``, the ids are not looked at.
+    Ids are given out in sequence, so unrelated incidents of one day often have ids that look mistyped. How often
+    is measured, for each place in the id, on the incidents whose details differ, which cannot be duplicates. So a
+    slip in the last digit counts for little, and one in a leading digit for much. Equal ids are reduced to one
+    first; the rows that share a form are then at most the id's length times the alphabet.
     """
-    described = rows.where(F.col("hood_id") != NO_AREA_ID).dropna(subset=list(_KIND))
-    at_best = F.greatest(
-        _probability(MISTYPED_SHARE, F.lit(MIN_ACCIDENT_RATE)), _probability(1 - MISTYPED_SHARE, F.lit(1.0))
-    )
-    telling = _with_chance(described).where(at_best >= min_probability)
-    alike = materialize(_sharing(telling, _DETAILS).drop(*_DETAILS))
-    followers = alike.where(_is_repeat())
-    forms = alike.select("line_no", "event_id", "chance", F.col("original.line_no").alias("case"), _slips())
-    mistyped = materialize(keep_first(_repeats(forms, ["case", "form"]), ["line_no"], ["from_end"]))
-    by_accident = mistyped.groupBy("from_end").agg((F.count("*") / (followers.count() + 1)).alias("by_accident"))
-
-    def scored(repeats: DataFrame, evidence: str, if_duplicate: float, if_unrelated: Column) -> DataFrame:
-        probability = _probability(if_duplicate, if_unrelated)
-        return repeats.withColumns({"evidence": F.lit(evidence), "probability": probability})
-
-    mistyped = join_lookup(mistyped, materialize(by_accident), ["from_end"])
-    return [
-        scored(mistyped, "mistyped_id", MISTYPED_SHARE, F.greatest("by_accident", F.lit(MIN_ACCIDENT_RATE))),
-        scored(followers, "same_details", 1 - MISTYPED_SHARE, F.lit(1.0)),
-    ]
+    rows = materialize(keep_first(rated, ["bare_id", *_DETAILS], ["line_no"]))
+    kinds = rows.groupBy(*_DETAILS).count()
+    days = kinds.groupBy(*DAY).agg((F.sum("count") ** 2 - F.sum(F.col("count") ** 2)).alias("pairs"))
+    unrelated_pairs = days.agg(F.sum("pairs")).first()[0] or 0.0
+
+    near = Window.partitionBy(*DAY, "form")
+    alike = Window.partitionBy(*DAY, "form", "kind")
+    forms = rows.select("line_no", "event_id", "chance", *DAY, F.xxhash64(*_KIND).alias("kind"), _slips())
+    shared = forms.dropna(subset="form").withColumn("near", F.count("*").over(near)).where("near > 1")
+    unrelated = F.col("near") - F.count("*").over(alike)
+    shared = materialize(shared.withColumns({"unrelated": unrelated, "original": _earliest().over(alike)}))
+    by_accident = ((F.sum("unrelated") + 0.5) / (unrelated_pairs + 1)).alias("by_accident")
+    rates = materialize(shared.groupBy("from_end").agg(by_accident))
+    slips = join_lookup(shared.where(_is_repeat()), rates, ["from_end"])
+    slips = keep_first(slips, ["line_no", "original"], [F.desc("by_accident")])
+    probability = _probability(MISTYPED_SHARE, F.col("by_accident"))
+    return slips.withColumns({"evidence": F.lit("mistyped_id"), "probability": probability})
 
 
 def _probability(if_duplicate: float, if_unrelated: Column) -> Column:
@@ -116,12 +117,18 @@ def _with_chance(rows: DataFrame) -> DataFrame:
     for name, keys in {"that_day": (*DAY, "hood_id"), "of_kind": _KIND, "in_hood": ("hood_id",)}.items():
         counted = join_lookup(counted, materialize(rows.groupBy(*keys).agg(F.count("*").alias(name))), keys, "inner")
     chance = (F.col("that_day") - 1) * (F.col("of_kind") / F.col("in_hood"))
-    return counted.select(*rows.columns, chance.alias("chance"))
+    return materialize(counted.select(*rows.columns, chance.alias("chance")))
 
 
 def _slips() -> Column:
-    """The id whole and with each character left out. Ids that differ by a wrong, extra or swapped one share a form."""
+    """The id whole and with each character left out. Ids that differ by a wrong, extra or swapped one share a form.
+
+    All characters of a run give the same form, which is null for all but the last of them.
+    """
     text = F.col("bare_id")
-    places = F.sequence(F.length(text) + 1, F.lit(1))
-    forms = F.transform(places, lambda place: F.xxhash64(F.overlay(text, F.lit(""), place, 1)))
-    return F.posexplode(forms).alias("from_end", "form")
+
+    def form_without(place: Column) -> Column:
+        ends_run = (place > F.length(text)) | (F.substring(text, place, 1) != F.substring(text, place + 1, 1))
+        return F.when(ends_run, F.xxhash64(F.overlay(text, F.lit(""), place, 1)))
+
+    return F.posexplode(F.transform(F.sequence(F.length(text) + 1, F.lit(1)), form_without)).alias("from_end", "form")

@@ -18,14 +18,14 @@ from starloom.runtime.scratch import materialize
 SMOOTHING_CHOICES = (0.0, 0.25, 0.5, 0.75, 1.0)
 MONTHS = range(1, 13)
 
-# Yearly growth of the city beyond this is taken for a change in coverage rather than a trend.
-MAX_TREND = 0.1
-
 CityCounts = dict[tuple[int, int], int]
 
 
-def forecast_last_year(incidents: DataFrame, years: range = YEARS) -> DataFrame:
-    """The ``forecast`` for each month of the last of the years, made without it, beside its ``actual`` count."""
+def forecast_last_year(incidents: DataFrame, years: range = YEARS, max_trend: float = 0.1) -> DataFrame:
+    """The ``forecast`` for each month of the last of the years, made without it, beside its ``actual`` count.
+
+    The city's yearly growth or decline is followed up to ``max_trend``; more is taken for a change in coverage.
+    """
     target = years[-1]
     hood = Window.partitionBy("hood_id")
     months = materialize(
@@ -39,7 +39,7 @@ def forecast_last_year(incidents: DataFrame, years: range = YEARS) -> DataFrame:
     )
     known = months.where(F.col("year") < target)
     city = {(year, month): total for year, month, total in known.groupBy("year", "month").sum("incidents").collect()}
-    choices = list(product(SMOOTHING_CHOICES, (False, True)))
+    choices = list(product(SMOOTHING_CHOICES, (0.0, max_trend)))
     misses = [F.sum(F.abs(_forecast(city, target - 1, *choice) - F.col("incidents"))) for choice in choices]
     errors = known.where(F.col("year") == target - 1).agg(F.array(*misses)).first()[0]
     _, best = min(zip((error or 0.0 for error in errors), choices))
@@ -48,12 +48,12 @@ def forecast_last_year(incidents: DataFrame, years: range = YEARS) -> DataFrame:
     )
 
 
-def _forecast(city: CityCounts, year: int, smoothing: float, follow_trend: bool) -> Column:
+def _forecast(city: CityCounts, year: int, smoothing: float, max_trend: float) -> Column:
     """The forecast on a row of ``year``, from earlier years only."""
     season = [sum(count for (y, m), count in city.items() if y < year and m == month) for month in MONTHS]
     shares = F.lit([count / max(sum(season), 1) for count in season])
     last, before_last = (sum(city.get((year - back, month), 0) for month in MONTHS) for back in (1, 2))
     growth = last / before_last if before_last else 1.0
-    trend = growth if follow_trend and abs(growth - 1) <= MAX_TREND else 1.0
+    trend = min(max(growth, 1 - max_trend), 1 + max_trend)
     smooth = F.col("year_before") * F.element_at(shares, F.col("month"))
     return trend * (smoothing * smooth + (1 - smoothing) * F.col("same_month"))

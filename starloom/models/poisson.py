@@ -1,16 +1,12 @@
 """Newton's method for one small Poisson regression. It runs inside tasks, once per group."""
 
-import sys
-
 import numpy as np
-from pyspark import cloudpickle
+
+from starloom.errors import StarloomError
 
 MAX_STEPS = 200
 TOLERANCE = 1e-10
 
-# Send these functions along with the tasks, so that the executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def fit_poisson(design: np.ndarray, counts: np.ndarray) -> list[float] | None:
     """The maximum-likelihood coefficients under a log link, or None if no unique finite ones exist.
@@ -37,8 +33,8 @@ def fit_poisson(design: np.ndarray, counts: np.ndarray) -> list[float] | None:
             step /= 2
         coefficients += step
         if np.abs(step).max() <= TOLERANCE * (1 + np.abs(coefficients).max()):
-            break
-    return (coefficients / scale).tolist()
+            return (coefficients / scale).tolist()
+    raise StarloomError(f"a Poisson regression did not converge in {MAX_STEPS} steps")
 
 
 def _has_maximum(design: np.ndarray, counts: np.ndarray) -> bool:

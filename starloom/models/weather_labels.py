@@ -1,56 +1,60 @@
-"""Predict a reading's weather label. Labels follow from thresholds on the measurements, which a decision tree finds."""
+"""Predict a reading's weather label. Labels follow from thresholds on the measurements, which a decision tree finds.
+
+Labels are free text, and a tree cannot have a class for each. So the tree only divides the readings into leaves, and
+a table names each leaf's commonest label. Every example is learned from, and any label can be predicted.
+"""
 
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.text import constant
+from starloom.models.decision_table import apply_rules, learn_rules
+from starloom.operators.joins import join_lookup
+from starloom.operators.ordering import number_rows
 from starloom.sources.store import TableStore
 
 WEATHER_LABEL_MODEL = "weather_label_model"
+LEAF_LABELS = "weather_label_rules"
 
 # The raw measurements that the model uses besides the cleaned temperature.
 MEASUREMENTS = ("visibility_km", "rel_hum_pct", "wind_spd_kmh", "stn_press_kpa", "dew_point_c")
 
-# Labels are free text. One with less than this share of the examples is noise rather than a class to learn.
-MIN_CLASS_SHARE = 0.001
-
-# Measurements are clamped to this size, and a missing one lies below them all, where one split sets it apart.
-_LIMIT = 1e6
-
 
 def _features() -> Column:
+    """A tree needs only the order of the values. The arctangent keeps it, and leaves room below for a missing one."""
     values = [F.nanvl(F.col(name).cast("double"), F.lit(None)) for name in ("temperature", *MEASUREMENTS)]
-    return array_to_vector(F.array(*[F.least(F.greatest(value, F.lit(-_LIMIT)), F.lit(_LIMIT)) for value in values]))
+    return array_to_vector(F.array(*[F.coalesce(F.atan(value), F.lit(-2.0)) for value in values]))
 
 
-def train(store: TableStore, readings: DataFrame) -> None:
-    """Learn from the labelled ones of stored or materialized station readings that carry the ``MEASUREMENTS``."""
-    classes = _classes(readings)
+def train(store: TableStore, readings: DataFrame, tree_classes: int = 64) -> None:
+    """Learn from the labelled ones of stored or materialized station readings that carry the ``MEASUREMENTS``.
+
+    While the tree grows, labels beyond the commonest ``tree_classes`` share as many further classes in turn.
+    """
+    examples = readings.dropna(subset="weather").withColumn("features", _features())
+    ranks = number_rows(examples.groupBy("weather").count(), [F.desc("count"), "weather"], "rank", start=0)
+    label = F.least("rank", tree_classes + F.col("rank") % tree_classes).alias("label")
     with store.edit() as draft:
-        draft.notes[WEATHER_LABEL_MODEL] = saved = {"classes": classes, "folder": draft.new_folder(WEATHER_LABEL_MODEL)}
-        if classes:
-            label = F.array_position(constant(classes, "array<string>"), F.col("weather")) - 1
-            examples = readings.select(_features().alias("features"), label.alias("label")).where("label >= 0")
-            tree = DecisionTreeClassifier(impurity="entropy", maxDepth=10, maxBins=128, minInstancesPerNode=3, seed=1)
-            tree.fit(examples).save(f"{store.location}/{saved['folder']}")
+        draft.notes[WEATHER_LABEL_MODEL] = folder = None if ranks.isEmpty() else draft.new_folder(WEATHER_LABEL_MODEL)
+        if folder:
+            grower = DecisionTreeClassifier(impurity="entropy", maxDepth=10, maxBins=128, minInstancesPerNode=3, seed=1)
+            tree = grower.setLeafCol("leaf").fit(join_lookup(examples, ranks.select("weather", label), ["weather"]))
+            tree.save(f"{store.location}/{folder}")
+            draft.replace(LEAF_LABELS, learn_rules(tree.transform(examples), _contexts(), "weather"))
+
+
+def _contexts() -> list[Column]:
+    """The tree splits at quantiles, which pass over a few outlying readings. Their magnitudes set those apart."""
+    magnitudes = [F.round(F.asinh(name)) for name in ("temperature", *MEASUREMENTS)]
+    return [F.col("leaf"), F.array(*magnitudes)]
 
 
 def predict(store: TableStore, readings: DataFrame) -> DataFrame:
     """Add ``predicted_weather`` to station readings from the saved model; it is null only if nothing was learned."""
-    saved = store.snapshot().notes[WEATHER_LABEL_MODEL]
-    if not saved["classes"]:
+    saved = store.snapshot()
+    if not saved.notes[WEATHER_LABEL_MODEL]:
         return readings.withColumn("predicted_weather", F.lit(None).cast("string"))
-    tree = DecisionTreeClassificationModel.load(f"{store.location}/{saved['folder']}")
-    label = F.get(constant(saved["classes"], "array<string>"), F.col("prediction").cast("int"))
-    predicted = tree.transform(readings.withColumn("features", _features()))
-    return predicted.select(*readings.columns, label.alias("predicted_weather"))
-
-
-def _classes(readings: DataFrame) -> list[str]:
-    """The commonest label and all with the minimum share, of which there cannot be more than its inverse."""
-    labelled = readings.dropna(subset="weather")
-    leaders = labelled.groupBy("weather").count().orderBy(F.desc("count"), "weather").take(int(1 / MIN_CLASS_SHARE))
-    enough = MIN_CLASS_SHARE * labelled.count()
-    return [label for place, (label, count) in enumerate(leaders) if place == 0 or count >= enough]
+    tree = DecisionTreeClassificationModel.load(f"{store.location}/{saved.notes[WEATHER_LABEL_MODEL]}")
+    placed = tree.transform(readings.withColumn("features", _features())).select(*readings.columns, "leaf")
+    return apply_rules(placed, _contexts(), saved.read(LEAF_LABELS), "predicted_weather").drop("leaf")

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.analytics.estimates import frequent_hotspots
-from starloom.models import crime_types
+from starloom.errors import StarloomError
+from starloom.models import crime_types, weather_labels
 from starloom.models.decision_table import apply_rules, learn_rules
 from starloom.models.duplicates import probable_duplicates
 from starloom.models.forecast import forecast_last_year
@@ -237,3 +238,40 @@ def test_planted_duplicates_are_found_among_look_alikes(spark):
         ("ev-743512", "ev-734512", "mistyped_id"),
         ("xy-9", "ev-555555", "same_details"),
     ]
+
+
+@pytest.mark.parametrize("per_day", [30, 3000])
+def test_mistyped_ids_are_found_however_busy_the_days_are(spark, per_day):
+    originals = spark.range(20 * per_day).selectExpr(
+        "id AS line_no",
+        "concat('ev-', 10000000 + id) AS event_id",
+        "2018 AS year",
+        "3 AS month",
+        f"int(id / {per_day}) + 1 AS day",
+        "pmod(hash(id), 20) AS hood_id",
+        "nullif(string(pmod(hash(id, 1), 6)), '0') AS location_type",
+        "string(pmod(hash(id, 2), 4)) AS crime_type",
+    )
+    slip = F.expr("overlay(event_id PLACING string(1 + pmod(hash(line_no, 3), 9)) FROM 5 + pmod(hash(line_no, 4), 2))")
+    copies = originals.where(f"line_no % {per_day // 3} = 0").withColumn("event_id", slip)
+    found = probable_duplicates(originals.union(copies.withColumn("line_no", F.col("line_no") + 10**6)))
+    links = rows_of(found, "line_no", "original_line_no")
+    right = sum(line_no == original + 10**6 for line_no, original in links)
+    assert right >= 0.95 * copies.count() and right >= 0.9 * len(links)
+
+
+def test_a_very_rare_label_with_distinct_measurements_is_predicted(spark, store):
+    readings = spark.range(20_000).selectExpr(
+        "CASE WHEN id < 8 THEN 'tornado' WHEN id % 40 < 10 THEN 'snow' ELSE 'clear' END AS weather",
+        "double(id % 40 - 10) AS temperature",
+        "if(id < 8, 300, id % 997 / 20) AS wind_spd_kmh",
+        *[f"double(NULL) AS {name}" for name in weather_labels.MEASUREMENTS if name != "wind_spd_kmh"],
+    )
+    weather_labels.train(store, readings)
+    assert weather_labels.predict(store, readings).where("predicted_weather = 'tornado'").count() in range(4, 9)
+
+
+def test_a_poisson_fit_that_does_not_converge_is_an_error(monkeypatch):
+    monkeypatch.setattr("starloom.models.poisson.MAX_STEPS", 1)
+    with pytest.raises(StarloomError, match="converge"):
+        fit_poisson(np.column_stack([np.ones(3), [1, 2, 3]]), np.array([1.0, 5.0, 40.0]))
