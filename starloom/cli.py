@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.errors import StarloomError
 from starloom.maintenance import deletes, history, revisions
+from starloom.maintenance.reconciliation import reconcile_fact
 from starloom.maintenance.weather import backfill_weather
 from starloom.plans import loads, model, warehouse
 from starloom.plans.incidents import YEARS
 from starloom.plans.inputs import CsvInputs, Inputs, LoadOptions, TableInputs
-from starloom.plans.publish import publish_sources
+from starloom.plans.publish import publish_sources, publish_star
 from starloom.plans.star import CONSTRAINT_REPORT
+from starloom.plans.typed_load import UNCONVERTIBLE_FILES, load_typed_records
 from starloom.queries import catalogue
 from starloom.runtime.scratch import scratch_scope
 from starloom.runtime.session import create_session
@@ -106,7 +108,7 @@ def delete(spark: SparkSession, args: Namespace) -> None:
 def create_table(spark: SparkSession, args: Namespace) -> None:
     """Declare an empty table."""
     with TableStore(spark, args.location).edit() as draft:
-        draft.create(args.table, args.columns)
+        draft.declare(args.table, args.columns)
 
 
 def bulk_load(spark: SparkSession, args: Namespace) -> None:
@@ -116,10 +118,30 @@ def bulk_load(spark: SparkSession, args: Namespace) -> None:
     _show(store.read(bulk.REFUSED_FILES))
 
 
+def bulk_load_database(spark: SparkSession, args: Namespace) -> None:
+    """Append CSV files to an existing table of a relational database by column position."""
+    with scratch_scope(spark):
+        options = {"schema": args.schema, "strict": args.strict}
+        _show(bulk.bulk_load_database(spark, _database(args), args.table, args.files, **options))
+
+
+def typed_load(spark: SparkSession, args: Namespace) -> None:
+    """Load the integer columns of incident and weather files, refusing each file in which one does not convert."""
+    store = TableStore(spark, args.location)
+    load_typed_records(store, CsvInputs(args.incidents, args.weather), LoadOptions(strict=args.strict))
+    _show(store.read(UNCONVERTIBLE_FILES))
+
+
+def reconcile(spark: SparkSession, args: Namespace) -> None:
+    """Compare the fact with an incident table, and store the lost, surplus and wrongly linked rows."""
+    incidents = TableStore(spark, args.against or args.location).read(model.INCIDENTS)
+    _show(reconcile_fact(TableStore(spark, args.location), incidents).groupBy("finding").count())
+
+
 def publish(spark: SparkSession, args: Namespace) -> None:
-    """Copy the source and staging tables to a relational database."""
-    database = Database(**json.loads(Path(args.connection).read_text(encoding="utf-8")))
-    publish_sources(TableStore(spark, args.location).snapshot(), database)
+    """Copy the source and staging tables, or the whole star, to a relational database."""
+    deliver = publish_star if args.star else publish_sources
+    deliver(TableStore(spark, args.location).snapshot(), _database(args))
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -139,7 +161,9 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Run a Spark SQL query over the published tables."""
-    TableStore(spark, args.location).snapshot().register_views()
+    published = TableStore(spark, args.location).snapshot()
+    for name in published.names():
+        published.read(name).createOrReplaceTempView(name)
     _deliver(spark.sql(args.statement), args)
 
 
@@ -162,6 +186,10 @@ def _inputs(spark: SparkSession, args: Namespace) -> Inputs:
     return TableInputs(reports, read_input(spark, args.weather, layouts.HOURLY_READINGS))
 
 
+def _database(args: Namespace) -> Database:
+    return Database(**json.loads(Path(args.connection).read_text(encoding="utf-8")))
+
+
 def _options(args: Namespace) -> LoadOptions:
     first, last = args.years
     return LoadOptions(years=range(first, last + 1), fill_labels=args.fill_labels, strict=args.strict)
@@ -189,7 +217,8 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    location, strict, load, result = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    location, connection, strict, load, result = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    connection.add_argument("connection", help='a JSON file with "url" and JDBC "options"')
     location.add_argument("location", help="the folder of the stored tables")
     strict.add_argument("--strict", action="store_true", help="fail on bad data instead of reporting it")
     result.add_argument("--save", metavar="PATH", help="write all rows to a new Parquet folder instead of showing some")
@@ -217,10 +246,16 @@ def _parser() -> argparse.ArgumentParser:
     creating = command(create_table, location)
     creating.add_argument("table")
     creating.add_argument("columns", help="such as 'town string, mean_temp double'")
-    loading = command(bulk_load, location, strict)
-    loading.add_argument("table")
-    loading.add_argument("files", help="a CSV file or a folder of them")
-    command(publish, location).add_argument("connection", help='a JSON file with "url" and JDBC "options"')
+    to_database = command(bulk_load_database, connection, strict)
+    to_database.add_argument("--schema", default="public")
+    for loading in (command(bulk_load, location, strict), to_database):
+        loading.add_argument("table")
+        loading.add_argument("files", help="a CSV file or a folder of them")
+    typing = command(typed_load, location, strict)
+    for export in ("--incidents", "--weather"):
+        typing.add_argument(export, required=True, help="a CSV file or a folder of them")
+    command(reconcile, location).add_argument("--against", metavar="LOCATION", help="another location's incidents")
+    command(publish, location, connection).add_argument("--star", action="store_true", help="all tables, with keys")
 
     streaming = command(stream, location)
     streaming.add_argument("job", choices=STREAMS)

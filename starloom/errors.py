@@ -9,10 +9,6 @@ class SchemaError(StarloomError):
     """A column that a job needs is absent or has the wrong type."""
 
 
-class TableExistsError(StarloomError):
-    """A table was to be created under a name that is taken."""
-
-
 class TableNotFoundError(StarloomError):
     """No table of that name is stored."""
 

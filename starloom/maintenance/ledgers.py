@@ -21,7 +21,7 @@ def keep_winners(
     """
     stored = stored or arrivals.columns
     if table not in draft:
-        draft.create(table, arrivals.select(*stored).schema)
+        draft.declare(table, arrivals.select(*stored).schema)
     changes = takeovers(draft.read(table), arrivals, keys, order_by)
     if not changes.isEmpty():
         draft.merge(table, remove=[outgoing(changes).select(*keys)], add=incoming(changes).select(*stored))

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_number
-from starloom.functions.numbers import count_value, is_count, is_count_among
+from starloom.functions.numbers import count_value, is_count, is_count_among, parse_count
 from starloom.functions.text import constant, first_name_where, is_missing, lower_present, replace_whole
+from starloom.operators.conversion import Declared
 from starloom.operators.dedup import keep_first
 from starloom.operators.joins import join_lookup
 from starloom.runtime.scratch import materialize
@@ -36,6 +37,14 @@ DETAILS = (
 )
 CLEAN_FIELDS = ("event_id", *DETAILS)
 
+INTEGER_FIELDS = (
+    Declared("year", "occurrence_year", parse_count),
+    Declared("month", "occurrence_month", month_number),
+    Declared("day", "occurrence_day", parse_count),
+    Declared("day_of_year", "day_of_year", parse_count),
+    Declared("hood_id", "hood_id", lambda text: parse_count(replace_whole(text, NO_AREA_MARK, str(NO_AREA_ID)))),
+)
+
 
 def has_id() -> Column:
     """True for a raw row that names its incident; never null."""

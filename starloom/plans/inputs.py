@@ -11,6 +11,7 @@ from starloom.operators.dedup import keep_first
 from starloom.operators.frames import stack
 from starloom.plans import model
 from starloom.plans.incidents import YEARS, judged_reports, rejected_incidents
+from starloom.plans.star import CONSTRAINT_REPORT
 from starloom.plans.weather import READING_COLUMNS, kept_hours, summarise_days
 from starloom.runtime.concurrency import concurrently
 from starloom.sources import exports
@@ -98,16 +99,17 @@ Inputs = TableInputs | CsvInputs
 
 
 def _write_sources(draft: Draft, reports: DataFrame | None, readings: DataFrame | None, options: LoadOptions) -> None:
-    """A staging table of an earlier load would no longer match the sources, and is dropped."""
-    draft.drop(model.STAGING, if_exists=True)
+    """Whatever an earlier load built on the sources would no longer match them, and is unpublished in the same step."""
+    built_on_them = model.WAREHOUSE.tables if reports is not None else [*model.CLIMATE.tables, model.FACT]
+    draft.unpublish(model.STAGING, CONSTRAINT_REPORT, *built_on_them)
+    draft.notes.get("load", {}).get("stages", []).clear()
     work = [(_write_incidents, reports), (_write_weather, readings)]
     concurrently(draft.spark, [partial(write, draft, rows, options) for write, rows in work if rows is not None])
 
 
 def _write_incidents(draft: Draft, reports: DataFrame, options: LoadOptions) -> None:
     """A load starts the incidents afresh, so what updates remembered about the earlier ones is forgotten."""
-    for ledger in (model.FIRST_REPORTS, model.DELETED_MEMBERS):
-        draft.drop(ledger, if_exists=True)
+    draft.unpublish(model.FIRST_REPORTS, model.DELETED_MEMBERS, model.HELD_BACK_INCIDENTS)
     draft.notes.update(years=[options.years.start, options.years.stop], unique_ids=options.unique_ids)
     judged = judged_reports(reports, options.years)
     if options.unique_ids:

@@ -1,4 +1,8 @@
-"""Batch loads that stop short of the whole warehouse."""
+"""Batch loads that stop short of the whole warehouse.
+
+They number their members afresh. The tables of an earlier load that they do not rebuild are unpublished, since a
+fact's keys would otherwise lead to the wrong members.
+"""
 
 from collections.abc import Sequence
 

@@ -43,6 +43,7 @@ def _whole_degrees(days: DataFrame) -> DataFrame:
 DATE = Dimension(
     name="date",
     natural_key=DAY,
+    key_types=("int", "int", "int"),
     surrogate_key="date_surrogate_key",
     source_table="date_source_table",
     dimension_table="date_dimension_table",
@@ -53,6 +54,7 @@ DATE = Dimension(
 EVENT = Dimension(
     name="event",
     natural_key=("event_id",),
+    key_types=("string",),
     surrogate_key="event_surrogate_key",
     source_table="crime_event_source_table",
     dimension_table="crime_event_dimension_table",
@@ -64,6 +66,7 @@ EVENT = Dimension(
 CLIMATE = Dimension(
     name="climate",
     natural_key=DAY,
+    key_types=("int", "int", "int"),
     surrogate_key="climate_surrogate_key",
     dimension_table="climate_dimension_table",
     lookup_table="climate_surrogate_table",
@@ -75,6 +78,7 @@ CLIMATE = Dimension(
 NEIGHBOURHOOD = Dimension(
     name="neighbourhood",
     natural_key=("hood_id",),
+    key_types=("int",),
     surrogate_key="neighbourhood_surrogate_key",
     dimension_table="neighbourhood_dimension_table",
     lookup_table="neighbourhood_surrogate_table",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starloom.errors import DataQualityError
 from starloom.operators.dedup import keep_first
 from starloom.operators.integrity import Constraint, ForeignKey, PrimaryKey, check_constraints, has_null
-from starloom.operators.joins import join_lookup, with_group_count
+from starloom.operators.joins import in_one_task_if_small, join_lookup, rows_matching, with_group_count
 from starloom.operators.keys import assign_keys
 from starloom.runtime.concurrency import concurrently
 from starloom.runtime.scratch import materialize
@@ -30,6 +30,7 @@ class Dimension:
     Attributes:
         name: what requests and reports call the dimension.
         natural_key: the columns that identify a member.
+        key_types: their declared types in the lookup.
         surrogate_key: the name of the generated key.
         lookup_table: holds one surrogate key per natural key.
         dimension_table: if named, holds the distinct ``columns`` of the members.
@@ -46,6 +47,7 @@ class Dimension:
 
     name: str
     natural_key: tuple[str, ...]
+    key_types: tuple[str, ...]
     surrogate_key: str
     lookup_table: str
     dimension_table: str | None = None
@@ -64,6 +66,17 @@ class Dimension:
         """The names of the tables that this dimension stores."""
         return [name for name in (self.source_table, self.dimension_table, self.lookup_table) if name]
 
+    @property
+    def lookup_columns(self) -> str:
+        """The lookup's columns in DDL."""
+        typed = zip((self.surrogate_key, *self.natural_key), ("bigint", *self.key_types), strict=True)
+        return ", ".join(map(" ".join, typed))
+
+    @property
+    def source_order(self) -> tuple[str, ...]:
+        """A member with many rows has them side by side in the source table, so that it changes few files."""
+        return () if self.fact_sized else self.natural_key
+
     @property
     def constraints(self) -> list[Constraint]:
         """The primary keys of lookup and dimension, and the foreign key between them."""
@@ -85,6 +98,12 @@ class Dimension:
         """The rows that belong to a member."""
         return rows.where(~has_null(self.natural_key + self.requires))
 
+    def descriptions(self, rows: DataFrame) -> DataFrame:
+        """One row per way in which ``rows`` describe a member, which gives the same members and keys as all of them."""
+        firsts = [F.min(column).alias(column) for column in {self.first_seen_by, self.settle_by} - {None}]
+        columns = self.columns if self.dimension_table else self.natural_key + self.requires
+        return self.eligible(rows).groupBy(*columns).agg(F.count("*").alias("rows"), *firsts)
+
     def members(self, rows: DataFrame) -> DataFrame:
         """The dimension's rows. Unless settled, a natural key repeats if its attributes disagree."""
         eligible = self.eligible(rows)
@@ -146,6 +165,11 @@ class Star:
         """The dimension named by ``count_by``."""
         return next(dimension for dimension in self.dimensions if dimension.name == self.count_by)
 
+    @property
+    def fact_order(self) -> tuple[str, ...]:
+        """Updates recount whole members of ``count_by``, so the fact's files are laid out by its key."""
+        return (self.counted.surrogate_key,)
+
     @property
     def tables(self) -> list[str]:
         """The names of all tables of the star."""
@@ -167,21 +191,28 @@ class Star:
 def write_dimensions(draft: Draft, rows: DataFrame, dimensions: Iterable[Dimension]) -> None:
     """Write the tables of the dimensions side by side. ``rows`` is read once for each, so it should be stored."""
 
-    def write_members(dimension: Dimension) -> None:
-        draft.replace(dimension.dimension_table, dimension.indexed(dimension.members(rows), draft))
+    def write_members(dimension: Dimension, described: DataFrame) -> None:
+        if dimension.dimension_table:
+            draft.replace(dimension.dimension_table, dimension.indexed(dimension.members(described), draft))
+
+    def write_lookup(dimension: Dimension, described: DataFrame) -> None:
+        draft.declare(dimension.lookup_table, dimension.lookup_columns)
+        draft.append(dimension.lookup_table, dimension.new_keys(described))
 
-    def write_lookup(dimension: Dimension) -> None:
-        draft.replace(dimension.lookup_table, dimension.new_keys(rows))
-        if dimension.dimension_table and dimension.index_column:
-            write_members(dimension)
+    def write_from_one_scan(dimension: Dimension) -> None:
+        described = in_one_task_if_small(materialize(dimension.descriptions(rows)))
+        write_lookup(dimension, described)
+        write_members(dimension, described)
 
     writes = []
     for dimension in dimensions:
-        writes.append(partial(write_lookup, dimension))
-        if dimension.dimension_table and not dimension.index_column:
-            writes.append(partial(write_members, dimension))
+        if dimension.fact_sized and not dimension.index_column:
+            writes += [partial(write_lookup, dimension, rows), partial(write_members, dimension, rows)]
+        else:
+            writes.append(partial(write_from_one_scan, dimension))
         if dimension.source_table:
-            writes.append(partial(draft.replace, dimension.source_table, rows.select(*dimension.columns)))
+            source = rows.select(*dimension.columns)
+            writes.append(partial(draft.replace, dimension.source_table, source, dimension.source_order))
     concurrently(draft.spark, writes)
 
 
@@ -214,7 +245,7 @@ def fact_rows(rows: DataFrame, tables: Snapshot, star: Star) -> DataFrame:
 def write_star(draft: Draft, rows: DataFrame, star: Star) -> None:
     """Write the dimensions of a star and then its fact."""
     write_dimensions(draft, rows, star.dimensions)
-    draft.replace(star.fact_table, fact_rows(rows, draft, star))
+    draft.replace(star.fact_table, fact_rows(rows, draft, star), star.fact_order)
 
 
 def declare_star(draft: Draft, rows: DataFrame, star: Star) -> None:
@@ -222,12 +253,12 @@ def declare_star(draft: Draft, rows: DataFrame, star: Star) -> None:
     generated = {name: F.lit(0).cast("bigint") for name in (*star.surrogate_keys, star.count_column)}
     typed = rows.withColumns(generated)
     for dimension in star.dimensions:
-        draft.create(dimension.lookup_table, typed.select(dimension.surrogate_key, *dimension.natural_key).schema)
+        draft.declare(dimension.lookup_table, dimension.lookup_columns)
         if dimension.dimension_table:
-            draft.create(dimension.dimension_table, dimension.indexed(dimension.members(rows), draft).schema)
+            draft.declare(dimension.dimension_table, dimension.indexed(dimension.members(rows), draft).schema)
         if dimension.source_table:
-            draft.create(dimension.source_table, rows.select(*dimension.columns).schema)
-    draft.create(star.fact_table, typed.select(*star.fact_columns).schema)
+            draft.declare(dimension.source_table, rows.select(*dimension.columns).schema, dimension.source_order)
+    draft.declare(star.fact_table, typed.select(*star.fact_columns).schema, star.fact_order)
 
 
 def audit(draft: Draft, constraints: Iterable[Constraint], *, strict: bool = False) -> None:
@@ -242,6 +273,25 @@ def enforce(tables: Snapshot, constraints: Iterable[Constraint]) -> None:
     fail_on_violations(check_constraints(tables.read, constraints))
 
 
+def check_members(tables: Snapshot, star: Star, members: DataFrame, constraints: Iterable[Constraint]) -> DataFrame:
+    """Check constraints on a part of a star, so that an update pays for what it touched.
+
+    The part is the fact rows of the materialized natural keys in ``members`` of ``count_by``, and the lookup and
+    dimension rows that those lead to. Only tables as large as the fact are narrowed.
+    """
+    counted = star.counted
+    keys = materialize(rows_matching(tables.read(counted.lookup_table), members).select(counted.surrogate_key))
+    fact = materialize(rows_matching(tables.read(star.fact_table), keys).select(*star.row_key, *star.surrogate_keys))
+    part = {star.fact_table: fact}
+    for dimension in (dimension for dimension in star.dimensions if dimension.fact_sized):
+        lookup = materialize(rows_matching(tables.read(dimension.lookup_table), fact.select(dimension.surrogate_key)))
+        part[dimension.lookup_table] = lookup
+        if dimension.dimension_table in tables:
+            described = rows_matching(tables.read(dimension.dimension_table), lookup.select(*dimension.natural_key))
+            part[dimension.dimension_table] = described
+    return check_constraints(lambda name: part[name] if name in part else tables.read(name), constraints)
+
+
 def fail_on_violations(report: DataFrame) -> None:
     """Raise an error that names every violated constraint of a report, if there is one."""
     broken = report.where(F.col("violations") > 0).collect()

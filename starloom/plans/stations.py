@@ -21,9 +21,11 @@ READINGS_STAR = Star(
     fact_table="reading_fact_table",
     row_key=("reading_no",),
     dimensions=(
-        Dimension("station", ("climate_id",), "station_key", "station_lookup_table", first_seen_by="reading_no"),
-        Dimension("date", ("obs_date",), "date_key", "reading_date_lookup_table"),
-        Dimension("condition", ("weather",), "condition_key", "condition_lookup_table"),
+        Dimension(
+            "station", ("climate_id",), ("string",), "station_key", "station_lookup_table", first_seen_by="reading_no"
+        ),
+        Dimension("date", ("obs_date",), ("date",), "date_key", "reading_date_lookup_table"),
+        Dimension("condition", ("weather",), ("string",), "condition_key", "condition_lookup_table"),
     ),
     measures=("temperature",),
     count_column="reading_count",

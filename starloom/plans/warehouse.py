@@ -38,8 +38,9 @@ def _write_climate_and_neighbourhood(draft: Draft, *_) -> None:
 
 
 def _write_fact(draft: Draft, _: Inputs, options: LoadOptions) -> None:
-    draft.replace(model.FACT, fact_rows(model.staged_incidents(draft), draft, model.WAREHOUSE))
-    audit(draft, model.WAREHOUSE.constraints, strict=options.strict)
+    star = model.WAREHOUSE
+    draft.replace(model.FACT, fact_rows(model.staged_incidents(draft), draft, star), star.fact_order)
+    audit(draft, star.constraints, strict=options.strict)
 
 
 STAGES = {

@@ -8,7 +8,7 @@ from starloom.operators.frames import stack
 from starloom.operators.ordering import number_rows, top_rows
 from starloom.plans import loads, model, warehouse
 from starloom.plans.inputs import LoadOptions, TableInputs
-from starloom.plans.star import CONSTRAINT_REPORT, Dimension, attach_keys, write_dimensions
+from starloom.plans.star import Dimension, attach_keys, write_dimensions
 from starloom.queries import sql
 from starloom.queries.data_folder import DataFolder
 from starloom.sources.store import TableStore
@@ -179,8 +179,8 @@ SELECT *, regexp_matches(table_name, '^(crime|weather|date)_') AS reused FROM ({
 
 
 def validate_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the warehouse and return its stored report on the nine primary and eight foreign keys."""
-    return DataFolder(spark, data_dir).new_warehouse().read(CONSTRAINT_REPORT)
+    """Build the warehouse, then check the nine primary and eight foreign keys of what was published."""
+    return warehouse.validate_warehouse(DataFolder(spark, data_dir).new_warehouse())
 
 
 BROKEN_KEYS_SQL = f"""

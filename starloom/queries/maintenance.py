@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.analytics import restatements
-from starloom.maintenance import deletes, history, revisions
+from starloom.functions.dates import DAY
+from starloom.maintenance import deletes, history, reconciliation, revisions
 from starloom.maintenance.weather import backfill_weather
 from starloom.plans import loads, model
 from starloom.plans.incidents import CLEAN_FIELDS, DETAILS
@@ -17,6 +18,7 @@ from starloom.queries.data_folder import DataFolder
 from starloom.queries.files import FILE_READINGS_SQL
 from starloom.queries.loads import CLEAN_INCIDENTS_SQL, DAILY_WEATHER_SQL, FACT_TABLE_SQL
 from starloom.queries.quality import CLEAN_REVISIONS_SQL
+from starloom.runtime.scratch import materialize
 from starloom.sources.layouts import WEATHER_FILES
 from starloom.sources.store import TableStore
 
@@ -155,6 +157,28 @@ LEFT JOIN (SELECT {_DAY}, count(*) AS n FROM ({CLEAN_INCIDENTS_SQL}) GROUP BY AL
 GROUP BY {_DAY} HAVING added_readings > 0"""
 
 
+def late_climate_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the late weather files into a published warehouse; return its fact with each row's climate."""
+    data, climate = DataFolder(spark, data_dir), model.CLIMATE
+    backfill_weather(store := data.new_warehouse(), data.unpack(WEATHER_FILES))
+    tables = store.snapshot()
+    degrees = [F.col(f"temperature_{part}").alias(f"climate_{part}") for part in ("mean", "min", "max")]
+    days = tables.read(climate.lookup_table).join(tables.read(climate.dimension_table), list(DAY))
+    days = materialize(days.select(climate.surrogate_key, *degrees, "weather"))
+    return climate.join(model.readable_fact(tables), days, [climate.surrogate_key])
+
+
+LATE_CLIMATE_REFRESH_SQL = f"""
+WITH loaded AS ({FACT_TABLE_SQL}),
+revised AS (
+    FROM (SELECT * EXCLUDE (climate_surrogate_key, temperature_mean, temperature_min, temperature_max) FROM loaded)
+    LEFT JOIN ({sql.days(_ALL_READINGS)}) USING ({_DAY}))
+SELECT {sql.FACT_COLUMNS}, round_even(temperature_mean, 0)::INTEGER AS climate_mean,
+       trunc(temperature_min)::INTEGER AS climate_min, trunc(temperature_max)::INTEGER AS climate_max,
+       if(climate_surrogate_key IS NULL, NULL, weather) AS weather
+FROM revised LEFT JOIN {_extended_lookup("climate_surrogate_key", _DAY, _DAY, "temperature_mean IS NOT NULL")}"""
+
+
 def _after_cascade(data: DataFolder) -> TableStore:
     deletes.delete_cascade(store := data.new_warehouse(), data.requests())
     return store
@@ -201,3 +225,21 @@ def refresh_crime_number(spark: SparkSession, data_dir: str) -> DataFrame:
 REFRESH_CRIME_NUMBER_SQL = f"""
 SELECT {_DAY}, crime_number AS stored_number, count(*) AS current_number FROM ({DELETE_CASCADE_SQL})
 GROUP BY {_DAY}, crime_number HAVING count(*) <> crime_number"""
+
+
+def reconcile_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the fact that the cascade leaves with the revised incidents, and list where they disagree."""
+    store = _after_cascade(DataFolder(spark, data_dir))
+    return reconciliation.reconcile_fact(store, upsert_incidents(spark, data_dir))
+
+
+RECONCILE_FACT_SQL = f"""
+WITH counted AS (
+    SELECT event_id, {_DAY}, hood_id, count(in_fact) AS fact_rows, count(in_source) AS source_rows
+    FROM (SELECT *, true AS in_fact FROM ({DELETE_CASCADE_SQL})
+          UNION ALL BY NAME SELECT *, true AS in_source FROM ({UPSERT_INCIDENTS_SQL}))
+    GROUP BY ALL)
+SELECT *, CASE WHEN max(fact_rows) OVER same_event = 0 THEN 'missing'
+               WHEN max(source_rows) OVER same_event = 0 THEN 'unknown'
+               WHEN fact_rows > 0 AND source_rows > 0 THEN 'repeated' ELSE 'misplaced' END AS finding
+FROM counted WINDOW same_event AS (PARTITION BY event_id) QUALIFY fact_rows <> source_rows"""

@@ -47,6 +47,16 @@ def converted(raw: str, carried: str) -> str:
     FROM ({raw})"""
 
 
+def integer_fields(raw: str, carried: str) -> str:
+    """The five integer fields of every raw row, and the ``bad_column`` that is the first not to convert."""
+    return f"""
+    SELECT {carried}, year, month, day, day_of_year, hood_id,
+           CASE WHEN year IS NULL THEN 'occurrence_year' WHEN month IS NULL THEN 'occurrence_month'
+                WHEN day IS NULL THEN 'occurrence_day' WHEN day_of_year IS NULL THEN 'day_of_year'
+                WHEN hood_id IS NULL THEN 'hood_id' END AS bad_column
+    FROM ({converted(raw, carried)})"""
+
+
 def accepted(raw: str, carried: str) -> str:
     """The clean fields of the raw rows that pass the row rules."""
     return f"""

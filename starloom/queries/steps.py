@@ -7,6 +7,7 @@ from starloom.functions import numbers
 from starloom.functions.dates import DAY, month_number
 from starloom.functions.text import lower_present, replace_whole
 from starloom.operators import frames
+from starloom.operators.conversion import FAILURE, convert
 from starloom.operators.dedup import first_seen, keep_first
 from starloom.operators.integrity import orphans, primary_key_violations
 from starloom.operators.joins import join_lookup, with_group_count
@@ -124,19 +125,13 @@ FILL_NULLS_SQL = f"""
 SELECT reading_no, coalesce(lower({sql.present("weather")}), 'normal') AS weather FROM hourly_readings"""
 
 
-def cast_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert the numeric fields of the accepted reports to integers, failing on any value that does not convert."""
-    accepted = DataFolder(spark, data_dir).reports().where(incidents.is_accepted())
-    converted = [
-        numbers.required(numbers.parse_count(F.col(name)), f"{name} is not a whole number").alias(name)
-        for name in ("occurrence_year", "occurrence_day", "day_of_year")
-    ]
-    return accepted.select("line_no", *converted)
+def cast_strict(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Convert the five integer fields of every report and name the first that fails; ``strict`` raises on it."""
+    converted = convert(DataFolder(spark, data_dir).reports(), incidents.INTEGER_FIELDS, ["line_no"], strict=strict)
+    return converted.withColumn("bad_column", F.col(f"{FAILURE}.column")).drop(FAILURE)
 
 
-CAST_STRICT_SQL = f"""
-SELECT line_no, year AS occurrence_year, day AS occurrence_day, day_of_year
-FROM ({sql.accepted("FROM incident_reports", "line_no")})"""
+CAST_STRICT_SQL = sql.integer_fields("FROM incident_reports", "line_no")
 
 
 def round_half_even(spark: SparkSession, data_dir: str) -> DataFrame:

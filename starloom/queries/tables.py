@@ -1,33 +1,38 @@
-"""Stored tables and database tables: creating, filling, altering and dropping them."""
+"""Tables in Spark's catalog and in a database: creating, filling, altering and dropping them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import DAY
 from starloom.operators.frames import shapes
-from starloom.plans import loads, model, weather
+from starloom.plans import loads, model, warehouse, weather
 from starloom.plans.incidents import CLEAN_FIELDS
-from starloom.plans.inputs import TableInputs
-from starloom.plans.publish import publish_sources
+from starloom.plans.publish import publish_sources, publish_star, read_published_star
 from starloom.queries import sql
 from starloom.queries.data_folder import DataFolder
 from starloom.queries.files import FILE_READINGS_SQL
-from starloom.queries.loads import CLEAN_INCIDENTS_SQL, DAILY_WEATHER_SQL, KEYED_INCIDENTS_SQL, STAGE_INCIDENTS_SQL
+from starloom.queries.loads import (
+    BUILD_VALID_WAREHOUSE_SQL,
+    CLEAN_INCIDENTS_SQL,
+    DAILY_WEATHER_SQL,
+    KEYED_INCIDENTS_SQL,
+    STAGE_INCIDENTS_SQL,
+)
+from starloom.runtime.scratch import materialize
 from starloom.sources import exports
+from starloom.sources.catalog import WorkDatabase
 from starloom.sources.jdbc import embedded_database
 from starloom.sources.layouts import WEATHER_FILES
 
 
 def append_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the export's daily weather and then that of the weather files to one table, which the first creates."""
-    data = DataFolder(spark, data_dir)
-    store = data.new_store()
+    data, tables = DataFolder(spark, data_dir), WorkDatabase(spark)
     files = exports.open_weather_files(spark, data.unpack(WEATHER_FILES))
     delivered = exports.weather_records(files, weather.READING_COLUMNS)
     for load_no, readings in enumerate([data.readings(), delivered], 1):
-        with store.edit() as draft:
-            draft.append("weather_loads", weather.daily_weather(readings).select(F.lit(load_no).alias("load_no"), "*"))
-    return store.read("weather_loads")
+        tables.append("weather_loads", weather.daily_weather(readings).select(F.lit(load_no).alias("load_no"), "*"))
+    return tables.read("weather_loads")
 
 
 APPEND_DAILY_WEATHER_SQL = f"""
@@ -36,13 +41,10 @@ SELECT 1 AS load_no, * FROM ({DAILY_WEATHER_SQL}) UNION ALL SELECT 2, * FROM ({s
 
 def drop_stored_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the whole weather export, then remove from that table the 22 columns that the warehouse never uses."""
-    data = DataFolder(spark, data_dir)
-    store, readings = data.new_store(), data.readings()
-    with store.edit() as draft:
-        draft.create_as("readings", readings)
-    with store.edit() as draft:
-        draft.drop_columns("readings", set(readings.columns) - set(weather.READING_COLUMNS))
-    return store.read("readings")
+    tables, readings = WorkDatabase(spark), DataFolder(spark, data_dir).readings()
+    tables.create_as("readings", readings)
+    tables.drop_columns("readings", set(readings.columns) - set(weather.READING_COLUMNS))
+    return tables.read("readings")
 
 
 DROP_STORED_COLUMNS_SQL = """
@@ -60,10 +62,36 @@ def publish_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
 PUBLISH_TO_DATABASE_SQL = STAGE_INCIDENTS_SQL
 
 
+def publish_star_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver a valid warehouse to an embedded database that enforces its keys, and read the described fact back."""
+    data = DataFolder(spark, data_dir)
+    warehouse.build_valid_warehouse(store := data.new_store(), data.inputs())
+    publish_star(store.snapshot(), database := embedded_database(spark))
+    return read_published_star(spark, database).select(
+        *model.WAREHOUSE.fact_columns,
+        "event.event_id",
+        *[f"date.{part}" for part in DAY],
+        "neighbourhood.hood_id",
+        "date.day_of_year",
+        "date.day_of_week",
+        "neighbourhood.neighbourhood_name",
+        "event.crime_type",
+        "event.location_type",
+        "climate.weather",
+        F.col("climate.temperature_mean").alias("climate_mean"),
+    )
+
+
+PUBLISH_STAR_TO_DATABASE_SQL = f"""
+SELECT fact.*, crime_type, location_type, weather, round_even(fact.temperature_mean, 0)::INTEGER AS climate_mean
+FROM ({BUILD_VALID_WAREHOUSE_SQL}) fact
+JOIN ({sql.first(STAGE_INCIDENTS_SQL, "event_id", "line_no")}) USING (event_id)"""
+
+
 def jdbc_io(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the daily weather to an embedded database and read it back in parallel ranges."""
     database = embedded_database(spark)
-    database.replace(model.WEATHER, DataFolder(spark, data_dir).weather())
+    database.replace(model.WEATHER, materialize(DataFolder(spark, data_dir).weather()))
     return database.read(spark, model.WEATHER, split_by="day")
 
 
@@ -72,10 +100,9 @@ JDBC_IO_SQL = DAILY_WEATHER_SQL
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read a whole stored table by its name in Spark SQL."""
-    data = DataFolder(spark, data_dir)
-    loads.load_sources(store := data.new_store(), TableInputs(readings=data.readings()))
-    store.snapshot().register_views()
-    return spark.sql(f"SELECT * FROM {model.WEATHER}")
+    tables = WorkDatabase(spark)
+    tables.create_as(model.WEATHER, DataFolder(spark, data_dir).weather())
+    return spark.sql(f"SELECT * FROM {tables.qualified(model.WEATHER)}")
 
 
 TABLE_SCAN_SQL = DAILY_WEATHER_SQL
@@ -83,12 +110,10 @@ TABLE_SCAN_SQL = DAILY_WEATHER_SQL
 
 def sink_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace a stored table, columns and all, by a result that is computed from that very table."""
-    data = DataFolder(spark, data_dir)
-    with (store := data.new_store()).edit() as draft:
-        draft.replace("weather", weather.kept_hours(data.readings()))
-    with store.edit() as draft:
-        draft.replace("weather", weather.summarise_days(draft.read("weather")))
-    return store.read("weather")
+    tables = WorkDatabase(spark)
+    tables.replace("weather", weather.kept_hours(DataFolder(spark, data_dir).readings()))
+    tables.replace("weather", weather.summarise_days(tables.read("weather")))
+    return tables.read("weather")
 
 
 SINK_OVERWRITE_SQL = DAILY_WEATHER_SQL
@@ -96,12 +121,10 @@ SINK_OVERWRITE_SQL = DAILY_WEATHER_SQL
 
 def sink_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the clean incidents and then the clean revisions to one log, which the first append creates."""
-    data = DataFolder(spark, data_dir)
-    store = data.new_store()
+    data, tables = DataFolder(spark, data_dir), WorkDatabase(spark)
     for rows in (data.incidents(), data.accepted_revisions()):
-        with store.edit() as draft:
-            draft.append("incident_log", rows.select(*CLEAN_FIELDS))
-    return store.read("incident_log")
+        tables.append("incident_log", rows.select(*CLEAN_FIELDS))
+    return tables.read("incident_log")
 
 
 SINK_APPEND_SQL = f"""
@@ -111,10 +134,9 @@ UNION ALL SELECT * EXCLUDE (revision_no) FROM ({sql.accepted("FROM incident_revi
 
 def create_table_as(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the date fields of the clean incidents under a name that must still be free."""
-    data = DataFolder(spark, data_dir)
-    with (store := data.new_store()).edit() as draft:
-        draft.create_as(model.DATE.source_table, data.incidents().select(*model.DATE.columns))
-    return store.read(model.DATE.source_table)
+    tables = WorkDatabase(spark)
+    tables.create_as(model.DATE.source_table, DataFolder(spark, data_dir).incidents().select(*model.DATE.columns))
+    return tables.read(model.DATE.source_table)
 
 
 CREATE_TABLE_AS_SQL = f"SELECT year, month, day, day_of_year, day_of_week FROM ({CLEAN_INCIDENTS_SQL})"
@@ -122,12 +144,10 @@ CREATE_TABLE_AS_SQL = f"SELECT year, month, day, day_of_year, day_of_week FROM (
 
 def create_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declare the date lookup as an empty typed table, then fill it."""
-    data = DataFolder(spark, data_dir)
-    with (store := data.new_store()).edit() as draft:
-        draft.create(model.DATE.lookup_table, "date_surrogate_key bigint, year int, month int, day int")
-    with store.edit() as draft:
-        draft.append(model.DATE.lookup_table, model.DATE.new_keys(data.incidents()))
-    return store.read(model.DATE.lookup_table)
+    tables = WorkDatabase(spark)
+    tables.create(model.DATE.lookup_table, model.DATE.lookup_columns)
+    tables.insert(model.DATE.lookup_table, model.DATE.new_keys(DataFolder(spark, data_dir).incidents()))
+    return tables.read(model.DATE.lookup_table)
 
 
 CREATE_TABLE_SQL = f"SELECT DISTINCT date_surrogate_key, year, month, day FROM ({KEYED_INCIDENTS_SQL})"
@@ -135,11 +155,10 @@ CREATE_TABLE_SQL = f"SELECT DISTINCT date_surrogate_key, year, month, day FROM (
 
 def insert_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the days with incidents into named columns of a declared table, whose other column stays null."""
-    data = DataFolder(spark, data_dir)
-    with (store := data.new_store()).edit() as draft:
-        draft.create("day_notes", "day int, month int, year bigint, note string")
-        draft.append("day_notes", data.incidents().select(*DAY).distinct())
-    return store.read("day_notes")
+    tables = WorkDatabase(spark)
+    tables.create("day_notes", "day int, month int, year bigint, note string")
+    tables.insert("day_notes", DataFolder(spark, data_dir).incidents().select(*DAY).distinct())
+    return tables.read("day_notes")
 
 
 INSERT_SELECT_SQL = f"""
@@ -148,11 +167,10 @@ SELECT DISTINCT day, month, year::BIGINT AS year, NULL::VARCHAR AS note FROM ({C
 
 def drop_table_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the eleven descriptive columns from the stored staging table, as its way to a fact begins."""
-    data = DataFolder(spark, data_dir)
-    loads.load_staging(store := data.new_store(), data.inputs())
-    with store.edit() as draft:
-        draft.drop_columns(model.STAGING, [*CLEAN_FIELDS, "weather"])
-    return store.read(model.STAGING)
+    tables = WorkDatabase(spark)
+    tables.create_as(model.STAGING, DataFolder(spark, data_dir).staged())
+    tables.drop_columns(model.STAGING, [*CLEAN_FIELDS, "weather"])
+    return tables.read(model.STAGING)
 
 
 DROP_TABLE_COLUMNS_SQL = f"""
@@ -161,11 +179,10 @@ SELECT temperature_mean, temperature_min, temperature_max, line_no FROM ({STAGE_
 
 def drop_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the hourly table once the daily weather is stored, and list the tables that remain."""
-    data = DataFolder(spark, data_dir)
-    loads.load_sources(store := data.new_store(), TableInputs(readings=data.readings()))
-    with store.edit() as draft:
-        draft.drop(model.WEATHER_HOURS)
-    tables = store.snapshot()
+    tables = WorkDatabase(spark)
+    tables.create_as(model.WEATHER_HOURS, weather.kept_hours(DataFolder(spark, data_dir).readings()))
+    tables.create_as(model.WEATHER, weather.summarise_days(tables.read(model.WEATHER_HOURS)))
+    tables.drop(model.WEATHER_HOURS)
     return shapes({name: tables.read(name) for name in tables.names()})
 
 

@@ -3,7 +3,8 @@
 Spark cannot replace several tables at once, nor one that it is still reading. So a job writes each
 result into a new Parquet folder, and finishes by adding one small manifest that says which folders
 make up which table. Readers see all of a job's changes or none of them, and nothing that was ever
-published is overwritten. A location has one writer at a time.
+published is overwritten. A location has one writer at a time. Tables that need no joint publishing
+belong in Spark's catalog; see ``starloom.sources.catalog``.
 """
 
 import bisect
@@ -19,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.errors import ConcurrentWriteError, TableExistsError, TableNotFoundError
-from starloom.operators.frames import column_named, drop_columns, empty_table, require_columns, stack
+from starloom.errors import ConcurrentWriteError, TableNotFoundError
+from starloom.operators.frames import column_named, empty_table, require_columns, stack
 from starloom.operators.joins import join_lookup, rows_matching
 from starloom.runtime import filesystem
 from starloom.runtime.scratch import scratch_scope
@@ -29,9 +30,6 @@ from starloom.runtime.scratch import scratch_scope
 SMALL_FOLDER_COUNT = 16
 SMALL_FOLDER_BYTES = 64 * 1024 * 1024
 
-# Up to this size, rewriting a table costs less than searching it for the files that need it.
-TINY_TABLE_BYTES = 4 * 1024 * 1024
-
 
 class Part(TypedDict):
     """One write: its folder below the location, its size and, if a merge replaced some, its remaining files."""
@@ -69,11 +67,6 @@ class Snapshot:
         """The table's rows. What is published later does not change them."""
         return self._scan(self.schema(name), self.paths(name))
 
-    def register_views(self) -> None:
-        """Make every table available to ``spark.sql`` as a temporary view of the same name."""
-        for name in self.names():
-            self.read(name).createOrReplaceTempView(name)
-
     def _entry(self, name: str) -> dict:
         if name not in self:
             raise TableNotFoundError(f"there is no table {name} in {self.location}")
@@ -93,19 +86,16 @@ class Draft(Snapshot):
         super().__init__(spark, location, state)
         self.written: list[filesystem.NewFolder] = []
 
-    def create(self, name: str, schema: StructType | str) -> None:
-        """Declare an empty table; the name must be free."""
-        self._require_free(name)
-        self._declare(name, StructType.fromDDL(schema) if isinstance(schema, str) else schema, [])
-
-    def create_as(self, name: str, rows: DataFrame) -> None:
-        """Store rows as a new table; the name must be free."""
-        self._require_free(name)
-        self.replace(name, rows)
+    def declare(self, name: str, schema: StructType | str, order_by: Sequence[str] = ()) -> None:
+        """Start a table afresh, without rows. Each file that is written to it covers one range of ``order_by``."""
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._tables[name] = {"schema": schema.toNullable().jsonValue(), "parts": [], "order_by": list(order_by)}
 
-    def replace(self, name: str, rows: DataFrame) -> None:
+    def replace(self, name: str, rows: DataFrame, order_by: Sequence[str] = ()) -> None:
         """Store rows under a name, in place of any earlier table's columns and rows."""
-        self._declare(name, rows.schema, [self._write(name, rows)])
+        part = self._write(name, rows, order_by)
+        self.declare(name, rows.schema, order_by)
+        self._tables[name]["parts"] = [part]
 
     def replace_unless(self, name: str, rows: DataFrame, objection: str) -> DataFrame:
         """``replace`` with the rows whose ``objection`` is null, and return the others; both come from one pass."""
@@ -113,7 +103,8 @@ class Draft(Snapshot):
         path = f"{self.location}/{folder}"
         rows.withColumn("kept", F.col(objection).isNull()).write.partitionBy("kept").parquet(path)
         kept, others = (filesystem.exists(self.spark, f"{path}/kept={flag}") for flag in ("true", "false"))
-        self._declare(name, rows.drop(objection).schema, [self._part(f"{folder}/kept=true")] if kept else [])
+        self.declare(name, rows.drop(objection).schema)
+        self._tables[name]["parts"] = [self._part(f"{folder}/kept=true")] if kept else []
         return self._scan(rows.schema, [f"{path}/kept=false"] if others else [])
 
     def append(self, name: str, rows: DataFrame) -> None:
@@ -126,7 +117,7 @@ class Draft(Snapshot):
         Only the files that hold such a row are rewritten. The key tables are stored or materialized.
         """
         if name not in self and add is not None:
-            self.create(name, add.schema)
+            self.declare(name, add.schema)
         schema = self.schema(name)
         staying, leaving = self._divide(name, remove)
         rows = self._scan(schema, self._paths(leaving))
@@ -136,22 +127,17 @@ class Draft(Snapshot):
             require_columns(schema.names, add.columns, name)
             rows = stack([rows, add.select([column_named(c).cast(schema[c].dataType) for c in add.columns])])
         if leaving or add is not None:
-            self._declare(name, schema, [*staying, self._write(name, rows)])
+            self._tables[name]["parts"] = [*staying, self._write(name, rows, self._tables[name].get("order_by"))]
 
     def add_columns(self, name: str, columns: str) -> None:
         """Give a table further columns, named in DDL, that are null in its present rows. No file is touched."""
         widened = StructType([*self.schema(name), *StructType.fromDDL(columns)])
-        self._declare(name, widened, self._tables[name]["parts"])
+        self._tables[name]["schema"] = widened.jsonValue()
 
-    def drop_columns(self, name: str, columns: Iterable[str]) -> None:
-        """Rewrite a table without some columns; an unknown one is an error."""
-        self.replace(name, drop_columns(self.read(name), columns))
-
-    def drop(self, name: str, *, if_exists: bool = False) -> None:
-        """Forget a table."""
-        if not if_exists:
-            self._entry(name)
-        self._tables.pop(name, None)
+    def unpublish(self, *names: str) -> None:
+        """Leave these tables out of what the draft publishes, if it has them."""
+        for name in names:
+            self._tables.pop(name, None)
 
     def new_folder(self, name: str) -> str:
         """Name a new folder below the location, which goes with the draft if that is abandoned."""
@@ -164,26 +150,20 @@ class Draft(Snapshot):
         for folder in self.written:
             folder.discard()
 
-    def _require_free(self, name: str) -> None:
-        if name in self:
-            raise TableExistsError(f"there already is a table {name} in {self.location}")
-
-    def _declare(self, name: str, schema: StructType, parts: list[Part]) -> None:
-        self._tables[name] = {"schema": schema.toNullable().jsonValue(), "parts": parts}
-
     def _part(self, folder: str) -> Part:
         return Part(folder=folder, bytes=filesystem.folder_bytes(self.spark, f"{self.location}/{folder}"), files=None)
 
-    def _write(self, name: str, rows: DataFrame) -> Part:
+    def _write(self, name: str, rows: DataFrame, order_by: Sequence[str] | None) -> Part:
         folder = self.new_folder(name)
+        if order_by:
+            # Ties go by the partition that a row comes from, which keeps the rows of a busy key in many tasks.
+            rows = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order_by, "_origin").drop("_origin")
         rows.write.parquet(f"{self.location}/{folder}")
         return self._part(folder)
 
     def _divide(self, name: str, remove: Sequence[DataFrame]) -> tuple[list[Part], list[Part]]:
         """Split a table into the parts that a merge leaves as they are and those that it rewrites."""
         parts = self._tables[name]["parts"]
-        if remove and sum(part["bytes"] for part in parts) <= TINY_TABLE_BYTES:
-            return [], parts
         small = [part for part in parts if part["bytes"] < SMALL_FOLDER_BYTES]
         leaving = small if len(small) >= SMALL_FOLDER_COUNT else []
         searched = [part for part in parts if part not in leaving]

@@ -14,10 +14,11 @@ from pyspark.sql.types import StructType
 from starloom.errors import DataQualityError, SchemaError, TableNotFoundError
 from starloom.functions.text import MISSING_MARKS
 from starloom.queries import files as file_queries
-from starloom.sources import bulk, csv_folder, exports
+from starloom.sources import bulk, exports
 from starloom.sources.archive import unpack_files
-from starloom.sources.csv_folder import CsvFiles, file_names, read_lines, split_records, unquote
+from starloom.sources.csv_folder import CsvFiles, file_names, read_headers, read_lines, split_records, unquote
 from starloom.sources.csv_types import read_inferred
+from starloom.sources.jdbc import embedded_database
 from starloom.sources.layouts import WEATHER_HEADERS
 from tests.samples import table, write_files
 from tests.support import assert_same_rows, rows_of, settings
@@ -70,22 +71,57 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
         files.require(("first", "third"), "the folder")
 
 
-def test_broken_quotes_are_quarantined_without_gathering_the_rest_of_the_file(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_folder, "MAX_RECORD_BYTES", 100)
-    texts = {"stray.csv": 'a,b\n5" nail,1\nfine,2\n', "open.csv": 'a,b\nfine,1\n"never closed,2\n' + "lost,3\n" * 50}
-    files = CsvFiles.from_lines(read_lines(spark, write_files(tmp_path, texts)))
-    assert rows_of(files.select({"a": "a"}), "file_name", "record_no") == [("open.csv", 1), ("stray.csv", 2)]
-    assert rows_of(files.malformed()) == [
-        ("open.csv", 2, "broken_quoting", '"never closed,2'),
-        ("stray.csv", 1, "broken_quoting", '5" nail,1'),
+@pytest.mark.parametrize("block_bytes", ["40", "128m"])
+def test_every_line_after_an_unclosed_quote_is_quarantined(spark, tmp_path, block_bytes):
+    after = [f"after,{number}" for number in range(50)]
+    texts = {
+        "stray.csv": 'a,b\n5" nail,1\nfine,2\n',
+        "open.csv": 'a,b\n"two\nlines",1\n"never closed,2\n' + "\n".join(after),
+        "header.csv": '"a,b\n1,2\n',
+    }
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        files = CsvFiles.from_lines(read_lines(spark, write_files(tmp_path, texts)))
+    assert rows_of(files.select({"a": "a"}), "file_name", "a") == [("open.csv", "two\nlines"), ("stray.csv", "fine")]
+    assert rows_of(files.malformed().where("reason = 'broken_quoting'").drop("reason")) == [
+        ("header.csv", 0, '"a,b'),
+        ("header.csv", 1, "1,2"),
+        *[("open.csv", number, text) for number, text in enumerate(['"never closed,2', *after], 2)],
+        ("stray.csv", 1, '5" nail,1'),
     ]
 
 
+def test_files_of_one_name_keep_their_own_headers_and_positions_have_no_gaps(large, tmp_path):
+    write_files(tmp_path / "2019", {"w.csv": "a,b\n1,2\n3,4\n"})
+    write_files(tmp_path / "2020", {"w.csv": "b,a\n6,5\n"})
+    files = CsvFiles.from_lines(read_lines(large, f"{tmp_path}/*/w.csv"))
+    assert rows_of(files.select({"a": "a", "b": "b"})) == [
+        ("2019/w.csv", 1, 1, "1", "2"),
+        ("2019/w.csv", 2, 2, "3", "4"),
+        ("2020/w.csv", 1, 3, "5", "6"),
+    ]
+
+
+@pytest.mark.parametrize("pattern", ["", "/*.csv"])
+def test_a_csv_file_that_spark_would_skip_is_an_error(spark, tmp_path, pattern):
+    folder = write_files(tmp_path, {"a.csv": "a\n1\n", "_SUCCESS": ""})
+    assert read_lines(spark, folder + pattern).count() == 2
+    with pytest.raises(DataQualityError, match="_x.csv"):
+        read_lines(spark, write_files(tmp_path, {"_x.csv": "a\n2\n"}) + pattern)
+
+
+def test_headers_alone_are_read_right_wherever_a_file_is_split(spark, tmp_path):
+    texts = {f"{n}.csv": "\n" * 150 * n + '"' + "long\n" * 90 * n + '",' + random_csv(n) for n in range(4)}
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        headers = read_headers(read_lines(spark, write_files(tmp_path, texts)))
+    first_records = [next(filter(None, csv.reader(io.StringIO(text, newline="")))) for text in texts.values()]
+    assert rows_of(headers) == list(zip(texts, first_records))
+
+
 def test_archived_files_keep_any_name_and_stay_inside_their_folder(spark):
     names = ["plain.csv", "../up.csv", "_hidden.csv", ".dot", "a b+c%20[*]:é.csv", "packed.gz", "escaped=x.csv", ""]
     folder = unpack_files(table(spark, "file_name string, csv_text string", [(name, f"h\n<{name}>") for name in names]))
     lines = read_lines(spark, folder)
-    assert rows_of(file_names(lines)) == [(name,) for name in sorted(names)]
+    assert rows_of(file_names(lines, folder)) == [(name,) for name in sorted(names)]
     read_back = CsvFiles.from_lines(lines).select({"h": "h"})
     assert rows_of(read_back, "file_name", "h") == [(name, f"<{name}>") for name in sorted(names)]
 
@@ -138,6 +174,8 @@ BULK_FILES = {
     "empty.csv": "",
     "header.csv": "a,b,c\n",
     "blank.csv": "a,b,c\n1916-06-01,1,x\n\n",
+    "blank_first.csv": "\r\n1916-06-01,1,x\n",
+    "blank_only.csv": "\n",
     "date.csv": "a,b,c\n1916-06-01,1,x\n1916-02-30,warm,x\n1916-06-01,1,x,y\n",
     "number.csv": 'a,b,c\n1916-06-01,"..",x\n1916-06-01,,x\n',
     "quote.csv": 'a,b,c\n1916-06-01,1,"x"y\n',
@@ -147,6 +185,8 @@ BULK_FILES = {
 def test_bulk_files_are_judged_one_by_one(spark, tmp_path):
     assert rows_of(bulk.check_files(spark, write_files(tmp_path, BULK_FILES), StructType.fromDDL(BULK_COLUMNS))) == [
         ("blank.csv", False, 2, 1, 2, "field_count"),
+        ("blank_first.csv", False, 1, 1, 0, "field_count"),
+        ("blank_only.csv", False, 0, 1, 0, "field_count"),
         ("date.csv", False, 3, 2, 2, "month_start"),
         ("empty.csv", True, 0, 0, None, None),
         ("good.csv", True, 4, 0, None, None),
@@ -161,7 +201,7 @@ def test_bulk_load_appends_only_whole_files_to_an_existing_table(spark, store, t
     with pytest.raises(TableNotFoundError):
         bulk.bulk_load(store, "towns", folder)
     with store.edit() as draft:
-        draft.create("towns", BULK_COLUMNS)
+        draft.declare("towns", BULK_COLUMNS)
         draft.append("towns", table(spark, "town string", [("earlier",)]))
     with pytest.raises(DataQualityError):
         bulk.bulk_load(store, "towns", folder, strict=True)
@@ -175,5 +215,20 @@ def test_bulk_load_appends_only_whole_files_to_an_existing_table(spark, store, t
         (june, 2.0, "two\r\nlines"),
     ]
     assert rows_of(store.read(bulk.REFUSED_FILES), "file_name") == [
-        (f"{name}.csv",) for name in ("blank", "date", "number", "quote")
+        (f"{name}.csv",) for name in ("blank", "blank_first", "blank_only", "date", "number", "quote")
+    ]
+
+
+def test_bulk_load_reaches_only_the_named_database_table_and_leaves_no_other(spark, tmp_path):
+    folder, database = write_files(tmp_path, BULK_FILES), embedded_database(spark)
+    tables = [database.quote(schema, "towns") for schema in ("public", "archive")]
+    database.execute(spark, [f"CREATE TABLE {name} (since DATE, mean DOUBLE, town VARCHAR(20))" for name in tables])
+    database.execute(spark, [f"INSERT INTO {name} (town) VALUES ('earlier')" for name in tables])
+    with pytest.raises(TableNotFoundError):
+        bulk.bulk_load_database(spark, database, "towns", folder, schema="absent")
+    assert bulk.bulk_load_database(spark, database, "towns", folder).count() == 6
+    assert [rows_of(database.read(spark, name), "town") for name in tables] == [
+        [(None,), ("",), ("..",), ("earlier",), ("two\r\nlines",)],
+        [("earlier",)],
     ]
+    assert database.count(spark, "SYS.SYSTABLES WHERE TABLETYPE = 'T'") == 2

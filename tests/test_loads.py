@@ -3,16 +3,29 @@
 from dataclasses import replace
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from starloom.errors import DataQualityError, SchemaError, StarloomError
 from starloom.plans import loads, model, warehouse
 from starloom.plans.inputs import CsvInputs, LoadOptions, TableInputs
-from starloom.plans.publish import publish_sources
+from starloom.plans.publish import publish_sources, publish_star, read_published_star
 from starloom.plans.star import CONSTRAINT_REPORT
+from starloom.plans.typed_load import TYPED_RECORDS, UNCONVERTIBLE_FILES, load_typed_records
+from starloom.queries import steps
 from starloom.sources.jdbc import embedded_database
 from starloom.sources.layouts import WEATHER_FIELDS
 from starloom.sources.store import TableStore
-from tests.samples import SMALL_EXPORT, SMALL_READINGS, incident, small_inputs, weather_csv, write_files
+from tests.samples import (
+    SMALL_EXPORT,
+    SMALL_READINGS,
+    incident,
+    numbered,
+    small_inputs,
+    weather_csv,
+    write_data_folder,
+    write_files,
+)
 from tests.support import rows_of
 
 SMALL_FACT = [
@@ -167,3 +180,71 @@ def test_publishing_keeps_odd_text_and_replaces_incidents_but_appends_weather(sp
     assert read_back.dtypes == store.read(model.STAGING).dtypes
     assert rows_of(read_back) == rows_of(store.read(model.STAGING))
     assert [database.count(spark, name) for name in (model.INCIDENTS, model.WEATHER)] == [5, 8]
+
+
+def test_the_published_star_is_not_doubled_and_the_database_enforces_its_keys(spark, store):
+    odd = incident("lång id", location_type='é "note"\n ' * 5000, crime_type=None)
+    warehouse.build_valid_warehouse(store, small_inputs(spark, [odd]))
+    database = embedded_database(spark)
+    for _ in range(2):
+        publish_star(store.snapshot(), database)
+    described = rows_of(read_published_star(spark, database), "event.*")
+    assert described == rows_of(store.read(model.EVENT.dimension_table))
+    with pytest.raises(Py4JJavaError, match="foreign key"):
+        database.execute(spark, [f"DELETE FROM {model.CLIMATE.dimension_table}"])
+    database.execute(spark, [f'DELETE FROM {model.DATE.dimension_table} WHERE "year" = 2017'])
+    assert database.count(spark, model.FACT) == 1
+
+
+@pytest.mark.parametrize(
+    ("load", "remaining"),
+    [
+        (loads.load_keyed_staging, model.DATE.tables + model.EVENT.tables),
+        (lambda store, inputs: loads.load_dimensions(store, inputs, [model.EVENT]), model.EVENT.tables),
+        (
+            lambda store, inputs: loads.load_sources(store, replace(inputs, reports=None)),
+            model.DATE.tables + model.EVENT.tables + model.NEIGHBOURHOOD.tables,
+        ),
+    ],
+    ids=["keyed staging", "one dimension", "weather only"],
+)
+def test_a_partial_load_unpublishes_what_would_no_longer_match(spark, small_warehouse, load, remaining):
+    load(small_warehouse, small_inputs(spark, [incident("a-first")]))
+    published = small_warehouse.snapshot()
+    assert [name for name in model.WAREHOUSE.tables if name in published] == remaining
+
+
+def test_a_lookup_has_its_declared_types(spark, store):
+    wide = replace(model.DATE.lookup_only(), key_types=("bigint", "smallint", "tinyint"))
+    loads.load_dimensions(store, replace(small_inputs(spark), readings=None), [wide])
+    assert [kind for _, kind in store.read(wide.lookup_table).dtypes] == ["bigint", *wide.key_types]
+
+
+@pytest.mark.parametrize(
+    ("field", "value"),
+    [("occurrence_year", None), ("occurrence_month", "Sep"), ("occurrence_day", "3rd"), ("hood_id", "nsa")],
+)
+def test_a_strict_cast_fails_on_a_value_that_does_not_convert(spark, tmp_path, field, value):
+    reports = numbered("line_no", [incident("a", hood_id="NSA", day_of_year="1.0"), incident("b", **{field: value})])
+    folder = write_data_folder(tmp_path, {"incident_reports": reports})
+    sound, faulty = rows_of(steps.cast_strict(spark, folder))
+    assert (sound, faulty[-1]) == ((1, 2017, 1, 1, 1, 0, None), field)
+    with pytest.raises(PySparkException, match=f"{field} does not convert"):
+        steps.cast_strict(spark, folder, strict=True).count()
+
+
+def test_a_typed_load_refuses_whole_files_and_names_their_first_fault(store, tmp_path):
+    exports = {"good.csv": SMALL_EXPORT, "bad.csv": SMALL_EXPORT.replace("January,2,2", "Jan,2nd,2")}
+    readings = {"good.csv": "Day,Month,Year\n31,2,2017\n", "short.csv": "Year,Month\n2017,1\n"}
+    inputs = CsvInputs(write_files(tmp_path / "incidents", exports), write_files(tmp_path / "weather", readings))
+    with pytest.raises(DataQualityError):
+        load_typed_records(store, inputs, LoadOptions(strict=True))
+    assert store.snapshot().names() == []
+    load_typed_records(store, inputs)
+    assert rows_of(store.read(UNCONVERTIBLE_FILES)) == [
+        ("incident_files", "bad.csv", 5, "occurrence_month", "Jan"),
+        ("weather_files", "short.csv", 1, "obs_day", None),
+    ]
+    loaded = rows_of(store.read(TYPED_RECORDS))
+    assert [row[1:3] for row in loaded[:-1]] == [("good.csv", number) for number in (1, 2, 3, 5, 6, 7)]
+    assert loaded[-1] == ("weather_files", "good.csv", 1, 2017, 2, 31, None, None)

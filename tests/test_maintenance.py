@@ -6,16 +6,19 @@ from functools import partial
 import pytest
 
 from starloom.maintenance import deletes, history, revisions
+from starloom.maintenance.reconciliation import reconcile_fact
 from starloom.maintenance.weather import backfill_weather
 from starloom.plans import loads, model
 from starloom.plans.inputs import LoadOptions, TableInputs
 from starloom.plans.star import enforce
+from starloom.plans.warehouse import build_warehouse
 from starloom.queries.data_folder import DataFolder
 from starloom.queries.maintenance import INCIDENT_HISTORY_SQL, UPSERT_INCIDENTS_SQL
 from starloom.runtime.concurrency import concurrently
 from starloom.sources.layouts import DELETE_REQUESTS, INCIDENT_REVISIONS
+from starloom.sources.store import TableStore
 from tests.samples import incident, numbered, odd_inputs, raw, reading, request, small_inputs, weather_csv, write_files
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, rows_of, settings
 
 
 def revised(spark, *rows):
@@ -168,3 +171,36 @@ def test_revisions_bring_no_deleted_event_back_and_reuse_no_key(spark, small_war
     revisions.upsert_incidents(small_warehouse, revised(spark, incident("GO-5"), incident("new", "2020-02-29")))
     fact = model.readable_fact(small_warehouse.snapshot())
     assert rows_of(fact, "event_surrogate_key", "event_id") == [(1, "go-1"), (2, "go-2"), (3, "go-4"), (5, "new")]
+
+
+def test_one_revision_or_deleted_date_rewrites_only_the_files_of_that_date(spark, tmp_path):
+    days = [f"2018-{month:02d}-{day:02d}" for month in range(1, 9) for day in range(1, 9)]
+    store = TableStore(spark, str(tmp_path))
+    sixteen_files = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, sixteen_files):
+        build_warehouse(store, small_inputs(spark, [incident(f"e{n}", day) for n, day in enumerate(days * 5)]))
+
+    def files() -> list[set[str]]:
+        return [set(store.read(name).inputFiles()) for name in (model.FACT, model.DATE.source_table)]
+
+    assert list(map(len, files())) == [16, 16]
+    for change in (
+        partial(revisions.upsert_incidents, store, revised(spark, incident("e20", days[20], hood_id="3"))),
+        partial(deletes.delete_cascade, store, requested(spark, ("date", days[50]))),
+    ):
+        before = files()
+        change()
+        fact, dates = (len(old - new) for old, new in zip(before, files()))
+        assert 1 <= fact <= 2 and dates <= 2
+
+
+def test_reconciling_tells_lost_surplus_repeated_and_misplaced_rows_apart(spark, small_warehouse):
+    rows = [("go-1", 2017, 1, 1, 7), *[("go-2", 2017, 1, 1, 0)] * 2, ("go-4", 2017, 1, 2, 9), (None, 2018, 1, 1, None)]
+    incidents = spark.createDataFrame(rows, "event_id string, year int, month int, day int, hood_id int")
+    assert rows_of(reconcile_fact(small_warehouse, incidents).drop("year", "month", "day")) == [
+        (None, None, 0, 1, "missing"),
+        ("go-2", 0, 1, 2, "repeated"),
+        ("go-4", 3, 1, 0, "misplaced"),
+        ("go-4", 9, 0, 1, "misplaced"),
+        ("go-5", 12, 1, 0, "unknown"),
+    ]

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from starloom.errors import ConcurrentWriteError, SchemaError, TableExistsError, TableNotFoundError
+from starloom.errors import ConcurrentWriteError, SchemaError, TableNotFoundError
 from starloom.runtime.concurrency import concurrently
 from starloom.runtime.scratch import materialize, scratch_scope
 from starloom.sources.store import SMALL_FOLDER_COUNT, TableStore
@@ -13,11 +13,6 @@ from tests.samples import table
 from tests.support import rows_of
 
 
-@pytest.fixture
-def no_table_is_tiny(monkeypatch):
-    monkeypatch.setattr("starloom.sources.store.TINY_TABLE_BYTES", -1)
-
-
 def parquet_files(store: TableStore) -> set[Path]:
     return set(Path(store.location.removeprefix("file:")).rglob("*.parquet"))
 
@@ -41,7 +36,7 @@ def test_a_failed_edit_removes_its_own_files_and_nothing_else(spark, store):
     files = parquet_files(store)
     with pytest.raises(SchemaError), store.edit() as draft:
         draft.replace("a", spark.range(9))
-        draft.drop_columns("a", ["unknown"])
+        draft.append("a", spark.range(1).toDF("unknown"))
     assert parquet_files(store) == files
     assert store.read("a").count() == 3
 
@@ -50,27 +45,25 @@ def test_the_second_of_two_writers_fails(spark, store):
     with pytest.raises(ConcurrentWriteError), store.edit() as slow:
         slow.replace("slow", spark.range(1))
         with TableStore(spark, store.location).edit() as quick:
-            quick.create("quick", "id int")
+            quick.declare("quick", "id int")
     assert store.snapshot().names() == ["quick"]
 
 
 def test_names_and_columns_are_checked(spark, store):
     with store.edit() as draft:
-        draft.create("typed", "id int, note string")
+        draft.declare("typed", "id int, note string")
         draft.append("typed", spark.range(1))
-        with pytest.raises(TableExistsError):
-            draft.create_as("typed", spark.range(1))
         with pytest.raises(SchemaError):
             draft.append("typed", spark.range(1).toDF("unknown"))
         with pytest.raises(TableNotFoundError):
-            draft.drop("absent")
-        draft.drop("absent", if_exists=True)
+            draft.read("absent")
+        draft.unpublish("absent")
     assert store.read("typed").dtypes == [("id", "int"), ("note", "string")]
     assert rows_of(store.read("typed")) == [(0, None)]
 
 
 @pytest.mark.parametrize("session", ["spark", "large"])
-def test_a_merge_rewrites_only_the_files_that_hold_a_removed_key(request, session, store, no_table_is_tiny):
+def test_a_merge_rewrites_only_the_files_that_hold_a_removed_key(request, session, store):
     spark = request.getfixturevalue(session)
     store = TableStore(spark, store.location)
     with store.edit() as draft:
@@ -84,7 +77,7 @@ def test_a_merge_rewrites_only_the_files_that_hold_a_removed_key(request, sessio
 
 
 @pytest.mark.parametrize("objections", [[None, "odd", None], [None], ["odd"], []])
-def test_rows_with_an_objection_are_returned_instead_of_stored(spark, store, no_table_is_tiny, objections):
+def test_rows_with_an_objection_are_returned_instead_of_stored(spark, store, objections):
     rows = list(enumerate(objections))
     with store.edit() as draft:
         others = draft.replace_unless("kept", table(spark, "id int, objection string", rows), "objection")

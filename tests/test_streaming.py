@@ -21,8 +21,8 @@ from starloom.sources.parquet import stream_input
 from starloom.sources.store import TableStore
 from starloom.streaming import reports, revisions, weather
 from starloom.streaming.sink import publish_batches
-from starloom.streaming.warehouse import stream_warehouse
-from tests.samples import FEEDS, SMALL_REPORTS, odd_inputs, reading, weather_csv, write_files, write_parquet
+from starloom.streaming.warehouse import BATCH_REPORTS, stream_warehouse
+from tests.samples import FEEDS, SMALL_REPORTS, incident, odd_inputs, reading, weather_csv, write_files, write_parquet
 from tests.support import assert_matches_sql, rows_of
 
 
@@ -149,3 +149,33 @@ def test_the_continuous_warehouse_ends_like_a_load_with_revisions_and_deletions(
     unique = [model.EVENT.dimension_table, *(dimension.lookup_table for dimension in star.dimensions)]
     enforce(tables, [key for key in star.constraints if isinstance(key, ForeignKey) or key.table in unique])
     assert tables.read(DELETE_OUTCOMES).count() == 8
+    at_once = TableStore(store.spark, str(tmp_path / "at once"))
+    stream_warehouse(at_once, *map(DataFolder(store.spark, odd_data).stream, FEEDS)).awaitTermination()
+    assert without_generated_keys(store) == without_generated_keys(at_once)
+
+
+def without_generated_keys(store: TableStore) -> dict[str, list[tuple]]:
+    published = store.snapshot()
+    tables = {name: published.read(name) for name in model.WAREHOUSE_TABLES}
+    tables[model.FACT] = model.readable_fact(published)
+    return {name: rows_of(rows.drop("index", *model.WAREHOUSE.surrogate_keys)) for name, rows in tables.items()}
+
+
+def test_a_withdrawn_report_and_a_lost_temperature_leave_no_members_behind(spark, store, tmp_path):
+    first = [{"line_no": 8, **incident("stays")}, {"line_no": 9, **incident("goes", "2018-05-05", hood_id="50")}]
+    withdrawal = [{"line_no": 1, **incident("goes", "2010-01-01")}]
+    deliveries = [
+        (first, [], [{"reading_no": 9, **reading("2017-01-01 00:00", 7.0)}], []),
+        (withdrawal, [], [{"reading_no": 1, **reading("2017-01-01 00:00")}], []),
+    ]
+    for number, delivery in enumerate(deliveries):
+        for layout, rows in zip(FEEDS, delivery):
+            write_parquet(tmp_path / layout.name / f"{number}.parquet", layout, rows)
+        feeds = [stream_input(spark, str(tmp_path / layout.name), layout) for layout in FEEDS]
+        stream_warehouse(store, *feeds).awaitTermination()
+    sizes = {name: len(rows) for name, rows in without_generated_keys(store).items()}
+    assert sizes == {name: int(name not in model.CLIMATE.tables) for name in model.WAREHOUSE_TABLES}
+    checks = store.read(BATCH_REPORTS)
+    assert checks.count() == 2 * len(model.WAREHOUSE.constraints)
+    without_climate = [(batch_no, "primary", model.FACT, 1) for batch_no in (1, 2)]
+    assert rows_of(checks.where("violations > 0"), "batch_no", "kind", "table_name", "violations") == without_climate
