@@ -36,7 +36,7 @@ def _assigned(names: str, value: str) -> str:
 _VALUE = "[A-Za-z0-9+/_.=-]+"
 _BASE64 = "[A-Za-z0-9+/_-]"
 _MIXED = "".join(f"(?={_BASE64}*{group})" for group in ("[a-z]", "[A-Z]", "[0-9]"))
-_HOST = r"[A-Za-z0-9.-]+(?::\d{1,5})?"
+_BEFORE_HOST = r"""://(?:[^\s/@]+@)?|(?i:host|server)["']? *[:=] *["']?(?!\w+://)"""
 
 PART_KINDS = (
     PartKind("assign", SECRET, _assigned("password|passwd|secret|token|api_?key", _VALUE), strong_from=6),
@@ -47,7 +47,7 @@ PART_KINDS = (
     PartKind("url_password", SECRET, r"://[^\s:/@]+:([^\s/@]+)(?=@)"),
     PartKind("user", IDENTIFIER, _assigned("(?<![a-z])(?:user(?:_?name)?|login|(?:client|account)_?id)", r"[\w.@-]+")),
     PartKind("url_user", IDENTIFIER, r"://([^\s:/@]+)(?=:[^\s/@]+@)"),
-    PartKind("host", ENDPOINT, rf"(?://(?<=://)(?:[^\s/@]+@)?|(?i:host|server)[\"']? *[:=] *[\"']?(?!\w+://))({_HOST})"),
+    PartKind("host", ENDPOINT, rf"(?:{_BEFORE_HOST})([A-Za-z0-9.-]+(?::\d{{1,5}})?)"),
     PartKind("address", ENDPOINT, r"(?<![\d.])((?:\d{1,3}\.){3}\d{1,3}(?::\d{1,5})?)(?!\.?\d)"),
 )
 

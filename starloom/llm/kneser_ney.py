@@ -45,7 +45,8 @@ class Grams:
         numbers, distinct = pd.factorize(hashes, size_hint=2**15)
         places = np.zeros(len(distinct), np.int64)
         places[numbers] = np.arange(count)
-        return cls(characters[places[:, None] + np.arange(order)], numbers, bounds_of(pc.utf8_length(spaced).to_numpy()))
+        bounds = bounds_of(pc.utf8_length(spaced).to_numpy())
+        return cls(characters[places[:, None] + np.arange(order)], numbers, bounds)
 
 
 @dataclass(frozen=True)

@@ -111,7 +111,7 @@ class _Stock:
         return pieces
 
     def greedy_fill(self) -> Counter[int]:
-        """Keep adding the longest piece that fits, but end with one or two that fit exactly where the stock has them."""
+        """Keep adding the longest piece that fits, but end with one or two that fit exactly if there are such."""
         counts, pieces, room = self.counts.copy(), Counter(), self.window
         while length := _longest(counts, room):
             if pieces and length < room:

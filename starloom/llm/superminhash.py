@@ -59,4 +59,5 @@ def signatures(elements: np.ndarray, bounds: np.ndarray, slots: int) -> np.ndarr
 def _draw(elements: np.ndarray, rank: int, slots: int) -> tuple[np.ndarray, np.ndarray]:
     """The place from ``rank`` on that each element swaps into ``rank``, and its bid on the slot found there."""
     random = combine(elements, rank)
-    return rank + ((random >> 32) * (slots - rank) >> 32).view(np.int64), (random & 0xFFFFFFFF | rank << 32).view(np.int64)
+    places, bids = rank + ((random >> 32) * (slots - rank) >> 32), random & 0xFFFFFFFF | rank << 32
+    return places.view(np.int64), bids.view(np.int64)

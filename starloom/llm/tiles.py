@@ -54,7 +54,8 @@ class Similarity:
         sketches = signatures(shingles, bounds, self.slots).astype(np.uint8)
         columns = [np.diff(bounds), to_binary(sums.ravel(), 2 * rows), to_binary(sketches.ravel(), self.slots * rows)]
         if with_sets:
-            columns.append(to_binary(np.concatenate([np.sort(row) for row in np.split(shingles, bounds[1:-1])]), bounds))
+            ascending = [np.sort(row) for row in np.split(shingles, bounds[1:-1])]
+            columns.append(to_binary(np.concatenate(ascending), bounds))
         return columns
 
     def shortlist(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
