@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import bounds_of, from_binary, mix, row_sums, to_binary, to_lists
+from starloom.llm.gradients import sum_over_tasks
 from starloom.llm.maxent import MaxEnt
 from starloom.llm.texts import Texts, chunks, whole_text, with_text_columns
 from starloom.operators.joins import join_lookup
@@ -30,9 +31,6 @@ from starloom.runtime.shipping import ship_library
 _SPELLING = 2**10 - 1
 _END = 0
 
-_GRADIENT_PARTS = 64
-_PARTS = "part long, counts binary"
-
 
 @dataclass(frozen=True)
 class Training:
@@ -182,29 +180,14 @@ def _train(texts: DataFrame, vocabulary: Vocabulary, model: MaxEnt, training: Tr
         encoded = materialize(with_text_columns(dealt, encode, "symbols binary").drop("text"), partitionBy="step")
         for step in range(training.steps):
             batch = encoded.where(F.col("step") == step).select("symbols").coalesce(tasks)
-            tallies = batch.mapInArrow(partial(_tally, model), _PARTS)
-            total = tallies.repartition("part").mapInArrow(_add_parts, _PARTS).toArrow().sort_by("part")
-            if len(total):
-                counts, _ = from_binary(total["counts"].combine_chunks(), np.float32)
-                rate = training.rate / math.sqrt(step + 1)
-                model = model.step(counts.reshape(2, *model.weights.shape), rate, training.damping)
+            counts = sum_over_tasks(batch, partial(_tally, model), (2, *model.weights.shape))
+            model = model.step(counts, training.rate / math.sqrt(step + 1), training.damping)
     return model
 
 
-def _tally(model: MaxEnt, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's observed and expected counts, cut into parts that different tasks add up."""
+def _tally(model: MaxEnt, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     counts = np.zeros((2, *model.weights.shape), np.float32)
     for batch in batches:
         for rows in chunks(batch["symbols"], 128 * 1024):
             model.tally(*from_binary(rows, np.uint16), counts)
-    for part, values in enumerate(np.array_split(counts.ravel(), _GRADIENT_PARTS)):
-        yield pa.record_batch({"part": [part], "counts": [values.tobytes()]})
-
-
-def _add_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals = {}
-    for batch in batches:
-        for part, counts in zip(batch["part"].to_pylist(), batch["counts"]):
-            totals[part] = totals.get(part, np.float64(0)) + np.frombuffer(counts.as_buffer(), np.float32)
-    for part, total in totals.items():
-        yield pa.record_batch({"part": [part], "counts": [total.astype(np.float32).tobytes()]})
+    return counts
