@@ -23,7 +23,7 @@ def start_history(store: TableStore, incidents: DataFrame) -> None:
     unstamped = F.lit(None).cast("struct<revision_no: bigint, revised_at: timestamp_ntz>")
     with store.edit() as draft:
         draft.replace(HISTORY, one_per_event(incidents).select(*_version(F.lit(1), unstamped, unstamped)))
-        draft.drop(HISTORY_REVISIONS, if_exists=True)
+        draft.unpublish(HISTORY_REVISIONS)
 
 
 def record_revisions(store: TableStore, revisions: DataFrame) -> None:

@@ -81,7 +81,7 @@ def _start_monthly_counts(store: TableStore, incidents: DataFrame) -> None:
     if "revision_no" not in incidents.columns:
         incidents = incidents.withColumn("revision_no", F.lit(None).cast("bigint"))
     with store.edit() as draft:
-        draft.create_as(COUNTED_INCIDENTS, one_per_event(incidents).select("event_id", *COUNT_GROUP, "revision_no"))
+        draft.replace(COUNTED_INCIDENTS, one_per_event(incidents).select("event_id", *COUNT_GROUP, "revision_no"))
         adjust_counts(draft, MONTHLY_COUNTS, draft.read(COUNTED_INCIDENTS).withColumn(CHANGE, F.lit(1)), COUNT_GROUP)
 
 

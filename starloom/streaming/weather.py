@@ -23,7 +23,7 @@ def stream_weather_folder(store: TableStore, folder: str, interval: str | None =
 
     with store.edit() as initial:
         if model.WEATHER not in initial:
-            initial.create(model.WEATHER, DAILY_WEATHER_SCHEMA)
+            initial.declare(model.WEATHER, DAILY_WEATHER_SCHEMA)
     lines = stream_lines(store.spark, folder)
     return publish_batches(lines, store, "weather_folder", apply, interval=interval, pin_batches=False)
 
