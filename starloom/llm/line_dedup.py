@@ -11,18 +11,20 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.selection import KeyFilter, attach_sparse, document_key, unused_name
+from starloom.llm.selection import KeyFilter, attach_sparse, document_key, task_count, unused_name
 from starloom.operators.joins import join_lookup
 from starloom.runtime.scratch import materialize, materialize_result
 
 # Words are counted in this many hashed slots. Any order of the words gives the same result; a good one is faster.
-RARITY_SLOTS = 2**20
+RARITY_SLOTS = 2**15
 
 _HAS_WORD = r"[^\x20\x09-\x0D]"
 
 # Prefix entries are counted in this many hashed slots per shuffle partition to find the words that overload one.
 _LOAD_SLOTS = 64
 
+_LINES_PER_TASK = 200_000
+
 
 def remove_repeated_lines(docs: DataFrame, percent: int = 90, lane_rows: int = 1024) -> DataFrame:
     """Return the documents without their repeated lines, and ``removed_lines``: the numbers of those, from 0.
@@ -35,7 +37,7 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 90, lane_rows: int = 1
     any length take part whole. Null ids come first; different texts under one id are ordered by their hashes, and
     rows that are equal in id and text are one document and get the same result.
     """
-    removed = materialize_result(docs.sparkSession, lambda: _removed_lines(docs, _LineJoin(percent, lane_rows)))
+    removed = materialize_result(docs.sparkSession, lambda: _removed_lines(docs, percent, lane_rows))
     gone, lines = unused_name(docs, "gone"), unused_name(docs, "lines")
     marked = attach_sparse(docs, document_key(), removed, gone)
     split = marked.withColumn(lines, F.when(F.col(gone).isNotNull(), F.split("text", "\n")))
@@ -53,27 +55,23 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 90) -> DataFrame:
     return kept.drop("removed_lines").toDF(*docs.columns)
 
 
-def _removed_lines(docs: DataFrame, join: "_LineJoin") -> DataFrame:
+def _removed_lines(docs: DataFrame, percent: int, lane_rows: int) -> DataFrame:
     """The numbers of the lines that go, as ``value``, for each document ``key`` that has any."""
-    lines = _lines(docs)
-    described = join.describe(lines, _commonness(lines))
-    first = F.min(F.struct("place", "size", "bitmap", "prefix")).alias("first")
-    distinct = described.groupBy("line_id", "line_check").agg(first, F.count("*").alias("copies"))
-    distinct = materialize(distinct.select("line_id", "line_check", "copies", "first.*"))
-
-    copied = materialize(distinct.where("copies > 1").select("line_id", "line_check", F.col("place").alias("first")))
-    likely = materialize(KeyFilter(copied.select("line_id")).maybe_in(lines.drop("line"), F.col("line_id")))
-    copies = join_lookup(likely, copied, ["line_id", "line_check"], "inner").where("place > first").select("place")
-    places = copies.union(join.later_matches(distinct, lines))
+    lines = materialize(_describe(_lines(_keyed(docs)), _commonness(docs), percent))
+    join = _LineJoin(percent, lane_rows, task_count(lines, _LINES_PER_TASK))
+    distinct, copies = join.split_off_copies(lines.where("size > 0"))
+    places = copies.select("place").union(join.later_matches(distinct, docs))
     numbers = F.sort_array(F.collect_set("place.number"))
-    return places.groupBy(F.col("place.document").alias("key")).agg(numbers.alias("value"))
+    return places.groupBy(F.col("place.document").alias("key")).agg(numbers.alias("value")).coalesce(join.tasks)
+
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select(document_key().alias("document"), "text")
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """Every ``line`` that has a word, with its ``place`` in the corpus and a fingerprint of 96 bits."""
-    keyed = docs.select(document_key().alias("document"), "text")
-    lines = keyed.select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    return lines.where(F.col("line").rlike(_HAS_WORD)).select(
+
+def _lines(keyed: DataFrame) -> DataFrame:
+    """Every ``line`` with its ``place`` in the corpus and a fingerprint of 96 bits."""
+    return keyed.select("document", F.posexplode(F.split("text", "\n")).alias("number", "line")).select(
         F.struct("document", "number").alias("place"),
         F.xxhash64("line").alias("line_id"),
         F.hash("line").alias("line_check"),
@@ -81,24 +79,49 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _words(column: str) -> Column:
-    """The lower-cased words of a line. Most lines hold only single spaces, which split without a pattern."""
-    line = F.col(column)
-    irregular = F.greatest(*[line.contains(blank) for blank in ("  ", "\t", "\x0b", "\x0c", "\r")])
-    spaced = F.when(irregular, F.regexp_replace(line, r"\s+", " ")).otherwise(line)
-    return F.split(F.lower(F.trim(spaced)), " ")
+def _words(line: str) -> Column:
+    return F.array_remove(F.split(F.lower(line), r"\s"), "")
 
 
 def _slot(word_hash: Column) -> Column:
     return word_hash.bitwiseAND(RARITY_SLOTS - 1).cast("int")
 
 
-def _commonness(lines: DataFrame) -> Column:
-    """One array of ``RARITY_SLOTS`` bytes that grow with the logarithm of how often the slot's words occur."""
-    slots = lines.select(F.explode(_words("line")).alias("word")).select(_slot(F.xxhash64("word")).alias("slot"))
-    counts = slots.union(lines.sparkSession.range(RARITY_SLOTS).select(F.col("id").cast("int"))).groupBy("slot").count()
+def _commonness(docs: DataFrame) -> Column:
+    """One array of ``RARITY_SLOTS`` levels that grow with the logarithm of how often the slot's words occur.
+
+    All documents are counted, but by their words as written between spaces, which is much cheaper and ranks as well.
+    """
+    slots = docs.select(F.explode(F.split("text", " ")).alias("word")).select(_slot(F.xxhash64("word")).alias("slot"))
+    counts = slots.union(docs.sparkSession.range(RARITY_SLOTS).select(F.col("id").cast("int"))).groupBy("slot").count()
     packed = F.sort_array(F.collect_list(F.col("slot") * 128 + (2 * F.log2("count")).cast("int")))
-    return materialize(counts.agg(F.transform(packed, lambda both: (both % 128).cast("byte")).alias("levels"))).scalar()
+    return materialize(counts.agg(F.transform(packed, lambda both: both % 128).alias("levels"))).scalar()
+
+
+def _prefix_length(size: Column, percent: int) -> Column:
+    return (F.floor(size.cast("long") * (100 - percent) / 100) + 1).cast("int")
+
+
+def _describe(lines: DataFrame, commonness: Column, percent: int) -> DataFrame:
+    """Replace each line by the ``size``, parity ``bitmap`` and ``prefix`` of its ordered set of words."""
+
+    def ranked(word: Column) -> Column:
+        """Rare words share their slot with many others. Among equal counts, the longer word is likelier rare."""
+        level = F.get("levels", _slot(F.xxhash64(word))) - F.least(F.octet_length(word), F.lit(32))
+        return F.shiftleft(level.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8))
+
+    # A lambda may not hold a subquery. As a column that is used once, it is inlined and not copied into every row.
+    ordered = F.sort_array(F.array_distinct(F.transform(_words("line"), ranked)))
+    worded = lines.withColumn("levels", commonness).select("place", "line_id", "line_check", ordered.alias("words"))
+    prefix = F.slice("words", 1, _prefix_length(F.size("words"), percent))
+    return worded.select(
+        "place",
+        "line_id",
+        "line_check",
+        F.size("words").cast("long").alias("size"),
+        F.expr("aggregate(words, 0L, (bits, word) -> bits ^ shiftleft(1L, int(word & 63)))").alias("bitmap"),
+        F.transform(prefix, lambda word: F.hash(word)).alias("prefix"),
+    )
 
 
 @dataclass(frozen=True)
@@ -107,44 +130,38 @@ class _LineJoin:
 
     percent: int
     lane_rows: int
-
-    def describe(self, lines: DataFrame, commonness: Column) -> DataFrame:
-        """Replace each line by the ``size``, parity ``bitmap`` and ``prefix`` of its ordered set of words."""
-
-        def rank(word: Column) -> Column:
-            return F.shiftleft(F.get("levels", _slot(word)).cast("long"), 56).bitwiseOR(F.shiftrightunsigned(word, 8))
-
-        hashes = F.transform(_words("line"), lambda word: F.xxhash64(word))
-        hashed = lines.withColumn("words", F.array_distinct(hashes))
-        ranked = F.sort_array(F.transform("words", rank))
-        prefix = F.slice(ranked, 1, self._prefix_length(F.size("words")))
-        return hashed.withColumn("levels", commonness).select(
-            "place",
-            "line_id",
-            "line_check",
-            F.size("words").cast("long").alias("size"),
-            F.expr("aggregate(words, 0L, (bits, word) -> bits ^ shiftleft(1L, int(word & 63)))").alias("bitmap"),
-            F.transform(prefix, lambda word: F.hash(word)).alias("prefix"),
-        )
-
-    def later_matches(self, distinct: DataFrame, lines: DataFrame) -> DataFrame:
+    tasks: int
+
+    def split_off_copies(self, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The first occurrence of each line as written, and the later ones, which need no similarity join."""
+        fingerprint = ["line_id", "line_check"]
+        repeated = KeyFilter(lines.groupBy("line_id").count().where("count > 1").select("line_id"))
+        likely = repeated.maybe_in(lines, F.col("line_id"))
+        first = F.min(F.struct(lines.columns)).alias("first")
+        firsts = self._store(likely.groupBy(fingerprint).agg(first).select("first.*"))
+        origins = firsts.select(*fingerprint, F.col("place").alias("origin"))
+        copies = join_lookup(likely.select("place", *fingerprint), origins, fingerprint, "inner")
+        return repeated.surely_out(lines, F.col("line_id")).union(firsts), copies.where("place > origin")
+
+    def later_matches(self, distinct: DataFrame, docs: DataFrame) -> DataFrame:
         """The ``place`` of each distinct line that is similar to an earlier one, perhaps several times."""
-        suspects = materialize(self._suspects(distinct))
+        suspects = self._store(self._suspects(distinct))
         sizes = suspects.groupBy("word").agg(F.count("*").alias("lines"), F.avg("size").alias("size"))
         # Pairs ship a line's words once per partner, and probing once per prefix word. Each word takes the cheaper way.
-        crowded = sizes.where(F.col("lines") > F.least(4 + self._prefix_length(F.col("size")), F.lit(self.lane_rows)))
-        lanes = materialize(crowded.select("word", F.ceil(F.col("lines") / self.lane_rows).alias("lanes")))
-        suspects = materialize(join_lookup(suspects, lanes, ["word"]))
+        few_enough = F.least(4 + _prefix_length(F.col("size"), self.percent), F.lit(self.lane_rows))
+        crowded = sizes.where(F.col("lines") > few_enough)
+        lanes = self._store(crowded.select("word", F.ceil(F.col("lines") / self.lane_rows).alias("lanes")))
+        suspects = self._store(join_lookup(suspects, lanes, ["word"]))
         few, many = suspects.where("lanes IS NULL"), suspects.where("lanes IS NOT NULL")
 
         pairs = few.alias("a").join(few.alias("b"), self._may_match() & F.expr("a.line_id < b.line_id"))
-        pairs = materialize(pairs.selectExpr("a.line_id AS one", "b.line_id AS other").distinct())
+        pairs = self._store(pairs.selectExpr("a.line_id AS one", "b.line_id AS other").distinct())
         wanted = pairs.select(F.explode(F.array("one", "other")).alias("line_id")).union(many.select("line_id"))
-        texts = _texts_of(distinct.select("line_id", "place").join(wanted, "line_id", "left_semi"), lines)
+        texts = self._texts_of(KeyFilter(wanted).maybe_in(distinct.select("line_id", "place"), F.col("line_id")), docs)
         return self._verify_pairs(pairs, texts).union(self._probe_lanes(many, texts))
 
-    def _prefix_length(self, size: Column) -> Column:
-        return (F.floor(size.cast("long") * (100 - self.percent) / 100) + 1).cast("int")
+    def _store(self, rows: DataFrame) -> DataFrame:
+        return materialize(rows.coalesce(self.tasks))
 
     def _may_match(self) -> Column:
         """True for two similar lines at the first word that they share, and false for most other entries."""
@@ -167,7 +184,7 @@ class _LineJoin:
         entries = distinct.select("line_id", "size", "bitmap", F.posexplode("prefix").alias("position", "word"))
         partitions = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         slot = F.pmod("word", F.lit(partitions * _LOAD_SLOTS))
-        loads = materialize(entries.groupBy(slot.alias("slot")).count())
+        loads = self._store(entries.groupBy(slot.alias("slot")).count())
         busy = loads.where(F.col("count") * partitions > loads.agg(F.sum("count")).scalar())
         is_busy = slot.isin([row.slot for row in busy.collect()])
         calm = entries.where(~is_busy)
@@ -197,15 +214,17 @@ class _LineJoin:
             found = probes.alias("a").join(partners.hint("merge").alias("b"), match, "left_semi")
             return found.select("line_id", "place").distinct()
 
-        at_home = materialize(matched(laned, laned))
+        at_home = self._store(matched(laned, laned))
+        if entries.where("lanes > 1").isEmpty():
+            return at_home.select("place")
         spread = laned.where("lanes > 1")
         other_lanes = F.array_remove(F.sequence(F.lit(0), F.col("lanes") - 1), F.col("lane"))
         roaming = spread.join(at_home, "line_id", "left_anti").withColumn("lane", F.explode(other_lanes))
         return at_home.union(matched(roaming, spread)).select("place")
 
-
-def _texts_of(wanted: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add the ``line`` to each wanted ``line_id`` and ``place``."""
-    wanted = materialize(wanted)
-    likely = KeyFilter(wanted.select("place")).maybe_in(lines, F.col("place")).select("line_id", "place", "line")
-    return materialize(likely.dropDuplicates(wanted.columns).join(wanted, wanted.columns, "left_semi"))
+    def _texts_of(self, wanted: DataFrame, docs: DataFrame) -> DataFrame:
+        """Add the ``line`` to each wanted ``line_id`` and ``place``."""
+        wanted = self._store(wanted)
+        lines = _lines(KeyFilter(wanted.select("place.document")).maybe_in(_keyed(docs), F.col("document")))
+        likely = KeyFilter(wanted.select("place")).maybe_in(lines, F.col("place")).select("line_id", "place", "line")
+        return self._store(likely.dropDuplicates(wanted.columns).join(wanted, wanted.columns, "left_semi"))

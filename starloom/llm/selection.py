@@ -1,5 +1,6 @@
 """Pick documents by small tables about them, without shuffling the texts of all the others."""
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,11 @@ def unused_name(rows: DataFrame, stem: str) -> str:
     return stem
 
 
+def task_count(rows: DataFrame, rows_per_task: int) -> int:
+    """How many tasks the steps on a stored table are worth. The session's own number is meant for the texts."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / rows_per_task))
+
+
 def document_key() -> Column:
     """Identifies a document even if its id is null or shared with another text. It sorts by id, nulls first."""
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
@@ -32,7 +38,8 @@ class KeyFilter:
 
     def __init__(self, keys: DataFrame):
         word, mask = self._place(F.col(keys.columns[0]))
-        self._words = materialize(keys.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits")))
+        words = keys.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
+        self._words = materialize(words.coalesce(keys.sparkSession.sparkContext.defaultParallelism))
 
     @staticmethod
     def _place(key: Column) -> tuple[Column, Column]:
@@ -79,5 +86,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
     """
     known = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.min("label").cast("int").alias("label"))
     present = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    chosen = materialize(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
