@@ -1,21 +1,17 @@
 """Which neighbourhoods are the same area, and which are alike."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.analytics.crime import count_by
-from starloom.errors import StarloomError
-from starloom.functions.text import constant
 from starloom.operators.graph import linked_groups
-from starloom.operators.joins import join_lookup
-from starloom.operators.keys import assign_keys
+from starloom.operators.joins import in_one_task_if_small, join_lookup
+from starloom.operators.ordering import top_rows
 from starloom.plans.incidents import NO_AREA_ID, NO_AREA_NAME
 from starloom.runtime.scratch import materialize
 
-# k-means can end with an empty cluster; it is then started again from other points, at most this often.
-MAX_STARTS = 20
+# A neighbourhood changes its cluster only for one that is nearer by more than rounding could make it.
+_ROUNDING = 1e-9
 
 
 def alias_groups(incidents: DataFrame) -> DataFrame:
@@ -34,54 +30,58 @@ def alias_groups(incidents: DataFrame) -> DataFrame:
 def crime_mix_clusters(incidents: DataFrame, clusters: int = 5) -> DataFrame:
     """Cluster the neighbourhoods by the shares of their crime types, with k-means run until nothing moves.
 
-    Clusters are numbered from 1 by their smallest ``hood_id``; ``distance`` is to the cluster's mean.
+    Clusters are numbered from 1 by their smallest ``hood_id``; ``distance`` is to the cluster's mean. Crime types
+    are free text, so mixes and centres are tables with a row for each type that occurs, never vectors.
     """
-    profiles = _crime_mixes(incidents)
-    distinct = [row["shares"] for row in profiles.select("shares").distinct().take(clusters + 1)]
-    if len(distinct) <= clusters:
-        centres = distinct
-        assigned = profiles.withColumn("cluster", F.array_position(_matrix(centres), F.col("shares")) - 1)
-    else:
-        fitted = _k_means(profiles, clusters)
-        centres = [centre.tolist() for centre in fitted.clusterCenters()]
-        assigned = fitted.summary.predictions
-    smallest_ids = dict(assigned.groupBy("cluster").min("hood_id").collect())
-    in_order = constant(sorted(smallest_ids, key=smallest_ids.get), "array<bigint>")
-    squares = F.zip_with("shares", _matrix(centres)[F.col("cluster")], lambda share, centre: (share - centre) ** 2)
-    return assigned.select(
-        "hood_id",
-        "incidents",
-        F.array_position(in_order, F.col("cluster")).cast("int").alias("cluster_no"),
-        F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)).alias("distance"),
-    )
-
-
-def _matrix(rows: list[list[float]]) -> Column:
-    return constant(rows, "array<array<double>>")
+    shares = in_one_task_if_small(_crime_mixes(incidents))
+    mixes = shares.groupBy("hood_id").agg(F.bit_xor(F.xxhash64("crime_type", "share")).alias("mix"))
+    seeds = top_rows(mixes.groupBy("mix").agg(F.min("hood_id").alias("hood_id")), ["mix"], clusters, "cluster")
+    unsettled = {"incidents": F.lit(0).cast("bigint"), "distance": F.lit(0.0), "moved": F.lit(True)}
+    members = materialize(seeds.withColumns(unsettled))
+    numbers = set(range(1, members.count() + 1))
+    while True:
+        tallies = [F.count("*").alias("size"), F.max("moved").alias("moved"), F.min("hood_id").alias("first")]
+        found = in_one_task_if_small(members).groupBy("cluster").agg(*tallies).collect()
+        if empty := numbers - {row.cluster for row in found}:
+            members = _restart_cluster(members, min(empty))
+        elif any(row.moved for row in found):
+            members = _nearest_centres(shares, members, {row.cluster: row.size for row in sorted(found)})
+        else:
+            in_order = F.lit([row.cluster for row in sorted(found, key=lambda row: row.first)]).cast("array<int>")
+            number = F.array_position(in_order, F.col("cluster")).cast("int").alias("cluster_no")
+            return members.select("hood_id", "incidents", number, "distance")
 
 
 def _crime_mixes(incidents: DataFrame) -> DataFrame:
-    """Each neighbourhood's ``incidents`` and its ``shares``, an array with one place per crime type."""
+    """The ``share`` of each crime type in the ``incidents`` of each neighbourhood that has it."""
     typed = incidents.where(F.col("crime_type").isNotNull() & (F.col("hood_id") != NO_AREA_ID))
-    counts = materialize(count_by(typed, "hood_id", "crime_type"))
-    types = assign_keys(counts, ["crime_type"], "place")
-    mixes = (
-        join_lookup(counts, types, ["crime_type"], "inner")
-        .groupBy("hood_id")
-        .agg(
-            F.sum("incidents").alias("incidents"),
-            F.map_from_entries(F.collect_list(F.struct("place", "incidents"))).alias("mix"),
-        )
-    )
-    places = F.sequence(F.lit(1), F.lit(types.count()))
-    shares = F.transform(places, lambda place: F.coalesce(F.col("mix")[place], F.lit(0)) / F.col("incidents"))
-    return materialize(mixes.select("hood_id", "incidents", shares.alias("shares")).orderBy("hood_id"))
-
-
-def _k_means(profiles: DataFrame, clusters: int) -> KMeansModel:
-    points = profiles.withColumn("features", array_to_vector("shares"))
-    for seed in range(MAX_STARTS):
-        fitted = KMeans(k=clusters, seed=seed, tol=1e-9, maxIter=10_000, predictionCol="cluster").fit(points)
-        if sum(size > 0 for size in fitted.summary.clusterSizes) == clusters:
-            return fitted
-    raise StarloomError(f"k-means found no {clusters} non-empty clusters in {MAX_STARTS} starts")
+    counts = materialize(typed.groupBy("hood_id", "crime_type").count())
+    totals = materialize(counts.groupBy("hood_id").agg(F.sum("count").alias("incidents")))
+    return materialize(join_lookup(counts, totals, ["hood_id"]).withColumn("share", F.expr("count / incidents")))
+
+
+def _restart_cluster(members: DataFrame, number: int) -> DataFrame:
+    """Give an empty cluster the neighbourhood that is farthest from its own centre."""
+    chosen = F.col("hood_id") == members.orderBy(F.desc("distance"), "hood_id").first().hood_id
+    changes = {"cluster": number, "distance": 0.0, "moved": True}
+    return members.withColumns({name: F.when(chosen, value).otherwise(F.col(name)) for name, value in changes.items()})
+
+
+def _nearest_centres(shares: DataFrame, members: DataFrame, sizes: dict[int, int]) -> DataFrame:
+    """One step of k-means: every neighbourhood with the ``cluster`` whose mean is nearest, and whether it ``moved``."""
+    placed = join_lookup(shares, members.select("hood_id", "cluster"), ["hood_id"])
+    means = {f"centre_{n}": F.sum(F.when(F.col("cluster") == n, F.col("share"))) / size for n, size in sizes.items()}
+    centres = materialize(placed.groupBy("crime_type").agg(*[mean.alias(name) for name, mean in means.items()]))
+    extents = centres.agg(*[F.struct(F.count(name), F.sum(F.col(name) ** 2)) for name in means]).first()
+
+    def distance(name: str, types: int, square: float) -> Column:
+        centre = F.zeroifnull(name)
+        in_absent_types = F.when(F.count(name) < types, F.abs(square - F.sum(centre**2))).otherwise(0.0)
+        return F.sqrt(F.sum((F.col("share") - centre) ** 2) + in_absent_types)
+
+    distances = F.array(*[distance(name, *extent) for name, extent in zip(means, extents)]).alias("distances")
+    measured = join_lookup(placed, centres, ["crime_type"]).groupBy("hood_id", "incidents", "cluster").agg(distances)
+    own, least = F.get("distances", F.col("cluster") - 1), F.array_min("distances")
+    moved = ~(own <= least + _ROUNDING).eqNullSafe(True)
+    cluster = F.when(moved, F.array_position("distances", least).cast("int")).otherwise(F.col("cluster"))
+    return materialize(measured.withColumns({"moved": moved, "cluster": cluster}).withColumn("distance", own))

@@ -55,9 +55,9 @@ def _solve(shared: DataFrame) -> DataFrame:
     stations, total_weight, first_error = state.agg(F.count("*"), F.sum(weight), F.sum(residual**2 / weight)).first()
     if not stations:
         return state
-    last_error = step = None
+    patterns, last_error, step = _patterns(shared), None, None
     for _ in range(10 * stations + 10):
-        state = materialize(_with_image(state.withColumn("guess", residual / weight), shared))
+        state = materialize(_with_image(state.withColumn("guess", residual / weight), patterns))
         error, curvature = state.agg(F.sum(residual * F.col("guess")), F.sum(image * F.col("guess"))).first()
         if not error > TOLERANCE**2 * max(total_weight, first_error):
             return state
@@ -78,11 +78,20 @@ def _solve(shared: DataFrame) -> DataFrame:
     raise StarloomError("the station offsets did not converge")
 
 
-def _with_image(state: DataFrame, shared: DataFrame) -> DataFrame:
+def _patterns(shared: DataFrame) -> DataFrame:
+    """Times with the same set of stations act alike on the matrix. The first stands for all, with their number."""
+    station_set = [F.bit_xor(F.xxhash64("climate_id", F.lit(seed))) for seed in range(2)]
+    sets = shared.groupBy("date_time").agg(F.array(*station_set).alias("stations"))
+    firsts = sets.groupBy("stations").agg(F.min("date_time").alias("date_time"), F.count("*").alias("times"))
+    firsts = materialize(firsts.drop("stations"))
+    return materialize(join_lookup(shared.select(*STATION_TIME), firsts, ["date_time"], "inner"))
+
+
+def _with_image(state: DataFrame, patterns: DataFrame) -> DataFrame:
     """Set ``image`` to the matrix times ``guess``: how far a station's guess exceeds the mean guess of its times."""
-    guesses = join_lookup(shared.select(*STATION_TIME), state.select("climate_id", "guess"), ["climate_id"], "inner")
+    guesses = join_lookup(patterns, state.select("climate_id", "guess"), ["climate_id"], "inner")
     means = materialize(guesses.groupBy("date_time").agg(F.avg("guess").alias("mean")))
-    at_times = join_lookup(shared.select(*STATION_TIME), means, ["date_time"], "inner")
-    explained = at_times.groupBy("climate_id").agg(F.sum("mean").alias("explained"))
+    at_times = join_lookup(patterns, means, ["date_time"], "inner")
+    explained = at_times.groupBy("climate_id").agg(F.sum(F.col("mean") * F.col("times")).alias("explained"))
     image = F.col("shared_readings") * F.col("guess") - F.col("explained")
     return state.join(explained, "climate_id").withColumn("image", image).drop("explained")
