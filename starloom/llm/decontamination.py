@@ -50,6 +50,15 @@ def drop_contaminated(
     return drop_listed(docs, document_key(), _matches(docs, benchmark, error_percent, block_bytes).select("document"))
 
 
+def with_long_lines(benchmark: DataFrame, min_words: int = 10) -> DataFrame:
+    """The items, and under their ids each of their lines of at least ``min_words`` words as an item of its own.
+
+    Use this after repeated lines were removed from a corpus, which can leave only part of a passage that leaked twice.
+    """
+    lines = benchmark.select("item_id", F.explode(F.split("text", "\n")).alias("text"))
+    return benchmark.select(lines.columns).union(lines.where(F.regexp_count("text", F.lit(r"[\pL\pN]+")) >= min_words))
+
+
 def _matches(docs: DataFrame, benchmark: DataFrame, error_percent: int, block_bytes: int) -> DataFrame:
     if not 0 <= error_percent < 100:
         raise ValueError("error_percent must be from 0 to 99")

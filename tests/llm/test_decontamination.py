@@ -2,7 +2,7 @@
 
 import random
 
-from starloom.llm.decontamination import drop_contaminated, edit_distances, find_contamination
+from starloom.llm.decontamination import drop_contaminated, edit_distances, find_contamination, with_long_lines
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing_columns
 from tests.support import rows_of
 
@@ -54,3 +54,11 @@ def test_case_and_punctuation_are_ignored_and_odd_rows_are_defined(spark):
     clean = drop_contaminated(docs, tests)
     assert clean.columns == docs.columns and rows_of(clean, "doc_id", "text") == list(enumerate(ODD_TEXTS))
     assert find_contamination(docs, tests.limit(0)).count() == find_contamination(docs.limit(0), tests).count() == 0
+
+
+def test_a_long_line_of_an_item_can_be_searched_on_its_own(spark):
+    long_line, short_line = "a b c d e f g h i é", "k l m n o p q r s"
+    tests = benchmark(spark, [(7, f"{long_line}\n{short_line}")])
+    docs = documents(spark, enumerate([long_line, short_line]))
+    assert find_contamination(docs, tests).count() == 0
+    assert rows_of(find_contamination(docs, with_long_lines(tests)), "doc_id", "item_id") == [(0, 7)]
