@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.corpus_folder import CorpusFolder, word_tokenization
-from starloom.llm.decontamination import drop_contaminated
+from starloom.llm.decontamination import drop_contaminated, with_long_lines
 from starloom.llm.line_dedup import drop_repeated_lines
 from starloom.llm.near_duplicates import drop_near_duplicates
 from starloom.llm.packing import cut_documents, place_pieces
@@ -36,8 +36,8 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
-    return drop_contaminated(docs, CorpusFolder(spark, sf_dir).benchmark())
+    """Drop the documents that hold a benchmark item, or a long line of one whose other lines were removed before."""
+    return drop_contaminated(docs, with_long_lines(CorpusFolder(spark, sf_dir).benchmark()))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
