@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.selection import task_count
 from starloom.operators.joins import join_lookup
 from starloom.runtime.scratch import materialize
 from starloom.runtime.shipping import ship_library
@@ -41,18 +42,20 @@ class UnionFind:
         return pa.record_batch({"node": pa.array(nodes, pa.int64()), "root": pa.array(roots, pa.int64())})
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = 500_000) -> DataFrame:
     """Rewire links from a ``node`` to a smaller ``root`` until each node has one: to the smallest that it can reach.
 
     Links are dealt by their larger end, so the root of a huge component gathers nothing, and union-find sees one
     Arrow batch at a time. Chains at least halve in every pass.
     """
     ship_library(links.sparkSession)
+    tasks = task_count(links, links_per_task)
     while True:
-        dealt = links.repartition("node").sortWithinPartitions("node", "root")
+        dealt = links.repartition("node").coalesce(tasks).sortWithinPartitions("node", "root")
         forest = materialize(dealt.mapInArrow(_contract, LINKS))
-        parents = materialize(forest.groupBy("node").agg(F.min("root").alias("low"), F.max("root").alias("high")))
-        jumped = materialize(join_lookup(forest, parents.select(F.col("node").alias("root"), "low"), ["root"]))
+        parents = forest.groupBy("node").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+        parents = materialize(parents.coalesce(tasks))
+        jumped = materialize(join_lookup(forest, parents.selectExpr("node AS root", "low"), ["root"]).coalesce(tasks))
         forked = parents.where(F.col("low") < F.col("high")).select("node")
         if not forked.union(jumped.dropna(subset="low").select("node")).count():
             return parents.select("node", F.col("low").alias("root"))

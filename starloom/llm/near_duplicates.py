@@ -10,13 +10,14 @@
 Every link is confirmed on the full sets, which are built only for documents that have a candidate.
 """
 
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.components import LINKS, connected_components
-from starloom.llm.selection import KeyFilter, drop_listed
+from starloom.llm.selection import KeyFilter, drop_listed, task_count
 from starloom.llm.texts import with_text_columns
 from starloom.llm.tiles import BOTH, LEFT, RIGHT, Similarity
 from starloom.operators.joins import join_lookup
@@ -28,6 +29,8 @@ _MEMBER = ["tile", "side", "band", "group", "doc_id"]
 # A document takes one seat in a block for every so many shingles, which bounds both a tile's pairs and its bytes.
 _SHINGLES_PER_SEAT = 2048
 
+_DOCUMENTS_PER_TASK = 10_000
+
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), block_seats: int = 1024) -> DataFrame:
     """Return for every row ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
@@ -42,11 +45,12 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
 
     def job() -> DataFrame:
         sketches = materialize(with_text_columns(texts, similarity.sketch, _SKETCH).drop("text"))
-        representatives, copies = _collapse_copies(sketches.where("doc_id IS NOT NULL AND n_shingles > 0"))
-        search = _Search(texts, representatives, similarity, block_seats)
+        tasks = task_count(sketches, _DOCUMENTS_PER_TASK)
+        representatives, copies = _collapse_copies(sketches.where("doc_id IS NOT NULL AND n_shingles > 0"), tasks)
+        search = _Search(texts, representatives, similarity, block_seats, tasks)
         roots = search.components(copies).withColumnRenamed("node", "doc_id")
         component = F.coalesce("root", "doc_id")
-        return sketches.join(roots, "doc_id", "left").select(
+        return sketches.join(roots, "doc_id", "left").coalesce(tasks).select(
             "doc_id", "n_shingles", component.alias("component_id"), F.col("root").isNull().alias("kept")
         )
 
@@ -59,10 +63,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return drop_listed(docs, F.col("doc_id").cast("long"), dropped.select("doc_id"))
 
 
-def _collapse_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _collapse_copies(sketches: DataFrame, tasks: int) -> tuple[DataFrame, DataFrame]:
     """The first document of each distinct set, and the links to it from the others."""
     firsts = [F.min(column).alias(column) for column in ("doc_id", "n_shingles", "sketch")]
-    representatives = materialize(sketches.groupBy("fingerprint").agg(*firsts, F.count("*").alias("copies")))
+    representatives = sketches.groupBy("fingerprint").agg(*firsts, F.count("*").alias("copies"))
+    representatives = materialize(representatives.coalesce(tasks))
     copied = materialize(representatives.where("copies > 1").select("fingerprint", F.col("doc_id").alias("root")))
     links = join_lookup(sketches.select("fingerprint", F.col("doc_id").alias("node")), copied, ["fingerprint"], "inner")
     return representatives.select("doc_id", "n_shingles", "sketch"), links.where("node > root").select("node", "root")
@@ -76,14 +81,15 @@ def _every_block(blocks: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
 
 
+@dataclass(frozen=True)
 class _Search:
     """Finds the links among the representatives of distinct sets."""
 
-    def __init__(self, texts: DataFrame, representatives: DataFrame, similarity: Similarity, block_seats: int):
-        self.texts = texts
-        self.representatives = representatives
-        self.similarity = similarity
-        self.block_seats = block_seats
+    texts: DataFrame
+    representatives: DataFrame
+    similarity: Similarity
+    block_seats: int
+    tasks: int
 
     def components(self, known_links: DataFrame) -> DataFrame:
         """Each linked ``node`` but the smallest of its component, with that one as ``root``."""
@@ -94,6 +100,9 @@ class _Search:
         further = self._links(self._across_blocks(members.where("blocks > 1"), roots))
         return roots if further.isEmpty() else connected_components(roots.union(further))
 
+    def _store(self, rows: DataFrame) -> DataFrame:
+        return materialize(rows.coalesce(self.tasks))
+
     def _shared_buckets(self) -> tuple[DataFrame, DataFrame]:
         """The buckets that have several members, and those members."""
         width = self.similarity.band_slots
@@ -109,9 +118,9 @@ class _Search:
             F.min("doc_id").alias("hub"),
             F.ceil(F.sum("seats") / self.block_seats).alias("blocks"),
         )
-        buckets = materialize(totals.where("members > 1").drop("members"))
-        likely = materialize(KeyFilter(buckets.select("bucket")).maybe_in(entries, F.col("bucket")))
-        return buckets, materialize(join_lookup(likely, buckets, ["bucket", "band"], "inner"))
+        buckets = self._store(totals.where("members > 1").drop("members"))
+        likely = self._store(KeyFilter(buckets.select("bucket")).maybe_in(entries, F.col("bucket")))
+        return buckets, self._store(join_lookup(likely, buckets, ["bucket", "band"], "inner"))
 
     @staticmethod
     def _within_blocks(buckets: DataFrame, members: DataFrame) -> DataFrame:
@@ -124,13 +133,13 @@ class _Search:
     def _across_blocks(self, members: DataFrame, roots: DataFrame) -> DataFrame:
         """One tile for each block of members outside their bucket's largest component and each block of the bucket."""
         rooted = members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        grouped = materialize(rooted.withColumn("group", F.coalesce("root", "doc_id")).drop("root", "hub"))
+        grouped = self._store(rooted.withColumn("group", F.coalesce("root", "doc_id")).drop("root", "hub"))
         sizes = grouped.groupBy("bucket", "group").agg(F.sum("seats").alias("seats"))
         divided = sizes.groupBy("bucket").agg(
             F.max(F.struct("seats", "group"))["group"].alias("largest"),
             F.ceil((F.sum("seats") - F.max("seats")) / self.block_seats).alias("outer_blocks"),
         )
-        contested = join_lookup(grouped, materialize(divided.where("outer_blocks > 0")), ["bucket"], "inner")
+        contested = join_lookup(grouped, self._store(divided.where("outer_blocks > 0")), ["bucket"], "inner")
         outside = F.col("group") != F.col("largest")
         left = contested.where(outside).withColumns({"side": F.lit(LEFT), "outer": _block("outer_blocks")})
         right = contested.withColumns({"side": F.lit(RIGHT), "block": _block("blocks")})
@@ -143,12 +152,12 @@ class _Search:
         """Shortlist the members of each tile by their sketches, and link their groups by their full sets."""
 
         def in_tiles(members: DataFrame) -> DataFrame:
-            return members.repartition("tile").sortWithinPartitions("tile", "side", "doc_id")
+            return members.repartition("tile").coalesce(self.tasks).sortWithinPartitions("tile", "side", "doc_id")
 
         sketched = seated.join(self.representatives, "doc_id").select(*_MEMBER, "n_shingles", "sketch")
-        shortlist = materialize(in_tiles(sketched).mapInArrow(self.similarity.shortlist, seated.schema.toNullable()))
+        shortlist = self._store(in_tiles(sketched).mapInArrow(self.similarity.shortlist, seated.schema.toNullable()))
         texts = KeyFilter(shortlist.select("doc_id")).maybe_in(self.texts, F.col("doc_id"))
         sets = with_text_columns(texts, partial(self.similarity.sketch, with_sets=True), f"{_SKETCH}, shingles binary")
         distinct = sets.drop("text").repartition("doc_id").dropDuplicates(["doc_id", "fingerprint"])
         members = shortlist.hint("shuffle_hash").join(distinct.where("n_shingles > 0").drop("fingerprint"), "doc_id")
-        return materialize(in_tiles(members).mapInArrow(self.similarity.verify, LINKS))
+        return self._store(in_tiles(members).mapInArrow(self.similarity.verify, LINKS))
