@@ -14,15 +14,17 @@ from starloom.llm.arrays import GOLDEN, bounds_of, combine, from_binary, row_sum
 # A character that a language never had is taken for one of this many.
 _ALPHABET = 2**16
 
-# Which digit or which blank stands somewhere says nothing about the language.
-_FOLDED = bytes.maketrans((string.digits + string.whitespace).encode(), b"0" * 10 + b" " * len(string.whitespace))
+# Digits, markup and layout say nothing about the language, but would count against one whose examples lack them.
+_NEUTRAL = (string.digits + string.whitespace + string.punctuation.replace("'", "")).encode()
+_FOLDED = bytes.maketrans(_NEUTRAL, b" " * len(_NEUTRAL))
 
 
 @dataclass(frozen=True)
 class Grams:
     """The n-gram that ends at each character of some texts, as its number among the ``distinct`` rows of code points.
 
-    The texts are lower-cased and surrounded by blanks, so no n-gram reaches from one into the next.
+    The texts are lower-cased and surrounded by blanks, so no n-gram reaches from one into the next. A run of
+    digits, punctuation and white space counts as one blank.
     """
 
     distinct: np.ndarray
@@ -36,7 +38,12 @@ class Grams:
         spaced = pc.binary_join_element_wise(pc.utf8_lower(texts), "", gap)
         content = (gap.encode() + from_binary(spaced, np.uint8)[0].tobytes()).translate(_FOLDED)
         characters = np.frombuffer(content.decode().encode("utf-32-le"), "<u4")
-        count = len(characters) - len(gap)
+        bounds = bounds_of(pc.utf8_length(spaced).to_numpy())
+        kept = characters != ord(" ")
+        kept |= np.roll(kept, 1)
+        kept[bounds[:, None] + np.arange(len(gap))] = True
+        characters, bounds = characters[kept], bounds_of(row_sums(kept[len(gap) :], bounds))
+        count = bounds[-1]
         hashes = np.zeros(count, np.uint64)
         for place in range(order):
             hashes += characters[place : place + count]
@@ -45,7 +52,6 @@ class Grams:
         numbers, distinct = pd.factorize(hashes, size_hint=2**15)
         places = np.zeros(len(distinct), np.int64)
         places[numbers] = np.arange(count)
-        bounds = bounds_of(pc.utf8_length(spaced).to_numpy())
         return cls(characters[places[:, None] + np.arange(order)], numbers, bounds)
 
 

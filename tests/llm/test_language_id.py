@@ -32,7 +32,7 @@ def by_recursion(counts: Counter, gram: str) -> float:
 def test_probabilities_follow_the_interpolated_recursion():
     chance = random.Random(20)
     text = " ".join(prose(chance, 80))
-    grams = Grams.of(pa.array([text.upper()]), 3)
+    grams = Grams.of(pa.array([text.upper().replace(" ", " | 12\n")]), 3)
     model = KneserNey(grams.distinct, np.bincount(grams.numbers))
     counts = Counter(f"  {text}  "[start : start + 3] for start in range(len(text) + 2))
     asked = [*counts, *("".join(chance.choices("kalomé z", k=3)) for _ in range(100))]
