@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from starloom.llm.arrays import combine, row_sums
 from starloom.llm.boosting import sigmoid
+from starloom.llm.gradients import sum_over_tasks
 from starloom.llm.selection import labelled_sample
 from starloom.llm.texts import Texts, chunks, whole_text, with_text_columns
 from starloom.runtime.scratch import materialize, scratch_scope
-from starloom.runtime.shipping import ship_library
 
 # A word's shape is the set of these classes that it draws on. All other ASCII characters form one more class.
 _CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, ".,;:'\"()-", "!?")
@@ -84,26 +84,21 @@ def fit_quality_classifier(
 ) -> np.ndarray:
     """Learn feature weights from at most ``max_examples`` documents with ``labels`` (``doc_id``, ``label`` 0 or 1).
 
-    In every epoch, tasks learn from shards of about ``shard_examples`` documents, in an order fixed by hashes, and
-    the shards' states are averaged. Null labels and ids are ignored, and of the rows that share an id the one with
-    the greatest text is the example. Without examples all weights are 0.
+    The examples are stored once, in shards of about ``shard_examples`` and in an order fixed by hashes. In every
+    epoch, tasks learn from the shards, and their states are averaged. Null labels and ids are ignored, and of the
+    rows that share an id the one with the greatest text is the example. Without examples all weights are 0.
     """
-    ship_library(docs.sparkSession)
-    state = np.zeros((2, learner.dimension))
+    state = np.zeros((2, learner.dimension), np.float32)
     with scratch_scope(docs.sparkSession):
         sample = labelled_sample(docs, labels, max_examples)
-        examples = materialize(sample.groupBy("doc_id", "label").agg(F.max(whole_text()).alias("text")))
-        shards = math.ceil(examples.count() / shard_examples)
-        for epoch in range(epochs if shards else 0):
-            turn = F.xxhash64("doc_id", F.lit(epoch))
-            dealt = examples.withColumn("shard", F.pmod(turn, F.lit(shards))).repartition(shards, "shard")
-            changes = dealt.sortWithinPartitions("shard", turn).mapInArrow(
-                partial(_learn_shards, learner, state), "feature long, pull double, squares double"
-            )
-            total = changes.groupBy("feature").sum("pull", "squares").toArrow()
-            features, *sums = (column.to_numpy() for column in total.columns)
-            state[:, features] += np.array(sums) / shards
-    return learner.weights(state).astype(np.float32)
+        count = sample.select("doc_id").distinct().count()
+        shard = F.pmod(F.hash("doc_id"), F.lit(math.ceil(count / shard_examples) or 1))
+        dealt = sample.withColumn("shard", shard).repartition("shard")
+        examples = dealt.groupBy("shard", "doc_id", "label").agg(F.max(whole_text()).alias("text"))
+        examples = materialize(examples.sortWithinPartitions("shard", F.xxhash64("doc_id")), partitionBy="shard")
+        for _ in range(epochs if count else 0):
+            state = state + sum_over_tasks(examples, partial(_learn_shards, learner, state), state.shape) / count
+    return learner.weights(state)
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
@@ -121,20 +116,21 @@ def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     return with_text_columns(docs, score, "score double")
 
 
-def _learn_shards(learner: Ftrl, start: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each shard, what learning its examples changes in the state."""
+def _learn_shards(learner: Ftrl, start: np.ndarray, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    """The sum of what learning each shard changes in the state, times its number of examples."""
     examples = (
         example
         for batch in batches
         for example in zip(batch["shard"].to_pylist(), batch["label"].to_pylist(), _vectors(batch["text"], learner))
     )
+    changes = np.zeros_like(start)
     for _, shard in groupby(examples, itemgetter(0)):
-        state = start.copy()
+        state, seen = start.copy(), 0
         for _, label, (features, values) in shard:
             learner.update(state, features, values, label)
-        state -= start
-        changed = np.flatnonzero(state.any(axis=0))
-        yield pa.record_batch({"feature": changed, "pull": state[0, changed], "squares": state[1, changed]})
+            seen += 1
+        changes += seen * (state - start)
+    return changes
 
 
 def _vectors(column: pa.Array, learner: Ftrl) -> Iterator[tuple[np.ndarray, np.ndarray]]:
