@@ -86,8 +86,8 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
 
     Without rows, every token is unknown. The result does not depend on the partitioning, but for rounding.
     """
-    if not 2 <= training.width <= 256:
-        raise ValueError("width must be from 2 to 256")
+    if training.width not in range(2, 257, 2):
+        raise ValueError("width must be an even number from 2 to 256")
     ship_library(docs.sparkSession)
     texts = docs.select(whole_text().alias("text"))
     partial_counts = texts.mapInArrow(_count_tokens, "token long, count long")

@@ -39,14 +39,18 @@ class MaxEnt:
         return logs
 
     def tally(self, symbols: np.ndarray, bounds: np.ndarray, counts: np.ndarray) -> None:
-        """Add to ``counts[0]`` how often each weight's outcome followed its feature, and to ``counts[1]`` how often
-        the model expected that. Their difference is the gradient of the log-likelihood."""
-        width = self.weights.shape[1]
+        """Add to ``counts`` how often each weight's outcome followed its feature, and how often that was expected.
+
+        The difference of the two is the gradient of the log-likelihood. Neighbouring numbers are added as one complex
+        number. That halves the scattered writes, and replaces an unpickled dtype, for which NumPy has no fast path.
+        """
+        width, pair = self.weights.shape[1], np.result_type(counts.dtype, np.complex64)
         observed, expected = counts.reshape(2, -1)
         for _, slots, outcomes, chances in self._predictions(symbols, bounds):
+            pairs = chances.ravel().view(pair)
             for starts in slots * width:
                 np.add.at(observed, starts + outcomes, counts.dtype.type(1))
-                np.add.at(expected, (starts[:, None] + np.arange(width)).ravel(), chances.ravel())
+                np.add.at(expected.view(pair), (starts[:, None] // 2 + np.arange(width // 2)).ravel(), pairs)
 
     def step(self, counts: np.ndarray, rate: float, damping: float) -> "MaxEnt":
         """Move up the gradient, scaled per weight by its curvature. ``damping`` holds rarely seen weights back."""
