@@ -98,18 +98,21 @@ def read_headers(lines: DataFrame) -> DataFrame:
 
 
 def _records(local: DataFrame) -> DataFrame:
-    begins = F.col("flipped") == F.col("quoted")
-    numbered = join_lookup(local, materialize(_block_offsets(local)), _BLOCK, "inner").select(
+    begins, blocks = F.col("flipped") == F.col("quoted"), materialize(_block_offsets(local))
+    record_no = F.col("records_before") + _starts() - 1
+    numbered = join_lookup(local, blocks, _BLOCK, "inner").select(
         "file_name",
-        (F.col("records_before") + _starts() - 1).alias("record_no"),
+        record_no.alias("record_no"),
         (F.col("lines_before") + F.col("line")).alias("line"),
         (begins & (F.col("flip") == 0)).alias("alone"),
+        record_no.eqNullSafe(F.col("unclosed")).alias("open"),
         "counted",
-        "unclosed",
         "text",
     )
-    single = numbered.where("alone AND counted").select("file_name", "record_no", "text", F.lit(False).alias("open"))
-    records = single.unionByName(materialize(_join_pieces(numbered.where("NOT alone"))))
+    kinds = [numbered.where("alone AND counted"), _join_pieces(numbered.where("NOT alone AND NOT open"))]
+    if not blocks.dropna(subset="unclosed").isEmpty():
+        kinds.append(_number_apart(numbered.where("open AND counted")))
+    records = materialize(stack(kind.select("file_name", "record_no", "open", "text") for kind in kinds))
     text = F.col("text")
     fields = (
         F.when(F.col("open"), F.lit(None))
@@ -174,17 +177,15 @@ def _block_offsets(local: DataFrame) -> DataFrame:
 
 
 def _join_pieces(pieces: DataFrame) -> DataFrame:
-    """Put the lines of each multi-line record together, but leave those of one that is still ``open`` apart."""
-    record = ["file_name", "record_no", "open"]
-    pieces = pieces.withColumn("open", F.col("record_no").eqNullSafe(F.col("unclosed")))
+    """Put the lines of each multi-line record together."""
     in_order = F.array_sort(F.collect_list(F.struct("line", "text")))
-    joined = pieces.where("NOT open").groupBy(*record).agg(F.array_join(in_order["text"], "\n").alias("text"))
-    loose = pieces.where("open AND counted")
-    if loose.isEmpty():
-        return joined
+    return pieces.groupBy("file_name", "record_no", "open").agg(F.array_join(in_order["text"], "\n").alias("text"))
+
+
+def _number_apart(loose: DataFrame) -> DataFrame:
+    """Make each line of a file's unclosed last record a record of its own."""
     openings = materialize(loose.groupBy("file_name").agg(F.min("line").alias("opening")))
-    apart = join_lookup(loose, openings, ["file_name"]).withColumn("record_no", F.expr("record_no + line - opening"))
-    return stack([joined, apart.select(*record, "text")])
+    return join_lookup(loose, openings, ["file_name"]).withColumn("record_no", F.expr("record_no + line - opening"))
 
 
 def unquote(field: Column) -> Column:
