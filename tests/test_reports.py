@@ -4,18 +4,19 @@ from datetime import date, datetime
 
 import pytest
 
-from starloom.queries import reports, stations, steps
+from starloom.queries import maintenance, quality, reports, stations, steps
 from tests.samples import incident, numbered, reading, write_data_folder
 from tests.support import rows_of
 
 
 @pytest.fixture
 def run(spark, tmp_path):
-    """Run a query on incidents, given as a date and fields, and on readings."""
+    """Run a query on incidents, given as a date and fields, on readings and on revisions."""
 
-    def run_on(query, incidents=(), readings=()):
+    def run_on(query, incidents=(), readings=(), revisions=()):
         rows = [incident(f"e{number}", day) | fields for number, (day, fields) in enumerate(incidents)]
         inputs = {"incident_reports": numbered("line_no", rows), "hourly_readings": numbered("reading_no", readings)}
+        inputs["incident_revisions"] = numbered("revision_no", revisions)
         return query(spark, write_data_folder(tmp_path, inputs))
 
     return run_on
@@ -122,3 +123,96 @@ def test_sorted_rows_come_by_id_and_name_with_a_missing_name_last(run):
     hoods = [("10", "b"), ("9", None), ("10", "a"), ("9", "z")]
     ordered = run(steps.sort_rows, [("2018-01-01", {"hood_id": h, "neighbourhood_name": name}) for h, name in hoods])
     assert list(map(tuple, ordered.collect())) == [(9, "z"), (9, None), (10, "a"), (10, "b")]
+
+
+def test_a_station_s_first_reading_of_a_time_wins_even_without_values(run):
+    readings = series("A", {0: float("nan")}) + series("A", {0: 5.0, 1: 0.1, 2: 0.2, 3: -0.3}, "Fog")
+    readings += series("NA", {0: 1.0})
+    assert rows_of(run(stations.station_readings, readings=readings), "temperature", "reading_no")[0] == (None, 1)
+    days = run(stations.station_daily_weather, readings=readings)
+    assert rows_of(days) == [("A", at(0).date(), 4, 0.0, -0.3, 0.2, "normal")]
+
+
+def test_a_condition_counts_once_per_reading(run):
+    readings = series("A", {0: 1.0}, "Rain, rain,,Freezing Rain") + series("A", {1: 1.0}, "RAIN")
+    counts = run(stations.weather_condition_counts, readings=readings)
+    assert rows_of(counts) == [("A", 2018, 6, "freezing rain", 1, 1), ("A", 2018, 6, "rain", 2, 1)]
+
+
+def test_every_raw_row_gets_the_first_fate_that_applies(run):
+    incidents = [("2010-01-01", {"event_id": name, "hood_id": "?"}) for name in ("NA", "a")]
+    incidents += [("2018-01-01", {"event_id": "a"}), ("2018-01-01", {"hood_id": "?"}), ("2018-01-01", {})]
+    readings = series("A", {0: None}) + series("B", {0: 1.0}) * 2
+    assert rows_of(run(quality.load_reconciliation, incidents, readings)) == [
+        *[("hourly_readings", *fate) for fate in (("kept", 1), ("missing_date", 0), ("repeated_hour", 2))],
+        *[("incident_reports", f, 1) for f in ("kept", "missing_id", "other_year", "repeated_id", "unconvertible")],
+    ]
+
+
+def test_reports_conflict_as_text_but_not_in_case_or_in_their_missing_marks(run):
+    versions = [{"crime_type": "NA"}, {"crime_type": None, "location_type": "STREET"}, {"occurrence_year": "2018.0"}]
+    conflicts = run(quality.conflicting_reports, [("2018-01-01", {"event_id": "a", **fields}) for fields in versions])
+    assert rows_of(conflicts) == [("a", 1, 3, 1, ["crime_type", "occurrence_year"])]
+
+
+def test_an_impossible_date_hides_its_other_mismatches(run):
+    incidents = [("2019-02-28", {"occurrence_day": "29"}), ("2020-03-01", {"day_of_year": "60", "day_of_week": None})]
+    assert rows_of(run(quality.calendar_mismatches, incidents)) == [
+        (1, "impossible_date", 2019, 2, 29, None, None),
+        (2, "day_of_week", 2020, 3, 1, None, "sunday"),
+        (2, "day_of_year", 2020, 3, 1, "60", "61"),
+    ]
+
+
+def test_a_day_is_fully_covered_from_24_temperatures(run):
+    readings = [
+        reading(f"2018-01-0{day} {hour:02d}:00", 1.0 if hour < measured else None)
+        for day, measured in ((1, 24), (2, 23), (3, 0))
+        for hour in range(24)
+    ]
+    days = run(quality.weather_coverage, [("2018-01-04", {})], readings).where("kept_readings + incidents > 0")
+    assert [row[-1] for row in rows_of(days)] == ["full", "partial", "no_temperature", "no_readings"]
+
+
+def test_a_profile_counts_code_points_and_breaks_ties_by_the_smallest_value(run):
+    incidents = [("2018-01-01", {"crime_type": value, "hood_id": "NaN"}) for value in ("b", "B", "😀😀", "")]
+    profiles = run(quality.incident_column_profile, incidents).where("column_name IN ('crime_type', 'hood_id')")
+    assert rows_of(profiles) == [("crime_type", 1, 3, 2, "B", 1), ("hood_id", 4, 0, None, None, 0)]
+
+
+def test_a_revision_that_is_taken_back_is_no_difference(run):
+    revisions = [incident("E0", hood_id="9"), incident("e0"), incident("e1", crime_type=None), incident("new")]
+    changes = run(maintenance.incident_load_diff, [("2017-01-01", {})] * 2, revisions=revisions)
+    assert rows_of(changes) == [("e1", "updated", ["crime_type"], 3), ("new", "inserted", [], 4)]
+
+
+def test_a_revision_at_midnight_counts_from_the_next_date_and_an_undated_one_never(run):
+    revisions = [incident("e0", "2018-02-01", revised_at=datetime(2021, 5, 1)), incident("e0", "2019-03-01")]
+    counts = run(maintenance.incident_counts_as_of, [("2017-01-01", {})], revisions=revisions)
+    assert [(as_of.month, year) for as_of, year, *_ in rows_of(counts)] == [(4, 2017), (5, 2017), (6, 2018), (7, 2018)]
+
+
+def test_distinct_events_do_not_add_up_across_periods(run):
+    incidents = [("2018-03-31", {"event_id": "a"}), ("2018-04-01", {"event_id": "A"}), ("2018-04-01", {})]
+    assert rows_of(run(reports.calendar_rollup, incidents).where("level IN ('quarter', 'all')")) == [
+        ("all", None, None, None, 3, 2, 2, 2),
+        ("quarter", 2018, 1, None, 1, 1, 1, 1),
+        ("quarter", 2018, 2, None, 2, 1, 2, 2),
+    ]
+
+
+def test_weekdays_are_taken_as_reported_without_spaces_around_them(run):
+    pivot = run(reports.weekday_pivot, [("2018-01-02", {"day_of_week": day}) for day in (" MONDAY ", "\tMonday", None)])
+    assert rows_of(pivot) == [("street", "assault", 1, 0, 0, 0, 0, 0, 0, 2)]
+
+
+def test_the_cube_tells_a_null_value_from_a_subtotal(run):
+    cube = run(reports.crime_cube, [("2018-01-01", {"crime_type": None}), ("2018-01-01", {})])
+    cells = rows_of(cube.where("crime_type IS NULL AND rolled_up IN (13, 15)"), "rolled_up", "incidents")
+    assert cells == [(13, 1), (15, 2)]
+
+
+def test_quiet_days_are_observations_of_the_correlation(run):
+    readings = [reading(f"2018-01-0{day} 00:00", 2.0 * day) for day in (1, 2, 3)]
+    fits = run(reports.temperature_correlation, [(f"2018-01-0{day}", {}) for day in (2, 3, 3)], readings)
+    assert rows_of(fits) == [(7, "assault", 3, 3, pytest.approx(1), pytest.approx(0.5))]
