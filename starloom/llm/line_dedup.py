@@ -38,13 +38,17 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 90, lane_rows: int = 1
     rows that are equal in id and text are one document and get the same result.
     """
     removed = materialize_result(docs.sparkSession, lambda: _removed_lines(docs, percent, lane_rows))
-    gone, lines = unused_name(docs, "gone"), unused_name(docs, "lines")
+    gone = unused_name(docs, "gone")
+
+    def rebuilt(lines: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
+        return F.array_join(F.transform(staying, lambda number: F.get(lines, number)), "\n")
+
+    # Bound to a lambda's argument, the lines are split once, wherever the optimizer inlines this expression.
+    shortened = F.transform(F.array(F.split("text", "\n")), rebuilt)[0]
+    text = F.when(F.col(gone).isNull(), F.col("text")).otherwise(shortened)
     marked = attach_sparse(docs, document_key(), removed, gone)
-    split = marked.withColumn(lines, F.when(F.col(gone).isNotNull(), F.split("text", "\n")))
-    staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
-    rebuilt = F.array_join(F.transform(staying, lambda number: F.get(lines, number)), "\n")
-    text = F.when(F.col(gone).isNull(), F.col("text")).otherwise(rebuilt)
-    return split.withColumns({"text": text, "removed_lines": F.coalesce(gone, F.array())}).drop(gone, lines)
+    return marked.withColumns({"text": text, "removed_lines": F.coalesce(gone, F.array())}).drop(gone)
 
 
 def drop_repeated_lines(docs: DataFrame, percent: int = 90) -> DataFrame:

@@ -39,11 +39,12 @@ def test_removed_lines_equal_those_of_brute_force(request, session, percent, lan
 
 
 def test_null_ids_come_first_and_equal_rows_share_their_fate(spark):
-    rows = [(None, "a b"), (1, "b A\nc"), (1, "b A\nc"), (2, "c\n"), (3, None), (4, " ")]
+    many_lines = "\n".join(map(str, range(100_000)))
+    rows = [(None, "a b"), (1, "b A\nc"), (1, "b A\nc"), (2, "c\n"), (3, None), (4, " "), (5, f"c\n{many_lines}")]
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_repeated_lines(docs)
     assert kept.dtypes == docs.dtypes
-    assert rows_of(kept, "doc_id", "text") == [(None, "a b"), (1, "c"), (1, "c"), (3, None), (4, " ")]
+    assert rows_of(kept, "doc_id", "text") == [(None, "a b"), (1, "c"), (1, "c"), (3, None), (4, " "), (5, many_lines)]
 
 
 def test_no_step_runs_python_or_copies_the_word_counts_into_rows(spark, monkeypatch):
