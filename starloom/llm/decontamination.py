@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.arrays import owners_of, ranges
 from starloom.llm.selection import document_key, drop_listed
-from starloom.llm.texts import Texts, Words, byte_set, whole_text, with_text_columns
+from starloom.llm.texts import Texts, Words, byte_set, valid_texts, whole_text, with_text_columns
 from starloom.runtime.scratch import materialize
 
 _WORD_BYTES = byte_set(string.ascii_letters + string.digits, beyond_ascii=True)
@@ -68,7 +68,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, error_percent: int, block_by
 
     def search(block: int) -> DataFrame:
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        index = PieceIndex(chosen["item_id"].to_pylist(), chosen["text"].combine_chunks(), error_percent)
+        index = PieceIndex(chosen["item_id"].to_pylist(), valid_texts(chosen["text"].combine_chunks()), error_percent)
         found = with_text_columns(keyed, lambda texts: [index.search(texts)], _MATCHES)
         return materialize(found.where(F.size("matches") > 0).drop("text"))
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.arrays import from_binary, to_binary, to_lists
 from starloom.llm.kneser_ney import Grams, KneserNey, cross_entropies
-from starloom.llm.texts import chunks, whole_text, with_text_columns
+from starloom.llm.texts import text_chunks, whole_text, with_text_columns
 from starloom.operators.joins import join_lookup
 from starloom.runtime.scratch import materialize, scratch_scope
 from starloom.runtime.shipping import ship_library
@@ -142,7 +142,7 @@ def _examples(docs: DataFrame, training: LanguageTraining) -> DataFrame:
 def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in pc.unique(batch["lang"]):
-            for texts in chunks(batch["text"].filter(pc.equal(batch["lang"], language)), 2 * 1024**2):
+            for texts in text_chunks(batch["text"].filter(pc.equal(batch["lang"], language)), 2 * 1024**2):
                 grams = Grams.of(texts, order)
                 distinct = to_binary(grams.distinct.ravel(), np.arange(len(grams.distinct) + 1) * order)
                 columns = [pa.repeat(language, len(distinct)), distinct.cast(pa.binary()), np.bincount(grams.numbers)]

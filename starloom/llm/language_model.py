@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from starloom.llm.arrays import bounds_of, from_binary, mix, row_sums, to_binary, to_lists
 from starloom.llm.gradients import sum_over_tasks
 from starloom.llm.maxent import MaxEnt
-from starloom.llm.texts import Texts, chunks, whole_text, with_text_columns
+from starloom.llm.texts import Texts, chunks, text_chunks, whole_text, with_text_columns
 from starloom.operators.joins import join_lookup
 from starloom.runtime.scratch import materialize, scratch_scope
 from starloom.runtime.shipping import ship_library
@@ -154,7 +154,7 @@ def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in chunks(batch["text"], 32 * 1024**2):
-            tokens = np.concatenate([_tokens(chunk)[0] for chunk in chunks(texts)])
+            tokens = np.concatenate([_tokens(chunk)[0] for chunk in text_chunks(texts)])
             yield pa.record_batch(list(np.unique(tokens, return_counts=True)), names=["token", "count"])
 
 

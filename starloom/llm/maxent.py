@@ -10,13 +10,16 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-from starloom.llm.arrays import combine, ranges
+from starloom.llm.arrays import mix, ranges
 
 # Each feature is the symbols at these distances before the predicted one: two n-grams and two skips.
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
 _TOKENS_AT_ONCE = 4096
 
+# A feature's hash is a random number plus random odd multiples of its symbols, and of the class if it has one.
+_FACTORS = mix(np.arange(1, 8 * len(FEATURES) + 1, dtype=np.uint64)).astype(np.uint32).reshape(-1, 8) | 1
+
 
 @dataclass(frozen=True)
 class MaxEnt:
@@ -34,8 +37,8 @@ class MaxEnt:
     def log_probabilities(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The natural logarithm of each symbol's probability after those before it in its row."""
         logs = np.zeros(len(symbols))
-        for part, _, outcomes, chances in self._predictions(symbols, bounds):
-            logs[part] += np.log(chances[np.arange(len(outcomes)), outcomes])
+        for part, _, outcomes, odds, totals in self._predictions(symbols, bounds):
+            logs[part] += np.log(odds.take(np.arange(0, odds.size, odds.shape[1]) + outcomes) / totals)
         return logs
 
     def tally(self, symbols: np.ndarray, bounds: np.ndarray, counts: np.ndarray) -> None:
@@ -46,11 +49,14 @@ class MaxEnt:
         """
         width, pair = self.weights.shape[1], np.result_type(counts.dtype, np.complex64)
         observed, expected = counts.reshape(2, -1)
-        for _, slots, outcomes, chances in self._predictions(symbols, bounds):
-            pairs = chances.ravel().view(pair)
+        within_rows = np.tile(np.arange(width // 2), _TOKENS_AT_ONCE)
+        for _, slots, outcomes, odds, totals in self._predictions(symbols, bounds):
+            pairs = np.divide(odds, totals[:, None], out=odds).ravel().view(pair)
             for starts in slots * width:
                 np.add.at(observed, starts + outcomes, counts.dtype.type(1))
-                np.add.at(expected.view(pair), (starts[:, None] // 2 + np.arange(width // 2)).ravel(), pairs)
+                places = np.repeat(starts >> 1, width // 2)
+                places += within_rows[: len(places)]
+                np.add.at(expected.view(pair), places, pairs)
 
     def step(self, counts: np.ndarray, rate: float, damping: float) -> "MaxEnt":
         """Move up the gradient, scaled per weight by its curvature. ``damping`` holds rarely seen weights back."""
@@ -59,31 +65,30 @@ class MaxEnt:
         return replace(self, weights=(self.weights + change).astype(np.float32))
 
     def _predictions(self, symbols: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
-        """For some tokens at a time and for either factor: their slots, outcomes and all outcomes' probabilities."""
-        classes, members = np.divmod(symbols.astype(np.int64), len(self.priors))
+        """For some tokens at a time and for either factor: their slots, outcomes, all outcomes' odds and their sums."""
+        classes, members = np.divmod(symbols.astype(np.uint32), len(self.priors))
         class_priors = np.log(np.exp(self.priors).sum(axis=1))
         histories = _histories(symbols, bounds)
         for start in range(0, len(symbols), _TOKENS_AT_ONCE):
             part = slice(start, start + _TOKENS_AT_ONCE)
             features, own_classes = histories[:, part], classes[part]
-            for hashes, priors, outcomes in (
-                (features, class_priors, own_classes),
-                (combine(features, own_classes), self.priors[own_classes], members[part]),
+            for hashes, odds, outcomes in (
+                (features, np.tile(class_priors, (len(own_classes), 1)), own_classes),
+                (features + _FACTORS[:, -1:] * (own_classes + 1), self.priors.take(own_classes, axis=0), members[part]),
             ):
-                slots = ((hashes >> 32) * len(self.weights) >> 32).view(np.int64)
-                chances = self.weights.take(slots, axis=0).sum(axis=0)
-                chances += priors
-                np.exp(chances, out=chances)
-                chances /= np.einsum("ij->i", chances)[:, None]
-                yield part, slots, outcomes, chances
+                slots = hashes.astype(np.int64) * len(self.weights) >> 32
+                odds = odds.astype(self.weights.dtype, copy=False)
+                for own_slots in slots:
+                    odds += self.weights.take(own_slots, axis=0)
+                np.exp(odds, out=odds)
+                yield part, slots, outcomes, odds, np.einsum("ij->i", odds)
 
 
 def _histories(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """One row of hashes per feature. What lies before the start of a text is a symbol of its own."""
-    place = ranges(0, np.diff(bounds))
-    numbered = symbols.astype(np.uint64) + 1
-    histories = np.repeat(np.arange(1, len(FEATURES) + 1, dtype=np.uint64)[:, None], len(symbols), axis=1)
-    for hashes, distances in zip(histories, FEATURES):
+    """One row of 32-bit hashes per feature. What lies before the start of a text is a symbol of its own."""
+    place, numbered = ranges(0, np.diff(bounds)), symbols.astype(np.uint32) + 1
+    histories = np.repeat(_FACTORS[:, :1], len(symbols), axis=1)
+    for hashes, factors, distances in zip(histories, _FACTORS, FEATURES):
         for distance in distances:
-            hashes[:] = combine(hashes, np.roll(numbered, distance) * (place >= distance))
+            hashes += factors[distance] * np.roll(numbered, distance) * (place >= distance)
     return histories

@@ -17,7 +17,7 @@ from starloom.llm.arrays import combine, row_sums
 from starloom.llm.boosting import sigmoid
 from starloom.llm.gradients import sum_over_tasks
 from starloom.llm.selection import labelled_sample
-from starloom.llm.texts import Texts, chunks, whole_text, with_text_columns
+from starloom.llm.texts import Texts, text_chunks, whole_text, with_text_columns
 from starloom.runtime.scratch import materialize, scratch_scope
 
 # A word's shape is the set of these classes that it draws on. All other ASCII characters form one more class.
@@ -134,7 +134,7 @@ def _learn_shards(learner: Ftrl, start: np.ndarray, batches: Iterator[pa.RecordB
 
 
 def _vectors(column: pa.Array, learner: Ftrl) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for texts in chunks(column):
+    for texts in text_chunks(column):
         grams, bounds = hashed_ngrams(texts, learner.dimension)
         for own in np.split(grams, bounds[1:-1]):
             features, counts = np.unique(own, return_counts=True)

@@ -111,9 +111,23 @@ def chunks(column: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Arra
     return (column[rows] for rows in batches_within(pc.binary_length(column).to_numpy() + 1, chunk_bytes))
 
 
+def valid_texts(column: pa.Array) -> pa.Array:
+    """The texts with the replacement character for any invalid UTF-8, which Spark passes on unchecked."""
+    try:
+        column.validate(full=True)
+    except pa.ArrowInvalid:
+        return pa.array([text.decode(errors="replace") for text in column.cast(pa.large_binary()).to_pylist()])
+    return column.cast(pa.string())
+
+
+def text_chunks(column: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
+    """The ``chunks`` of a text column, made valid."""
+    return map(valid_texts, chunks(column, chunk_bytes))
+
+
 def whole_text() -> Column:
-    """The ``text`` column, with null as the empty text and invalid UTF-8 as the replacement character."""
-    return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
+    """The ``text`` column, with null as the empty text."""
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
 def with_text_columns(docs: DataFrame, compute: Callable[[pa.Array], Sequence], schema: str) -> DataFrame:
@@ -128,7 +142,7 @@ def with_text_columns(docs: DataFrame, compute: Callable[[pa.Array], Sequence],
 
     @F.arrow_udf(struct)
     def text_columns(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute_chunk(chunk.cast(pa.string())) for chunk in chunks(texts)])
+        return pa.concat_arrays([compute_chunk(chunk) for chunk in text_chunks(texts)])
 
     # Spark would copy a deterministic call into every later filter on its results, and so run it twice.
     name = unused_name(docs, "computed")

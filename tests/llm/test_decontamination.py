@@ -62,3 +62,8 @@ def test_a_long_line_of_an_item_can_be_searched_on_its_own(spark):
     docs = documents(spark, enumerate([long_line, short_line]))
     assert find_contamination(docs, tests).count() == 0
     assert rows_of(find_contamination(docs, with_long_lines(tests)), "doc_id", "item_id") == [(0, 7)]
+
+
+def test_invalid_bytes_count_as_replacement_characters(spark):
+    docs = spark.sql("SELECT 1L AS doc_id, string(unhex('FF207A75')) AS text")
+    assert rows_of(find_contamination(docs, benchmark(spark, [(7, "zu")]))) == [(1, 7, 0, 0, 2, 4)]
