@@ -1,16 +1,16 @@
 """Score texts by a maximum-entropy language model that learns from every token of a corpus.
 
-Tokens are the words between ASCII white space, with A-Z lower-cased, and one end per text. The commonest tokens
-are symbols of their own; every other token shares a symbol with those that begin alike. The model predicts the
-symbol from the history, and the token takes the share of its symbol that its count plus one gives it.
+Tokens are the words between ASCII white space, with A-Z lower-cased, and one end per text. Every distinct token of the
+training texts is a symbol of its own, both as history and as outcome: its rank by falling count. One further symbol
+stands for the tokens that training never saw. Before it learns, the model predicts by the counts plus one.
 
-The counts of all tokens stay in a table. Only a bounded head of it goes to the tasks; the others are joined.
+The symbols of all tokens stay in a table. Only a bounded head of it goes to the tasks; the others are joined.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -19,29 +19,33 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import bounds_of, from_binary, mix, row_sums, to_binary, to_lists
+from starloom.llm.arrays import bounds_of, from_binary, row_sums, to_binary, to_lists
 from starloom.llm.gradients import sum_over_tasks
 from starloom.llm.maxent import MaxEnt
 from starloom.llm.texts import Texts, chunks, text_chunks, whole_text, with_text_columns
 from starloom.operators.joins import join_lookup
-from starloom.runtime.scratch import materialize, scratch_scope
+from starloom.operators.ordering import number_rows
+from starloom.runtime.scratch import materialize, materialize_result, scratch_scope
 from starloom.runtime.shipping import ship_library
 
-# The low bits of a token's hash depend only on its first three bytes, so that its symbol follows from the hash.
-_SPELLING = 2**10 - 1
 _END = 0
 
+_LEAST_SLOTS = 2**16
+_TOKENS_PER_SLOT = 6
+
 
 @dataclass(frozen=True)
 class Training:
     """The size of the model and how it learns.
 
     The documents are dealt by hash into ``steps`` batches, and each batch makes one synchronous update. A task
-    tallies about ``task_tokens`` tokens, so the gradients that it ships are smaller than the text behind them.
+    tallies about ``task_tokens`` tokens. ``width`` is the number of choices at each level of the softmax. All features
+    are hashed into rows of weights, whose number grows with the corpus up to ``slots``; with too few, the features of
+    rare words drown each other out. ``head_tokens`` affects only the plan.
     """
 
     width: int = 32
-    slots: int = 2**16
+    slots: int = 2**19
     head_tokens: int = 2**19
     steps: int = 6
     rate: float = 0.5
@@ -51,31 +55,42 @@ class Training:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The commonest tokens, by falling count. The first ``own_symbols`` of them are symbols of their own."""
+    """The commonest ``tokens`` in the order of their symbols, and the ``token`` and ``symbol`` of the ``rare`` ones."""
 
     tokens: np.ndarray
-    counts: np.ndarray
-    own_symbols: int
-    shared_symbols: int
+    rare: DataFrame
+    unknown: int
+
+    @property
+    def dtype(self) -> np.dtype:
+        """The narrowest type that holds every symbol; ``unknown`` is the last."""
+        return np.min_scalar_type(self.unknown)
 
-    @cached_property
-    def _index(self) -> pd.Index:
-        return pd.Index(self.tokens)
+    def encode(self, docs: DataFrame) -> DataFrame:
+        """Replace ``text`` by its ``symbols``, where rare tokens are still unknown, and by ``patches`` for those."""
+        head, unknown, dtype = pd.Index(self.tokens), self.unknown, self.dtype
 
-    def look_up(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's rank, or -1 if it is not among the commonest, and its symbol."""
-        ranks = self._index.get_indexer(tokens)
-        shared = self.own_symbols + (tokens & _SPELLING) % self.shared_symbols
-        return ranks, np.where((ranks >= 0) & (ranks < self.own_symbols), ranks, shared).astype(np.uint16)
+        def look_up(texts: pa.Array) -> list:
+            tokens, bounds = _tokens(texts)
+            ranks = head.get_indexer(tokens)
+            symbols = np.where(ranks < 0, unknown, ranks).astype(dtype)
+            return [to_binary(symbols, bounds), to_lists(tokens[ranks < 0], bounds_of(row_sums(ranks < 0, bounds)))]
+
+        rows = with_text_columns(docs, look_up, "symbols binary, rare array<long>").drop("text")
+        if len(head) == unknown:
+            return rows.drop("rare").withColumn("patches", F.lit(None).cast("array<struct<place: int, symbol: long>>"))
+        rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
+        asked = rows.select("row", F.posexplode("rare").alias("place", "token"))
+        found = join_lookup(asked, self.rare, ["token"], "inner")
+        patches = found.groupBy("row").agg(F.collect_list(F.struct("place", "symbol")).alias("patches"))
+        return rows.join(patches.hint("merge"), "row", "left").drop("row", "rare")
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``masses`` sums the counts plus one per symbol, and ``rare`` has the ``token`` and ``count`` beyond the head."""
+    """The ``vocabulary`` turns tokens into ``symbols``, whose masses are their counts plus one."""
 
     vocabulary: Vocabulary
-    rare: DataFrame
-    masses: np.ndarray
     symbols: MaxEnt
     train_tokens: int
     distinct_tokens: int
@@ -93,19 +108,22 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
     partial_counts = texts.mapInArrow(_count_tokens, "token long, count long")
     counts = materialize(partial_counts.groupBy("token").agg(F.sum("count").alias("count")))
 
-    level = F.floor(8 * F.log2("count"))
-    levels = sorted(counts.groupBy(level).agg(F.count("*"), F.sum("count")).collect(), reverse=True)
-    sizes = np.cumsum([distinct for _, distinct, _ in levels])
-    in_head = level > max((row[0] for row, size in zip(levels, sizes) if size > training.head_tokens), default=-1)
+    # A corpus of n tokens has fewer than the root of 2n different counts.
+    runs = counts.groupBy("count").agg(F.count("*").alias("size")).toArrow().sort_by([("count", "descending")])
+    times, sizes = runs["count"].to_numpy(), runs["size"].to_numpy()
+    distinct, tokens = int(sizes.sum()), int(times @ sizes)
+    in_head = F.col("count") > int(times[np.cumsum(sizes) > training.head_tokens].max(initial=0))
     head = counts.where(in_head).toArrow().sort_by([("count", "descending"), ("token", "ascending")])
-    own = min(len(head), training.width**2 - min(training.width**2 // 2, _SPELLING + 1))
-    vocabulary = Vocabulary(head["token"].to_numpy(), head["count"].to_numpy(), own, training.width**2 - own)
+    others = counts.where(~in_head).select("token", (-F.col("count")).alias("rarity"))
+    rare = materialize_result(
+        docs.sparkSession, lambda: number_rows(others, ["rarity", "token"], "symbol", len(head)).drop("rarity")
+    )
+    vocabulary = Vocabulary(head["token"].to_numpy(), rare, distinct)
 
-    masses = _masses(counts, vocabulary)
-    distinct, tokens = (sum(row[column] for row in levels) for column in (1, 2))
-    untrained = MaxEnt.untrained(masses, training.width, training.slots)
+    slots = min(max(tokens // _TOKENS_PER_SLOT, _LEAST_SLOTS), training.slots)
+    untrained = MaxEnt.untrained(np.append(times + 1, 1), training.width, slots, np.append(sizes, 1))
     symbols = _train(texts, vocabulary, untrained, training, tokens) if tokens else untrained
-    return LanguageModel(vocabulary, counts.where(~in_head), masses, symbols, tokens, distinct)
+    return LanguageModel(vocabulary, symbols, tokens, distinct)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -115,40 +133,36 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Known tokens occurred in training. A null or blank text is one end token. Every row is scored alone, whether
     its id is null, shared or unique.
     """
-    vocabulary, maxent, log_masses = model.vocabulary, model.symbols, np.log(model.masses)
-
-    def score(texts: pa.Array) -> list:
-        tokens, bounds = _tokens(texts)
-        ranks, symbols = vocabulary.look_up(tokens)
-        rare_bounds = bounds_of(row_sums(ranks < 0, bounds))
-        head_logs = row_sums(np.log10(vocabulary.counts[ranks[ranks >= 0]] + 1), bounds - rare_bounds, np.float64)
-        shares = row_sums(maxent.log_probabilities(symbols, bounds) - log_masses[symbols], bounds, np.float64)
-        return [np.diff(bounds), head_logs, shares / math.log(10), to_lists(tokens[ranks < 0], rare_bounds)]
-
-    schema = "n_tokens long, head_logs double, shares double, rare array<long>"
-    scored = with_text_columns(docs.select("doc_id", "text"), score, schema).drop("text")
-    scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
-    found = join_lookup(scored.select("row", F.explode("rare").alias("token")), model.rare, ["token"], "inner")
-    rare = found.groupBy("row").agg(F.count("*").alias("known"), F.sum(F.log10(F.col("count") + 1)).alias("logs"))
-    log_counts = F.col("head_logs") + F.coalesce("logs", F.lit(0.0))
+    maxent, unknown, dtype = model.symbols, model.vocabulary.unknown, model.vocabulary.dtype
+
+    def score(symbols: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        log_counts = row_sums(np.log10(maxent.masses_of(symbols)), bounds, np.float64)
+        logs = row_sums(maxent.log_probabilities(symbols, bounds), bounds, np.float64) / math.log(10)
+        columns = [np.diff(bounds), row_sums(symbols != unknown, bounds), log_counts, logs]
+        return pa.StructArray.from_arrays(columns, ["n_tokens", "n_known", "log_counts", "score"])
+
+    @F.arrow_udf("n_tokens long, n_known long, log_counts double, score double")
+    def text_scores(symbols: pa.Array, patches: pa.Array) -> pa.Array:
+        whole = _patched(symbols, patches, unknown, dtype)
+        return pa.concat_arrays([score(*from_binary(rows, dtype)) for rows in chunks(whole)])
+
+    encoded = model.vocabulary.encode(docs.select("doc_id", "text"))
+    scored = encoded.select("doc_id", text_scores.asNondeterministic()("symbols", "patches").alias("scores"))
     log_total = math.log10(model.train_tokens + model.distinct_tokens + 1)
-    scores = scored.select("*", F.size("rare").alias("n_rare")).join(rare, "row", "left").select(
+    scores = scored.select("doc_id", "scores.*").select(
         "doc_id",
         "n_tokens",
-        (F.col("n_tokens") - F.col("n_rare") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
-        (log_counts + F.col("shares")).alias("score"),
+        "n_known",
+        (F.col("log_counts") - F.col("n_tokens") * log_total).alias("base_score"),
+        "score",
     )
     return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 
 def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes and bounds of each text's tokens."""
-    texts = Texts(pc.ascii_lower(column))
-    words = texts.words()
-    spelling = mix(texts.leading_bytes(words.starts, np.minimum(words.ends - words.starts, 3)))
-    tokens = words.hashes.view(np.int64) & ~_SPELLING | spelling.view(np.int64) & _SPELLING
-    return np.insert(tokens, words.bounds[1:], _END), words.bounds + np.arange(len(words.bounds))
+    words = Texts(pc.ascii_lower(column)).words()
+    return np.insert(words.hashes.view(np.int64), words.bounds[1:], _END), words.bounds + np.arange(len(words.bounds))
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,36 +172,31 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch(list(np.unique(tokens, return_counts=True)), names=["token", "count"])
 
 
-def _masses(counts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """Every shared symbol keeps a mass of one for the tokens that training never saw."""
-    group = F.col("token").bitwiseAND(_SPELLING) % vocabulary.shared_symbols
-    shared = np.ones(vocabulary.shared_symbols, np.int64)
-    for number, mass in counts.groupBy(group).agg(F.sum(F.col("count") + 1)).collect():
-        shared[number] += mass
-    own = vocabulary.counts[: vocabulary.own_symbols] + 1
-    np.subtract.at(shared, (vocabulary.tokens[: len(own)] & _SPELLING) % len(shared), own)
-    return np.concatenate([own, shared])
+def _patched(column: pa.Array, patches: pa.Array, unknown: int, dtype: np.dtype) -> pa.Array:
+    """The symbols with those of rare tokens filled in. A patch's ``place`` counts among its text's unknown ones."""
+    symbols, bounds = from_binary(column, dtype)
+    symbols, gaps, found = symbols.copy(), np.flatnonzero(symbols == unknown), patches.flatten()
+    firsts = np.repeat(np.searchsorted(gaps, bounds[:-1]), pc.list_value_length(patches).fill_null(0).to_numpy())
+    symbols[gaps[firsts + found.field("place").to_numpy()]] = found.field("symbol").to_numpy()
+    return to_binary(symbols, bounds)
 
 
 def _train(texts: DataFrame, vocabulary: Vocabulary, model: MaxEnt, training: Training, tokens: int) -> MaxEnt:
-    def encode(column: pa.Array) -> list:
-        hashes, bounds = _tokens(column)
-        return [to_binary(vocabulary.look_up(hashes)[1], bounds)]
-
     tasks = math.ceil(tokens / training.steps / training.task_tokens)
     dealt = texts.withColumn("step", F.pmod(F.hash("text"), F.lit(training.steps)))
     with scratch_scope(texts.sparkSession):
-        encoded = materialize(with_text_columns(dealt, encode, "symbols binary").drop("text"), partitionBy="step")
+        encoded = materialize(vocabulary.encode(dealt), partitionBy="step")
         for step in range(training.steps):
-            batch = encoded.where(F.col("step") == step).select("symbols").coalesce(tasks)
-            counts = sum_over_tasks(batch, partial(_tally, model), (2, *model.weights.shape))
+            batch = encoded.where(F.col("step") == step).select("symbols", "patches").coalesce(tasks)
+            tally = partial(_tally, model, vocabulary.unknown, vocabulary.dtype)
+            counts = sum_over_tasks(batch, tally, (2, *model.weights.shape))
             model = model.step(counts, training.rate / math.sqrt(step + 1), training.damping)
     return model
 
 
-def _tally(model: MaxEnt, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+def _tally(model: MaxEnt, unknown: int, dtype: np.dtype, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     counts = np.zeros((2, *model.weights.shape), np.float32)
     for batch in batches:
-        for rows in chunks(batch["symbols"], 128 * 1024):
-            model.tally(*from_binary(rows, np.uint16), counts)
+        for rows in chunks(_patched(batch["symbols"], batch["patches"], unknown, dtype)):
+            model.tally(*from_binary(rows, dtype), counts)
     return counts

@@ -1,38 +1,46 @@
 """A maximum-entropy model of symbol sequences, with hashed features and a class-factored softmax.
 
-There are ``width`` classes of ``width`` symbols, and P(symbol) = P(class) * P(symbol within the class), so a
-prediction normalises over twice ``width`` outcomes instead of its square (Goodman, 2001). A feature of the history
-is hashed to one row of weights for the classes and, together with a class, to one for that class's members.
+The symbols are split into ``width`` classes of about equal mass, and each class again, until every symbol stands
+alone (Goodman, 2001). P(symbol) is the product of the choices on the way to it, so its cost grows with the logarithm
+of the number of symbols. A feature of the history is hashed, together with a class, to one row of weights for that
+class's parts. Classes are ranges of symbols that are worked out when needed; nothing is stored per symbol.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pandas as pd
 
-from starloom.llm.arrays import mix, ranges
+from starloom.llm.arrays import bounds_of, combine, mix, ranges
 
 # Each feature is the symbols at these distances before the predicted one: two n-grams and two skips.
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
 _TOKENS_AT_ONCE = 4096
+_SLOTS_AT_ONCE = 4096
 
-# A feature's hash is a random number plus random odd multiples of its symbols, and of the class if it has one.
+# A feature's hash is a random number plus random odd multiples of its symbols. Each class multiplies it anew.
 _FACTORS = mix(np.arange(1, 8 * len(FEATURES) + 1, dtype=np.uint64)).astype(np.uint32).reshape(-1, 8) | 1
 
 
 @dataclass(frozen=True)
 class MaxEnt:
-    """``priors`` holds the log weight of each symbol by class and member, and ``weights`` what histories add."""
+    """Symbols come in runs of equal ``masses`` that begin at ``starts``. ``weights`` holds what histories add."""
 
-    priors: np.ndarray
+    masses: np.ndarray
+    starts: np.ndarray
     weights: np.ndarray
 
     @classmethod
-    def untrained(cls, masses: np.ndarray, width: int, slots: int) -> "MaxEnt":
-        """The model that predicts symbols in proportion to their ``masses``, whatever came before."""
-        priors = np.log(masses / masses.sum()).reshape(width, width)
-        return cls(priors.astype(np.float32), np.zeros((slots, width), np.float32))
+    def untrained(cls, masses: np.ndarray, width: int, slots: int, repeats: np.ndarray | int = 1) -> "MaxEnt":
+        """The model that predicts symbols in proportion to their ``masses``, each of which ``repeats`` symbols have."""
+        return cls(masses, bounds_of(np.broadcast_to(repeats, len(masses))), np.zeros((slots, width), np.float32))
+
+    def masses_of(self, symbols: np.ndarray) -> np.ndarray:
+        """The mass of each symbol."""
+        which, distinct = pd.factorize(symbols)
+        return self.masses[np.searchsorted(self.starts, distinct, "right") - 1].take(which)
 
     def log_probabilities(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The natural logarithm of each symbol's probability after those before it in its row."""
@@ -60,29 +68,60 @@ class MaxEnt:
 
     def step(self, counts: np.ndarray, rate: float, damping: float) -> "MaxEnt":
         """Move up the gradient, scaled per weight by its curvature. ``damping`` holds rarely seen weights back."""
-        observed, expected = counts
-        change = rate * (observed - expected) / ((observed + expected) / 2 + damping)
-        return replace(self, weights=(self.weights + change).astype(np.float32))
+        weights = self.weights.astype(np.float32)
+        for start in range(0, len(weights), _SLOTS_AT_ONCE):
+            part = slice(start, start + _SLOTS_AT_ONCE)
+            observed, expected = counts[:, part]
+            weights[part] += rate * (observed - expected) / ((observed + expected) / 2 + damping)
+        return replace(self, weights=weights)
 
     def _predictions(self, symbols: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
-        """For some tokens at a time and for either factor: their slots, outcomes, all outcomes' odds and their sums."""
-        classes, members = np.divmod(symbols.astype(np.uint32), len(self.priors))
-        class_priors = np.log(np.exp(self.priors).sum(axis=1))
+        """For some tokens at a time and for each level: their slots, outcomes, all outcomes' odds and their sums."""
         histories = _histories(symbols, bounds)
-        for start in range(0, len(symbols), _TOKENS_AT_ONCE):
-            part = slice(start, start + _TOKENS_AT_ONCE)
-            features, own_classes = histories[:, part], classes[part]
-            for hashes, odds, outcomes in (
-                (features, np.tile(class_priors, (len(own_classes), 1)), own_classes),
-                (features + _FACTORS[:, -1:] * (own_classes + 1), self.priors.take(own_classes, axis=0), members[part]),
-            ):
+        for tokens, choices, priors, factors in self._levels(symbols):
+            for start in range(0, len(tokens), _TOKENS_AT_ONCE):
+                part = tokens[start : start + _TOKENS_AT_ONCE]
+                classes, outcomes = np.divmod(choices[start : start + _TOKENS_AT_ONCE], priors.shape[1])
+                hashes = histories.take(part, axis=1) * factors.take(classes)
                 slots = hashes.astype(np.int64) * len(self.weights) >> 32
-                odds = odds.astype(self.weights.dtype, copy=False)
-                for own_slots in slots:
+                odds = self.weights.take(slots[0], axis=0)
+                for own_slots in slots[1:]:
                     odds += self.weights.take(own_slots, axis=0)
                 np.exp(odds, out=odds)
+                odds *= priors.take(classes, axis=0)
                 yield part, slots, outcomes, odds, np.einsum("ij->i", odds)
 
+    def _levels(self, symbols: np.ndarray) -> Iterator[tuple]:
+        """Descend through the classes that hold these symbols.
+
+        Each level gives the places of the tokens that do not yet stand alone, the part that each chooses as a flat
+        index into the priors, and for each class its parts' priors and its hash factor.
+        """
+        which, distinct = pd.factorize(symbols, sort=True)
+        tokens, lows, highs = np.arange(len(symbols)), self.starts[:1], self.starts[-1:]
+        while len(tokens):
+            edges, priors = self._split(lows, highs)
+            factors = combine(lows, highs).astype(np.uint32) | 1
+            lows, highs = edges[:, :-1].ravel(), edges[:, 1:].ravel()
+            choices = np.searchsorted(lows, distinct, "right") - 1
+            yield tokens, choices.take(which), priors, factors
+            crowded = highs[choices] - lows[choices] > 1
+            staying, classes = np.flatnonzero(crowded.take(which)), pd.unique(choices[crowded])
+            tokens, which = tokens.take(staying), (np.cumsum(crowded) - 1).take(which.take(staying))
+            distinct, lows, highs = distinct[crowded], lows[classes], highs[classes]
+
+    def _split(self, lows: np.ndarray, highs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The edges of each class's parts, and their shares of its mass. Parts are empty only if symbols run out."""
+        width, running = self.weights.shape[1], np.append(0, np.cumsum(self.masses * np.diff(self.starts)))
+        lows, highs, steps = lows[:, None], highs[:, None], np.arange(width + 1)
+        first, last = (np.interp(ends, self.starts, running) for ends in (lows, highs))
+        edges, wide = np.minimum(lows + steps, highs), np.flatnonzero(highs - lows > width)
+        even = np.interp(first[wide] + (last - first)[wide] * steps / width, running, self.starts)
+        ahead = np.maximum.accumulate(np.rint(even).astype(np.int64) - edges[wide], axis=1)
+        edges[wide] += np.minimum(ahead, (highs - lows)[wide] - width)
+        shares = np.diff(np.interp(edges, self.starts, running)) / (last - first)
+        return edges, shares.astype(self.weights.dtype)
+
 
 def _histories(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """One row of 32-bit hashes per feature. What lies before the start of a text is a symbol of its own."""

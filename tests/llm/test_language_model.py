@@ -27,6 +27,16 @@ def test_the_probabilities_after_a_history_sum_to_one(model):
     assert np.exp(model.log_probabilities(rows.ravel(), np.arange(17) * 3)[2::3]).sum() == pytest.approx(1)
 
 
+def test_thousands_of_symbols_start_at_their_masses_and_always_sum_to_one():
+    masses, repeats = np.array([90_000, 700, 3, 2, 1]), np.array([1, 2, 300, 4696, 1])
+    untrained = MaxEnt.untrained(masses, 4, 32, repeats)
+    trained = replace(untrained, weights=np.random.default_rng(16).normal(size=(32, 4)))
+    rows = np.array([[4321, last] for last in range(5000)]).ravel(), np.arange(5001) * 2
+    before, after = (np.exp(model.log_probabilities(*rows)[1::2]) for model in (untrained, trained))
+    assert before == pytest.approx(np.repeat(masses, repeats) / (masses @ repeats), rel=1e-5)
+    assert after.sum() == pytest.approx(1) and len(set(after)) == 5000
+
+
 def test_the_tally_gives_the_gradient_of_the_likelihood(model):
     chance, counts = np.random.default_rng(12), np.zeros((2, 32, 4))
     symbols, bounds, direction = chance.integers(16, size=5000), np.array([0, 1, 5000]), chance.normal(size=(32, 4))
@@ -62,6 +72,17 @@ def test_word_order_is_learned_whatever_the_partitioning(spark):
     assert again[0] == pytest.approx(ordered, rel=1e-4)
 
 
+def test_words_that_begin_alike_predict_their_own_followers_within_and_beyond_the_head(spark):
+    pairs = [f"asked{number} answered{number}" for number in range(100)]
+    swapped = [f"asked{number} answered{(number + 1) % 100}" for number in range(100)]
+    training = documents(spark, enumerate(f"{'so ' * turn}{pair}" for pair in pairs for turn in range(12)))
+    docs = documents(spark, enumerate([*pairs, *swapped, "new asked7 so newer answered7 newest"]))
+    settings = [SMALL, replace(SMALL, head_tokens=1000)]
+    joined, shipped = (rows_of(score_documents(docs, fit_language_model(training, each))) for each in settings)
+    assert all(right[4] > wrong[4] for right, wrong in zip(joined[:100], joined[100:200]))
+    assert np.array(joined) == pytest.approx(np.array(shipped), rel=1e-4)
+
+
 def test_an_empty_corpus_gives_a_model_and_every_row_is_scored(spark):
     docs = documents(spark, [(None, "a b"), (1, None), (1, None)])
     fitted = fit_language_model(docs.limit(0), SMALL)
