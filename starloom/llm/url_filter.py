@@ -42,7 +42,8 @@ class Mining:
     """Which token combinations become rules.
 
     FP-growth lists every frequent subset of a URL's tokens, which is exponential in their number. It therefore
-    draws on the ``basket_tokens`` most telling ones of each bad URL. Confidence and support count whole URLs.
+    takes the bad URLs with up to ``basket_tokens`` frequent tokens, and the sets in longer ones are counted size by
+    size. The rules are the same for every value of ``basket_tokens``.
     """
 
     min_support: float = 0.01
@@ -57,7 +58,7 @@ def mine_token_rules(examples: DataFrame, mining: Mining = Mining()) -> list[Tok
 
     Rows with a null ``bad`` are ignored, a null URL has no tokens, and repeated rows count each time. A rule is
     dropped if some of its tokens are a rule already. Without bad examples there are no rules. The settings bound
-    the number of candidates: the subsets of one basket, divided by ``min_support``.
+    FP-growth's candidates: the subsets of one basket, divided by ``min_support``.
     """
     with scratch_scope(examples.sparkSession):
         labelled = materialize(examples.select(url_tokens(F.col("url")).alias("tokens"), "bad").dropna(subset="bad"))
@@ -65,10 +66,17 @@ def mine_token_rules(examples: DataFrame, mining: Mining = Mining()) -> list[Tok
         least = max(mining.min_examples, mining.min_support * bad_urls, 1)
         if bad_urls < least:
             return []
-        candidates = _frequent_combinations(labelled, least / bad_urls, least, mining)
+        tokens = labelled.where("bad").select(F.explode("tokens").alias("token"))
+        frequent = tokens.groupBy("token").count().where(F.col("count") >= least).select("token")
+        baskets = materialize(_baskets(labelled.where("bad"), frequent))
+        # A set either lies in a long basket and is counted over all URLs, or has all its support in the short ones.
+        long = baskets.where(F.size("items") > mining.basket_tokens).select(F.explode("items").alias("token"))
+        counted = [] if long.isEmpty() else _confident_sets(_baskets(labelled, long.distinct()), least, mining)
+        candidates = _frequent_combinations(baskets, least / bad_urls, mining)
         hits = labelled.select(F.explode(_fitting(candidates, F.col("tokens"))).alias("number"), "bad")
         tallies = hits.groupBy("number").agg(F.count_if("bad"), F.count("*")).collect()
-    rules = [TokenRule(candidates[number], bad / bad_urls, bad / urls) for number, bad, urls in tallies]
+    counted += [(candidates[number], bad, urls) for number, bad, urls in tallies]
+    rules = [TokenRule(tuple(tokens), bad / bad_urls, bad / urls) for tokens, bad, urls in counted]
     confident = {rule.tokens: rule for rule in rules if rule.confidence >= mining.min_confidence}
     shortest = [
         rule
@@ -113,19 +121,55 @@ def _url_part(url: Column, group: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_PATH_QUERY, group)
 
 
-def _frequent_combinations(labelled: DataFrame, support: float, least: float, mining: Mining) -> list[tuple[str, ...]]:
-    """The small token sets that enough bad URLs share."""
-    tokens = labelled.select(F.explode("tokens").alias("token"), "bad")
-    tallies = tokens.groupBy("token").agg(F.count_if("bad").alias("bad_urls"), F.count("*").alias("urls"))
-    frequent = materialize(tallies.where(F.col("bad_urls") >= least).selectExpr("token", "bad_urls / urls AS risk"))
-    bad = materialize(labelled.where("bad").select(F.monotonically_increasing_id().alias("row"), "tokens"))
-    rated = join_lookup(bad.select("row", F.explode_outer("tokens").alias("token")), frequent, ["token"])
-    ranked = F.sort_array(F.collect_list(F.when(F.col("risk").isNotNull(), F.struct("risk", "token"))), asc=False)
-    baskets = materialize(rated.groupBy("row").agg(F.slice(ranked["token"], 1, mining.basket_tokens).alias("items")))
-    itemsets = FPGrowth(minSupport=support * (1 - 1e-12)).fit(baskets).freqItemsets
+def _baskets(labelled: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each URL's ``bad`` and, as sorted ``items``, those of its tokens that are ``wanted``."""
+    numbered = materialize(labelled.withColumn("row", F.monotonically_increasing_id()))
+    tokens = numbered.select("row", "bad", F.explode_outer("tokens").alias("token"))
+    found = join_lookup(tokens, materialize(wanted.withColumn("item", F.col("token"))), ["token"])
+    return found.groupBy("row", "bad").agg(F.sort_array(F.collect_list("item")).alias("items")).drop("row")
+
+
+def _frequent_combinations(baskets: DataFrame, support: float, mining: Mining) -> list[tuple[str, ...]]:
+    """The small token sets that the short baskets alone make frequent among all baskets."""
+    short = F.when(F.size("items") <= mining.basket_tokens, F.col("items")).otherwise(F.array())
+    itemsets = FPGrowth(minSupport=support * (1 - 1e-12)).fit(baskets.select(short.alias("items"))).freqItemsets
     return sorted(tuple(sorted(row.items)) for row in itemsets.where(F.size("items") <= mining.max_tokens).collect())
 
 
+def _confident_sets(baskets: DataFrame, least: float, mining: Mining) -> list[tuple]:
+    """The shortest frequent and confident token sets, each with its numbers of bad URLs and of all URLs.
+
+    Equal baskets are counted as one, with a weight. A set grows only while it is frequent, is no rule yet, and each
+    of its tokens keeps out some good URL: without a token that does not, any rule would be at least as confident.
+    """
+    partitions = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    weights = F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good")
+    growing = materialize(baskets.groupBy("items").agg(*weights)).withColumn("tokens", F.array().cast("array<string>"))
+    urls = F.col("bad") + F.col("good")
+    confident, found, shorter = F.col("bad") / urls >= mining.min_confidence, [], None
+    for size in range(1, mining.max_tokens + 1):
+        grown = growing.select("*", F.posexplode("items").alias("place", "token")).select(
+            F.array_append("tokens", F.col("token")).alias("tokens"),
+            F.slice("items", F.col("place") + 2, F.size("items")).alias("items"),
+            "bad",
+            "good",
+        )
+        sets = grown.groupBy("tokens").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+        sets = sets.where(F.col("bad") >= least)
+        for place in range(size) if size > 1 else ():
+            parts = sets.withColumn("part", F.array_remove("tokens", F.col("tokens")[place]))
+            sets = join_lookup(parts, shorter, ["part"], "inner").where("good < part_good").select(sets.columns)
+        sets = materialize(sets)
+        found += sets.where(confident).select("tokens", "bad", urls).collect()
+        if size == mining.max_tokens or sets.where(~confident).isEmpty():
+            break
+        shorter = materialize(sets.where(~confident).selectExpr("tokens AS part", "good AS part_good"))
+        # Dealing a basket out by first token shares the sets of a very long one among the tasks.
+        grown = grown.repartition(partitions, "tokens", "items") if size == 1 else grown
+        growing = join_lookup(grown.withColumn("part", F.col("tokens")), shorter, ["part"], "left_semi")
+    return found
+
+
 def _fitting(token_sets: Sequence[tuple[str, ...]], tokens: Column) -> Column:
     """The ascending numbers of the sets that lie within ``tokens``, found through an index from token to sets."""
     sizes = [len(token_set) for token_set in token_sets]

@@ -4,6 +4,8 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pytest
+
 from starloom.llm.queries import SITE_RULES
 from starloom.llm.url_filter import Mining, TokenRule, judge_urls, mine_token_rules
 from tests.llm.corpus import with_clashing_columns
@@ -54,8 +56,32 @@ def test_mined_rules_equal_those_of_counting_every_combination(spark):
     }
 
 
+@pytest.mark.parametrize("session", ["spark", "large"])
+def test_long_urls_give_the_rules_of_counting_every_combination(request, session):
+    chance, template = random.Random(17), list("abcdefghijklmn")
+    paths = [([*template, "x", "y"], True)] * 6 + [(["x", "y"], True)] * 6 + [(["x"], False), (["y"], False)] * 90
+    paths += [(["v", "w"], True), (["v"], False), (["w"], False)] * 10
+    for _ in range(400):
+        extra = chance.sample("opqrs", chance.randint(2, 3))
+        paths.append((chance.sample(template, chance.choice([2, 13, 14])) + extra, set(extra) == set("opq")))
+    everywhere, in_bad = Counter(), Counter()
+    for path, bad in paths:
+        tokens = sorted(["host:shop", *(f"path:{step}" for step in path)])
+        subsets = [subset for size in (1, 2, 3) for subset in combinations(tokens, size)]
+        everywhere.update(subsets)
+        in_bad.update(subsets * bad)
+    bad_urls = sum(bad for _, bad in paths)
+    sure = [subset for subset, count in in_bad.items() if count >= 10 and count / everywhere[subset] >= 0.8]
+    shortest = [subset for subset in sure if not any(set(other) < set(subset) for other in sure)]
+    assert {("path:x", "path:y"), ("path:v", "path:w"), ("path:o", "path:p", "path:q")} <= set(shortest)
+    rows = [(f"s://shop/{'/'.join(path)}", bad) for path, bad in paths]
+    assert set(mine_token_rules(request.getfixturevalue(session).createDataFrame(rows, EXAMPLES))) == {
+        TokenRule(subset, in_bad[subset] / bad_urls, in_bad[subset] / everywhere[subset]) for subset in shortest
+    }
+
+
 def test_a_repeated_url_of_many_tokens_stays_cheap_and_no_examples_give_no_rules(spark):
     url = "s://spam/" + "/".join("x" * length for length in range(1, 200))
     examples = spark.createDataFrame([(url, True)] * 50, EXAMPLES)
-    assert len(mine_token_rules(examples, Mining(basket_tokens=6))) == 6
+    assert len(mine_token_rules(examples, Mining(basket_tokens=6))) == 200
     assert mine_token_rules(examples.limit(0)) == []
