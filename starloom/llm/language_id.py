@@ -36,13 +36,12 @@ class LanguageTraining:
     """Bounds and settings of training.
 
     About ``examples_per_language`` whole texts of each language are chosen by hash. One in ``hold_back`` of them, and
-    at most ``max_calibration``, calibrate. All models together keep the ``max_grams`` n-grams that are commonest
-    within their language. ``false_rejections`` is the share of a language's own texts that may be rejected.
+    at most ``max_calibration``, calibrate. A language's model keeps every n-gram of the others, so its size follows
+    from the sample. ``false_rejections`` is the share of a language's own texts that may be rejected.
     """
 
     order: int = 4
     examples_per_language: int = 10_000
-    max_grams: int = 1_000_000
     hold_back: int = 8
     max_calibration: int = 20_000
     false_rejections: float = 0.005
@@ -84,12 +83,9 @@ def fit_language_identifier(docs: DataFrame, training: LanguageTraining = Langua
             partial(_count_grams, training.order), "lang string, gram binary, count long"
         )
         counts = materialize(counted.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
-        totals = materialize(counts.groupBy("lang").agg(F.sum("count").alias("total")))
-        ranked = join_lookup(counts, totals, ["lang"]).orderBy(F.col("total") / F.col("count"), "lang", "gram")
-        table = ranked.limit(training.max_grams).select(counts.columns).toArrow()
 
-        languages = sorted(pc.unique(table["lang"]).to_pylist())
-        models = [_estimate(table.filter(pc.field("lang") == language), training.order) for language in languages]
+        languages = sorted(language for (language,) in counts.select("lang").distinct().collect())
+        models = [_estimate(counts.where(F.col("lang") == language), training.order) for language in languages]
         unlimited = np.full(len(languages), np.inf)
         identifier = LanguageIdentifier(training.order, languages, models, np.zeros(len(languages)), unlimited)
         held = examples.where(F.col("held") & F.col("lang").isin(languages))
@@ -149,9 +145,10 @@ def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
                 yield pa.record_batch(columns, names=["lang", "gram", "count"])
 
 
-def _estimate(counts: pa.Table, order: int) -> KneserNey:
-    grams, _ = from_binary(counts["gram"].combine_chunks(), "<u4")
-    return KneserNey(grams.reshape(-1, order), counts["count"].to_numpy())
+def _estimate(counts: DataFrame, order: int) -> KneserNey:
+    table = counts.select("gram", "count").toArrow()
+    grams, _ = from_binary(table["gram"].combine_chunks(), "<u4")
+    return KneserNey(grams.reshape(-1, order), table["count"].to_numpy())
 
 
 def _calibrated(identifier: LanguageIdentifier, held: DataFrame, training: LanguageTraining) -> LanguageIdentifier:

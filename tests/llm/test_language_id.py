@@ -57,6 +57,16 @@ def test_held_out_texts_get_their_language_and_foreign_ones_are_rejected(spark):
     assert [row[1:] for row in found[93:]] == [("und", "und", 0.0)] * 3
 
 
+def test_a_language_with_over_a_million_n_grams_is_estimated_from_all_of_them(spark):
+    # Random characters, made up for the test to stand for a large alphabet.
+    text = "".join(map(chr, random.Random(22).choices(range(0x4E00, 0x5000), k=1_050_000)))
+    identifier = fit_language_identifier(table(spark, LABELLED, [("aa", "ka lo mi"), ("zz", text)]))
+    grams = Grams.of(pa.array([text]), identifier.order)
+    whole = KneserNey(grams.distinct, np.bincount(grams.numbers))
+    assert identifier.languages == ["aa", "zz"] and len(grams.distinct) > 1_000_000
+    assert np.array_equal(*probabilities([identifier.models[1], whole], grams.distinct[::100]))
+
+
 @pytest.mark.parametrize(("examples", "best"), [([], "und"), ([("bb", "ka"), ("aa", "ka"), ("aa", "ka")], "aa")])
 def test_without_examples_nothing_is_named_and_a_tie_goes_to_the_first_name(spark, examples, best):
     identifier = fit_language_identifier(table(spark, LABELLED, examples))
