@@ -60,6 +60,7 @@ def find_credentials(
     """Return ``doc_id`` and ``spans`` for every row: the reported parts, by start and then in the order of ``kinds``.
 
     A span has ``kind``, ``role``, ``start`` and ``end`` (code points, end exclusive), ``strong`` and ``partners``.
+    ``match_start`` is where the whole match begins, such as the name to which the part is assigned.
     Partners are the other roles that have a part in the same scope within ``reach`` characters of its start;
     ``scope_break`` ends a scope. A weak secret needs any partner to be reported, and another weak part a secret.
 
@@ -71,7 +72,7 @@ def find_credentials(
     parts = materialize(_parts(keyed.where(F.col("text").rlike(may_report)), kinds, scope_break))
     completed = F.when(F.col("role") == SECRET, F.size("partners") > 0).otherwise(F.array_contains("partners", SECRET))
     reported = _with_partners(parts, reach).where(F.col("strong") | completed)
-    span = F.struct("kind", "role", "start", "end", "strong", "partners").alias("span")
+    span = F.struct("kind", "role", "start", "end", "strong", "partners", "match_start").alias("span")
     ordered = F.sort_array(F.collect_list(F.struct("start", "kind_no", span)))
     found = reported.groupBy("document").agg(ordered["span"].alias("spans"))
     every = keyed.select("document").join(materialize(found), "document", "left")
@@ -95,6 +96,7 @@ def _matches(kind: PartKind, kind_no: int) -> Column:
             (F.lit(False) if kind.strong_from is None else length >= kind.strong_from).alias("strong"),
             match_no.alias("match_no"),
             length.alias("length"),
+            F.length(piece["whole"]).alias("match_length"),
             (F.length(piece["before"]) + F.length(piece["whole"])).alias("advance"),
         )
 
@@ -108,8 +110,9 @@ def _parts(keyed: DataFrame, kinds: Sequence[PartKind], scope_break: str) -> Dat
     end = F.sum("advance").over(Window.partitionBy("document", "kind_no").orderBy("match_no"))
     scope = F.count_if(F.col("role").isNull()).over(Window.partitionBy("document").orderBy("end"))
     placed = matches.dropna(subset="length").distinct().repartition("document").withColumn("end", end)
-    scoped = placed.withColumns({"start": F.col("end") - F.col("length"), "scope": scope})
-    return scoped.dropna(subset="role").drop("match_no", "length", "advance")
+    starts = {"start": F.col("end") - F.col("length"), "match_start": F.col("end") - F.col("match_length")}
+    scoped = placed.withColumns({**starts, "scope": scope})
+    return scoped.dropna(subset="role").drop("match_no", "length", "match_length", "advance")
 
 
 def _with_partners(parts: DataFrame, reach: int) -> DataFrame:

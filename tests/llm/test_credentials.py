@@ -19,7 +19,7 @@ STRONG = {
 
 def strong_spans(text: str | None) -> list[str]:
     spans = [
-        (match.start(1), order, f"{kind}:{match.start(1)}:{match.end(1)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, (pattern, least)) in enumerate(STRONG.items())
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -46,6 +46,13 @@ def test_strong_spans_equal_those_of_plain_regular_expressions(spark, tmp_path):
         assert [span for span in spans.split(",") if span and not span.startswith("weak_")] == expected
 
 
+def test_an_assignment_is_listed_from_its_name_on(spark, tmp_path):
+    documents(spark, [(0, f'😀 token = "{"f0" * 12}" user=ann')]).write.parquet(f"{tmp_path}/documents.parquet")
+    (found,) = secret_scan(spark, str(tmp_path)).collect()
+    assert found.spans == "assign:2:35,hex:11:35,weak_user:42:45"
+    assert found.base_sha256 == hashlib.sha256(b"assign:2:35,hex:11:35").hexdigest()
+
+
 def test_weak_parts_are_reported_only_beside_a_complementary_one(spark):
     cases = {
         "user=ann": [],
