@@ -11,8 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.selection import KeyFilter, attach_sparse, document_key, task_count, unused_name
+from starloom.llm.selection import attach_sparse, document_key, task_count
 from starloom.operators.joins import join_lookup
+from starloom.operators.key_filter import KeyFilter, unused_name
 from starloom.runtime.scratch import materialize, materialize_result
 
 # Words are counted in this many hashed slots. Any order of the words gives the same result; a good one is faster.

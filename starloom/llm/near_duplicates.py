@@ -17,10 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.components import LINKS, connected_components
-from starloom.llm.selection import KeyFilter, drop_listed, task_count
+from starloom.llm.selection import drop_listed, task_count
 from starloom.llm.texts import with_text_columns
 from starloom.llm.tiles import BOTH, LEFT, RIGHT, Similarity
 from starloom.operators.joins import join_lookup
+from starloom.operators.key_filter import KeyFilter
 from starloom.runtime.scratch import materialize, materialize_result
 
 _SKETCH = "n_shingles long, fingerprint binary, sketch binary"

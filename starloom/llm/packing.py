@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from starloom.llm.arrays import bounds_of, owners_of, ranges, to_binary, to_lists
 from starloom.llm.packing_plan import Pattern, plan_sequences
-from starloom.llm.selection import unused_name
 from starloom.llm.texts import with_text_columns
 from starloom.llm.token_ids import load_encoder
+from starloom.operators.key_filter import unused_name
 from starloom.operators.ordering import number_rows
 from starloom.runtime.scratch import materialize
 

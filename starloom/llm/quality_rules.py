@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.boosting import Boosting, Forest
-from starloom.llm.selection import labelled_sample, unused_name
+from starloom.llm.selection import labelled_sample
 from starloom.llm.text_statistics import COUNTS, FEATURES, count_texts, features_of
 from starloom.llm.texts import with_text_columns
+from starloom.operators.key_filter import unused_name
 
 # More of any of these can never make a document better, whatever the labels happen to suggest.
 DIRECTIONS = dict.fromkeys(("symbol_share", "capital_share", "dup_line_share", "repeat_share", "echo_share"), -1)

@@ -1,24 +1,13 @@
 """Pick documents by small tables about them, without shuffling the texts of all the others."""
 
 import math
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.key_filter import KeyFilter, unused_name
 from starloom.runtime.scratch import materialize
 
-# A key filter has at most this many rows of 16 bytes, which bounds its broadcast.
-FILTER_WORDS = 2**20
-
-
-def unused_name(rows: DataFrame, stem: str) -> str:
-    """A name for a working column that none of the caller's columns has."""
-    taken = {column.lower() for column in rows.columns}
-    while stem in taken:
-        stem += "_"
-    return stem
-
 
 def task_count(rows: DataFrame, rows_per_task: int) -> int:
     """How many tasks the steps on a stored table are worth. The session's own number is meant for the texts."""
@@ -30,39 +19,6 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
-class KeyFilter:
-    """A Bloom filter of bounded size over the values of a one-column table, applied by a broadcast join.
-
-    It only saves shuffling: an exact join must follow. Beyond some ten million keys it lets most rows through.
-    """
-
-    def __init__(self, keys: DataFrame):
-        word, mask = self._place(F.col(keys.columns[0]))
-        words = keys.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
-        self._words = materialize(words.coalesce(keys.sparkSession.sparkContext.defaultParallelism))
-
-    @staticmethod
-    def _place(key: Column) -> tuple[Column, Column]:
-        hashed = F.xxhash64(key)
-        places = [F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52)]
-        bits = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
-        return hashed.bitwiseAND(FILTER_WORDS - 1), reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
-
-    def _join(self, rows: DataFrame, key: Column, how: str) -> DataFrame:
-        word, mask = self._place(key)
-        names = [unused_name(rows, stem) for stem in ("word", "bits")]
-        present = (F.col(names[0]) == word) & (F.col(names[1]).bitwiseAND(mask) == mask)
-        return rows.join(F.broadcast(self._words.toDF(*names)), present, how)
-
-    def maybe_in(self, rows: DataFrame, key: Column) -> DataFrame:
-        """All rows whose key is among the values, and some others."""
-        return self._join(rows, key, "left_semi")
-
-    def surely_out(self, rows: DataFrame, key: Column) -> DataFrame:
-        """The remaining rows."""
-        return self._join(rows, key, "left_anti")
-
-
 def attach_sparse(docs: DataFrame, key: Column, values: DataFrame, name: str) -> DataFrame:
     """Add as ``name`` each row's ``value`` from a stored table with one row per ``key``, or null if it has none."""
     wanted = KeyFilter(values.select("key"))

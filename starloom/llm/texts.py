@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from starloom.llm.arrays import GOLDEN, batches_within, bounds_of, combine, from_binary, mix, owners_of, ranges
-from starloom.llm.selection import unused_name
+from starloom.operators.key_filter import unused_name
 from starloom.runtime.shipping import ship_library
 
 # A task works on this many bytes of text at a time, or on one longer text. The arrays then stay in the CPU's cache.

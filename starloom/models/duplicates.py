@@ -4,15 +4,16 @@ Rows are never compared in pairs. Each kind of evidence is a signature that dupl
 is linked only to the earliest row with its signature.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import DAY
-from starloom.operators.dedup import keep_first
+from starloom.operators.dedup import keep_first, split_singles
 from starloom.operators.frames import stack
-from starloom.operators.joins import join_lookup
+from starloom.operators.joins import join_lookup, join_null_safe
 from starloom.plans.incidents import NO_AREA_ID
 from starloom.runtime.scratch import materialize
 
@@ -21,6 +22,9 @@ from starloom.runtime.scratch import materialize
 DUPLICATE_RATE = 0.002
 MISTYPED_SHARE = 0.5
 
+# A task compares the ids of about this many rows, so that their forms can be sorted in memory.
+ROWS_PER_TASK = 50_000
+
 _KIND = ("hood_id", "location_type", "crime_type")
 _DETAILS = (*DAY, *_KIND)
 
@@ -43,9 +47,11 @@ def probable_duplicates(incidents: DataFrame, min_probability: float = 0.5) -> D
             *[F.coalesce(F.trim(name), F.lit("")).alias(name) for name in ("location_type", "crime_type")],
         )
     )
-    same_id = _repeats(rows, ["bare_id"]).withColumns({"evidence": F.lit("same_id"), "probability": F.lit(1.0)})
     rated = _with_chance(rows)
-    suspects = stack([same_id, _mistyped_ids(rated), _same_details(rated)])
+    singles, rest = split_singles(rated, ["bare_id"])
+    same_id = _repeats(rest, ["bare_id"]).withColumns({"evidence": F.lit("same_id"), "probability": F.lit(1.0)})
+    distinct = singles.unionByName(materialize(keep_first(rest, ["bare_id", *_DETAILS], ["line_no"])))
+    suspects = stack([same_id, _mistyped_ids(distinct), _same_details(rated, min_probability)])
     suspects = suspects.where(F.col("probability") >= min_probability)
     return keep_first(suspects, ["line_no"], [F.desc("probability"), "original", "evidence"]).select(
         "line_no",
@@ -71,40 +77,67 @@ def _is_repeat() -> Column:
     return F.col("line_no") > F.col("original.line_no")
 
 
-def _same_details(rated: DataFrame) -> DataFrame:
-    """Weigh agreement against the chance of it, after Fellegi and Sunter (1969). Unknown details do not agree."""
+def _same_details(rated: DataFrame, min_probability: float) -> DataFrame:
+    """Weigh agreement against the chance of it, after Fellegi and Sunter (1969). Unknown details do not agree.
+
+    Rows that agree have the same probability, so the groups below ``min_probability`` need not be formed.
+    """
     described = rated.where((F.col("hood_id") != NO_AREA_ID) & F.expr("location_type != '' AND crime_type != ''"))
     probability = _probability(1 - MISTYPED_SHARE, F.lit(1.0))
-    return _repeats(described, _DETAILS).withColumns({"evidence": F.lit("same_details"), "probability": probability})
+    repeats = _repeats(described.where(probability >= min_probability), _DETAILS)
+    return repeats.withColumns({"evidence": F.lit("same_details"), "probability": probability})
 
 
-def _mistyped_ids(rated: DataFrame) -> DataFrame:
-    """Compare the id of every row with the others of its day.
+def _mistyped_ids(rows: DataFrame) -> DataFrame:
+    """Compare the id of every stored row with the others of its day.
 
     Ids are given out in sequence, so unrelated incidents of one day often have ids that look mistyped. How often
     is measured, for each place in the id, on the incidents whose details differ, which cannot be duplicates. So a
-    slip in the last digit counts for little, and one in a leading digit for much. Equal ids are reduced to one
-    first; the rows that share a form are then at most the id's length times the alphabet.
+    slip in the last digit counts for little, and one in a leading digit for much. Equal ids must have been reduced
+    to one; the rows that share a form are then at most the id's length times the alphabet.
+
+    Forms never leave the task that makes them. Only the repeats and one sum for each place in the id do.
     """
-    rows = materialize(keep_first(rated, ["bare_id", *_DETAILS], ["line_no"]))
     kinds = rows.groupBy(*_DETAILS).count()
-    days = kinds.groupBy(*DAY).agg((F.sum("count") ** 2 - F.sum(F.col("count") ** 2)).alias("pairs"))
+    pairs = F.sum("count") ** 2 - F.sum(F.col("count") ** 2)
+    days = materialize(kinds.groupBy(*DAY).agg(F.sum("count").alias("size"), pairs.alias("pairs")))
     unrelated_pairs = days.agg(F.sum("pairs")).first()[0] or 0.0
 
-    near = Window.partitionBy(*DAY, "form")
-    alike = Window.partitionBy(*DAY, "form", "kind")
-    forms = rows.select("line_no", "event_id", "chance", *DAY, F.xxhash64(*_KIND).alias("kind"), _slips())
-    shared = forms.dropna(subset="form").withColumn("near", F.count("*").over(near)).where("near > 1")
+    near = Window.partitionBy("form", *DAY, "lane")
+    alike = Window.partitionBy("form", *DAY, "lane", "kind")
+    shared = _forms(rows, days).withColumn("near", F.count("*").over(near)).where("near > 1")
     unrelated = F.col("near") - F.count("*").over(alike)
-    shared = materialize(shared.withColumns({"unrelated": unrelated, "original": _earliest().over(alike)}))
+    shared = shared.withColumns({"unrelated": unrelated, "original": _earliest().over(alike)})
+    slip = F.when(_is_repeat(), F.struct("line_no", "event_id", "chance", "original")).alias("slip")
+    found = materialize(shared.groupBy("from_end", slip).agg(F.sum("unrelated").alias("unrelated")))
     by_accident = ((F.sum("unrelated") + 0.5) / (unrelated_pairs + 1)).alias("by_accident")
-    rates = materialize(shared.groupBy("from_end").agg(by_accident))
-    slips = join_lookup(shared.where(_is_repeat()), rates, ["from_end"])
+    rates = materialize(found.groupBy("from_end").agg(by_accident))
+    slips = join_lookup(found.where(F.col("slip").isNotNull()).select("from_end", "slip.*"), rates, ["from_end"])
     slips = keep_first(slips, ["line_no", "original"], [F.desc("by_accident")])
     probability = _probability(MISTYPED_SHARE, F.col("by_accident"))
     return slips.withColumns({"evidence": F.lit("mistyped_id"), "probability": probability})
 
 
+def _forms(rows: DataFrame, days: DataFrame) -> DataFrame:
+    """Every form of every id, partitioned by day and ``lane``. The rows are shuffled before they are multiplied.
+
+    A day that is too large for one task has its forms dealt into lanes, and a row goes to each that has one of its own.
+    """
+    tasks = math.ceil((days.agg(F.sum("size")).first()[0] or 0) / ROWS_PER_TASK)
+    busy = days.select(*DAY, F.ceil(F.col("size") / ROWS_PER_TASK).alias("lanes")).where("lanes > 1")
+    places = F.sequence(F.length("bare_id") + 1, F.lit(1))
+    own_lanes = F.array_distinct(F.array_compact(F.transform(places, lambda place: F.pmod(_form(place), "lanes"))))
+    dealt = (
+        join_null_safe(rows, F.broadcast(busy), DAY, "left")
+        .fillna({"lanes": 1})
+        .select("line_no", "event_id", "bare_id", "chance", *DAY, F.xxhash64(*_KIND).alias("kind"), "lanes")
+        .withColumn("lane", F.explode(F.when(F.col("lanes") > 1, own_lanes).otherwise(F.array(F.lit(0)))))
+        .repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *DAY, "lane")
+    )
+    forms = dealt.select("*", F.posexplode(places).alias("from_end", "place")).withColumn("form", _form(F.col("place")))
+    return forms.where(F.pmod("form", "lanes") == F.col("lane")).drop("bare_id", "place", "lanes")
+
+
 def _probability(if_duplicate: float, if_unrelated: Column) -> Column:
     """Bayes' rule for a row with a ``chance``, given how often duplicates and unrelated rows have such ids."""
     support = DUPLICATE_RATE * if_duplicate
@@ -120,15 +153,12 @@ def _with_chance(rows: DataFrame) -> DataFrame:
     return materialize(counted.select(*rows.columns, chance.alias("chance")))
 
 
-def _slips() -> Column:
-    """The id whole and with each character left out. Ids that differ by a wrong, extra or swapped one share a form.
+def _form(place: Column) -> Column:
+    """The id without the character at ``place``. Ids that differ by a wrong, extra or swapped one share a form.
 
-    All characters of a run give the same form, which is null for all but the last of them.
+    The place after the end gives the id whole. All characters of a run give the same form, which is null for all
+    but the last of them.
     """
     text = F.col("bare_id")
-
-    def form_without(place: Column) -> Column:
-        ends_run = (place > F.length(text)) | (F.substring(text, place, 1) != F.substring(text, place + 1, 1))
-        return F.when(ends_run, F.xxhash64(F.overlay(text, F.lit(""), place, 1)))
-
-    return F.posexplode(F.transform(F.sequence(F.length(text) + 1, F.lit(1)), form_without)).alias("from_end", "form")
+    ends_run = (place > F.length(text)) | (F.substring(text, place, 1) != F.substring(text, place + 1, 1))
+    return F.when(ends_run, F.xxhash64(F.overlay(text, F.lit(""), place, 1)))

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.frames import stack
-from starloom.operators.joins import rows_matching
+from starloom.operators.joins import is_large_scan, rows_matching
+from starloom.operators.key_filter import KeyFilter
 from starloom.runtime.scratch import materialize
 
 Order = Sequence[str | Column]
@@ -30,6 +31,26 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order_by: Order) -> DataFra
     return first_rows(rows, keys, order_by, 1, "_position").drop("_position")
 
 
+def split_singles(rows: DataFrame, keys: Sequence[str | Column]) -> tuple[DataFrame, DataFrame]:
+    """Divide the rows into some whose key occurs only once, and the rest, which has all rows of each of its keys.
+
+    Only the keys are shuffled, so a step that leaves single rows as they are need shuffle only the rest whole.
+    Null keys are equal. Rows that are few, or costly to compute again, all go to the rest.
+    """
+    if not is_large_scan(rows):
+        return rows.where(F.lit(False)), rows
+    names = [f"key_{number}" for number in range(len(keys))]
+    counts = rows.select(*keys).toDF(*names).groupBy(*names).count()
+    repeated = KeyFilter.fitted(materialize(counts.where(F.col("count") > 1).select(F.xxhash64(*names).alias("key"))))
+    return repeated.surely_out(rows, F.xxhash64(*keys)), repeated.maybe_in(rows, F.xxhash64(*keys))
+
+
+def drop_repeats(rows: DataFrame, keys: Sequence[str], order_by: Order) -> DataFrame:
+    """``keep_first`` for stored rows of which most have a key of their own. Those are not shuffled."""
+    singles, rest = split_singles(rows, keys)
+    return singles.unionByName(keep_first(rest, keys, order_by))
+
+
 def first_seen(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
     """The distinct keys, each with the lowest ``position`` at which it occurs."""
     return rows.groupBy(*keys).agg(F.min(position).alias(position))
@@ -46,7 +67,7 @@ def takeovers(holders: DataFrame, arrivals: DataFrame, keys: Sequence[str], orde
     Returns a materialized table of changes: arrivals that are now first, and the holders they displace.
     A tie leaves the holder in place, so delivering the same rows again changes nothing.
     """
-    challengers = materialize(keep_first(arrivals, keys, order_by).withColumn(CHANGE, F.lit(1)))
+    challengers = materialize(drop_repeats(arrivals, keys, order_by).withColumn(CHANGE, F.lit(1)))
     if holders.isEmpty():
         return challengers
     challenged = keep_first(rows_matching(holders, challengers.select(*keys)), keys, order_by)

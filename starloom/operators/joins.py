@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType, TimestampType
 
-from starloom.operators.frames import column_named
+from starloom.operators.frames import column_named, stack
+from starloom.operators.key_filter import KeyFilter
 from starloom.runtime.scratch import materialize
 
 BUCKETS_PER_PARTITION = 16
@@ -17,6 +18,9 @@ ALWAYS_SAFE_BYTES = 2 * 1024 * 1024
 # A broadcast lookup may take this many times the threshold in memory, as the threshold is meant for file sizes.
 MEMORY_PER_FILE_BYTE = 8
 
+# From this many rows for each row of a lookup on, it pays to keep those without a match out of the shuffle.
+FILTER_FROM_RATIO = 3
+
 _FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType, TimestampNTZType)
 
 
@@ -47,11 +51,27 @@ def _broadcast_limit(table: DataFrame) -> int:
 
 
 def _is_scan(rows: DataFrame) -> bool:
-    """Tell whether rows come straight from files, so that reading them again is cheap and keeps their order."""
-    step = rows._jdf.queryExecution().optimizedPlan()
-    while step.nodeName() in ("Project", "Filter", "Generate"):
-        step = step.child()
-    return step.nodeName() == "LogicalRelation"
+    """Tell whether rows come from files without a shuffle: reading them again is then cheap and keeps their order."""
+    steps = [rows._jdf.queryExecution().optimizedPlan()]
+    while steps:
+        step = steps.pop()
+        broadcast = step.nodeName() == "Join" and "broadcast" in step.hint().rightHint().toString()
+        if not broadcast and step.nodeName() not in ("Project", "Filter", "Generate", "Union", "LogicalRelation"):
+            return False
+        steps += _items(step.children())
+    return True
+
+
+def _items(sequence) -> list:
+    return [sequence.apply(place) for place in range(sequence.size())]
+
+
+def is_large_scan(rows: DataFrame) -> bool:
+    """Tell whether rows are cheap to read again, and their files large enough for a saved shuffle to repay that."""
+    if not _is_scan(rows):
+        return False
+    files = _items(rows._jdf.queryExecution().optimizedPlan().collectLeaves())
+    return sum(int(leaf.stats().sizeInBytes()) for leaf in files) > _broadcast_limit(rows)
 
 
 def in_one_task_if_small(table: DataFrame) -> DataFrame:
@@ -63,17 +83,28 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     """Join many ``rows`` to a stored or materialized ``lookup``, keeping the columns of ``rows`` in front.
 
     A lookup that passes the size check is broadcast and the rows are not shuffled at all. A larger one
-    is joined by shuffle with the busiest keys salted. ``how`` is inner, left, left_semi or left_anti.
+    is joined by shuffle with the busiest keys salted; if it is much shorter than ``rows``, only those that
+    may find a match are shuffled. ``how`` is inner, left, left_semi or left_anti.
     """
     keys = list(keys)
     if fits_broadcast(lookup):
         joined = rows.join(F.broadcast(lookup), keys, how)
     else:
-        joined = _salted_join(rows, lookup, keys, how)
+        joined = _shuffled_join(rows, lookup, keys, how)
     return joined.select(*map(column_named, dict.fromkeys(rows.columns + joined.columns)))
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+def _shuffled_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    rows = rows if _is_scan(rows) else materialize(rows)
+    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    if rows.count() <= FILTER_FROM_RATIO * lookup.count():
+        return _salted_join(rows, lookup, keys, key_hash, how)
+    known = KeyFilter.fitted(lookup.select(key_hash.alias("key")))
+    joined = _salted_join(known.maybe_in(rows, key_hash), lookup, keys, key_hash, how)
+    return joined if how in ("inner", "left_semi") else stack([joined, known.surely_out(rows, key_hash)])
+
+
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], key_hash: Column, how: str) -> DataFrame:
     """Deal the rows of busy keys into lanes, and copy only those keys' lookup rows into every lane.
 
     Rows are counted per hash bucket rather than per key, so that the count stays small when most keys are
@@ -81,9 +112,7 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     busy buckets than partitions, which bounds their broadcast. A row's lane follows from its place in the
     stored input, so equal rows part ways, and a repeated task deals them as before.
     """
-    rows = rows if _is_scan(rows) else materialize(rows)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
     bucket = F.pmod(key_hash, F.lit(partitions * BUCKETS_PER_PARTITION)).alias("_bucket")
     counts = materialize(rows.groupBy(bucket).count().coalesce(rows.sparkSession.sparkContext.defaultParallelism))
     fair_share = max(1.0, (counts.agg(F.sum("count")).first()[0] or 0) / partitions)

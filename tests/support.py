@@ -36,6 +36,22 @@ def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
 
+def shuffled_rows(table: DataFrame) -> int:
+    """How many rows pass through a shuffle when the table is computed."""
+    table.collect()
+    steps, total = [table._jdf.queryExecution().executedPlan()], 0
+    while steps:
+        step = steps.pop()
+        if step.nodeName() == "Exchange":
+            total += step.metrics().apply("shuffleRecordsWritten").value()
+        elif step.nodeName() == "AdaptiveSparkPlan":
+            steps.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            steps.append(step.plan())
+        steps += [step.children().apply(place) for place in range(step.children().size())]
+    return total
+
+
 def _equal(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-11) or (math.isnan(left) and math.isnan(right))
