@@ -5,13 +5,16 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from starloom.runtime.shipping import ship_library
 
 Compute = Callable[[Iterator[pa.RecordBatch]], np.ndarray]
+ComputeParts = Callable[[Iterator[pa.RecordBatch]], list[np.ndarray]]
 
 _PARTS = 256
+_FETCHES = 16
 _SCHEMA = "part long, numbers binary"
 
 
@@ -27,6 +30,25 @@ def sum_over_tasks(rows: DataFrame, compute: Compute, shape: tuple[int, ...]) ->
     return total
 
 
+def sum_in_parts(rows: DataFrame, compute: ComputeParts) -> Iterator[tuple[int, np.ndarray]]:
+    """Add up each of the arrays that ``compute`` lists over all partitions, and yield its number and its flat sum.
+
+    Only a few sums are fetched at a time, and those that are all zero are left out. The shuffle files are as large as
+    the arrays, so they are released at once.
+    """
+    ship_library(rows.sparkSession)
+    parts = rows.mapInArrow(lambda batches: _rows(dict(enumerate(compute(batches)))), _SCHEMA)
+    sums = parts.repartition(_FETCHES, "part").mapInArrow(_add, _SCHEMA).rdd.persist(StorageLevel.DISK_ONLY)
+    try:
+        # The iterator alone would compute the partitions one after another.
+        sums.count()
+        sums.cleanShuffleDependencies(blocking=True)
+        for part, numbers in sums.toLocalIterator():
+            yield part, np.frombuffer(numbers, np.float32)
+    finally:
+        sums.unpersist(blocking=True)
+
+
 def _cut(compute: Compute, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return _rows(dict(enumerate(np.array_split(compute(batches).reshape(-1), _PARTS))))
 
@@ -40,6 +62,6 @@ def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _rows(parts: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    filled = {part: numbers.astype(np.float32).tobytes() for part, numbers in parts.items() if numbers.any()}
-    if filled:
-        yield pa.record_batch({"part": list(filled), "numbers": list(filled.values())})
+    for part, numbers in parts.items():
+        if numbers.any():
+            yield pa.record_batch({"part": [part], "numbers": [numbers.astype(np.float32).tobytes()]})

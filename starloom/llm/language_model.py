@@ -16,11 +16,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import bounds_of, from_binary, row_sums, to_binary, to_lists
-from starloom.llm.gradients import sum_over_tasks
+from starloom.llm.gradients import sum_in_parts
 from starloom.llm.maxent import MaxEnt
 from starloom.llm.texts import Texts, chunks, text_chunks, whole_text, with_text_columns
 from starloom.operators.joins import join_lookup
@@ -133,9 +134,11 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Known tokens occurred in training. A null or blank text is one end token. Every row is scored alone, whether
     its id is null, shared or unique.
     """
-    maxent, unknown, dtype = model.symbols, model.vocabulary.unknown, model.vocabulary.dtype
+    shared = docs.sparkSession.sparkContext.broadcast(model.symbols)
+    unknown, dtype = model.vocabulary.unknown, model.vocabulary.dtype
 
     def score(symbols: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        maxent = shared.value
         log_counts = row_sums(np.log10(maxent.masses_of(symbols)), bounds, np.float64)
         logs = row_sums(maxent.log_probabilities(symbols, bounds), bounds, np.float64) / math.log(10)
         columns = [np.diff(bounds), row_sums(symbols != unknown, bounds), log_counts, logs]
@@ -182,21 +185,24 @@ def _patched(column: pa.Array, patches: pa.Array, unknown: int, dtype: np.dtype)
 
 
 def _train(texts: DataFrame, vocabulary: Vocabulary, model: MaxEnt, training: Training, tokens: int) -> MaxEnt:
+    """Train ``model`` in place, block by block, since a step's tallies are twice as large as its weights."""
     tasks = math.ceil(tokens / training.steps / training.task_tokens)
     dealt = texts.withColumn("step", F.pmod(F.hash("text"), F.lit(training.steps)))
     with scratch_scope(texts.sparkSession):
         encoded = materialize(vocabulary.encode(dealt), partitionBy="step")
         for step in range(training.steps):
             batch = encoded.where(F.col("step") == step).select("symbols", "patches").coalesce(tasks)
-            tally = partial(_tally, model, vocabulary.unknown, vocabulary.dtype)
-            counts = sum_over_tasks(batch, tally, (2, *model.weights.shape))
-            model = model.step(counts, training.rate / math.sqrt(step + 1), training.damping)
+            shared = texts.sparkSession.sparkContext.broadcast(model)
+            for block, counts in sum_in_parts(batch, partial(_tally, shared, vocabulary.unknown, vocabulary.dtype)):
+                model.step(block, counts, training.rate / math.sqrt(step + 1), training.damping)
+            shared.destroy()
     return model
 
 
-def _tally(model: MaxEnt, unknown: int, dtype: np.dtype, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+def _tally(shared: Broadcast, unknown: int, dtype: np.dtype, batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
+    model = shared.value
     counts = np.zeros((2, *model.weights.shape), np.float32)
     for batch in batches:
         for rows in chunks(_patched(batch["symbols"], batch["patches"], unknown, dtype)):
             model.tally(*from_binary(rows, dtype), counts)
-    return counts
+    return model.blocks(counts)

@@ -7,7 +7,7 @@ class's parts. Classes are ranges of symbols that are worked out when needed; no
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -66,14 +66,18 @@ class MaxEnt:
                 places += within_rows[: len(places)]
                 np.add.at(expected.view(pair), places, pairs)
 
-    def step(self, counts: np.ndarray, rate: float, damping: float) -> "MaxEnt":
-        """Move up the gradient, scaled per weight by its curvature. ``damping`` holds rarely seen weights back."""
-        weights = self.weights.astype(np.float32)
-        for start in range(0, len(weights), _SLOTS_AT_ONCE):
-            part = slice(start, start + _SLOTS_AT_ONCE)
-            observed, expected = counts[:, part]
-            weights[part] += rate * (observed - expected) / ((observed + expected) / 2 + damping)
-        return replace(self, weights=weights)
+    def blocks(self, counts: np.ndarray) -> list[np.ndarray]:
+        """Cut tallied ``counts`` into those of each block of weights."""
+        return [counts[:, start : start + _SLOTS_AT_ONCE] for start in range(0, len(self.weights), _SLOTS_AT_ONCE)]
+
+    def step(self, block: int, counts: np.ndarray, rate: float, damping: float) -> None:
+        """Move a block of weights, in place, up the gradient, scaled per weight by its curvature.
+
+        ``damping`` holds rarely seen weights back.
+        """
+        weights = self.weights[block * _SLOTS_AT_ONCE : (block + 1) * _SLOTS_AT_ONCE]
+        observed, expected = counts.reshape(2, *weights.shape)
+        weights += rate * (observed - expected) / ((observed + expected) / 2 + damping)
 
     def _predictions(self, symbols: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
         """For some tokens at a time and for each level: their slots, outcomes, all outcomes' odds and their sums."""

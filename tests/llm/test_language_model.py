@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 from dataclasses import replace
 
@@ -83,6 +84,18 @@ def test_words_that_begin_alike_predict_their_own_followers_within_and_beyond_th
     assert np.array(joined) == pytest.approx(np.array(shipped), rel=1e-4)
 
 
+def test_training_holds_the_weights_but_never_a_whole_tally(spark):
+    chance = random.Random(17)
+    docs = documents(spark, enumerate(" ".join(prose(chance, 200)) for _ in range(40)))
+    tracemalloc.start()
+    try:
+        fitted = fit_language_model(docs, Training(width=128, steps=2))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert fitted.symbols.weights.any() and peak < 2.5 * fitted.symbols.weights.nbytes
+
+
 def test_an_empty_corpus_gives_a_model_and_every_row_is_scored(spark):
     docs = documents(spark, [(None, "a b"), (1, None), (1, None)])
     fitted = fit_language_model(docs.limit(0), SMALL)
