@@ -10,7 +10,7 @@ from starloom.functions.dates import month_number
 from starloom.functions.numbers import count_value, is_count, is_count_among, parse_count
 from starloom.functions.text import constant, first_name_where, is_missing, lower_present, replace_whole
 from starloom.operators.conversion import Declared
-from starloom.operators.dedup import keep_first
+from starloom.operators.dedup import drop_repeats, keep_first, split_singles
 from starloom.operators.joins import join_lookup
 from starloom.runtime.scratch import materialize
 from starloom.sources.layouts import INCIDENT_FIELDS
@@ -113,20 +113,29 @@ def clean_incidents(reports: DataFrame, years: range = YEARS) -> DataFrame:
     The first report is chosen before any rule applies and by the id as written. So a later report never
     stands in for a dropped one, and two ids that differ only in case both survive.
     """
-    first_reports = keep_first(reports.where(has_id()), ["event_id"], ["line_no"])
+    first_reports = drop_repeats(reports.where(has_id()), ["event_id"], ["line_no"])
     return apply_row_rules(first_reports, ("line_no",), years)
 
 
-def judged_reports(reports: DataFrame, years: range = YEARS) -> DataFrame:
-    """``clean_incidents`` and the rejected reports together, from one scan and one shuffle of the export.
+def judged_reports(reports: DataFrame, years: range = YEARS, *, unique_ids: bool = False) -> DataFrame:
+    """``clean_incidents`` and the rejected reports together. Reports are shuffled whole only if their id may repeat.
 
     The column ``rejected`` is null on a clean incident. On the other rows it holds the raw report, which
-    lacks an id or is a faulty first report, and their clean fields mean nothing.
+    lacks an id or is a faulty first report, and their clean fields mean nothing. With ``unique_ids``, the
+    clean incidents are those of ``one_per_event``.
     """
-    standing_alone = reports.withColumn("_alone", F.when(~has_id(), F.col("line_no")))
-    firsts = keep_first(standing_alone, ["event_id", "_alone"], ["line_no"]).where(~has_id() | is_in_scope(years))
-    rejected = F.when(~is_accepted(years).eqNullSafe(True), F.struct(*reports.columns))
-    return firsts.select(*_clean_fields(), "line_no", rejected.alias("rejected"))
+
+    def judge(firsts: DataFrame) -> DataFrame:
+        rejected = F.when(~is_accepted(years).eqNullSafe(True), F.struct(*reports.columns))
+        wanted = firsts.where(~has_id() | is_in_scope(years))
+        return wanted.select(*_clean_fields(), "line_no", rejected.alias("rejected"))
+
+    singles, rest = split_singles(reports, [F.lower("event_id")])
+    standing_alone = rest.withColumn("_alone", F.when(~has_id(), F.col("line_no")))
+    judged = judge(keep_first(standing_alone, ["event_id", "_alone"], ["line_no"]))
+    if unique_ids:
+        judged = keep_first(judged, ["event_id", "rejected.line_no"], ["line_no"])
+    return judge(singles).unionByName(judged)
 
 
 def rejected_incidents(judged: DataFrame, years: range = YEARS) -> DataFrame:
@@ -136,7 +145,7 @@ def rejected_incidents(judged: DataFrame, years: range = YEARS) -> DataFrame:
 
 def one_per_event(incidents: DataFrame) -> DataFrame:
     """Of the clean incidents whose ids differed only in case, keep the one that was reported first."""
-    return keep_first(incidents, ["event_id"], ["line_no"])
+    return drop_repeats(incidents, ["event_id"], ["line_no"])
 
 
 def mark_repeated_ids(incidents: DataFrame) -> DataFrame:

@@ -42,6 +42,13 @@ def test_rows_of_repeated_and_of_null_keys_stay_together(reports):
     assert singles.where("event_id IS NULL OR event_id IN ('EV-1000', 'late')").isEmpty() and rest.count() < FEW
 
 
+@pytest.mark.parametrize("step", [incidents.clean_incidents, incidents.judged_reports])
+def test_cleaning_does_not_shuffle_single_reports(reports, unstored, step):
+    cleaned = step(reports)
+    assert shuffled_rows(cleaned) < FEW
+    assert rows_of(cleaned) == rows_of(step(unstored))
+
+
 def test_a_sparse_lookup_shuffles_only_the_rows_that_may_match(large):
     rows = materialize(large.range(SINGLES).selectExpr("id", "int(nullif(id % 1000, 3)) AS key"))
     lookup = materialize(large.range(40).selectExpr("nullif(id % 30, 5) AS key", "-id AS value"))
