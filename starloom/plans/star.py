@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.errors import DataQualityError
-from starloom.operators.dedup import keep_first
+from starloom.operators.dedup import keep_first, split_singles
 from starloom.operators.integrity import Constraint, ForeignKey, PrimaryKey, check_constraints, has_null
 from starloom.operators.joins import in_one_task_if_small, join_lookup, rows_matching, with_group_count
 from starloom.operators.keys import assign_keys
@@ -109,6 +109,9 @@ class Dimension:
         eligible = self.eligible(rows)
         if self.settle_by:
             distinct = keep_first(eligible, self.natural_key, [self.settle_by]).select(*self.columns)
+        elif self.fact_sized:
+            singles, rest = split_singles(eligible.select(*self.columns), self.natural_key)
+            distinct = singles.unionByName(rest.distinct())
         else:
             distinct = eligible.select(*self.columns).distinct()
         return self.convert(distinct) if self.convert else distinct
@@ -250,6 +253,7 @@ def write_star(draft: Draft, rows: DataFrame, star: Star) -> None:
 
 def declare_star(draft: Draft, rows: DataFrame, star: Star) -> None:
     """Create the tables of a star empty, with the types that ``rows`` would give them."""
+    rows = rows.limit(0)
     generated = {name: F.lit(0).cast("bigint") for name in (*star.surrogate_keys, star.count_column)}
     typed = rows.withColumns(generated)
     for dimension in star.dimensions:

@@ -71,3 +71,10 @@ def test_forms_of_ids_are_not_shuffled_and_a_busy_day_is_divided_without_loss(cl
     assert max(shuffled) < 2 * SINGLES and any(row[4] == "mistyped_id" for row in whole_days)
     monkeypatch.setattr(duplicates, "ROWS_PER_TASK", 600)
     assert rows_of(duplicates.probable_duplicates(clean, 0)) == whole_days
+
+
+def test_the_event_dimension_does_not_shuffle_single_events(clean):
+    rows = clean.union(clean.where("line_no = 9"))
+    members = model.EVENT.members(rows)
+    assert shuffled_rows(members) < FEW
+    assert rows_of(members) == rows_of(rows.select(*model.EVENT.columns).distinct())
