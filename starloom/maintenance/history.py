@@ -22,7 +22,8 @@ def start_history(store: TableStore, incidents: DataFrame) -> None:
     """Begin the history anew with the clean incidents of the export as first versions."""
     unstamped = F.lit(None).cast("struct<revision_no: bigint, revised_at: timestamp_ntz>")
     with store.edit() as draft:
-        draft.replace(HISTORY, one_per_event(incidents).select(*_version(F.lit(1), unstamped, unstamped)))
+        firsts = one_per_event(materialize(incidents))
+        draft.replace(HISTORY, firsts.select(*_version(F.lit(1), unstamped, unstamped)))
         draft.unpublish(HISTORY_REVISIONS)
 
 

@@ -73,6 +73,12 @@ def test_forms_of_ids_are_not_shuffled_and_a_busy_day_is_divided_without_loss(cl
     assert rows_of(duplicates.probable_duplicates(clean, 0)) == whole_days
 
 
+def test_one_incident_per_event_is_chosen_without_shuffling_single_ones(clean):
+    firsts = incidents.one_per_event(clean)
+    assert shuffled_rows(firsts) < FEW
+    assert rows_of(firsts) == rows_of(dedup.keep_first(clean, ["event_id"], ["line_no"]))
+
+
 def test_the_event_dimension_does_not_shuffle_single_events(clean):
     rows = clean.union(clean.where("line_no = 9"))
     members = model.EVENT.members(rows)
