@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.errors import DataQualityError
-from starloom.operators.dedup import keep_first
 from starloom.operators.frames import stack
 from starloom.plans import model
 from starloom.plans.incidents import YEARS, judged_reports, rejected_incidents
@@ -111,9 +110,7 @@ def _write_incidents(draft: Draft, reports: DataFrame, options: LoadOptions) ->
     """A load starts the incidents afresh, so what updates remembered about the earlier ones is forgotten."""
     draft.unpublish(model.FIRST_REPORTS, model.DELETED_MEMBERS, model.HELD_BACK_INCIDENTS)
     draft.notes.update(years=[options.years.start, options.years.stop], unique_ids=options.unique_ids)
-    judged = judged_reports(reports, options.years)
-    if options.unique_ids:
-        judged = keep_first(judged, ["event_id", "rejected.line_no"], ["line_no"])
+    judged = judged_reports(reports, options.years, unique_ids=options.unique_ids)
     set_aside = draft.replace_unless(model.INCIDENTS, judged, "rejected")
     _quarantine(draft, model.REJECTED_INCIDENTS, rejected_incidents(set_aside, options.years), options)
 

@@ -73,6 +73,13 @@ def test_forms_of_ids_are_not_shuffled_and_a_busy_day_is_divided_without_loss(cl
     assert rows_of(duplicates.probable_duplicates(clean, 0)) == whole_days
 
 
+def test_unique_ids_are_settled_without_shuffling_single_reports(reports, clean):
+    judged = incidents.judged_reports(reports, unique_ids=True)
+    assert shuffled_rows(judged) < FEW and judged.where("rejected IS NOT NULL").count() == 6
+    expected = dedup.keep_first(clean, ["event_id"], ["line_no"])
+    assert rows_of(judged.where("rejected IS NULL").drop("rejected")) == rows_of(expected)
+
+
 def test_one_incident_per_event_is_chosen_without_shuffling_single_ones(clean):
     firsts = incidents.one_per_event(clean)
     assert shuffled_rows(firsts) < FEW
