@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.dedup import keep_first
 from starloom.operators.frames import stack
+from starloom.operators.key_filter import KeyFilter
 from starloom.operators.versions import changed_rows
 from starloom.plans.incidents import DETAILS, one_per_event
 from starloom.runtime.scratch import materialize
@@ -16,7 +17,8 @@ from starloom.runtime.scratch import materialize
 def load_diff(incidents: DataFrame, revisions: DataFrame) -> DataFrame:
     """The ids that merging the revisions would insert or change, with the changed columns."""
     latest = materialize(keep_first(revisions, ["event_id"], [F.desc("revision_no")]))
-    before = one_per_event(incidents.join(latest, "event_id", "left_semi"))
+    revised = KeyFilter.fitted(latest.select("event_id"))
+    before = one_per_event(revised.maybe_in(incidents, F.col("event_id")))
     changed = changed_rows(before, latest, ["event_id"], DETAILS)
     return changed.select("event_id", "change_kind", "changed_columns", "revision_no")
 

@@ -91,3 +91,10 @@ def test_the_event_dimension_does_not_shuffle_single_events(clean):
     members = model.EVENT.members(rows)
     assert shuffled_rows(members) < FEW
     assert rows_of(members) == rows_of(rows.select(*model.EVENT.columns).distinct())
+
+
+def test_a_load_diff_does_not_shuffle_unrevised_incidents(clean):
+    revised = clean.where("line_no <= 2").withColumns({"revision_no": F.col("line_no"), "hood_id": F.lit(1)})
+    diff = restatements.load_diff(clean, revised.drop("line_no"))
+    assert shuffled_rows(diff) < FEW
+    assert rows_of(diff) == [("ev-1000", "updated", ["hood_id"], 1)]
