@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import DAY, calendar_date, dates_of, weekday_name
 from starloom.functions.text import lower_present, names_where, null_if_missing
-from starloom.operators.dedup import commonest
+from starloom.operators.dedup import commonest, split_singles
 from starloom.operators.frames import stack
 from starloom.operators.integrity import has_null, orphans, primary_key_violations
 from starloom.plans import model
@@ -46,11 +46,13 @@ def conflicting_reports(reports: DataFrame) -> DataFrame:
     """The ids whose later reports say something else than the first, and in which fields.
 
     Equal reports are counted together first. A field differs from the first report exactly if the id has
-    more than one value in it, so no report has to be joined to its first.
+    more than one value in it, so no report has to be joined to its first. An id with a single report cannot
+    conflict, so such reports are set aside before the shuffle.
     """
     fields = [field for field in INCIDENT_FIELDS if field != "event_id"]
     said = [F.coalesce(lower_present(F.col(field)), F.lit("")).alias(field) for field in fields]
-    variants = reports.where(has_id()).groupBy("event_id", *said)
+    _, repeated = split_singles(reports.where(has_id()), ["event_id"])
+    variants = repeated.groupBy("event_id", *said)
     return (
         variants.agg(F.count("*").alias("copies"), F.min("line_no").alias("line_no"))
         .groupBy("event_id")

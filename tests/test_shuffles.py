@@ -98,3 +98,9 @@ def test_a_load_diff_does_not_shuffle_unrevised_incidents(clean):
     diff = restatements.load_diff(clean, revised.drop("line_no"))
     assert shuffled_rows(diff) < FEW
     assert rows_of(diff) == [("ev-1000", "updated", ["hood_id"], 1)]
+
+
+def test_conflicts_are_found_without_shuffling_single_reports(reports):
+    conflicts = quality.conflicting_reports(reports)
+    assert shuffled_rows(conflicts) < FEW
+    assert rows_of(conflicts) == [("EV-1000", 1, 3, 2, ["hood_id"]), ("late", SINGLES + 8, 2, 1, ["hood_id"])]
