@@ -1,7 +1,9 @@
 """What is wrong with the input, and what a load does about it."""
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ from starloom.plans import model
 from starloom.plans.incidents import YEARS, has_id, is_accepted, is_in_scope
 from starloom.sources.layouts import INCIDENT_FIELDS
 
+# A task of a profile adds up the values of about this many cells, which bounds its memory even if all of them differ.
+CELLS_PER_TASK = 3_000_000
+
 
 def reconcile_load(reports: DataFrame, readings: DataFrame, years: range = YEARS) -> DataFrame:
     """Account for every raw row: one row per source and fate, with its ``row_count``."""
@@ -66,10 +71,29 @@ def conflicting_reports(reports: DataFrame) -> DataFrame:
     )
 
 
+def count_values(rows: DataFrame, cells_per_task: int = CELLS_PER_TASK) -> DataFrame:
+    """The ``count`` of each ``value``, null included, under each ``column_name`` of a table of text columns.
+
+    Values are first counted within each Arrow batch, because Spark's own partial aggregate would hold all distinct
+    values of an input partition at once. The number of tasks that add those counts up grows with the table.
+    """
+
+    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, cells in zip(batch.column_names, batch.columns):
+                values, counts = cells.value_counts().flatten()
+                names = pa.repeat(pa.scalar(name, cells.type), len(values))
+                yield pa.record_batch({"column_name": names, "value": values, "count": counts})
+
+    tasks = math.ceil(rows.count() * len(rows.columns) / cells_per_task)
+    counted = rows.mapInArrow(count_batches, "column_name string, value string, count long")
+    spread = counted.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), "column_name", "value")
+    return spread.groupBy("column_name", "value").agg(F.sum("count").alias("count"))
+
+
 def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each text column: its missing and distinct values, and its longest and commonest value."""
-    cells = rows.unpivot([], list(columns), "column_name", "value")
-    counts = cells.groupBy("column_name", null_if_missing(F.col("value")).alias("value")).count()
+    counts = count_values(rows.select(*[null_if_missing(F.col(column)).alias(column) for column in columns]))
     every_column = rows.sparkSession.range(1).select(F.explode(F.lit(list(columns))).alias("column_name"))
     counts = stack([counts, every_column.withColumn("count", F.lit(0))])
     return (

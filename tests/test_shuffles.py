@@ -104,3 +104,10 @@ def test_conflicts_are_found_without_shuffling_single_reports(reports):
     conflicts = quality.conflicting_reports(reports)
     assert shuffled_rows(conflicts) < FEW
     assert rows_of(conflicts) == [("EV-1000", 1, 3, 2, ["hood_id"]), ("late", SINGLES + 8, 2, 1, ["hood_id"])]
+
+
+def test_values_are_counted_in_more_tasks_as_the_table_grows(spark):
+    rows = spark.range(30_000).selectExpr("string(id) AS unique", "nullif(string(id % 2), '0') AS flag")
+    counts = quality.count_values(rows, cells_per_task=6000)
+    assert max(size for _, size in counts.groupBy(F.spark_partition_id()).count().collect()) < 6000
+    assert rows_of(counts.where("count > 1")) == [("flag", None, 15_000), ("flag", "1", 15_000)]
