@@ -3,9 +3,11 @@
 import math
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.pandas.types import from_arrow_type
 
 
@@ -52,6 +54,19 @@ def shuffled_rows(table: DataFrame) -> int:
     return total
 
 
+@contextmanager
+def written_rows():
+    """A list that gets the number of rows of each Parquet table, scratch tables included, written within a block."""
+    sizes, write = [], DataFrameWriter.parquet
+
+    def counted(writer, path, **options):
+        write(writer, path, **options)
+        sizes.append(sum(pq.read_metadata(file).num_rows for file in Path(path.removeprefix("file:")).rglob("part-*")))
+
+    with patch.object(DataFrameWriter, "parquet", counted):
+        yield sizes
+
+
 def _equal(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-11) or (math.isnan(left) and math.isnan(right))
