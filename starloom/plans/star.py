@@ -281,13 +281,20 @@ def check_members(tables: Snapshot, star: Star, members: DataFrame, constraints:
     """Check constraints on a part of a star, so that an update pays for what it touched.
 
     The part is the fact rows of the materialized natural keys in ``members`` of ``count_by``, and the lookup and
-    dimension rows that those lead to. Only tables as large as the fact are narrowed.
+    dimension rows that those lead to. Only tables as large as the fact are narrowed, and none if the part has all
+    facts. If it has most, a dimension that serves only as a parent is also cheaper to read whole.
     """
-    counted = star.counted
+    counted, constraints, whole = star.counted, list(constraints), tables.read(star.fact_table)
     keys = materialize(rows_matching(tables.read(counted.lookup_table), members).select(counted.surrogate_key))
-    fact = materialize(rows_matching(tables.read(star.fact_table), keys).select(*star.row_key, *star.surrogate_keys))
-    part = {star.fact_table: fact}
+    fact = rows_matching(whole, keys).select(*star.row_key, *star.surrogate_keys)
+    size, total = fact.count(), whole.count()
+    if size == total:
+        return check_constraints(tables.read, constraints)
+    fact = materialize(fact)
+    part, checked = {star.fact_table: fact}, {constraint.table for constraint in constraints}
     for dimension in (dimension for dimension in star.dimensions if dimension.fact_sized):
+        if 2 * size > total and checked.isdisjoint(dimension.tables):
+            continue
         lookup = materialize(rows_matching(tables.read(dimension.lookup_table), fact.select(dimension.surrogate_key)))
         part[dimension.lookup_table] = lookup
         if dimension.dimension_table in tables:
