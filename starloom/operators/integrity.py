@@ -8,10 +8,10 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from starloom.operators.frames import stack
 from starloom.operators.joins import is_large_scan, join_lookup
+from starloom.operators.key_runs import has_runs, run_and_bit
 from starloom.runtime.scratch import materialize
 
 
@@ -57,8 +57,8 @@ def check_constraints(read: Callable[[str], DataFrame], constraints: Iterable[Co
     """One row per constraint with its ``checked_rows`` and ``violations``; ``read`` gives a table by name.
 
     A table's primary key and all the foreign keys that point at it are judged from a single count per
-    key. That takes one pre-aggregated shuffle of the key columns. Integer keys of a large table are first
-    screened in runs, and only those of doubtful runs are counted one by one.
+    key. That takes one pre-aggregated shuffle of the key columns. Integer and text keys of a large table are
+    first screened in runs, and only those of doubtful runs are counted one by one.
     """
     by_key: dict[PrimaryKey, list[Constraint]] = defaultdict(list)
     for constraint in constraints:
@@ -97,23 +97,23 @@ def _check_key(read: Callable[[str], DataFrame], key: PrimaryKey, constraints: l
 
 
 def _screening_column(owner: DataFrame, columns: Sequence[str], *, has_children: bool) -> str | None:
-    """The integer key column with most values, if the table is large. Part of a key cannot prove a parent."""
-    integers = [field.name for field in owner.select(*columns).schema if isinstance(field.dataType, IntegralType)]
-    if not integers or (has_children and len(columns) > 1) or not is_large_scan(owner):
+    """The packable key column with most values, if the table is large. Part of a key cannot prove a parent."""
+    packable = [field.name for field in owner.select(*columns).schema if has_runs(field.dataType)]
+    if not packable or (has_children and len(columns) > 1) or not is_large_scan(owner):
         return None
-    if len(integers) == 1:
-        return integers[0]
-    return max(zip(owner.agg(*map(F.approx_count_distinct, integers)).first(), integers))[1]
+    if len(packable) == 1:
+        return packable[0]
+    return max(zip(owner.agg(*map(F.approx_count_distinct, packable)).first(), packable))[1]
 
 
 def _doubtful_uses(uses: DataFrame, columns: Sequence[str], column: str) -> DataFrame:
-    """All rows that break the key, and some others. Each run of 64 values of ``column`` is shuffled as a bit set.
+    """All rows that break the key, and some others. Each run of values of ``column`` is shuffled as a bit set.
 
     A run is sound if the key's own table has as many values as rows in it, and no other table has further values.
     """
-    value, own = F.col(column).cast("long"), F.col("_table") == 0
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), value.bitwiseAND(63).cast("int"))
-    complete = uses.where(~has_null(columns)).withColumn("_run", F.shiftright(value, 6))
+    run, bit = run_and_bit(uses, column)
+    own = F.col("_table") == 0
+    complete = uses.where(~has_null(columns)).withColumn("_run", run)
     held = F.bit_or(F.when(own, bit).otherwise(0))
     sound = (F.bit_count(held) == F.count_if(own)) & (held == F.bit_or(bit))
     doubtful = materialize(complete.groupBy("_run").agg(sound.alias("sound")).where(~F.col("sound")).select("_run"))

@@ -1,4 +1,4 @@
-"""Integer keys of large tables are screened in runs, with the verdicts of a count per key."""
+"""Integer and text keys of large tables are screened in runs, with the verdicts of a count per key."""
 
 from starloom.operators.integrity import ForeignKey, PrimaryKey, check_constraints
 from starloom.runtime.scratch import materialize
@@ -24,3 +24,15 @@ def test_only_the_keys_of_doubtful_runs_are_shuffled(large):
         ("primary", "parent", "", SOUND + 3, 3),
     ]
     assert shuffled_rows(report) < SOUND // 10
+
+
+def test_text_keys_are_screened_in_runs_and_odd_endings_stay_apart(large):
+    def stored(*further):
+        sound = large.range(SOUND).selectExpr("concat('ev-', id) AS id")
+        return materialize(sound.union(large.createDataFrame([(key,) for key in further], "id string")))
+
+    odd = ["", "7", "07", "0", "-", "x", "x0", "x00", "x50", "x 1", "x+1", "x01", "x01\n", "é", "é٠١"]
+    tables = {"parent": stored(*odd, "ev-4321", None), "child": stored(*odd, None, "ev-04321", "x-", "x51", "x51")}
+    report = check_constraints(tables.get, [PrimaryKey("parent", ("id",)), ForeignKey("child", ("id",), "parent")])
+    assert rows_of(report) == [("foreign", "child", "parent", SOUND + 20, 4), ("primary", "parent", "", SOUND + 17, 3)]
+    assert shuffled_rows(report) < SOUND // 10
