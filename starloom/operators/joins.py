@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,9 @@ MEMORY_PER_FILE_BYTE = 8
 # From this many rows for each row of a lookup on, it pays to keep those without a match out of the shuffle.
 FILTER_FROM_RATIO = 3
 
+# A task holds at most about this many distinct keys in memory, so larger tables get more tasks instead of spilling.
+KEYS_PER_TASK = 1_000_000
+
 _FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType, TimestampNTZType)
 
 
@@ -127,6 +131,22 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], key_hash:
     return dealt.join(copied, [*keys, "_lane"], how).drop("_lane")
 
 
+def tasks_for_keys(table: DataFrame) -> int:
+    """The number of tasks among which the keys of a stored or materialized table fit in memory."""
+    return max(math.ceil(table.count() / KEYS_PER_TASK), table.sparkSession.sparkContext.defaultParallelism)
+
+
+def join_long_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``rows`` without busy keys to a narrow ``lookup`` that has each key once.
+
+    Every task hashes a bounded share of a large stored lookup and streams its rows past that, without sorting them.
+    """
+    if not _is_scan(lookup) or _stored_bytes(lookup) <= min(_broadcast_limit(lookup), ALWAYS_SAFE_BYTES):
+        return rows.join(lookup, list(keys), how)
+    tasks = tasks_for_keys(lookup)
+    return rows.repartition(tasks, *keys).join(lookup.repartition(tasks, *keys).hint("shuffle_hash"), list(keys), how)
+
+
 def rows_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with some row of the stored or materialized ``keys`` in all of its columns.
 

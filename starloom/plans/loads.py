@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from starloom.plans import model
 from starloom.plans.inputs import DEFAULTS, Inputs, LoadOptions
-from starloom.plans.star import Dimension, attach_keys, audit, write_dimensions, write_star
+from starloom.plans.star import Dimension, audit, write_dimensions, write_star
 from starloom.sources.store import TableStore
 
 
@@ -31,8 +31,9 @@ def load_keyed_staging(store: TableStore, inputs: Inputs, options: LoadOptions =
     with store.edit() as draft:
         inputs.write_sources(draft, options)
         write_dimensions(draft, draft.read(model.INCIDENTS), dimensions)
-        keyed = attach_keys(model.staged_incidents(draft), draft, dimensions)
-        draft.replace(model.STAGING, keyed.select(*keyed.drop("line_no").columns, "line_no"))
+        keyed = model.staged_incidents(draft, keyed_by=dimensions)
+        last = [*(dimension.surrogate_key for dimension in dimensions), "line_no"]
+        draft.replace(model.STAGING, keyed.select(*keyed.drop(*last).columns, *last))
         constraints = [key for each in dimensions for key in (*each.constraints, each.foreign_key_from(model.STAGING))]
         audit(draft, constraints, strict=options.strict)
 

@@ -1,5 +1,6 @@
 """The incident warehouse: two source tables, four dimensions with their lookups, and one fact."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import DAY
 from starloom.functions.numbers import round_half_even, truncate_to_int
 from starloom.operators.joins import join_lookup
-from starloom.plans.star import Dimension, Star, attach_natural_keys
+from starloom.plans.star import Dimension, Star, attach_keys, attach_natural_keys
 from starloom.plans.weather import TEMPERATURES
 from starloom.sources.store import Snapshot
 
@@ -112,12 +113,13 @@ def with_weather(incidents: DataFrame, days: DataFrame) -> DataFrame:
     return staged.select(*sorted(staged.columns, key=lambda name: name == "line_no"))
 
 
-def staged_incidents(tables: Snapshot) -> DataFrame:
+def staged_incidents(tables: Snapshot, keyed_by: Sequence[Dimension] = ()) -> DataFrame:
     """The staging rows as a view of the source tables, which spares a load one copy of every incident.
 
-    They lack the weather columns at a location that holds no weather.
+    They lack the weather columns at a location that holds no weather. The surrogate keys of ``keyed_by`` are looked up
+    before the weather, which thus stays out of their shuffle.
     """
-    incidents = tables.read(INCIDENTS)
+    incidents = attach_keys(tables.read(INCIDENTS), tables, keyed_by)
     return with_weather(incidents, tables.read(WEATHER)) if WEATHER in tables else incidents
 
 

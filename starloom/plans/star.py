@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starloom.errors import DataQualityError
 from starloom.operators.dedup import keep_first, split_singles
 from starloom.operators.integrity import Constraint, ForeignKey, PrimaryKey, check_constraints, has_null
-from starloom.operators.joins import in_one_task_if_small, join_lookup, rows_matching, with_group_count
+from starloom.operators.joins import in_one_task_if_small, join_long_lookup, join_lookup, rows_matching, with_group_count
 from starloom.operators.keys import assign_keys
 from starloom.runtime.concurrency import concurrently
 from starloom.runtime.scratch import materialize
@@ -130,7 +130,7 @@ class Dimension:
 
     def join(self, rows: DataFrame, per_member: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
         """Join rows to a table with one row per member, in the way that suits the dimension's size."""
-        return rows.join(per_member, list(keys), how) if self.fact_sized else join_lookup(rows, per_member, keys, how)
+        return (join_long_lookup if self.fact_sized else join_lookup)(rows, per_member, keys, how)
 
 
 @dataclass(frozen=True)
@@ -219,10 +219,15 @@ def write_dimensions(draft: Draft, rows: DataFrame, dimensions: Iterable[Dimensi
     concurrently(draft.spark, writes)
 
 
+def _longest_first(dimensions: Iterable[Dimension]) -> list[Dimension]:
+    """Only fact-sized lookups need a shuffle, which is cheapest before the others have widened the rows."""
+    return sorted(dimensions, key=lambda dimension: not dimension.fact_sized)
+
+
 def attach_keys(rows: DataFrame, tables: Snapshot, dimensions: Sequence[Dimension]) -> DataFrame:
     """Add each dimension's surrogate key from its stored lookup; it is null for a row without a member."""
     keyed = rows
-    for dimension in sorted(dimensions, key=lambda dimension: dimension.fact_sized):
+    for dimension in _longest_first(dimensions):
         keyed = dimension.join(keyed, tables.read(dimension.lookup_table), dimension.natural_key)
         if dimension.requires:
             key = F.when(~has_null(dimension.requires), F.col(dimension.surrogate_key))
@@ -233,7 +238,7 @@ def attach_keys(rows: DataFrame, tables: Snapshot, dimensions: Sequence[Dimensio
 def attach_natural_keys(rows: DataFrame, tables: Snapshot, dimensions: Sequence[Dimension]) -> DataFrame:
     """Follow the surrogate keys of ``rows`` through the stored lookups and add the natural keys."""
     resolved = rows
-    for dimension in sorted(dimensions, key=lambda dimension: dimension.fact_sized):
+    for dimension in _longest_first(dimensions):
         resolved = dimension.join(resolved, tables.read(dimension.lookup_table), [dimension.surrogate_key])
     return resolved.select(*rows.columns, *[column for dimension in dimensions for column in dimension.natural_key])
 

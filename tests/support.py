@@ -40,18 +40,28 @@ def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
 
 def shuffled_rows(table: DataFrame) -> int:
     """How many rows pass through a shuffle when the table is computed."""
+    return sum(step.metrics().apply("shuffleRecordsWritten").value() for step in executed_steps(table, "Exchange"))
+
+
+def shuffled_columns(table: DataFrame) -> set[str]:
+    """The columns that pass through a shuffle when the table is computed."""
+    return {name for step in executed_steps(table, "Exchange") for name in step.schema().fieldNames()}
+
+
+def executed_steps(table: DataFrame, name: str) -> list:
+    """Compute the table and return the steps of its plan that have this name."""
     table.collect()
-    steps, total = [table._jdf.queryExecution().executedPlan()], 0
+    steps, found = [table._jdf.queryExecution().executedPlan()], []
     while steps:
         step = steps.pop()
-        if step.nodeName() == "Exchange":
-            total += step.metrics().apply("shuffleRecordsWritten").value()
+        if step.nodeName() == name:
+            found.append(step)
         elif step.nodeName() == "AdaptiveSparkPlan":
             steps.append(step.executedPlan())
         elif step.nodeName().endswith("QueryStage"):
             steps.append(step.plan())
         steps += [step.children().apply(place) for place in range(step.children().size())]
-    return total
+    return found
 
 
 @contextmanager
