@@ -30,6 +30,9 @@ from starloom.runtime.scratch import scratch_scope
 SMALL_FOLDER_COUNT = 16
 SMALL_FOLDER_BYTES = 64 * 1024 * 1024
 
+# Ids and surrogate keys make up most of a large table, and this codec packs them much tighter than Spark's default.
+COMPRESSION = "zstd"
+
 
 class Part(TypedDict):
     """One write: its folder below the location, its size and, if a merge replaced some, its remaining files."""
@@ -101,7 +104,8 @@ class Draft(Snapshot):
         """``replace`` with the rows whose ``objection`` is null, and return the others; both come from one pass."""
         folder = self.new_folder(name)
         path = f"{self.location}/{folder}"
-        rows.withColumn("kept", F.col(objection).isNull()).write.partitionBy("kept").parquet(path)
+        judged = rows.withColumn("kept", F.col(objection).isNull())
+        judged.write.partitionBy("kept").parquet(path, compression=COMPRESSION)
         kept, others = (filesystem.exists(self.spark, f"{path}/kept={flag}") for flag in ("true", "false"))
         self.declare(name, rows.drop(objection).schema)
         self._tables[name]["parts"] = [self._part(f"{folder}/kept=true")] if kept else []
@@ -158,7 +162,7 @@ class Draft(Snapshot):
         if order_by:
             # Ties go by the partition that a row comes from, which keeps the rows of a busy key in many tasks.
             rows = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order_by, "_origin").drop("_origin")
-        rows.write.parquet(f"{self.location}/{folder}")
+        rows.write.parquet(f"{self.location}/{folder}", compression=COMPRESSION)
         return self._part(folder)
 
     def _divide(self, name: str, remove: Sequence[DataFrame]) -> tuple[list[Part], list[Part]]:

@@ -5,6 +5,7 @@ import pytest
 from starloom.operators import joins
 from starloom.plans import model, star
 from starloom.plans.weather import DAILY_WEATHER_SCHEMA
+from starloom.runtime.filesystem import folder_bytes
 from starloom.sources.store import TableStore
 from tests import support
 from tests.support import rows_of
@@ -45,3 +46,9 @@ def test_staging_rows_get_their_keys_unsorted_without_weather_and_in_enough_task
     assert not support.executed_steps(keyed, "Sort") and keyed.rdd.getNumPartitions() == 10
     expected = [(n, 1 + n % 4, 1 + n % EVENTS, "fog" if n % 4 < 3 else None) for n in range(EVENTS + 1)]
     assert rows_of(keyed, "line_no", "date_surrogate_key", "event_surrogate_key", "weather") == expected
+
+
+def test_a_stored_lookup_takes_half_the_space_of_default_parquet(tables, tmp_path):
+    tables.read(model.EVENT.lookup_table).write.parquet(plain := str(tmp_path / "plain"))
+    (stored,) = tables.paths(model.EVENT.lookup_table)
+    assert 2 * folder_bytes(tables.spark, stored) < folder_bytes(tables.spark, plain)
