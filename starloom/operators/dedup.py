@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.frames import stack
-from starloom.operators.joins import is_large_scan, rows_matching
+from starloom.operators.joins import is_large_scan, join_lookup, rows_matching
 from starloom.operators.key_filter import KeyFilter
+from starloom.operators.key_runs import has_runs, run_and_bit
 from starloom.runtime.scratch import materialize
 
 Order = Sequence[str | Column]
@@ -31,6 +32,20 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order_by: Order) -> DataFra
     return first_rows(rows, keys, order_by, 1, "_position").drop("_position")
 
 
+def possible_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """All rows whose ``key`` is null or occurs more than once, and some others. It pays where repeats are rare.
+
+    Each run of neighbouring keys is shuffled as one bit set, and is ruled out if it has as many keys as rows.
+    """
+    if not (has_runs(rows.select(key).schema[0].dataType) and is_large_scan(rows)):
+        return rows
+    run, bit = run_and_bit(rows, key)
+    keyed = rows.where(F.col(key).isNotNull()).withColumn("_run", run)
+    runs = keyed.groupBy("_run").agg((F.bit_count(F.bit_or(bit)) < F.count("*")).alias("crowded"))
+    crowded = materialize(runs.where("crowded").select("_run"))
+    return stack([rows.where(F.col(key).isNull()), join_lookup(keyed, crowded, ["_run"], "left_semi").drop("_run")])
+
+
 def split_singles(rows: DataFrame, keys: Sequence[str | Column]) -> tuple[DataFrame, DataFrame]:
     """Divide the rows into some whose key occurs only once, and the rest, which has all rows of each of its keys.
 

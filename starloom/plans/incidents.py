@@ -10,7 +10,7 @@ from starloom.functions.dates import month_number
 from starloom.functions.numbers import count_value, is_count, is_count_among, parse_count
 from starloom.functions.text import constant, first_name_where, is_missing, lower_present, replace_whole
 from starloom.operators.conversion import Declared
-from starloom.operators.dedup import drop_repeats, keep_first, split_singles
+from starloom.operators.dedup import drop_repeats, keep_first, possible_repeats, split_singles
 from starloom.operators.joins import join_lookup
 from starloom.runtime.scratch import materialize
 from starloom.sources.layouts import INCIDENT_FIELDS
@@ -151,9 +151,10 @@ def one_per_event(incidents: DataFrame) -> DataFrame:
 def mark_repeated_ids(incidents: DataFrame) -> DataFrame:
     """Add ``repeated``, true on the stored incidents that ``one_per_event`` would leave out.
 
-    Only the ids are shuffled; the few that repeat are then looked up.
+    Only the ids that may repeat are shuffled one by one; the few that do are then looked up.
     """
-    spans = incidents.groupBy("event_id").agg(F.min("line_no").alias("_first"), F.count("*").alias("_rows"))
+    doubtful = possible_repeats(incidents.select("event_id", "line_no"), "event_id")
+    spans = doubtful.groupBy("event_id").agg(F.min("line_no").alias("_first"), F.count("*").alias("_rows"))
     marked = join_lookup(incidents, materialize(spans.where(F.col("_rows") > 1)), ["event_id"])
     return marked.select(*incidents.columns, (F.col("line_no") > F.col("_first")).eqNullSafe(True).alias("repeated"))
 

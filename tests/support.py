@@ -77,6 +77,19 @@ def written_rows():
         yield sizes
 
 
+@contextmanager
+def shuffled_for_writes():
+    """A list that gets the ``shuffled_rows`` of each Parquet table, scratch tables included, written within a block."""
+    sizes, write = [], DataFrameWriter.parquet
+
+    def measured(writer, path, **options):
+        sizes.append(shuffled_rows(writer._df))
+        write(writer, path, **options)
+
+    with patch.object(DataFrameWriter, "parquet", measured):
+        yield sizes
+
+
 def _equal(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-11) or (math.isnan(left) and math.isnan(right))

@@ -3,7 +3,7 @@
 import pytest
 
 from starloom.operators import joins
-from starloom.plans import model, star
+from starloom.plans import incidents, model, star
 from starloom.plans.weather import DAILY_WEATHER_SCHEMA
 from starloom.runtime.filesystem import folder_bytes
 from starloom.sources.store import TableStore
@@ -18,7 +18,7 @@ def tables(spark, tmp_path_factory):
     """Made-up incidents of four days, three of them with weather, and their lookups. The last repeats the first id."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")
-    incidents = session.range(EVENTS + 1).selectExpr(
+    rows = session.range(EVENTS + 1).selectExpr(
         f"concat('ev-', 100000 + id % {EVENTS}) AS event_id",
         "'street' AS location_type",
         "2018 AS year",
@@ -33,7 +33,7 @@ def tables(spark, tmp_path_factory):
     days = [(2018, 1, day, float(day), 0.0, 9.0, "fog") for day in (1, 2, 3)]
     store = TableStore(session, str(tmp_path_factory.mktemp("costs")))
     with store.edit() as draft:
-        draft.replace(model.INCIDENTS, incidents)
+        draft.replace(model.INCIDENTS, rows)
         draft.replace(model.WEATHER, session.createDataFrame(days, DAILY_WEATHER_SCHEMA))
         star.write_dimensions(draft, model.staged_incidents(draft), model.FACT_AND_LOOKUPS.dimensions)
     return store.snapshot()
@@ -52,3 +52,10 @@ def test_a_stored_lookup_takes_half_the_space_of_default_parquet(tables, tmp_pat
     tables.read(model.EVENT.lookup_table).write.parquet(plain := str(tmp_path / "plain"))
     (stored,) = tables.paths(model.EVENT.lookup_table)
     assert 2 * folder_bytes(tables.spark, stored) < folder_bytes(tables.spark, plain)
+
+
+def test_repeated_ids_are_marked_without_shuffling_every_id(tables):
+    with support.shuffled_for_writes() as shuffled:
+        marked = incidents.mark_repeated_ids(model.staged_incidents(tables))
+    assert sum(shuffled) < EVENTS // 10
+    assert rows_of(marked, "line_no", "repeated") == [(n, n == EVENTS) for n in range(EVENTS + 1)]
