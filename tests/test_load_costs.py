@@ -2,6 +2,7 @@
 
 import pytest
 
+from starloom.maintenance import deletes
 from starloom.operators import joins
 from starloom.plans import incidents, model, star
 from starloom.plans.weather import DAILY_WEATHER_SCHEMA
@@ -59,3 +60,23 @@ def test_repeated_ids_are_marked_without_shuffling_every_id(tables):
         marked = incidents.mark_repeated_ids(model.staged_incidents(tables))
     assert sum(shuffled) < EVENTS // 10
     assert rows_of(marked, "line_no", "repeated") == [(n, n == EVENTS) for n in range(EVENTS + 1)]
+
+
+@pytest.fixture
+def stale_fact(tables, tmp_path) -> TableStore:
+    """A location with the fact of those incidents, less the two of the first id, which their day still counts."""
+    store, fact = TableStore(tables.spark, str(tmp_path)), model.FACT_AND_LOOKUPS
+    with store.edit() as draft:
+        rows = star.fact_rows(model.staged_incidents(tables), tables, fact).where("event_surrogate_key > 1")
+        draft.replace(model.FACT, rows, fact.fact_order)
+        draft.replace(model.DATE.lookup_table, tables.read(model.DATE.lookup_table))
+    return store
+
+
+def test_daily_counts_are_corrected_without_shuffling_the_fact(stale_fact):
+    before, per_day = rows_of(stale_fact.read(model.FACT)), EVENTS // 4
+    with support.shuffled_for_writes() as shuffled:
+        corrected = deletes.refresh_crime_number(stale_fact)
+    assert sum(shuffled) < EVENTS // 10
+    assert rows_of(corrected) == [(2018, 1, 1, per_day + 1, per_day - 1)]
+    assert rows_of(stale_fact.read(model.FACT)) == [(*row[:4], per_day - (row[0] == 1), *row[5:]) for row in before]
