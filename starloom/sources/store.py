@@ -131,7 +131,8 @@ class Draft(Snapshot):
             require_columns(schema.names, add.columns, name)
             rows = stack([rows, add.select([column_named(c).cast(schema[c].dataType) for c in add.columns])])
         if leaving or add is not None:
-            self._tables[name]["parts"] = [*staying, self._write(name, rows, self._tables[name].get("order_by"))]
+            order_by = self._order_to_restore(name, leaving) if add is None else self._entry(name).get("order_by")
+            self._tables[name]["parts"] = [*staying, self._write(name, rows, order_by)]
 
     def update(self, name: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite, through ``change``, the files that hold a row matching the stored or materialized ``keys``.

@@ -7,6 +7,7 @@ from starloom.operators import joins
 from starloom.plans import incidents, model, star
 from starloom.plans.weather import DAILY_WEATHER_SCHEMA
 from starloom.runtime.filesystem import folder_bytes
+from starloom.runtime.scratch import materialize
 from starloom.sources.store import TableStore
 from tests import support
 from tests.support import rows_of
@@ -80,3 +81,12 @@ def test_daily_counts_are_corrected_without_shuffling_the_fact(stale_fact):
     assert sum(shuffled) < EVENTS // 10
     assert rows_of(corrected) == [(2018, 1, 1, per_day + 1, per_day - 1)]
     assert rows_of(stale_fact.read(model.FACT)) == [(*row[:4], per_day - (row[0] == 1), *row[5:]) for row in before]
+
+
+def test_deleting_facts_does_not_shuffle_the_remaining_ones(stale_fact):
+    before = rows_of(stale_fact.read(model.FACT))
+    keys = materialize(stale_fact.spark.range(2, 10).toDF("event_surrogate_key"))
+    with support.shuffled_for_writes() as shuffled, stale_fact.edit() as draft:
+        draft.merge(model.FACT, remove=[keys])
+    assert sum(shuffled) < EVENTS // 10
+    assert rows_of(stale_fact.read(model.FACT)) == [row for row in before if row[1] >= 10]
