@@ -3,22 +3,38 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import IntegralType, StringType
 
 from starloom.operators.dedup import first_seen
-from starloom.operators.ordering import number_rows
+from starloom.operators.joins import is_large_scan
+from starloom.operators.ordering import number_distinct, number_rows
 
 
 def assign_keys(
-    rows: DataFrame, natural_key: Sequence[str], surrogate_key: str, *, first_seen_by: str | None = None, start: int = 1
+    rows: DataFrame,
+    natural_key: Sequence[str],
+    surrogate_key: str,
+    *,
+    first_seen_by: str | None = None,
+    start: int = 1,
+    rare_repeats: bool = False,
 ) -> DataFrame:
     """Number the distinct natural keys of ``rows`` that hold no null.
 
     Keys count up from ``start`` in natural-key order or, given ``first_seen_by``, in the order of each
-    key's lowest value of that column. Either way the same rows always get the same keys.
+    key's lowest value of that column. Either way the same rows always get the same keys. With
+    ``rare_repeats``, the rows are not reduced to distinct keys by a shuffle of their own.
     """
     present = rows.dropna(subset=list(natural_key))
     if first_seen_by:
         members, order_by = first_seen(present, natural_key, first_seen_by), [first_seen_by, *natural_key]
+    elif rare_repeats and _grouped_as_stored(present.select(*natural_key)) and is_large_scan(present):
+        return number_distinct(present.select(*natural_key), surrogate_key, start)
     else:
         members, order_by = present.select(*natural_key).distinct(), natural_key
     return number_rows(members, order_by, surrogate_key, start).select(surrogate_key, *natural_key)
+
+
+def _grouped_as_stored(keys: DataFrame) -> bool:
+    """Spark normalises floats and collated texts to group them, in a shuffle that would undo their order."""
+    return all(isinstance(field.dataType, IntegralType) or field.dataType == StringType() for field in keys.schema)

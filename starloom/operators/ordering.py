@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.text import constant
 from starloom.operators.dedup import Order
+from starloom.operators.joins import tasks_for_keys
 from starloom.runtime.scratch import materialize
 
 SLICE = "_slice"
@@ -26,8 +27,12 @@ def sort_into_slices(rows: DataFrame, order_by: Order) -> DataFrame:
     The result is materialized: Spark picks the slice boundaries anew on every run of a sort, and all
     later steps must see the same ones, also after an executor is lost.
     """
+    return materialize(_with_places(rows.orderBy(*order_by)))
+
+
+def _with_places(ordered: DataFrame) -> DataFrame:
     place = F.monotonically_increasing_id().bitwiseAND((1 << _PLACE_BITS) - 1)
-    return materialize(rows.orderBy(*order_by).withColumns({SLICE: F.spark_partition_id(), PLACE: place}))
+    return ordered.withColumns({SLICE: F.spark_partition_id(), PLACE: place})
 
 
 def overall_position(sliced: DataFrame, start: int = 0) -> Column:
@@ -56,6 +61,16 @@ def number_rows(rows: DataFrame, order_by: Order, name: str, start: int = 1) ->
     return sliced.select(overall_position(sliced, start).alias(name), *rows.columns)
 
 
+def number_distinct(keys: DataFrame, name: str, start: int = 1) -> DataFrame:
+    """``number_rows`` for the distinct ones among stored ``keys``, of which none is busy, in ascending order.
+
+    Equal keys meet in the same slice, so one shuffle serves both to drop repeats and to sort.
+    """
+    slices = keys.repartitionByRange(tasks_for_keys(keys), *keys.columns)
+    sliced = materialize(_with_places(slices.distinct().sortWithinPartitions(*keys.columns)), compression="zstd")
+    return sliced.select(overall_position(sliced, start).alias(name), *keys.columns)
+
+
 def top_rows(rows: DataFrame, order_by: Order, count: int, position: str) -> DataFrame:
     """The first ``count`` rows, numbered from 1 in ``position``. Each partition keeps only its own first ones."""
     return rows.orderBy(*order_by).limit(count).withColumn(position, F.row_number().over(Window.orderBy(*order_by)))

@@ -118,8 +118,14 @@ class Dimension:
 
     def new_keys(self, rows: DataFrame, start: int = 1) -> DataFrame:
         """Lookup rows for the members of ``rows``, numbered from ``start``."""
-        members = self.eligible(rows)
-        return assign_keys(members, self.natural_key, self.surrogate_key, first_seen_by=self.first_seen_by, start=start)
+        return assign_keys(
+            self.eligible(rows),
+            self.natural_key,
+            self.surrogate_key,
+            first_seen_by=self.first_seen_by,
+            start=start,
+            rare_repeats=self.fact_sized,
+        )
 
     def indexed(self, members: DataFrame, tables: Snapshot) -> DataFrame:
         """The members as they are stored: behind their ``index_column``, if the dimension has one."""

@@ -4,6 +4,7 @@ import pytest
 
 from starloom.maintenance import deletes
 from starloom.operators import joins
+from starloom.operators.keys import assign_keys
 from starloom.plans import incidents, model, star
 from starloom.plans.weather import DAILY_WEATHER_SCHEMA
 from starloom.runtime.filesystem import folder_bytes
@@ -90,3 +91,15 @@ def test_deleting_facts_does_not_shuffle_the_remaining_ones(stale_fact):
         draft.merge(model.FACT, remove=[keys])
     assert sum(shuffled) < EVENTS // 10
     assert rows_of(stale_fact.read(model.FACT)) == [row for row in before if row[1] >= 10]
+
+
+def test_fractional_keys_with_rare_repeats_are_numbered_in_order(large):
+    rows = materialize(large.range(40).selectExpr("id % 32 / 2 AS size"))
+    assert rows_of(assign_keys(rows, ["size"], "key", rare_repeats=True)) == [(n + 1, n / 2) for n in range(32)]
+
+
+def test_event_ids_are_shuffled_once_to_be_numbered(tables):
+    with support.shuffled_for_writes() as shuffled:
+        lookup = model.EVENT.new_keys(tables.read(model.INCIDENTS), start=5)
+    assert sum(shuffled) <= EVENTS + 1
+    assert rows_of(lookup) == [(5 + n, f"ev-{100000 + n}") for n in range(EVENTS)]
