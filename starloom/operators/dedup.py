@@ -46,16 +46,22 @@ def possible_repeats(rows: DataFrame, key: str) -> DataFrame:
     return stack([rows.where(F.col(key).isNull()), join_lookup(keyed, crowded, ["_run"], "left_semi").drop("_run")])
 
 
-def split_singles(rows: DataFrame, keys: Sequence[str | Column]) -> tuple[DataFrame, DataFrame]:
+def split_singles(
+    rows: DataFrame, keys: Sequence[str | Column], *, rare_repeats: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """Divide the rows into some whose key occurs only once, and the rest, which has all rows of each of its keys.
 
     Only the keys are shuffled, so a step that leaves single rows as they are need shuffle only the rest whole.
-    Null keys are equal. Rows that are few, or costly to compute again, all go to the rest.
+    Null keys are equal. Rows that are few, or costly to compute again, all go to the rest. With ``rare_repeats``,
+    a key of one column is first narrowed to its ``possible_repeats``.
     """
     if not is_large_scan(rows):
         return rows.where(F.lit(False)), rows
     names = [f"key_{number}" for number in range(len(keys))]
-    counts = rows.select(*keys).toDF(*names).groupBy(*names).count()
+    doubtful = rows.select(*keys).toDF(*names)
+    if rare_repeats and len(names) == 1:
+        doubtful = possible_repeats(doubtful, names[0])
+    counts = doubtful.groupBy(*names).count()
     repeated = KeyFilter.fitted(materialize(counts.where(F.col("count") > 1).select(F.xxhash64(*names).alias("key"))))
     return repeated.surely_out(rows, F.xxhash64(*keys)), repeated.maybe_in(rows, F.xxhash64(*keys))
 

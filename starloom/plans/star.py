@@ -110,7 +110,7 @@ class Dimension:
         if self.settle_by:
             distinct = keep_first(eligible, self.natural_key, [self.settle_by]).select(*self.columns)
         elif self.fact_sized:
-            singles, rest = split_singles(eligible.select(*self.columns), self.natural_key)
+            singles, rest = split_singles(eligible.select(*self.columns), self.natural_key, rare_repeats=True)
             distinct = singles.unionByName(rest.distinct())
         else:
             distinct = eligible.select(*self.columns).distinct()

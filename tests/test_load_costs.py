@@ -103,3 +103,11 @@ def test_event_ids_are_shuffled_once_to_be_numbered(tables):
         lookup = model.EVENT.new_keys(tables.read(model.INCIDENTS), start=5)
     assert sum(shuffled) <= EVENTS + 1
     assert rows_of(lookup) == [(5 + n, f"ev-{100000 + n}") for n in range(EVENTS)]
+
+
+def test_the_event_dimension_is_built_without_shuffling_every_id(tables):
+    rows = tables.read(model.INCIDENTS)
+    with support.shuffled_for_writes() as shuffled:
+        members = materialize(model.EVENT.members(rows))
+    assert sum(shuffled) < EVENTS // 10
+    assert rows_of(members) == rows_of(rows.where(f"line_no < {EVENTS}"), *model.EVENT.columns)
