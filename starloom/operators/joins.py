@@ -172,7 +172,13 @@ def with_group_count(rows: DataFrame, keys: Sequence[str], name: str) -> DataFra
 
     The count is aggregated first and joined back, as a window would send a busy key's rows to one task.
     """
-    return join_lookup(rows, materialize(rows.groupBy(*keys).agg(F.count("*").alias(name))), keys)
+    return join_lookup(rows, group_counts(rows, keys, name), keys)
+
+
+def group_counts(rows: DataFrame, keys: Sequence[str], name: str, shared: Sequence[str] = ()) -> DataFrame:
+    """One materialized row per key, with its number of rows and the ``shared`` columns in which those all agree."""
+    values = [F.first(column).alias(column) for column in shared]
+    return materialize(rows.groupBy(*keys).agg(F.count("*").alias(name), *values))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -94,6 +94,7 @@ WAREHOUSE = Star(
     measures=TEMPERATURES,
     count_column="crime_number",
     count_by=DATE.name,
+    shared_measures=TEMPERATURES,
 )
 FACT_AND_LOOKUPS = WAREHOUSE.with_dimensions(Dimension.lookup_only)
 WAREHOUSE_TABLES = (INCIDENTS, WEATHER, *WAREHOUSE.tables)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starloom.errors import DataQualityError
 from starloom.operators.dedup import keep_first, split_singles
 from starloom.operators.integrity import Constraint, ForeignKey, PrimaryKey, check_constraints, has_null
-from starloom.operators.joins import in_one_task_if_small, join_long_lookup, join_lookup, rows_matching, with_group_count
+from starloom.operators.joins import group_counts, in_one_task_if_small, join_long_lookup, join_lookup, rows_matching
 from starloom.operators.keys import assign_keys
 from starloom.runtime.concurrency import concurrently
 from starloom.runtime.scratch import materialize
@@ -150,6 +150,7 @@ class Star:
         count_column: repeats on each row the number of rows that share its member of ``count_by``.
         count_by: the name of that dimension.
         row_key: input columns that identify a row; without them the surrogate keys together do.
+        shared_measures: those measures that follow from a row's member of ``count_by``, and are null without one.
     """
 
     fact_table: str
@@ -158,6 +159,7 @@ class Star:
     count_column: str
     count_by: str
     row_key: tuple[str, ...] = ()
+    shared_measures: tuple[str, ...] = ()
 
     @property
     def surrogate_keys(self) -> tuple[str, ...]:
@@ -250,9 +252,16 @@ def attach_natural_keys(rows: DataFrame, tables: Snapshot, dimensions: Sequence[
 
 
 def fact_rows(rows: DataFrame, tables: Snapshot, star: Star) -> DataFrame:
-    """The fact of ``rows``, keyed by the stored lookups."""
-    counted = with_group_count(rows, star.counted.natural_key, star.count_column)
-    keyed = attach_keys(counted, tables, star.dimensions)
+    """The fact of ``rows``, keyed by the stored lookups.
+
+    Counts and shared measures are put on the rows after these were shuffled for their fact-sized lookups.
+    """
+    group, shared = star.counted.natural_key, star.shared_measures
+    fact_sized = [each for each in star.dimensions if each.fact_sized]
+    early = [each for each in fact_sized if set(shared).isdisjoint(each.natural_key + each.requires)]
+    narrow = attach_keys(rows.drop(*shared), tables, early)
+    counted = join_lookup(narrow, group_counts(rows, group, star.count_column, shared), group)
+    keyed = attach_keys(counted, tables, [each for each in star.dimensions if each not in early])
     return keyed.select(*star.fact_columns)
 
 

@@ -111,3 +111,14 @@ def test_the_event_dimension_is_built_without_shuffling_every_id(tables):
         members = materialize(model.EVENT.members(rows))
     assert sum(shuffled) < EVENTS // 10
     assert rows_of(members) == rows_of(rows.where(f"line_no < {EVENTS}"), *model.EVENT.columns)
+
+
+def test_only_keys_are_shuffled_to_build_the_fact(tables):
+    def expected(n: int) -> tuple:
+        day = 1 + n % 4
+        climate, *temperatures = (day, float(day), 0.0, 9.0) if day < 4 else [None] * 4
+        return day, 1 + n % EVENTS, climate, 1 + n % 7, EVENTS // 4 + (day == 1), *temperatures
+
+    fact = star.fact_rows(model.staged_incidents(tables), tables, model.FACT_AND_LOOKUPS)
+    assert support.shuffled_columns(fact) == {*model.NATURAL_KEYS, "event_surrogate_key"}
+    assert rows_of(fact) == sorted(map(expected, range(EVENTS + 1)))
