@@ -7,11 +7,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starloom.runtime.shipping import ship_library
 
 Compute = Callable[[Iterator[pa.RecordBatch]], np.ndarray]
 ComputeParts = Callable[[Iterator[pa.RecordBatch]], list[np.ndarray]]
+Finish = Callable[[np.ndarray], np.ndarray]
 
 _PARTS = 256
 _FETCHES = 16
@@ -30,15 +32,16 @@ def sum_over_tasks(rows: DataFrame, compute: Compute, shape: tuple[int, ...]) ->
     return total
 
 
-def sum_in_parts(rows: DataFrame, compute: ComputeParts) -> Iterator[tuple[int, np.ndarray]]:
-    """Add up each of the arrays that ``compute`` lists over all partitions, and yield its number and its flat sum.
+def sum_in_parts(rows: DataFrame, compute: ComputeParts, finish: Finish) -> Iterator[tuple[int, np.ndarray]]:
+    """Add up each array that ``compute`` lists over all partitions; yield its number and ``finish`` of its flat sum.
 
-    Only a few sums are fetched at a time, and those that are all zero are left out. The shuffle files are as large as
-    the arrays, so they are released at once.
+    The sums stay in the tasks. The results are fetched in equal shares, and those that are all zero are left out.
+    The shuffle files are as large as the arrays, so they are released at once.
     """
     ship_library(rows.sparkSession)
     parts = rows.mapInArrow(lambda batches: _rows(dict(enumerate(compute(batches)))), _SCHEMA)
-    sums = parts.repartition(_FETCHES, "part").mapInArrow(_add, _SCHEMA).rdd.persist(StorageLevel.DISK_ONLY)
+    shares = parts.repartitionById(_FETCHES, F.pmod("part", F.lit(_FETCHES)).cast("int"))
+    sums = shares.mapInArrow(partial(_add, finish=finish), _SCHEMA).rdd.persist(StorageLevel.DISK_ONLY)
     try:
         # The iterator alone would compute the partitions one after another.
         sums.count()
@@ -53,12 +56,12 @@ def _cut(compute: Compute, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     return _rows(dict(enumerate(np.array_split(compute(batches).reshape(-1), _PARTS))))
 
 
-def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _add(batches: Iterator[pa.RecordBatch], finish: Finish = np.asarray) -> Iterator[pa.RecordBatch]:
     totals = {}
     for batch in batches:
         for part, numbers in zip(batch["part"].to_pylist(), batch["numbers"]):
             totals[part] = totals.get(part, np.float64(0)) + np.frombuffer(numbers.as_buffer(), np.float32)
-    return _rows(totals)
+    return _rows({part: finish(total.astype(np.float32)) for part, total in totals.items()})
 
 
 def _rows(parts: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:

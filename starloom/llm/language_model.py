@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.arrays import bounds_of, from_binary, row_sums, to_binary, to_lists
 from starloom.llm.gradients import sum_in_parts
-from starloom.llm.maxent import MaxEnt
+from starloom.llm.maxent import MaxEnt, weight_changes
 from starloom.llm.texts import Texts, chunks, text_chunks, whole_text, with_text_columns
 from starloom.operators.joins import join_lookup
 from starloom.operators.ordering import number_rows
@@ -185,7 +185,7 @@ def _patched(column: pa.Array, patches: pa.Array, unknown: int, dtype: np.dtype)
 
 
 def _train(texts: DataFrame, vocabulary: Vocabulary, model: MaxEnt, training: Training, tokens: int) -> MaxEnt:
-    """Train ``model`` in place, block by block, since a step's tallies are twice as large as its weights."""
+    """Train ``model`` in place, block by block. A step's tallies, twice as large as it, stay in the tasks."""
     tasks = math.ceil(tokens / training.steps / training.task_tokens)
     dealt = texts.withColumn("step", F.pmod(F.hash("text"), F.lit(training.steps)))
     with scratch_scope(texts.sparkSession):
@@ -193,8 +193,10 @@ def _train(texts: DataFrame, vocabulary: Vocabulary, model: MaxEnt, training: Tr
         for step in range(training.steps):
             batch = encoded.where(F.col("step") == step).select("symbols", "patches").coalesce(tasks)
             shared = texts.sparkSession.sparkContext.broadcast(model)
-            for block, counts in sum_in_parts(batch, partial(_tally, shared, vocabulary.unknown, vocabulary.dtype)):
-                model.step(block, counts, training.rate / math.sqrt(step + 1), training.damping)
+            tally = partial(_tally, shared, vocabulary.unknown, vocabulary.dtype)
+            finish = partial(weight_changes, rate=training.rate / math.sqrt(step + 1), damping=training.damping)
+            for block, changes in sum_in_parts(batch, tally, finish):
+                model.move(block, changes)
             shared.destroy()
     return model
 

@@ -70,14 +70,10 @@ class MaxEnt:
         """Cut tallied ``counts`` into those of each block of weights."""
         return [counts[:, start : start + _SLOTS_AT_ONCE] for start in range(0, len(self.weights), _SLOTS_AT_ONCE)]
 
-    def step(self, block: int, counts: np.ndarray, rate: float, damping: float) -> None:
-        """Move a block of weights, in place, up the gradient, scaled per weight by its curvature.
-
-        ``damping`` holds rarely seen weights back.
-        """
+    def move(self, block: int, changes: np.ndarray) -> None:
+        """Add the flat ``changes`` to a block of weights, in place."""
         weights = self.weights[block * _SLOTS_AT_ONCE : (block + 1) * _SLOTS_AT_ONCE]
-        observed, expected = counts.reshape(2, *weights.shape)
-        weights += rate * (observed - expected) / ((observed + expected) / 2 + damping)
+        weights += changes.reshape(weights.shape)
 
     def _predictions(self, symbols: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
         """For some tokens at a time and for each level: their slots, outcomes, all outcomes' odds and their sums."""
@@ -127,6 +123,15 @@ class MaxEnt:
         return edges, shares.astype(self.weights.dtype)
 
 
+def weight_changes(counts: np.ndarray, rate: float, damping: float) -> np.ndarray:
+    """The step up the gradient for the weights of tallied ``counts``, scaled per weight by its curvature.
+
+    ``damping`` holds rarely seen weights back.
+    """
+    observed, expected = counts.reshape(2, -1)
+    return rate * (observed - expected) / ((observed + expected) / 2 + damping)
+
+
 def _histories(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """One row of 32-bit hashes per feature. What lies before the start of a text is a symbol of its own."""
     place, numbered = ranges(0, np.diff(bounds)), symbols.astype(np.uint32) + 1

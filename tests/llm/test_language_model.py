@@ -8,6 +8,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from starloom.llm.language_model import Training, fit_language_model, score_documents
 from starloom.llm.maxent import MaxEnt
@@ -96,6 +97,19 @@ def test_training_holds_the_weights_but_never_a_whole_tally(spark):
     assert fitted.symbols.weights.any() and peak < 2.5 * fitted.symbols.weights.nbytes
 
 
+def test_a_step_fetches_one_number_per_weight_in_equal_shares(spark, monkeypatch):
+    chance, shares, fetch = random.Random(18), [], RDD.toLocalIterator
+
+    def measured(rows):
+        shares.extend(sum(len(numbers) for _, numbers in share) for share in rows.glom().collect())
+        return fetch(rows)
+
+    monkeypatch.setattr(RDD, "toLocalIterator", measured)
+    docs = documents(spark, enumerate(" ".join(prose(chance, 200)) for _ in range(10)))
+    weights = fit_language_model(docs, Training(width=8, steps=1)).symbols.weights
+    assert sum(shares) == weights.nbytes and min(shares) == max(shares)
+
+
 def test_an_empty_corpus_gives_a_model_and_every_row_is_scored(spark):
     docs = documents(spark, [(None, "a b"), (1, None), (1, None)])
     fitted = fit_language_model(docs.limit(0), SMALL)
