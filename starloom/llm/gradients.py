@@ -1,6 +1,6 @@
 """Add up the arrays that tasks compute, such as gradients, without sending each one to the same place."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starloom.runtime.shipping import ship_library
 
 Compute = Callable[[Iterator[pa.RecordBatch]], np.ndarray]
-ComputeParts = Callable[[Iterator[pa.RecordBatch]], list[np.ndarray]]
+ComputeParts = Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]]
 Finish = Callable[[np.ndarray], np.ndarray]
 
 _PARTS = 256
@@ -33,13 +33,13 @@ def sum_over_tasks(rows: DataFrame, compute: Compute, shape: tuple[int, ...]) ->
 
 
 def sum_in_parts(rows: DataFrame, compute: ComputeParts, finish: Finish) -> Iterator[tuple[int, np.ndarray]]:
-    """Add up each array that ``compute`` lists over all partitions; yield its number and ``finish`` of its flat sum.
+    """Add up each array that ``compute`` gives over all partitions; yield its number and ``finish`` of its flat sum.
 
     The sums stay in the tasks. The results are fetched in equal shares, and those that are all zero are left out.
     The shuffle files are as large as the arrays, so they are released at once.
     """
     ship_library(rows.sparkSession)
-    parts = rows.mapInArrow(lambda batches: _rows(dict(enumerate(compute(batches)))), _SCHEMA)
+    parts = rows.mapInArrow(lambda batches: _rows(enumerate(compute(batches))), _SCHEMA)
     shares = parts.repartitionById(_FETCHES, F.pmod("part", F.lit(_FETCHES)).cast("int"))
     sums = shares.mapInArrow(partial(_add, finish=finish), _SCHEMA).rdd.persist(StorageLevel.DISK_ONLY)
     try:
@@ -53,7 +53,7 @@ def sum_in_parts(rows: DataFrame, compute: ComputeParts, finish: Finish) -> Iter
 
 
 def _cut(compute: Compute, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _rows(dict(enumerate(np.array_split(compute(batches).reshape(-1), _PARTS))))
+    return _rows(enumerate(np.array_split(compute(batches).reshape(-1), _PARTS)))
 
 
 def _add(batches: Iterator[pa.RecordBatch], finish: Finish = np.asarray) -> Iterator[pa.RecordBatch]:
@@ -61,10 +61,10 @@ def _add(batches: Iterator[pa.RecordBatch], finish: Finish = np.asarray) -> Iter
     for batch in batches:
         for part, numbers in zip(batch["part"].to_pylist(), batch["numbers"]):
             totals[part] = totals.get(part, np.float64(0)) + np.frombuffer(numbers.as_buffer(), np.float32)
-    return _rows({part: finish(total.astype(np.float32)) for part, total in totals.items()})
+    return _rows((part, finish(total.astype(np.float32))) for part, total in totals.items())
 
 
-def _rows(parts: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    for part, numbers in parts.items():
+def _rows(parts: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    for part, numbers in parts:
         if numbers.any():
             yield pa.record_batch({"part": [part], "numbers": [numbers.astype(np.float32).tobytes()]})

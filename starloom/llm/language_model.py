@@ -8,7 +8,7 @@ The symbols of all tokens stay in a table. Only a bounded head of it goes to the
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,21 +19,30 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starloom.llm.arrays import bounds_of, from_binary, row_sums, to_binary, to_lists
 from starloom.llm.gradients import sum_in_parts
-from starloom.llm.maxent import MaxEnt, weight_changes
+from starloom.llm.maxent import MaxEnt, PredictorOnArrival, Tally, weight_changes
 from starloom.llm.texts import Texts, chunks, text_chunks, whole_text, with_text_columns
-from starloom.operators.joins import join_lookup
+from starloom.operators.joins import join_long_lookup
 from starloom.operators.ordering import number_rows
 from starloom.runtime.scratch import materialize, materialize_result, scratch_scope
 from starloom.runtime.shipping import ship_library
 
+FromSymbols = Callable[[np.ndarray, np.ndarray], Sequence]
+
 _END = 0
 
+# The tokens in this many bytes share their descent through the classes, and their search for rare symbols.
+_CHUNK_BYTES = 1536 * 1024
+
 _LEAST_SLOTS = 2**16
 _TOKENS_PER_SLOT = 6
 
+# Sending and adding one slot of a tally takes about as long as tallying this many tokens.
+_SLOT_COST_IN_TOKENS = 2
+
 
 @dataclass(frozen=True)
 class Training:
@@ -67,24 +76,46 @@ class Vocabulary:
         """The narrowest type that holds every symbol; ``unknown`` is the last."""
         return np.min_scalar_type(self.unknown)
 
-    def encode(self, docs: DataFrame) -> DataFrame:
-        """Replace ``text`` by its ``symbols``, where rare tokens are still unknown, and by ``patches`` for those."""
-        head, unknown, dtype = pd.Index(self.tokens), self.unknown, self.dtype
+    def with_symbol_columns(self, docs: DataFrame, compute: FromSymbols, schema: str) -> DataFrame:
+        """Replace ``text`` by the columns of ``schema``, which ``compute`` returns for some texts' symbols and bounds.
 
-        def look_up(texts: pa.Array) -> list:
+        A chunk of texts lists its distinct tokens beyond the head in its first row. Until those are joined, their
+        places in that list stand in for their symbols. So no token is asked for more than once per chunk.
+        """
+        head, size, unknown, dtype = pd.Index(self.tokens), len(self.tokens), self.unknown, self.dtype
+        kept, added = docs.drop("text").schema, StructType.fromDDL(schema)
+
+        def from_head(texts: pa.Array) -> Sequence:
             tokens, bounds = _tokens(texts)
             ranks = head.get_indexer(tokens)
-            symbols = np.where(ranks < 0, unknown, ranks).astype(dtype)
-            return [to_binary(symbols, bounds), to_lists(tokens[ranks < 0], bounds_of(row_sums(ranks < 0, bounds)))]
+            return compute(np.where(ranks < 0, unknown, ranks).astype(dtype), bounds)
 
-        rows = with_text_columns(docs, look_up, "symbols binary, rare array<long>").drop("text")
-        if len(head) == unknown:
-            return rows.drop("rare").withColumn("patches", F.lit(None).cast("array<struct<place: int, symbol: long>>"))
-        rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
-        asked = rows.select("row", F.posexplode("rare").alias("place", "token"))
-        found = join_lookup(asked, self.rare, ["token"], "inner")
-        patches = found.groupBy("row").agg(F.collect_list(F.struct("place", "symbol")).alias("patches"))
-        return rows.join(patches.hint("merge"), "row", "left").drop("row", "rare")
+        def look_up(texts: pa.Array) -> list:
+            tokens, bounds = _tokens(texts)
+            codes = head.get_indexer(tokens)
+            gaps = np.flatnonzero(codes < 0)
+            places, rare = pd.factorize(tokens[gaps])
+            codes[gaps] = size + places
+            listed = to_lists(rare, np.append(0, np.full(len(texts), len(rare))))
+            return [to_binary(codes.astype(np.uint32), bounds), listed, np.arange(len(texts))]
+
+        def fill_in(chunk: pa.Table, found: pa.Table) -> pa.Table:
+            codes, bounds = from_binary(chunk["codes"].combine_chunks(), np.uint32)
+            symbols, gaps = codes.astype(dtype), np.flatnonzero(codes >= size)
+            rare = np.full(len(gaps), unknown, dtype)
+            rare[found["place"].to_numpy()] = found["symbol"].to_numpy()
+            symbols[gaps] = rare[codes[gaps] - size]
+            return pa.table([*chunk.select(kept.names).columns, *compute(symbols, bounds)], kept.names + added.names)
+
+        if size == unknown:
+            return with_text_columns(docs, from_head, schema, _CHUNK_BYTES).drop("text")
+        rows = with_text_columns(docs, look_up, "codes binary, rare array<long>, rows_before long", _CHUNK_BYTES)
+        first_row = F.monotonically_increasing_id() - F.col("rows_before")
+        rows = materialize(rows.select(*kept.names, "codes", "rare", first_row.alias("chunk")))
+        asked = rows.select(F.col("chunk").alias("asker"), F.posexplode("rare").alias("place", "token"))
+        found = join_long_lookup(asked, self.rare, ["token"], "inner").drop("token")
+        both = rows.drop("rare").groupBy("chunk").cogroup(found.groupBy("asker"))
+        return both.applyInArrow(fill_in, StructType([*kept, *added]))
 
 
 @dataclass(frozen=True)
@@ -134,25 +165,19 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Known tokens occurred in training. A null or blank text is one end token. Every row is scored alone, whether
     its id is null, shared or unique.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model.symbols)
-    unknown, dtype = model.vocabulary.unknown, model.vocabulary.dtype
-
-    def score(symbols: np.ndarray, bounds: np.ndarray) -> pa.Array:
-        maxent = shared.value
-        log_counts = row_sums(np.log10(maxent.masses_of(symbols)), bounds, np.float64)
-        logs = row_sums(maxent.log_probabilities(symbols, bounds), bounds, np.float64) / math.log(10)
-        columns = [np.diff(bounds), row_sums(symbols != unknown, bounds), log_counts, logs]
-        return pa.StructArray.from_arrays(columns, ["n_tokens", "n_known", "log_counts", "score"])
-
-    @F.arrow_udf("n_tokens long, n_known long, log_counts double, score double")
-    def text_scores(symbols: pa.Array, patches: pa.Array) -> pa.Array:
-        whole = _patched(symbols, patches, unknown, dtype)
-        return pa.concat_arrays([score(*from_binary(rows, dtype)) for rows in chunks(whole)])
-
-    encoded = model.vocabulary.encode(docs.select("doc_id", "text"))
-    scored = encoded.select("doc_id", text_scores.asNondeterministic()("symbols", "patches").alias("scores"))
+    shared = docs.sparkSession.sparkContext.broadcast(PredictorOnArrival(model.symbols))
+    unknown = model.vocabulary.unknown
+
+    def score(symbols: np.ndarray, bounds: np.ndarray) -> list:
+        predictor = shared.value
+        log_counts = row_sums(predictor.log_masses(symbols), bounds, np.float64)
+        logs = row_sums(predictor.log_probabilities(symbols, bounds), bounds, np.float64) / math.log(10)
+        return [np.diff(bounds), row_sums(symbols != unknown, bounds), log_counts, logs]
+
+    schema = "n_tokens long, n_known long, log_counts double, score double"
+    scored = model.vocabulary.with_symbol_columns(docs.select("doc_id", "text"), score, schema)
     log_total = math.log10(model.train_tokens + model.distinct_tokens + 1)
-    scores = scored.select("doc_id", "scores.*").select(
+    scores = scored.select(
         "doc_id",
         "n_tokens",
         "n_known",
@@ -164,8 +189,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes and bounds of each text's tokens."""
-    words = Texts(pc.ascii_lower(column)).words()
-    return np.insert(words.hashes.view(np.int64), words.bounds[1:], _END), words.bounds + np.arange(len(words.bounds))
+    parts = [Texts(pc.ascii_lower(texts)).words() for texts in chunks(column)]
+    tokens = np.concatenate([np.insert(words.hashes.view(np.int64), words.bounds[1:], _END) for words in parts])
+    return tokens, bounds_of(np.concatenate([words.counts for words in parts]) + 1)
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,25 +201,28 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch(list(np.unique(tokens, return_counts=True)), names=["token", "count"])
 
 
-def _patched(column: pa.Array, patches: pa.Array, unknown: int, dtype: np.dtype) -> pa.Array:
-    """The symbols with those of rare tokens filled in. A patch's ``place`` counts among its text's unknown ones."""
-    symbols, bounds = from_binary(column, dtype)
-    symbols, gaps, found = symbols.copy(), np.flatnonzero(symbols == unknown), patches.flatten()
-    firsts = np.repeat(np.searchsorted(gaps, bounds[:-1]), pc.list_value_length(patches).fill_null(0).to_numpy())
-    symbols[gaps[firsts + found.field("place").to_numpy()]] = found.field("symbol").to_numpy()
-    return to_binary(symbols, bounds)
+def _packed(symbols: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
+    return [to_binary(symbols, bounds).cast(pa.binary())]
+
+
+def _tasks_per_step(tokens: int, slots: int, training: Training) -> int:
+    """More tasks share a step's work, but each sends a tally. The sum of both costs is least at their ratio's root."""
+    step_tokens = tokens / training.steps
+    balanced = round(math.sqrt(step_tokens / (slots * _SLOT_COST_IN_TOKENS)))
+    return max(math.ceil(step_tokens / training.task_tokens), balanced)
 
 
 def _train(texts: DataFrame, vocabulary: Vocabulary, model: MaxEnt, training: Training, tokens: int) -> MaxEnt:
     """Train ``model`` in place, block by block. A step's tallies, twice as large as it, stay in the tasks."""
-    tasks = math.ceil(tokens / training.steps / training.task_tokens)
+    spark, tasks = texts.sparkSession, _tasks_per_step(tokens, len(model.weights), training)
     dealt = texts.withColumn("step", F.pmod(F.hash("text"), F.lit(training.steps)))
-    with scratch_scope(texts.sparkSession):
-        encoded = materialize(vocabulary.encode(dealt), partitionBy="step")
+    encode = partial(vocabulary.with_symbol_columns, dealt, _packed, "symbols binary")
+    with scratch_scope(spark):
+        encoded = materialize_result(spark, encode, partitionBy="step")
         for step in range(training.steps):
-            batch = encoded.where(F.col("step") == step).select("symbols", "patches").coalesce(tasks)
-            shared = texts.sparkSession.sparkContext.broadcast(model)
-            tally = partial(_tally, shared, vocabulary.unknown, vocabulary.dtype)
+            batch = encoded.where(F.col("step") == step).select("symbols").coalesce(tasks)
+            shared = spark.sparkContext.broadcast(PredictorOnArrival(model))
+            tally = partial(_tally, shared, vocabulary.dtype)
             finish = partial(weight_changes, rate=training.rate / math.sqrt(step + 1), damping=training.damping)
             for block, changes in sum_in_parts(batch, tally, finish):
                 model.move(block, changes)
@@ -201,10 +230,9 @@ def _train(texts: DataFrame, vocabulary: Vocabulary, model: MaxEnt, training: Tr
     return model
 
 
-def _tally(shared: Broadcast, unknown: int, dtype: np.dtype, batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
-    model = shared.value
-    counts = np.zeros((2, *model.weights.shape), np.float32)
+def _tally(shared: Broadcast, dtype: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    tally = Tally(shared.value)
     for batch in batches:
-        for rows in chunks(_patched(batch["symbols"], batch["patches"], unknown, dtype)):
-            model.tally(*from_binary(rows, dtype), counts)
-    return model.blocks(counts)
+        for rows in chunks(batch["symbols"], _CHUNK_BYTES):
+            tally.add(*from_binary(rows, dtype))
+    return tally.blocks()

@@ -8,17 +8,22 @@ class's parts. Classes are ranges of symbols that are worked out when needed; no
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
-import pandas as pd
 
 from starloom.llm.arrays import bounds_of, combine, mix, ranges
+from starloom.llm.row_tables import add_rows, aligned_zeros
 
 # Each feature is the symbols at these distances before the predicted one: two n-grams and two skips.
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
 _TOKENS_AT_ONCE = 4096
 _SLOTS_AT_ONCE = 4096
+_LISTED_MASSES = 2**17
+
+# A 16-bit count below this cannot overflow, even if all features of the tokens taken at once raise it.
+_CARRY = 2**15
 
 # A feature's hash is a random number plus random odd multiples of its symbols. Each class multiplies it anew.
 _FACTORS = mix(np.arange(1, 8 * len(FEATURES) + 1, dtype=np.uint64)).astype(np.uint32).reshape(-1, 8) | 1
@@ -37,82 +42,109 @@ class MaxEnt:
         """The model that predicts symbols in proportion to their ``masses``, each of which ``repeats`` symbols have."""
         return cls(masses, bounds_of(np.broadcast_to(repeats, len(masses))), np.zeros((slots, width), np.float32))
 
-    def masses_of(self, symbols: np.ndarray) -> np.ndarray:
-        """The mass of each symbol."""
-        which, distinct = pd.factorize(symbols)
-        return self.masses[np.searchsorted(self.starts, distinct, "right") - 1].take(which)
+    def predictor(self) -> "Predictor":
+        """The model as it is now, prepared for many calls."""
+        multipliers = aligned_zeros(self.weights.shape, self.weights.dtype.type)
+        return Predictor(self.masses, self.starts, np.exp(self.weights, out=multipliers), bool(self.weights.any()))
 
     def log_probabilities(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each symbol's probability after those before it in its row."""
-        logs = np.zeros(len(symbols))
-        for part, _, outcomes, odds, totals in self._predictions(symbols, bounds):
-            logs[part] += np.log(odds.take(np.arange(0, odds.size, odds.shape[1]) + outcomes) / totals)
-        return logs
+        """``Predictor.log_probabilities`` for a single call."""
+        return self.predictor().log_probabilities(symbols, bounds)
 
     def tally(self, symbols: np.ndarray, bounds: np.ndarray, counts: np.ndarray) -> None:
-        """Add to ``counts`` how often each weight's outcome followed its feature, and how often that was expected.
-
-        The difference of the two is the gradient of the log-likelihood. Neighbouring numbers are added as one complex
-        number. That halves the scattered writes, and replaces an unpickled dtype, for which NumPy has no fast path.
-        """
-        width, pair = self.weights.shape[1], np.result_type(counts.dtype, np.complex64)
-        observed, expected = counts.reshape(2, -1)
-        within_rows = np.tile(np.arange(width // 2), _TOKENS_AT_ONCE)
-        for _, slots, outcomes, odds, totals in self._predictions(symbols, bounds):
-            pairs = np.divide(odds, totals[:, None], out=odds).ravel().view(pair)
-            for starts in slots * width:
-                np.add.at(observed, starts + outcomes, counts.dtype.type(1))
-                places = np.repeat(starts >> 1, width // 2)
-                places += within_rows[: len(places)]
-                np.add.at(expected.view(pair), places, pairs)
-
-    def blocks(self, counts: np.ndarray) -> list[np.ndarray]:
-        """Cut tallied ``counts`` into those of each block of weights."""
-        return [counts[:, start : start + _SLOTS_AT_ONCE] for start in range(0, len(self.weights), _SLOTS_AT_ONCE)]
+        """Add the observed and the expected counts of a ``Tally`` of these rows to ``counts``."""
+        tally = Tally(self.predictor())
+        tally.add(symbols, bounds)
+        counts += np.concatenate(list(tally.blocks()), axis=1)
 
     def move(self, block: int, changes: np.ndarray) -> None:
         """Add the flat ``changes`` to a block of weights, in place."""
         weights = self.weights[block * _SLOTS_AT_ONCE : (block + 1) * _SLOTS_AT_ONCE]
         weights += changes.reshape(weights.shape)
 
-    def _predictions(self, symbols: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
-        """For some tokens at a time and for each level: their slots, outcomes, all outcomes' odds and their sums."""
-        histories = _histories(symbols, bounds)
-        for tokens, choices, priors, factors in self._levels(symbols):
+
+@dataclass(frozen=True)
+class Predictor:
+    """A ``MaxEnt`` with the exponentials of its weights as ``multipliers``, so that a prediction needs none of its own.
+
+    They are all 1 until the model has ``learned``.
+    """
+
+    masses: np.ndarray
+    starts: np.ndarray
+    multipliers: np.ndarray
+    learned: bool
+
+    def log_masses(self, symbols: np.ndarray) -> np.ndarray:
+        """The log10 of each symbol's mass."""
+        logs = self._first_log_masses.take(symbols, mode="clip")
+        later = np.flatnonzero(symbols >= len(self._first_log_masses))
+        logs[later] = self._search_log_masses(symbols[later])
+        return logs
+
+    def log_probabilities(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The natural logarithm of each symbol's probability after those before it in its row."""
+        probabilities = np.ones(len(symbols))
+        for part, _, outcomes, odds, totals in self.predictions(symbols, bounds):
+            probabilities[part] *= odds.take(np.arange(0, odds.size, odds.shape[1]) + outcomes) / totals
+        return np.log(probabilities)
+
+    def predictions(self, symbols: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
+        """For some tokens at a time and for each level: their places, rows, outcomes, all odds and the sums of those.
+
+        Classes of few symbols use only the start of each slot. The odds are then narrower than the weights, and the
+        rows count in a table that is cut to the width of the odds.
+        """
+        histories, (slots, width) = _histories(symbols, bounds), self.multipliers.shape
+        for tokens, classes, outcomes, priors, factors in self._levels(symbols):
+            table = self.multipliers.reshape(-1, priors.shape[1])
             for start in range(0, len(tokens), _TOKENS_AT_ONCE):
-                part = tokens[start : start + _TOKENS_AT_ONCE]
-                classes, outcomes = np.divmod(choices[start : start + _TOKENS_AT_ONCE], priors.shape[1])
-                hashes = histories.take(part, axis=1) * factors.take(classes)
-                slots = hashes.astype(np.int64) * len(self.weights) >> 32
-                odds = self.weights.take(slots[0], axis=0)
-                for own_slots in slots[1:]:
-                    odds += self.weights.take(own_slots, axis=0)
-                np.exp(odds, out=odds)
-                odds *= priors.take(classes, axis=0)
-                yield part, slots, outcomes, odds, np.einsum("ij->i", odds)
+                part = slice(start, start + _TOKENS_AT_ONCE)
+                hashes = histories.take(tokens[part], axis=0).T
+                rows = np.multiply(hashes, factors.take(classes[part]), order="C").astype(np.int64) * slots >> 32
+                if table.shape[1] < width:
+                    rows *= width // table.shape[1]
+                odds = priors.take(classes[part], axis=0)
+                for own_rows in rows if self.learned else ():
+                    odds *= table.take(own_rows, axis=0)
+                yield tokens[part], rows, outcomes[part], odds, np.einsum("ij->i", odds)
+
+    @cached_property
+    def _first_log_masses(self) -> np.ndarray:
+        return self._search_log_masses(np.arange(min(self.starts[-1], _LISTED_MASSES)))
+
+    def _search_log_masses(self, symbols: np.ndarray) -> np.ndarray:
+        return np.log10(self.masses).take(np.searchsorted(self.starts, symbols, "right") - 1)
 
     def _levels(self, symbols: np.ndarray) -> Iterator[tuple]:
-        """Descend through the classes that hold these symbols.
+        """Descend through the classes that hold these symbols, taking those of about equal size together.
 
-        Each level gives the places of the tokens that do not yet stand alone, the part that each chooses as a flat
-        index into the priors, and for each class its parts' priors and its hash factor.
+        Each turn gives the places of the tokens that do not yet stand alone, the class of each and the part that it
+        chooses, and for each class its parts' priors and its hash factor.
         """
-        which, distinct = pd.factorize(symbols, sort=True)
-        tokens, lows, highs = np.arange(len(symbols)), self.starts[:1], self.starts[-1:]
-        while len(tokens):
-            edges, priors = self._split(lows, highs)
-            factors = combine(lows, highs).astype(np.uint32) | 1
-            lows, highs = edges[:, :-1].ravel(), edges[:, 1:].ravel()
-            choices = np.searchsorted(lows, distinct, "right") - 1
-            yield tokens, choices.take(which), priors, factors
-            crowded = highs[choices] - lows[choices] > 1
-            staying, classes = np.flatnonzero(crowded.take(which)), pd.unique(choices[crowded])
-            tokens, which = tokens.take(staying), (np.cumsum(crowded) - 1).take(which.take(staying))
-            distinct, lows, highs = distinct[crowded], lows[classes], highs[classes]
-
-    def _split(self, lows: np.ndarray, highs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        places, distinct, bounds = _by_symbol(symbols)
+        firsts, times, classes = bounds[:-1], np.diff(bounds), np.zeros(len(distinct), np.int64)
+        lows, highs, widths = self.starts[:1], self.starts[-1:], _narrower_widths(self.multipliers.shape[1])
+        while len(distinct):
+            fitting = widths.take(np.searchsorted(widths, highs - lows), mode="clip")
+            own_lows, own_highs = np.empty((2, len(distinct)), np.int64)
+            for width in np.unique(fitting):
+                chosen = fitting == width
+                members = np.flatnonzero(chosen.take(classes))
+                edges, priors = self._split(lows[chosen], highs[chosen], width)
+                choices = np.searchsorted(edges.ravel(), distinct[members], "right") - 1
+                own_lows[members], own_highs[members] = edges.take(choices), edges.take(choices + 1)
+                own_classes, outcomes = (np.repeat(each, times[members]) for each in np.divmod(choices, width + 1))
+                factors = combine(lows[chosen], highs[chosen]).astype(np.uint32) | 1
+                yield places.take(ranges(firsts[members], times[members])), own_classes, outcomes, priors, factors
+            crowded = np.flatnonzero(own_highs - own_lows > 1)
+            opens = np.diff(own_lows[crowded], prepend=-1) > 0
+            distinct, firsts, times, classes = distinct[crowded], firsts[crowded], times[crowded], np.cumsum(opens) - 1
+            lows, highs = own_lows[crowded[opens]], own_highs[crowded[opens]]
+
+    def _split(self, lows: np.ndarray, highs: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The edges of each class's parts, and their shares of its mass. Parts are empty only if symbols run out."""
-        width, running = self.weights.shape[1], np.append(0, np.cumsum(self.masses * np.diff(self.starts)))
+        running = np.append(0, np.cumsum(self.masses * np.diff(self.starts)))
         lows, highs, steps = lows[:, None], highs[:, None], np.arange(width + 1)
         first, last = (np.interp(ends, self.starts, running) for ends in (lows, highs))
         edges, wide = np.minimum(lows + steps, highs), np.flatnonzero(highs - lows > width)
@@ -120,7 +152,56 @@ class MaxEnt:
         ahead = np.maximum.accumulate(np.rint(even).astype(np.int64) - edges[wide], axis=1)
         edges[wide] += np.minimum(ahead, (highs - lows)[wide] - width)
         shares = np.diff(np.interp(edges, self.starts, running)) / (last - first)
-        return edges, shares.astype(self.weights.dtype)
+        return edges, shares.astype(self.multipliers.dtype)
+
+
+@dataclass(frozen=True)
+class PredictorOnArrival:
+    """Pickles a ``model`` and is unpickled as its predictor, so that neither side keeps two tables."""
+
+    model: MaxEnt
+
+    def __reduce__(self) -> tuple:
+        return MaxEnt.predictor, (self.model,)
+
+
+class Tally:
+    """How often each weight's outcome followed its feature, and how often the ``predictor`` expected that.
+
+    The difference of the two is the gradient of the log-likelihood. Observed counts take 16 bits; the few that
+    outgrow them are noted each time they carry over.
+    """
+
+    def __init__(self, predictor: Predictor):
+        self._predictor = predictor
+        self._observed = np.zeros(predictor.multipliers.shape, np.uint16)
+        self._expected = aligned_zeros(predictor.multipliers.shape, predictor.multipliers.dtype.type)
+        self._carried = []
+
+    def add(self, symbols: np.ndarray, bounds: np.ndarray) -> None:
+        """Count every token of these rows."""
+        for _, rows, outcomes, odds, totals in self._predictor.predictions(symbols, bounds):
+            odds *= (1 / totals)[:, None]
+            for own_rows in rows:
+                add_rows(self._expected.reshape(-1, odds.shape[1]), own_rows, odds)
+            self._observe((rows * odds.shape[1] + outcomes).ravel())
+
+    def blocks(self) -> Iterator[np.ndarray]:
+        """The observed and the expected counts for each block of weights."""
+        numbers, cells = np.divmod(np.array(self._carried, np.int64), _SLOTS_AT_ONCE * self._observed.shape[1])
+        for number, start in enumerate(range(0, len(self._observed), _SLOTS_AT_ONCE)):
+            block = np.stack([counts[start : start + _SLOTS_AT_ONCE] for counts in (self._observed, self._expected)])
+            np.add.at(block.reshape(-1), cells[numbers == number], _CARRY)
+            yield block
+
+    def _observe(self, cells: np.ndarray) -> None:
+        observed = self._observed.reshape(-1)
+        full = cells[observed.take(cells) >= _CARRY]
+        if len(full):
+            full = np.unique(full)
+            observed[full] -= _CARRY
+            self._carried += full.tolist()
+        np.add.at(observed, cells, np.uint16(1))
 
 
 def weight_changes(counts: np.ndarray, rate: float, damping: float) -> np.ndarray:
@@ -132,11 +213,27 @@ def weight_changes(counts: np.ndarray, rate: float, damping: float) -> np.ndarra
     return rate * (observed - expected) / ((observed + expected) / 2 + damping)
 
 
+def _narrower_widths(width: int) -> np.ndarray:
+    """The even widths, rising, that come of halving a slot up to three times."""
+    return np.array([width // pieces for pieces in (8, 4, 2) if width % (2 * pieces) == 0] + [width])
+
+
+def _by_symbol(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The tokens' places in the order of their symbols, the distinct symbols, and the bounds of each one's places."""
+    bits = len(symbols).bit_length()
+    keys = np.sort(symbols.astype(np.int64) << bits | np.arange(len(symbols)))
+    firsts = np.flatnonzero(np.diff(keys >> bits, prepend=-1) > 0)
+    return keys & ((1 << bits) - 1), keys[firsts] >> bits, np.append(firsts, len(keys))
+
+
 def _histories(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """One row of 32-bit hashes per feature. What lies before the start of a text is a symbol of its own."""
-    place, numbered = ranges(0, np.diff(bounds)), symbols.astype(np.uint32) + 1
-    histories = np.repeat(_FACTORS[:, :1], len(symbols), axis=1)
-    for hashes, factors, distances in zip(histories, _FACTORS, FEATURES):
-        for distance in distances:
-            hashes += factors[distance] * np.roll(numbered, distance) * (place >= distance)
-    return histories
+    """For each token a 32-bit hash per feature. What lies before the start of a text is a symbol of its own."""
+    earlier, firsts = [symbols.astype(np.uint32) + 1], bounds[bounds < len(symbols)]
+    for _ in range(max(map(max, FEATURES))):
+        earlier.append(np.roll(earlier[-1], 1))
+        earlier[-1][firsts] = 0
+    hashes = [
+        sum((factors[distance] * earlier[distance] for distance in distances), factors[0])
+        for factors, distances in zip(_FACTORS, FEATURES)
+    ]
+    return np.stack(hashes, axis=1)

@@ -130,7 +130,9 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
-def with_text_columns(docs: DataFrame, compute: Callable[[pa.Array], Sequence], schema: str) -> DataFrame:
+def with_text_columns(
+    docs: DataFrame, compute: Callable[[pa.Array], Sequence], schema: str, chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` returns in that order for each chunk of texts."""
     ship_library(docs.sparkSession)
     struct = StructType.fromDDL(schema)
@@ -142,7 +144,7 @@ def with_text_columns(docs: DataFrame, compute: Callable[[pa.Array], Sequence],
 
     @F.arrow_udf(struct)
     def text_columns(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute_chunk(chunk) for chunk in text_chunks(texts)])
+        return pa.concat_arrays([compute_chunk(chunk) for chunk in text_chunks(texts, chunk_bytes)])
 
     # Spark would copy a deterministic call into every later filter on its results, and so run it twice.
     name = unused_name(docs, "computed")

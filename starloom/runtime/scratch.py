@@ -54,10 +54,10 @@ def materialize(rows: DataFrame, session: SparkSession | None = None, **options)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+def materialize_result(spark: SparkSession, job: Callable[[], DataFrame], **options) -> DataFrame:
     """Materialize what ``job`` returns, and remove the scratch tables that it made on the way."""
     path = scratch_folder(spark, "rows").path
     with scratch_scope(spark):
         rows = job()
-        rows.write.parquet(path)
+        rows.write.parquet(path, **options)
     return spark.read.schema(rows.schema).parquet(path)

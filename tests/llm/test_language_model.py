@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark import RDD
 
+from starloom.llm import language_model
 from starloom.llm.language_model import Training, fit_language_model, score_documents
 from starloom.llm.maxent import MaxEnt
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
@@ -48,6 +49,54 @@ def test_the_tally_gives_the_gradient_of_the_likelihood(model):
     assert (above - below) / 2e-6 == pytest.approx(((counts[0] - counts[1]) * direction).sum(), rel=1e-5)
 
 
+def test_the_tally_gives_the_gradient_also_in_classes_far_smaller_than_the_width():
+    chance, counts = np.random.default_rng(19), np.zeros((2, 50, 32))
+    untrained = MaxEnt.untrained(5000 // np.arange(1, 3001), 32, 50)
+    trained, direction = replace(untrained, weights=chance.normal(size=(50, 32))), chance.normal(size=(50, 32))
+    symbols, bounds = chance.zipf(1.1, 6000) % 3000, np.array([0, 2, 6000])
+    trained.tally(symbols, bounds, counts)
+    moved = [replace(trained, weights=trained.weights + size * direction) for size in (1e-6, -1e-6)]
+    above, below = (other.log_probabilities(symbols, bounds).sum() for other in moved)
+    assert (above - below) / 2e-6 == pytest.approx(((counts[0] - counts[1]) * direction).sum(), rel=1e-5)
+
+
+def test_a_very_frequent_outcome_is_tallied_in_full():
+    counts = np.zeros((2, 10_000, 2))
+    MaxEnt.untrained(np.array([1, 1]), 2, 10_000).tally(np.ones(200_000, int), np.array([0, 200_000]), counts)
+    assert counts[0].sum(axis=0).tolist() == [0, 800_000] and np.array_equal(counts[0, :, 1], 2 * counts[1, :, 1])
+
+
+def test_more_tokens_take_no_more_exponentials(model, monkeypatch):
+    sizes, exp = [], np.exp
+    monkeypatch.setattr(np, "exp", lambda numbers, **options: sizes.append(numbers.size) or exp(numbers, **options))
+    model.log_probabilities(np.arange(5000) % 16, np.array([0, 5000]))
+    assert sum(sizes) <= model.weights.size
+
+
+def test_a_step_that_costs_far_more_than_its_tally_is_shared_among_tasks(spark, monkeypatch):
+    chance, tasks, add_up = random.Random(20), [], language_model.sum_in_parts
+
+    def measured(batch, *functions):
+        tasks.append(batch.rdd.getNumPartitions())
+        return add_up(batch, *functions)
+
+    monkeypatch.setattr(language_model, "sum_in_parts", measured)
+    docs = documents(spark, enumerate(" ".join(prose(chance, 200)) for _ in range(20)))
+    fit_language_model(docs, Training(width=8, slots=2**9, steps=1))
+    assert tasks == [2]
+
+
+def test_rare_and_unknown_words_keep_their_symbols_however_the_texts_are_chunked(spark, monkeypatch):
+    chance = random.Random(21)
+    texts = [" ".join(prose(chance, 30)) for _ in range(40)]
+    fitted = fit_language_model(documents(spark, enumerate(texts[:30])), replace(SMALL, steps=1))
+    docs = documents(spark, [*enumerate(texts), (None, texts[0]), (1, texts[1]), (40, None), (41, "new " * 500)])
+    together = np.array(rows_of(score_documents(docs, fitted)), float)
+    monkeypatch.setattr(language_model, "_CHUNK_BYTES", 500)
+    apart = np.array(rows_of(score_documents(docs, fitted)), float)
+    assert len(apart) == 44 and apart == pytest.approx(together, nan_ok=True)
+
+
 def test_base_scores_equal_direct_counts_also_beyond_the_head(large):
     chance = random.Random(13)
     texts = [*ODD_TEXTS, *(" ".join(prose(chance, 50)).title() for _ in range(40))]
